@@ -47,8 +47,11 @@ def fit_forest(train: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS) ->
         minInstancesPerNode=settings.forest_min_leaf_rows,
         featureSubsetStrategy="sqrt",
         seed=settings.seed,
+        # Remembering each row's node spares every pass a walk from the root of every deep tree.
+        cacheNodeIds=True,
+        checkpointInterval=settings.forest_max_depth + 5,
     )
-    return _fit(estimator, train, counts, counts.balancing_weight())
+    return _fit(estimator, train, counts, counts.balancing_weight(), min_partitions=8)
 
 
 def fit_boosting(train: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS) -> PipelineModel:
@@ -73,6 +76,8 @@ def _boosted_trees(trees: int, row_share: float, settings: ModelSettings) -> GBT
         maxDepth=settings.boosting_max_depth,
         stepSize=settings.learning_rate,
         seed=settings.seed,
+        # Every task carries the trees grown since the last checkpoint.
+        checkpointInterval=4,
     )
 
 
@@ -87,7 +92,11 @@ def _both_classes(train: DataFrame) -> ClassCounts:
 
 
 def _fit(
-    estimator: Estimator, train: DataFrame, counts: ClassCounts, weight: Column
+    estimator: Estimator,
+    train: DataFrame,
+    counts: ClassCounts,
+    weight: Column,
+    min_partitions: int = 2,
 ) -> PipelineModel:
     """Fit on a layout that depends on the rows alone, so that a seed fixes the model.
 
@@ -96,7 +105,7 @@ def _fit(
     until the tasks reach their full size.
     """
     partitions = math.ceil(
-        max(math.sqrt(counts.rows / 1500), counts.rows / MAX_ROWS_PER_TRAINING_TASK)
+        max(min_partitions, math.sqrt(counts.rows / 2500), counts.rows / MAX_ROWS_PER_TRAINING_TASK)
     )
     assembler = VectorAssembler(inputCols=list(MODEL_FEATURES), outputCol="features")
     identity = [name for name in ("txn_id", "copy_no") if name in train.columns]

@@ -119,7 +119,7 @@ class IsolationForest(
         population = dataset.count()
         if not population:
             raise ValueError("An isolation forest needs at least one training row.")
-        sample_rows = min(self.getOrDefault(self.sampleRows), population)
+        rows_per_tree = min(self.getOrDefault(self.sampleRows), population)
         seed = self.getSeed()
 
         def grow(sample: pd.DataFrame) -> pd.DataFrame:
@@ -127,11 +127,11 @@ class IsolationForest(
             tree = _grow_tree(np.stack(sample["x"]), np.random.default_rng([seed, 1, number]))
             return pd.DataFrame([{"tree": number, **tree}])
 
-        samples = self._tree_samples(dataset, population, sample_rows)
+        samples = self._tree_samples(dataset, population, rows_per_tree)
         grown = sorted(samples.groupBy("tree").applyInPandas(grow, _TREE_SCHEMA).collect())
         model = IsolationForestModel(
             inputCols=self.getInputCols(),
-            sampleRows=sample_rows,
+            sampleRows=rows_per_tree,
             trees=[tree.asDict() for tree in grown],
             offset=0.0,
         )
@@ -140,7 +140,7 @@ class IsolationForest(
         (offset,) = exact_quantiles(scores, ["decision"], flagged_share)["decision"]
         return model.copy({model.offset: offset})
 
-    def _tree_samples(self, dataset: DataFrame, population: int, sample_rows: int) -> DataFrame:
+    def _tree_samples(self, dataset: DataFrame, population: int, rows_per_tree: int) -> DataFrame:
         """Rows ``(tree, x)``: an independent uniform sample of all rows for every tree.
 
         The trees draw row numbers first. One sample of as many rows as there are distinct numbers
@@ -149,7 +149,7 @@ class IsolationForest(
         spark, seed = dataset.sparkSession, self.getSeed()
         random = np.random.default_rng([seed, 0])
         trees = range(self.getOrDefault(self.numTrees))
-        draws = np.array([random.choice(population, sample_rows, replace=False) for _ in trees])
+        draws = np.array([random.choice(population, rows_per_tree, replace=False) for _ in trees])
         distinct, positions = np.unique(draws, return_inverse=True)
         wanted = literal_table(
             spark, zip(trees, positions.reshape(draws.shape).tolist()), "tree int, drawn array<bigint>"

@@ -12,6 +12,12 @@ from importlib.resources import files
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
+def names() -> set[str]:
+    """The jobs and shared stages that have a statement."""
+    found = (entry.name for entry in files(__name__).iterdir())
+    return {name.removesuffix(".sql") for name in found if name.endswith(".sql")}
+
+
 def statement(name: str) -> str:
     """The self-contained statement for the job or stage of that name."""
     return expand(_text(name))

@@ -5,50 +5,59 @@ rules out the commonest case here: rows joined with an aggregate of themselves.
 """
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 ROWS_PER_SALT = 20_000
 MAX_SALTS = 65_536
 MAX_HOT_KEYS = 10_000
 CENSUS_ONE_IN = 100
-MAX_BROADCAST_ROWS = 100_000
 
 
 def lookup(
     rows: DataFrame,
     table: DataFrame,
     on: Sequence[str],
-    spread_by: Column | str,
+    spread_by: str,
     census: DataFrame | None = None,
 ) -> DataFrame:
-    """Left-join ``table``, which has one row per key, onto ``rows``, salting only the hot keys.
+    """Left-join ``table``, which has one row per key, onto ``rows``.
+
+    A table within the session's broadcast limit is simply joined. Beyond it, the rows of each hot
+    key are dealt out by ``spread_by``, an id that varies within the key, and the key's table row
+    is copied once per share. Null keys match nothing and are dealt out likewise.
 
-    The rows of a hot key are dealt out by ``spread_by``, an id that varies within the key, and
-    its table row is copied once per share. Null keys match nothing and are dealt out likewise.
     Hot keys are found on a hash sample of ``census``: ``rows`` itself, or a cheaper DataFrame
     with the same keys. The sample affects the balance of the tasks and never the result.
     """
-    hot = F.broadcast(_hot_keys(rows if census is None else census, on, spread_by))
-    salts = F.coalesce("_salts", F.lit(1))
-    dealt = join_null_safe(rows, hot, on).withColumn("_salt", F.pmod(F.hash(spread_by), salts))
-    copied = join_null_safe(table, hot, on).withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
-    )
-    joined = dealt.drop("_salts").join(copied.drop("_salts"), [*on, "_salt"], "left")
-    return _rows_first(joined, rows, table)
+    if _is_broadcast_by_spark(table):
+        joined = rows.join(table, list(on), "left")
+    else:
+        hot = F.broadcast(_hot_keys(rows if census is None else census, on, spread_by))
+        dealt = join_null_safe(rows, hot, on).selectExpr(
+            "* EXCEPT (_salts)", f"pmod(hash({spread_by}), coalesce(_salts, 1)) AS _salt"
+        )
+        copied = join_null_safe(table, hot, on).selectExpr(
+            "* EXCEPT (_salts)", "explode(sequence(0, coalesce(_salts, 1) - 1)) AS _salt"
+        )
+        joined = dealt.join(copied, [*on, "_salt"], "left")
+    return joined.selectExpr(*(f"`{name}`" for name in dict.fromkeys(rows.columns + table.columns)))
+
 
+def _is_broadcast_by_spark(table: DataFrame) -> bool:
+    """The planner's own test: is the estimated size within ``autoBroadcastJoinThreshold``?"""
+    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
 
-def _hot_keys(rows: DataFrame, on: Sequence[str], spread_by: Column | str) -> DataFrame:
-    """The heaviest keys with their ``_salts``. Any other key holds under 0.01% of the rows."""
-    shares = F.ceil(F.count("*") * CENSUS_ONE_IN / ROWS_PER_SALT)
+
+def _hot_keys(rows: DataFrame, on: Sequence[str], spread_by: str) -> DataFrame:
+    """At most ``MAX_HOT_KEYS`` keys with their ``_salts``; any other holds under 0.01% of rows."""
+    shares = f"ceil(count(*) * {CENSUS_ONE_IN} / {ROWS_PER_SALT})"
     return (
-        rows.where(F.xxhash64(spread_by) % CENSUS_ONE_IN == 0)
+        rows.where(f"xxhash64({spread_by}) % {CENSUS_ONE_IN} = 0")
         .groupBy(*on)
-        .agg(F.least(shares, F.lit(MAX_SALTS)).cast("int").alias("_salts"))
+        .agg(F.expr(f"int(least({shares}, {MAX_SALTS})) AS _salts"))
         .where("_salts > 1")
         .orderBy(F.desc("_salts"), *on)
         .limit(MAX_HOT_KEYS)
@@ -60,21 +69,5 @@ def join_null_safe(
 ) -> DataFrame:
     """Join on named columns with null equal to null, keeping the left side's key columns."""
     aliases = {name: f"_right_{name}" for name in on}
-    same_key = reduce(and_, (F.expr(f"{name} <=> {alias}") for name, alias in aliases.items()))
+    same_key = F.expr(" AND ".join(f"{name} <=> {alias}" for name, alias in aliases.items()))
     return left.join(right.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
-
-
-def lookup_small(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: Column | str
-) -> DataFrame:
-    """:func:`lookup` for a stored table of narrow rows that is usually small.
-
-    The table is counted, and broadcast if it is small enough; ``rows`` is then not shuffled.
-    """
-    if table.count() > MAX_BROADCAST_ROWS:
-        return lookup(rows, table, on, spread_by)
-    return _rows_first(rows.join(F.broadcast(table), list(on), "left"), rows, table)
-
-
-def _rows_first(joined: DataFrame, rows: DataFrame, table: DataFrame) -> DataFrame:
-    return joined.selectExpr(*(f"`{name}`" for name in dict.fromkeys(rows.columns + table.columns)))

@@ -14,7 +14,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from payweir.primitives.joins import lookup, lookup_small
+from payweir.primitives.joins import lookup
 from payweir.workspace import materialize
 
 # Tasks receive the search function itself, so executors need not have the package installed.
@@ -71,7 +71,7 @@ def _partition(points: DataFrame, cell_size: int) -> tuple[DataFrame, list[DataF
     while (splits := _split_crowded_cells(members, cell_size)) is not None:
         levels.append(splits)
         members = materialize(
-            lookup_small(members, splits, ["cell"], spread_by="id").selectExpr(
+            lookup(members, splits, ["cell"], spread_by="id").selectExpr(
                 *points.columns,
                 f"nvl2(cuts, concat(cell, '/', {_child('x[axis]')}), cell) AS cell",
                 "coalesce(diameter, reach) AS reach",
@@ -104,7 +104,7 @@ def _split_crowded_cells(members: DataFrame, cell_size: int) -> DataFrame | None
     )
     # Keeping every cut below the maximum guarantees that the cell really splits.
     return materialize(
-        lookup_small(members, materialize(axes), ["cell"], spread_by="id")
+        lookup(members, materialize(axes), ["cell"], spread_by="id")
         .where("axis IS NOT NULL")
         .groupBy("cell", "axis", "diameter")
         .agg(
@@ -131,7 +131,7 @@ def _cells_in_reach(
     children = f"sequence({_child('x[axis] - radius')}, {_child('x[axis] + radius')})"
     for splits in levels:
         visits = (
-            lookup_small(materialize(visits), splits, ["cell"], spread_by="id")
+            lookup(materialize(visits), splits, ["cell"], spread_by="id")
             .selectExpr("*", f"explode_outer(nvl2(cuts, {children}, null)) AS child")
             .selectExpr("id", "x", "home", "radius", "concat_ws('/', cell, child) AS cell")
         )
@@ -145,7 +145,7 @@ def _search_in_shifts(
     crowds = materialize(
         visits.groupBy("cell").agg(F.ceil(F.count("*") / shift_size).alias("shifts"))
     )
-    dealt = lookup_small(visits, crowds, ["cell"], spread_by="id")
+    dealt = lookup(visits, crowds, ["cell"], spread_by="id")
     hosts = members.join(crowds, "cell")
     return _search(
         dealt.withColumn("shift", F.expr("pmod(hash(id), shifts)")),

@@ -9,6 +9,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # In Spark 4.1 an aggregation over a union of like-partitioned inputs can skip a shuffle that
+    # it needs and split its groups. The library's own plans avoid that shape in any session.
+    "spark.sql.unionOutputPartitioning": "false",
     # Unlike the legacy INT96 encoding, this one lets readers skip row groups by time.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

@@ -9,11 +9,11 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField, StructType
+from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from payweir.primitives.joins import join_null_safe
 from payweir.sources.tables import literal_table
-from payweir.workspace import hadoop_path
+from payweir.workspace import hadoop_path, materialize
 
 # Every so many batches, a keyed table stores all its rows rather than the changes. Readers rely
 # on this number, so it must stay the same for the life of a table.
@@ -29,6 +29,10 @@ def _as_struct(schema: StructType | str | None) -> StructType | None:
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
 
+def _with_batch(schema: StructType) -> StructType:
+    return StructType([*schema, StructField("batch", LongType())])
+
+
 class BatchTable:
     """The folder layout ``path/batch=N``. A batch counts once Spark has marked it complete.
 
@@ -48,19 +52,21 @@ class BatchTable:
         return max(self.live_batches(), default=-1) + 1
 
     def read(self, before: int | None = None) -> DataFrame:
-        return self._scan(self.live_batches(before), self.schema)
+        return self._scan(self.live_batches(before), self.schema).drop("batch")
 
     def _write(self, batch: int, rows: DataFrame) -> None:
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(f"{self.path}/batch={batch}", mode="overwrite")
 
     def _scan(self, batches: Sequence[int], schema: StructType | None) -> DataFrame:
+        """The rows of some batches, with their ``batch``."""
         if batches:
-            reader = self.spark.read.schema(schema) if schema else self.spark.read
-            return reader.parquet(*(f"{self.path}/batch={batch}" for batch in batches))
+            reader = self.spark.read.schema(_with_batch(schema)) if schema else self.spark.read
+            folders = [f"{self.path}/batch={batch}" for batch in batches]
+            return reader.option("basePath", self.path).parquet(*folders)
         if schema is None:
             raise FileNotFoundError(f"{self.path} has no complete batch yet.")
-        return literal_table(self.spark, [], schema)
+        return literal_table(self.spark, [], _with_batch(schema))
 
 
 class AppendTable(BatchTable):
@@ -70,7 +76,7 @@ class AppendTable(BatchTable):
         self._write(batch, rows)
 
     def read_batch(self, batch: int) -> DataFrame:
-        return self._scan([batch], self.schema)
+        return self._scan([batch], self.schema).drop("batch")
 
 
 class SnapshotTable(BatchTable):
@@ -107,7 +113,7 @@ class KeyedTable(BatchTable):
         if batch % FULL_IMAGE_EVERY == 0:
             if self.live_batches(batch):
                 earlier = self.read(batch).withColumn("_kept", F.lit(True))
-                changes = self._latest([earlier, changes])
+                changes = self._overlay(earlier, materialize(changes))
             changes = changes.where("_kept")
         self._write(batch, changes)
 
@@ -117,26 +123,22 @@ class KeyedTable(BatchTable):
         ``matching`` may use only columns that never change for a key.
         """
         stored = self.schema and StructType([*self.schema, StructField("_kept", BooleanType())])
-        layers = [self._scan([batch], stored) for batch in self.live_batches(before)]
-        layers = layers or [self._scan([], stored)]
-        if matching is not None:
-            layers = [layer.join(matching, matching.columns, "left_semi") for layer in layers]
-        rows, *changes = layers
-        if changes:
-            # The full image is usually far the largest layer, so it is filtered, not regrouped.
-            changed = self._latest(changes)
-            unchanged = join_null_safe(rows, changed.select(*self.key), self.key, "left_anti")
-            rows = unchanged.unionByName(changed)
+
+        def scan(batches: Sequence[int]) -> DataFrame:
+            rows = self._scan(batches, stored)
+            return rows if matching is None else rows.join(matching, matching.columns, "left_semi")
+
+        live = self.live_batches(before)
+        rows = scan(live[:1]).drop("batch")
+        if live[1:]:
+            newest = F.max_by(F.struct(*rows.columns), "batch").alias("newest")
+            rows = self._overlay(rows, scan(live[1:]).groupBy(*self.key).agg(newest).select("newest.*"))
         return rows.where("_kept").drop("_kept")
 
-    def _latest(self, layers: Sequence[DataFrame]) -> DataFrame:
-        if len(layers) == 1:
-            return layers[0]
-        stacked = layers[0].withColumn("_layer", F.lit(0))
-        for number, layer in enumerate(layers[1:], start=1):
-            stacked = stacked.unionByName(layer.withColumn("_layer", F.lit(number)))
-        newest = F.max_by(F.struct(*layers[0].columns), "_layer").alias("_newest")
-        return stacked.groupBy(*self.key).agg(newest).select("_newest.*")
+    def _overlay(self, image: DataFrame, changes: DataFrame) -> DataFrame:
+        """The image is usually far larger than the changes, so it is filtered, not regrouped."""
+        unchanged = join_null_safe(image, changes.select(*self.key), self.key, "left_anti")
+        return unchanged.unionByName(changes)
 
 
 class PartitionedTable:
@@ -167,7 +169,7 @@ class PartitionedTable:
             folders = _matching_paths(self.spark, f"{self.path}/{self.partition}={{{wanted}}}")
         if not folders:
             return literal_table(self.spark, [], self.schema)
-        reader = self.spark.read.schema(StructType(list(self.schema)).add("batch", "long"))
+        reader = self.spark.read.schema(_with_batch(self.schema))
         rows = reader.option("basePath", self.path).parquet(*folders)
         if before is not None:
             rows = rows.where(F.col("batch") < before)

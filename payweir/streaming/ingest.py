@@ -91,8 +91,9 @@ def load_payment_files(job: StreamJob, landing_dir: str) -> KeyedTable:
         parsed = materialize(payment_csv.parse_lines(rows))
         payments.append(batch, payment_csv.accepted(parsed, "file_name"))
         quarantine.append(batch, payment_csv.rejected(parsed, "file_name"))
-        earlier_parts = audit.read(batch, matching=parsed.select("file_name").distinct())
-        audit.upsert(batch, _add_up(payment_csv.file_audit(parsed).unionByName(earlier_parts)))
+        files = materialize(payment_csv.file_audit(parsed))
+        earlier_parts = audit.read(batch, matching=files.select("file_name"))
+        audit.upsert(batch, _add_up(files.unionByName(earlier_parts)))
 
     job.for_each_batch("load_payment_files", lines, load)
     return audit

@@ -19,6 +19,7 @@ _STATE_STORE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_settings_lock = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -162,11 +163,12 @@ class Panel(SnapshotTable):
 @contextmanager
 def _default_state_store(spark: SparkSession) -> Iterator[None]:
     """Apply the state settings that the session leaves open. A query copies them as it starts."""
-    unset = [name for name in _STATE_STORE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _STATE_STORE_SETTINGS[name])
-    try:
-        yield
-    finally:
+    with _settings_lock:
+        unset = [name for name in _STATE_STORE_SETTINGS if spark.conf.get(name, None) is None]
         for name in unset:
-            spark.conf.unset(name)
+            spark.conf.set(name, _STATE_STORE_SETTINGS[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)

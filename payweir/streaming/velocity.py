@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from payweir.functions.clock import time_slot
 from payweir.operators.behaviour import HAS_SENDER, VELOCITY_LIMIT, VELOCITY_SPAN, velocity_breaches
 from payweir.operators.cleaning import feed_payments
-from payweir.primitives.joins import lookup_small
+from payweir.primitives.joins import lookup
 from payweir.sources.batch_tables import KeyedTable, PartitionedTable
 from payweir.streaming.job import StreamJob
 from payweir.workspace import materialize
@@ -47,10 +47,10 @@ def escalate_fast_senders(
             .agg(F.expr("bool_or(slot >= own) AS is_affected"))
         )
         periods = [value for (value,) in needed.select(period).distinct().collect()]
-        earlier = lookup_small(history.read(batch, periods), needed, ["nameorig", "slot"], "payment_id")
+        earlier = lookup(history.read(batch, periods), needed, ["nameorig", "slot"], "payment_id")
         context = earlier.where("is_affected IS NOT NULL").drop("is_affected").unionByName(arrived)
         breaches = velocity_breaches(context, max_payments, span).withColumn("slot", time_slot("ts", span))
-        judged = lookup_small(breaches, needed, ["nameorig", "slot"], "payment_id")
+        judged = lookup(breaches, needed, ["nameorig", "slot"], "payment_id")
         escalated.upsert(batch, judged.where("is_affected").select(*escalated.schema.names))
         history.append(batch, arrived, "payment_id")
 

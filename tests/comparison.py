@@ -5,6 +5,7 @@ from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -23,6 +24,12 @@ def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def pairwise_auc(labels, scores) -> float:
+    """The share of fraud-legitimate pairs in which the fraud scores higher; a tie counts half."""
+    labels, scores = np.asarray(labels), np.asarray(scores)
+    return (1 + np.sign(scores[labels == 1, None] - scores[labels == 0]).mean()) / 2
+
+
 def as_arrow(table: DataFrame | pa.Table) -> pa.Table:
     return table.toArrow() if isinstance(table, DataFrame) else table
 
