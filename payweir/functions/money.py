@@ -42,8 +42,7 @@ def std_from_sums(count: str, cents_sum: str, squares_sum: str) -> Column:
     The sums are first centred on the whole part of the mean in decimal arithmetic. That avoids
     the cancellation of the textbook formula and gives exactly 0 for equal amounts.
     """
-    centre = f"({cents_sum} div {count})"
-    squares_about_centre = f"double({squares_sum} - {centre} * ({cents_sum} + {cents_sum} % {count}))"
-    correction = f"pow(double({cents_sum} % {count}), 2) / {count}"
-    variance = f"({squares_about_centre} - {correction}) / ({count} - 1)"
+    centre, remainder = f"({cents_sum} div {count})", f"({cents_sum} % {count})"
+    centred_squares = f"double({squares_sum} - {centre} * ({cents_sum} + {remainder}))"
+    variance = f"({centred_squares} - pow(double({remainder}), 2) / {count}) / ({count} - 1)"
     return F.expr(f"if({count} > 1, sqrt({variance}) / 100, null)")

@@ -67,7 +67,8 @@ class PaymentStatusStore:
 
 def _with_outcome(updates: DataFrame, payments: DataFrame) -> DataFrame:
     known = payments.selectExpr("payment_id", "true AS is_known")
-    return lookup(updates.distinct(), known, ["payment_id"], "update_id", census=updates).selectExpr(
+    checked = lookup(updates.distinct(), known, ["payment_id"], "update_id", census=updates)
+    return checked.selectExpr(
         *TABLES["status_updates"],
         """CASE WHEN changed_at IS NULL OR pay_status IS NULL THEN 'unusable'
                 WHEN is_known THEN 'applied'

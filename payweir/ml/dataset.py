@@ -1,5 +1,7 @@
 """From features to training data: the split in time, the model matrix and class balance."""
 
+import math
+from collections.abc import Sequence
 from fractions import Fraction
 from typing import NamedTuple
 
@@ -14,8 +16,8 @@ from payweir.primitives.quantiles import order_statistics
 TRAIN_SHARE = Fraction(4, 5)
 MAX_CONTAMINATION = 0.1
 
-# One number that orders payments by step, null steps last, and then by txn_id.
-_TIME_ORDER = f"cast(coalesce(step, {2**31}) AS decimal(10, 0)) * {2**64} + txn_id"
+# Larger than any step, so that payments without one come last.
+_NO_STEP = 2**31
 
 
 class ClassCounts(NamedTuple):
@@ -51,18 +53,25 @@ def time_split(payments: DataFrame, train_share: Fraction = TRAIN_SHARE) -> Colu
 
     Only the boundary is searched for, so the split needs neither a sort nor a shuffle of rows.
     """
-    order = payments.selectExpr("0 AS series", f"{_TIME_ORDER} AS value")
+    step, txn_id = F.coalesce("step", F.lit(_NO_STEP)), F.col("txn_id")
 
     def first_test_rank(total: Column) -> Column:
         parts = total * train_share.numerator, F.lit(train_share.denominator)
         return F.array(F.call_function("div", *parts))
 
-    boundary = order_statistics(order, first_test_rank)
-    is_test = f"{_TIME_ORDER} >= {boundary[0].value}" if boundary else "false"
-    return F.expr(f"if({is_test}, 'test', 'train')")
+    boundary = order_statistics(payments, [step], first_test_rank)
+    if not boundary:
+        return F.lit("train")
+    (cut,) = boundary
+    rank_in_step = math.floor(cut.total * train_share) - cut.first_rank
+    (first_id,) = order_statistics(
+        payments.where(step == cut.value), [txn_id], lambda total: F.lit([rank_in_step])
+    )
+    is_train = (step < cut.value) | ((step == cut.value) & (txn_id < first_id.value))
+    return F.when(is_train, "train").otherwise("test")
 
 
-def model_inputs(names=MODEL_FEATURES) -> list[str]:
+def model_inputs(names: Sequence[str] = MODEL_FEATURES) -> list[str]:
     """SQL expressions for the features as models see them: doubles, with 0 for null."""
     return [f"coalesce(double({name}), 0) AS {name}" for name in names]
 
@@ -108,4 +117,5 @@ def with_stratified_folds(labelled: DataFrame, folds: int, seed: int) -> DataFra
     """Shuffle each class and deal its rows in turn to ``fold_no`` 0, 1, 2 and so on."""
     shuffled = [random_bits(seed, "txn_id")]
     dealt = with_position(labelled.select("txn_id", "isfraud"), ["isfraud"], shuffled, "position")
-    return labelled.join(dealt.selectExpr("txn_id", f"int(position % {folds}) AS fold_no"), "txn_id")
+    fold_numbers = dealt.selectExpr("txn_id", f"int(position % {folds}) AS fold_no")
+    return labelled.join(fold_numbers, "txn_id")

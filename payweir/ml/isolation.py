@@ -1,4 +1,4 @@
-"""Isolation forest: unusual rows are cut off by few random splits (Liu, Ting and Zhou, ICDM 2008)."""
+"""Isolation forest: few random splits cut off an unusual row (Liu, Ting and Zhou, ICDM 2008)."""
 
 import math
 import sys
@@ -18,7 +18,7 @@ from payweir.primitives.ordered import with_position
 from payweir.primitives.quantiles import exact_quantiles
 from payweir.primitives.sampling import sample_rows
 from payweir.sources.tables import literal_table
-from payweir.workspace import materialize
+from payweir.workspace import materialize, shuffle_partitions
 
 # Tasks receive the tree functions themselves, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -151,16 +151,17 @@ class IsolationForest(
         trees = range(self.getOrDefault(self.numTrees))
         draws = np.array([random.choice(population, rows_per_tree, replace=False) for _ in trees])
         distinct, positions = np.unique(draws, return_inverse=True)
-        wanted = literal_table(
-            spark, zip(trees, positions.reshape(draws.shape).tolist()), "tree int, drawn array<bigint>"
-        ).selectExpr("tree", "explode(drawn) AS position")
+        drawn_by_tree = zip(trees, positions.reshape(draws.shape).tolist())
+        wanted = literal_table(spark, drawn_by_tree, "tree int, drawn array<bigint>").selectExpr(
+            "tree", "explode(drawn) AS position"
+        )
 
         rows = dataset.select(
             random_bits(seed, *self.getOrDefault(self.idCols)).alias("id"),
             F.array(*self.getInputCols()).cast("array<double>").alias("x"),
         )
         pool = with_position(sample_rows(rows, "id", len(distinct), seed), [], ["id"], "position")
-        return pool.join(wanted, "position").repartition(spark.sparkContext.defaultParallelism, "tree")
+        return pool.join(wanted, "position").repartition(shuffle_partitions(spark), "tree")
 
 
 def with_anomaly_score(decided: DataFrame) -> DataFrame:

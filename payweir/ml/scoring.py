@@ -47,9 +47,9 @@ def predictions(
     if with_ensemble:
         wide = wide.withColumn("ensemble", mean_probability([n for n in TREE_MODELS if n in names]))
         names.append("ensemble")
-    return wide.unpivot(["txn_id", "isfraud"], names, "model_name", "fraud_prob").select(
-        "model_name", "txn_id", "fraud_prob", predicted_class("fraud_prob").alias("predicted"), "isfraud"
-    )
+    long = wide.unpivot(["txn_id", "isfraud"], names, "model_name", "fraud_prob")
+    predicted = predicted_class("fraud_prob").alias("predicted")
+    return long.select("model_name", "txn_id", "fraud_prob", predicted, "isfraud")
 
 
 def score_payments(
@@ -59,4 +59,5 @@ def score_payments(
     rules: Sequence[Rule] = DEFAULT_RULES,
 ) -> DataFrame:
     """Give every row of a feature table its explained risk score, without a shuffle."""
-    return with_risk_scores(with_fraud_probability(with_decision(features, detector), classifier), rules)
+    judged = with_fraud_probability(with_decision(features, detector), classifier)
+    return with_risk_scores(judged, rules)

@@ -29,8 +29,8 @@ class TrainingRun:
 
     @cached_property
     def balanced(self) -> DataFrame:
-        settings = self.settings
-        return materialize(smote(self.train, MODEL_FEATURES, settings.smote_neighbours, settings.seed))
+        neighbours, seed = self.settings.smote_neighbours, self.settings.seed
+        return materialize(smote(self.train, MODEL_FEATURES, neighbours, seed))
 
     @cached_property
     def scaler(self) -> QuartileScalerModel:

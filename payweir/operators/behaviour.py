@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from payweir.functions import money
 from payweir.functions.clock import micros, time_slot
-from payweir.operators.cleaning import feed_payments
-from payweir.primitives.joins import lookup
+from payweir.operators.cleaning import feed_payments, is_valid_message
+from payweir.primitives.joins import lookup, semi_join
 from payweir.primitives.ordered import with_history
 from payweir.workspace import materialize
 
@@ -32,22 +32,42 @@ def velocity_breaches(
     one span later, in that order at equal times. The work is therefore linear even when a span
     holds millions of payments, where a sliding window frame would be quadratic.
     """
-    payments = feed_payments(feed, "nameorig", "amount", where=HAS_SENDER)
+    payments = feed_payments(_in_busy_slots(feed, max_payments, span), "nameorig", "amount")
     moves = payments.selectExpr(
-        "*",
-        f"stack(3, 1, 0L, 0, 0L, -1, {micros(span)}L) AS (change, delay)",
+        "*", f"stack(3, 1, 0L, 0, 0L, -1, {micros(span)}L) AS (change, delay)"
     ).withColumn("at", F.expr("unix_micros(ts) + delay"))
+    change = F.col("change")
     running = with_history(
         moves.drop("delay"),
         group=["nameorig"],
-        order=["at", F.desc("change"), "payment_id"],
-        sums={"recent_count": F.col("change"), "cents": F.col("change") * money.exact_cents("amount")},
+        order=["at", change.desc(), "payment_id"],
+        sums={"recent_count": change, "cents": change * money.exact_cents("amount")},
     )
     return running.where(f"change = 0 AND recent_count > {max_payments}").selectExpr(
         "payment_id", "nameorig", "ts", "recent_count", "double(cents) / 100 AS recent_amount"
     )
 
 
+def _in_busy_slots(feed: DataFrame, max_payments: int, span: timedelta) -> DataFrame:
+    """The messages that could be part of a breach, which for most senders is none.
+
+    Any span lies within two adjacent slots of its own length. A breach therefore involves only
+    pairs of slots that together hold more than the limit, and those are kept whole.
+    """
+    messages = feed.where(is_valid_message()).where(HAS_SENDER).select(
+        "payment_id", "ts", "nameorig", "amount", time_slot("ts", span).alias("slot")
+    )
+    busy = (
+        messages.selectExpr("nameorig", "explode(array(slot - 1, slot)) AS first_slot")
+        .groupBy("nameorig", "first_slot")
+        .count()
+        .where(F.col("count") > max_payments)
+        .selectExpr("nameorig", "explode(array(first_slot, first_slot + 1)) AS slot")
+        .distinct()
+    )
+    return semi_join(messages, busy, spread_by="payment_id")
+
+
 def micro_payment_bursts(
     feed: DataFrame,
     max_amount: float = 100,
@@ -128,7 +148,9 @@ def device_location_changes(feed: DataFrame) -> DataFrame:
     normalised = feed.withColumns(
         {"device": _comparable("device_info"), "town": _comparable("place")}
     )
-    payments = materialize(feed_payments(normalised, "nameorig", "device", "town", where=HAS_SENDER))
+    payments = materialize(
+        feed_payments(normalised, "nameorig", "device", "town", where=HAS_SENDER)
+    )
     first_uses = (
         payments.dropna(subset=["device", "town"])
         .groupBy("nameorig", "device", "town")

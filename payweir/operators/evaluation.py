@@ -109,9 +109,9 @@ def classification_report(predictions: DataFrame) -> DataFrame:
     frauds, legits = F.expr("tp + fn"), F.expr("tn + fp")
 
     def line(name: str, fraud_weight: Column | int, legit_weight: Column | int, support: Column):
+        weight = fraud_weight + legit_weight
         blended = [
-            ((fraud[key] * fraud_weight + legit[key] * legit_weight) / (fraud_weight + legit_weight))
-            .alias(key)
+            ((fraud[key] * fraud_weight + legit[key] * legit_weight) / weight).alias(key)
             for key in fraud
         ]
         return F.struct(F.lit(name).alias("report_line"), *blended, support.alias("support"))
@@ -154,12 +154,13 @@ def model_metrics(predictions: DataFrame) -> DataFrame:
     ROC-AUC is the share of fraud-legitimate pairs ranked rightly, with ties counting half. The
     pairs are counted as decimals, so that equally good models tie exactly at any size.
     """
+    half_wins = "cast(frauds AS decimal(18, 0)) * (2 * legits_below + legits)"
     sums = (
         _threshold_counts(predictions)
         .groupBy("model_name")
         .agg(
             *_confusion_cells("frauds", "legits"),
-            F.expr("sum(cast(frauds AS decimal(18, 0)) * (2 * legits_below + legits)) AS half_wins"),
+            F.expr(f"sum({half_wins}) AS half_wins"),
             F.expr("sum(frauds * threshold_precision) AS precision_sum"),
         )
     )
@@ -191,10 +192,11 @@ def leaderboard(predictions: DataFrame, preference: Sequence[str] = MODEL_PREFER
 def _with_origin(points: DataFrame, origin: dict[str, str]) -> DataFrame:
     """Put a point 0 without a threshold before each model's point 1, in the same pass."""
     values = {"point_no": "0", "threshold": "null", **origin}
+    copies = "explode(if(point_no = 1, array(true, false), array(false))) AS is_origin"
     return (
-        points.selectExpr("*", "explode(if(point_no = 1, array(true, false), array(false))) AS first")
-        .withColumns({name: F.expr(f"if(first, {sql}, {name})") for name, sql in values.items()})
-        .drop("first")
+        points.selectExpr("*", copies)
+        .withColumns({key: F.expr(f"if(is_origin, {sql}, {key})") for key, sql in values.items()})
+        .drop("is_origin")
     )
 
 

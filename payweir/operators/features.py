@@ -176,15 +176,19 @@ def with_receiver_features(
     return derive(joined, _FROM_RECEIVER_PROFILE)
 
 
+def with_account_features(payments: DataFrame, id_column: str = "txn_id") -> DataFrame:
+    """Append the sender and receiver features. The input is scanned several times."""
+    with_senders = with_sender_features(payments, id_column)
+    return with_receiver_features(with_senders, id_column, history=payments)
+
+
 def engineer_features(payments: DataFrame, id_column: str = "txn_id") -> DataFrame:
-    """Append all 33 features to clean payments. The input is scanned several times.
+    """Append all 33 features to clean payments.
 
-    Row features come last, so that the two account joins shuffle rows a quarter as wide.
+    Row features come last, so that the two account joins do not have to shuffle them.
     """
-    with_accounts = with_receiver_features(
-        with_sender_features(payments, id_column), id_column, history=payments
-    )
-    return with_row_features(with_accounts).selectExpr(*payments.columns, *ALL_FEATURES)
+    features = with_row_features(with_account_features(payments, id_column))
+    return features.selectExpr(*payments.columns, *ALL_FEATURES)
 
 
 def with_stored_account_features(

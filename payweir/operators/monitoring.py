@@ -22,7 +22,7 @@ CATEGORIES = ("P2P", "Merchant", "Retail", "Utility", "Govt")
 OTHER_CATEGORY = "Others"
 STATUS_COUNTS = {"SUCCESS": "success_count", "FAILED": "failed_count", "PENDING": "pending_count"}
 
-# Per kind of component: the mean latencies in milliseconds at which its grade drops, and the grades.
+# Per kind of component: its latency limits in milliseconds, and the grades that they separate.
 HEALTH_GRADES = {
     "service": ((40, 80), ("Healthy", "Degraded", "Down")),
     "node": ((30, 80), ("green", "amber", "red")),
@@ -55,14 +55,15 @@ def throughput(feed: DataFrame, capacity: int = NETWORK_CAPACITY_PER_SECOND) ->
 
 def hourly_traffic(feed: DataFrame, categories: Sequence[str] = CATEGORIES) -> DataFrame:
     """Counts by status and volume per clock hour and category; four panels roll up from this."""
-    category = F.col("category")
+    is_listed = F.col("category").isin(*categories)
+    by_status = [f"count_if(pay_status = '{text}') AS {n}" for text, n in STATUS_COUNTS.items()]
     hours = (
         feed_payments(feed, "amount", "category", "pay_status")
-        .withColumn("category", F.when(category.isin(*categories), category).otherwise(OTHER_CATEGORY))
+        .withColumn("category", F.when(is_listed, F.col("category")).otherwise(OTHER_CATEGORY))
         .groupBy(F.window("ts", "1 hour"), "category")
         .agg(
             F.count("*").alias("payment_count"),
-            *(F.expr(f"count_if(pay_status = '{s}') AS {name}") for s, name in STATUS_COUNTS.items()),
+            *map(F.expr, by_status),
             money.total("amount").alias("total_amount"),
         )
     )
@@ -113,9 +114,8 @@ def monthly_volume(traffic: DataFrame) -> DataFrame:
         F.sum("payment_count").alias("payment_count"),
         money.total("total_amount").alias("total_amount"),
     )
-    a_year_earlier = (
-        Window.partitionBy(F.month("month_start")).orderBy(F.year("month_start")).rangeBetween(-1, -1)
-    )
+    same_month = Window.partitionBy(F.month("month_start")).orderBy(F.year("month_start"))
+    a_year_earlier = same_month.rangeBetween(-1, -1)
     growth = percent_or_null(F.expr("total_amount - prior_year_amount"), "prior_year_amount")
     compared = months.withColumn("prior_year_amount", F.max("total_amount").over(a_year_earlier))
     return compared.withColumn("growth_pct", growth)
@@ -123,11 +123,13 @@ def monthly_volume(traffic: DataFrame) -> DataFrame:
 
 def category_share(traffic: DataFrame, categories: Sequence[str] = CATEGORIES) -> DataFrame:
     """Every category's percentage of all payments, to one decimal place."""
-    names = literal_table(traffic.sparkSession, zip([*categories, OTHER_CATEGORY]), "category string")
+    listed = [*categories, OTHER_CATEGORY]
+    names = literal_table(traffic.sparkSession, zip(listed), "category string")
     counts = traffic.groupBy("category").agg(F.sum("payment_count").alias("payment_count"))
     all_categories = Window.partitionBy()
     share = percent("payment_count", F.sum("payment_count").over(all_categories))
-    return names.join(counts, "category", "left").fillna(0).withColumn("share_pct", F.round(share, 1))
+    filled = names.join(counts, "category", "left").fillna(0)
+    return filled.withColumn("share_pct", F.round(share, 1))
 
 
 def account_payment_counts(feed: DataFrame) -> DataFrame:
@@ -145,7 +147,9 @@ def busiest_accounts(counts: DataFrame, keep: int = 7) -> DataFrame:
     """The accounts with the most payments, each as a percentage of the leader."""
     leaders = top_ranked(counts, [F.desc("payment_count"), "account"], keep, "account_rank")
     leader_pct = percent("payment_count", F.max("payment_count").over(Window.partitionBy()))
-    return leaders.select("account", "account_rank", "payment_count", leader_pct.alias("leader_pct"))
+    return leaders.select(
+        "account", "account_rank", "payment_count", leader_pct.alias("leader_pct")
+    )
 
 
 def sender_estimates(feed: DataFrame, sketch_bits: int = 14) -> DataFrame:

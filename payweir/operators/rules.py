@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from payweir.functions.numeric import percent, ratio
@@ -41,7 +41,8 @@ DEFAULT_RULES = (
     Rule("both_zero_after = 1", 10, "Both balances zero post-transaction", "balance"),
 )
 
-COMPARISONS = ("gt", "lt", "abs_gt")
+# How a candidate rule may compare a feature's value with its threshold.
+COMPARISONS = {"gt": "{} > {}", "lt": "{} < {}", "abs_gt": "abs({}) > {}"}
 
 
 def with_rule_scores(
@@ -84,11 +85,12 @@ def backtest_rule_sets(
     else:
         scores = _points_by_join(features, candidates)
     outcomes = scores.groupBy("rule_set").agg(
+        F.count("*").alias("payments"),
+        F.expr("count_if(isfraud = 1) AS frauds"),
         F.sum(F.least("points", F.lit(cap))).alias("score_sum"),
         F.expr(f"count_if(points >= {cap}) AS flagged_count"),
         F.expr(f"count_if(points >= {cap} AND isfraud = 1) AS caught_count"),
     )
-    payments, frauds = features.selectExpr("count(*)", "count_if(isfraud = 1)").first()
     rule_sets = candidates.groupBy("rule_set").agg(F.count("*").alias("rule_count"))
     return (
         rule_sets.join(outcomes, "rule_set", "left")
@@ -96,37 +98,29 @@ def backtest_rule_sets(
         .select(
             "rule_set",
             "rule_count",
-            ratio("score_sum", F.lit(payments)).alias("mean_score"),
+            ratio("score_sum", "payments").alias("mean_score"),
             "flagged_count",
             "caught_count",
             ratio("caught_count", "flagged_count").alias("precision"),
-            ratio("caught_count", F.lit(frauds)).alias("recall"),
-            percent("flagged_count", F.lit(payments)).alias("review_burden_pct"),
+            ratio("caught_count", "frauds").alias("recall"),
+            percent("flagged_count", "payments").alias("review_burden_pct"),
         )
     )
 
 
-def _fired_points(value: Column, comparison: Column, threshold: Column, points: Column) -> Column:
-    fires = (
-        F.when(comparison == "gt", value > threshold)
-        .when(comparison == "lt", value < threshold)
-        .when(comparison == "abs_gt", F.abs(value) > threshold)
-    )
-    return F.when(fires, points.cast("bigint")).otherwise(0)
-
-
 def _feature_value(name: str | None) -> str:
     """What a candidate rule reads: the feature, or 0 when that is null or does not exist."""
     return f"coalesce(double({name}), 0)" if name in ALL_FEATURES else "0D"
 
 
-def _points_by_expression(features: DataFrame, rules: Sequence) -> DataFrame:
-    points: dict[str, Column] = {}
+def _points_by_expression(features: DataFrame, rules: Sequence[Row]) -> DataFrame:
+    terms = {rule.rule_set: ["0L"] for rule in rules}
     for rule in rules:
-        terms = map(F.lit, (rule.comparison, rule.threshold, rule.points))
-        fired = _fired_points(F.expr(_feature_value(rule.feature)), *terms)
-        points[rule.rule_set] = points.get(rule.rule_set, 0) + fired
-    cells = [cell for name, total in points.items() for cell in (F.lit(name), total)]
+        if rule.comparison in COMPARISONS and rule.threshold is not None:
+            operands = _feature_value(rule.feature), f"double('{rule.threshold!r}')"
+            fires = COMPARISONS[rule.comparison].format(*operands)
+            terms[rule.rule_set].append(f"if({fires}, {rule.points}, 0)")
+    cells = [cell for name in terms for cell in (F.lit(name), F.expr(" + ".join(terms[name])))]
     per_set = F.stack(F.lit(len(points)), *cells).alias("rule_set", "points")
     return features.select("isfraud", per_set)
 
@@ -145,9 +139,12 @@ def _points_by_join(features: DataFrame, candidates: DataFrame, salts: int = 102
     rules = candidates.withColumns(
         {"feature": known, "salt": F.expr(f"explode(sequence(0, {salts - 1}))")}
     )
-    fired = _fired_points(*map(F.col, ("value", "comparison", "threshold", "points")))
+    fires = " OR ".join(
+        f"comparison = '{name}' AND {test.format('value', 'threshold')}"
+        for name, test in COMPARISONS.items()
+    )
     return (
         values.join(rules, ["feature", "salt"])
         .groupBy("txn_id", "isfraud", "rule_set")
-        .agg(F.sum(fired).alias("points"))
+        .agg(F.expr(f"sum(if({fires}, points, 0)) AS points"))
     )

@@ -76,7 +76,9 @@ def model_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each split's class balance, and the weights that training derives from it."""
-    payments = materialize(inputs.scoped_ledger(spark, data_dir).select("txn_id", "step", "isfraud"))
+    payments = materialize(
+        inputs.scoped_ledger(spark, data_dir).select("txn_id", "step", "isfraud")
+    )
     return dataset.split_summary(payments.withColumn("split_name", dataset.time_split(payments)))
 
 
@@ -86,7 +88,7 @@ def smote_oversample(spark: SparkSession, data_dir: str, seed: int = 42) -> Data
 
 
 def robust_scaling(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Scale all rows by the medians and interquartile ranges of the training rows, and save those."""
+    """Scale all rows by the training rows' medians and interquartile ranges, and save those."""
     matrix = inputs.stored_matrix(spark, data_dir)
     scaler = QuartileScaler(features.MODEL_FEATURES).fit(matrix.where("split_name = 'train'"))
     store = ModelStore.under(spark, output_dir)

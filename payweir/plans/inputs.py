@@ -25,8 +25,17 @@ def ledger_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.engineer_features(materialize(scoped_ledger(spark, data_dir)))
 
 
+def store_features(payments: DataFrame) -> DataFrame:
+    """The features of stored payments, ready for many scans.
+
+    Only the result of the joins is stored. Row features cost less to derive than to write.
+    """
+    joined = materialize(features.with_account_features(payments))
+    return features.with_row_features(joined).selectExpr(*payments.columns, *features.ALL_FEATURES)
+
+
 def split_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Those features with each payment's ``split_name``, 'train' or 'test'."""
+    """The ledger's features with each payment's ``split_name``, 'train' or 'test'."""
     payments = materialize(scoped_ledger(spark, data_dir))
     return features.engineer_features(payments).withColumn("split_name", time_split(payments))
 
@@ -34,10 +43,7 @@ def split_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def stored_split_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same, stored for the many scans that fitting takes."""
     payments = materialize(scoped_ledger(spark, data_dir))
-    steps = {
-        "features": lambda: materialize(features.engineer_features(payments)),
-        "split": lambda: time_split(payments),
-    }
+    steps = {"features": lambda: store_features(payments), "split": lambda: time_split(payments)}
     table, split = concurrently(spark, steps).values()
     return table.withColumn("split_name", split)
 

@@ -1,4 +1,4 @@
-"""Bring stored tables up to date. Run on the same ``output_dir`` again, a job resumes or is a no-op."""
+"""Bring stored tables up to date. A job that is run again on its ``output_dir`` resumes."""
 
 from collections.abc import Iterator
 
@@ -15,7 +15,7 @@ from payweir.workspace import output_folder
 
 
 def _in_batches(backlog: DataFrame, id_column: str, batches: int) -> Iterator[DataFrame]:
-    """Divide a whole backlog into parts of about equal size, to bound the work that a failure costs."""
+    """Divide a whole backlog into about equal parts, to bound the work that a failure costs."""
     part = F.pmod(F.xxhash64(id_column), F.lit(batches))
     return (backlog.where(part == number) for number in range(batches))
 
@@ -37,7 +37,8 @@ def verdict_label_merge(
     """Store the ledger's labels and correct them by analysts' verdicts, ready for retraining."""
     store = LabelStore(spark, output_folder(spark, output_dir))
     store.add_payments(read_table(spark, data_dir, "ledger"))
-    for verdicts in _in_batches(read_table(spark, data_dir, "case_verdicts"), "verdict_id", batches):
+    backlog = read_table(spark, data_dir, "case_verdicts")
+    for verdicts in _in_batches(backlog, "verdict_id", batches):
         store.merge(verdicts)
     return store.read()
 
@@ -47,8 +48,9 @@ def account_profile_merge(
 ) -> DataFrame:
     """Build every account's profile week by week, each merge reading only its own week."""
     folder = output_folder(spark, output_dir)
+    week_name = "coalesce(concat('week_', floor(step / 168)), 'undated')"
     payments = scoped_ledger(spark, data_dir).selectExpr(
-        "nameorig", "namedest", "amount", "coalesce(concat('week_', floor(step / 168)), 'undated') AS week"
+        "nameorig", "namedest", "amount", f"{week_name} AS week"
     )
     weekly = publish_table(payments, folder, "weekly_payments", partition_by=["week"])
     store = AccountProfileStore(spark, folder)

@@ -1,6 +1,7 @@
 """Train, save and judge the fraud classifiers. Models are saved under ``output_dir/models``."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +25,8 @@ def _held_out_predictions(
     spark: SparkSession, data_dir: str, output_dir: str | None, settings: ModelSettings, *names: str
 ) -> DataFrame:
     run = TrainingRun(stored_matrix(spark, data_dir), settings)
-    return scoring.predictions(run.test, run.fit_and_save(names, ModelStore.under(spark, output_dir)))
+    models = run.fit_and_save(names, ModelStore.under(spark, output_dir))
+    return scoring.predictions(run.test, models)
 
 
 def logistic_fraud_model(
@@ -34,7 +36,8 @@ def logistic_fraud_model(
     settings: ModelSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Train the linear baseline and give each held-out payment its fraud probability."""
-    return _held_out_predictions(spark, data_dir, output_dir, settings, "logistic").drop("model_name")
+    predictions = _held_out_predictions(spark, data_dir, output_dir, settings, "logistic")
+    return predictions.drop("model_name")
 
 
 def forest_fraud_model(
@@ -44,7 +47,8 @@ def forest_fraud_model(
     settings: ModelSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Train the forest behind the risk score and give each held-out payment its probability."""
-    return _held_out_predictions(spark, data_dir, output_dir, settings, "forest").drop("model_name")
+    predictions = _held_out_predictions(spark, data_dir, output_dir, settings, "forest")
+    return predictions.drop("model_name")
 
 
 def boosted_fraud_models(
@@ -61,7 +65,7 @@ def boosted_fraud_models(
 def publish_model_comparison(
     test: DataFrame, models: Mapping[str, PipelineModel], folder: str
 ) -> tuple[DataFrame, DataFrame]:
-    """Publish and return the test predictions of the classifiers and their ensemble, and metrics."""
+    """Publish and return the predictions and the metrics of the classifiers and their ensemble."""
     members = {name: models[name] for name in CLASSIFIERS}
     predictions = publish_table(
         scoring.predictions(test, members, with_ensemble=True), folder, "test_predictions"
@@ -121,8 +125,11 @@ def retrain_on_verdicts(
         .withColumn("isfraud", F.coalesce("new_label", "isfraud"))
         .drop("new_label")
     )
-    runs = {"previous": TrainingRun(matrix, settings), "retrained": TrainingRun(corrected, settings)}
-    forests = concurrently(spark, {name: lambda run=run: run.fit("forest") for name, run in runs.items()})
+    runs = {
+        "previous": TrainingRun(matrix, settings),
+        "retrained": TrainingRun(corrected, settings),
+    }
+    forests = concurrently(spark, {name: partial(run.fit, "forest") for name, run in runs.items()})
 
     versions, added = ModelVersions(spark, f"{folder}/forest_versions"), []
     for name, forest in forests.items():

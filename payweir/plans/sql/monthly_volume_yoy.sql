@@ -7,4 +7,5 @@ WITH months AS (
 )
 SELECT this.*, earlier.total_amount AS prior_year_amount,
        100 * (this.total_amount - prior_year_amount) / prior_year_amount AS growth_pct
-FROM months this LEFT JOIN months earlier ON this.month_start = earlier.month_start + INTERVAL 1 YEAR
+FROM months this
+LEFT JOIN months earlier ON this.month_start = earlier.month_start + INTERVAL 1 YEAR

@@ -38,7 +38,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     labels = merges.pop() if merges else edges.toDF("node", "component")
     for merge in reversed(merges):
         merged_on = lookup(merge, labels.toDF("component", "final"), ["component"], "node")
-        labels = materialize(merged_on.selectExpr("node", "coalesce(final, component) AS component"))
+        labels = materialize(
+            merged_on.selectExpr("node", "coalesce(final, component) AS component")
+        )
     return labels
 
 

@@ -45,6 +45,14 @@ def lookup(
     return joined.selectExpr(*(f"`{name}`" for name in dict.fromkeys(rows.columns + table.columns)))
 
 
+def semi_join(
+    rows: DataFrame, keys: DataFrame, spread_by: str, census: DataFrame | None = None
+) -> DataFrame:
+    """The rows that match one of the distinct ``keys`` in all its columns, by :func:`lookup`."""
+    marked = lookup(rows, keys.selectExpr("*", "true AS _found"), keys.columns, spread_by, census)
+    return marked.where("_found").drop("_found")
+
+
 def _is_broadcast_by_spark(table: DataFrame) -> bool:
     """The planner's own test: is the estimated size within ``autoBroadcastJoinThreshold``?"""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

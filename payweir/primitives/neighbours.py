@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from payweir.primitives.joins import lookup
-from payweir.workspace import materialize
+from payweir.workspace import materialize, shuffle_partitions
 
 # Tasks receive the search function itself, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -23,6 +23,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 CELL_SIZE = 2048
 CHILDREN_PER_CELL = 8
 
+_NEAREST = ("distance", "neighbour")
+
 
 def nearest_neighbours(points: DataFrame, k: int, cell_size: int = CELL_SIZE) -> DataFrame:
     """For a stored table of unique ``id`` and vector ``x``, ``k`` rows ``(id, neighbour)`` each.
@@ -54,9 +56,6 @@ def nearest_neighbours(points: DataFrame, k: int, cell_size: int = CELL_SIZE) ->
     )
 
 
-_NEAREST = ("distance", "neighbour")
-
-
 def _child(value: str) -> str:
     return f"size(filter(cuts, cut -> cut < {value}))"
 
@@ -124,7 +123,8 @@ def _cells_in_reach(
     seekers: DataFrame, found: DataFrame, levels: list[DataFrame], wanted: int
 ) -> DataFrame:
     """Send each seeker down the levels to every other cell that could hold a nearer point."""
-    bounds = found.groupBy("id").agg(F.expr(f"if(count(*) = {wanted}, max(distance), null) AS bound"))
+    farthest_if_enough = f"if(count(*) = {wanted}, max(distance), null)"
+    bounds = found.groupBy("id").agg(F.expr(f"{farthest_if_enough} AS bound"))
     visits = seekers.join(bounds, "id").selectExpr(
         "id", "x", "cell AS home", "coalesce(bound, reach) * (1 + 1e-9) AS radius", "'' AS cell"
     )
@@ -159,8 +159,9 @@ def _search(seekers: DataFrame, members: DataFrame, key: list[str], wanted: int)
     """Each seeker's ``wanted`` nearest members under the same key."""
 
     def by_key(points: DataFrame):
-        columns = [*key, "id", "x"]
-        return points.select(*columns).toDF(*columns).groupBy(*key)
+        # A cell is small in bytes but long in work, so its partitions must not be merged by size.
+        tasks, columns = shuffle_partitions(points.sparkSession), [*key, "id", "x"]
+        return points.select(*columns).toDF(*columns).repartition(tasks, *key).groupBy(*key)
 
     return (
         by_key(seekers)

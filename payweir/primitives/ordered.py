@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from payweir.primitives.joins import join_null_safe
-from payweir.workspace import materialize
+from payweir.workspace import materialize, shuffle_partitions
 
 _EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
@@ -46,7 +46,9 @@ def with_history(
     piece = ["_slice", *group]
     whole = f"PARTITION BY {', '.join(piece)}"
     earlier = f"{whole} ORDER BY _row {_EARLIER}"
-    return join_null_safe(sliced, carried, piece).selectExpr(
+    # Hashing the slice numbers would give some tasks several slices and others none.
+    one_per_task = sliced.repartitionById(shuffle_partitions(df.sparkSession), "_slice")
+    return join_null_safe(one_per_task, carried, piece).selectExpr(
         *df.columns,
         *(
             f"coalesce(sum({name}) OVER ({earlier}), 0) + coalesce(_carried_{name}, 0) AS {name}"

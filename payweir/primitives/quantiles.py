@@ -17,17 +17,25 @@ CELLS_PER_BRACKET = 4096
 
 # The first pass knows no bounds, so it uses 32 cells per power of two on either side of zero.
 _MAGNITUDE_CELL = "if(value = 0, 0, signum(value) * (floor(log2(abs(double(value))) * 32) + 40000))"
+# Small integers have cells of their own, which settles them at once.
+_INTEGER_CELL = f"if(abs(double(value)) <= {CELLS_PER_BRACKET}, value, {_MAGNITUDE_CELL})"
 
 
-def order_statistics(values: DataFrame, ranks: Callable[[Column], Column]) -> list[Row]:
-    """Find the values at given ranks in each of a few series.
+def order_statistics(
+    df: DataFrame, series: Sequence[Column], ranks: Callable[[Column], Column]
+) -> list[Row]:
+    """Find the values at given ranks in each of a few expressions, all doubles or all bigints.
 
-    ``values`` has the columns ``series`` and ``value``, a finite number of any type. ``ranks``
-    turns a series' size into an array of wanted ranks, counted from 0. Each returned row says
-    that ``value`` occupies ``size`` ranks from ``first_rank`` on, in a ``series`` of ``total``.
+    Nulls and NaN are ignored. ``ranks`` turns a series' size into an array of wanted ranks,
+    counted from 0. Each returned row says that in ``series`` number so-and-so, of ``total``
+    values, ``value`` occupies ``size`` ranks from ``first_rank`` on.
     """
+    values = df.select(F.posexplode(F.array(*series)).alias("series", "value")).where(
+        "value IS NOT NULL AND NOT isnan(value)"
+    )
+    first_cell = _INTEGER_CELL if dict(values.dtypes)["value"] == "bigint" else _MAGNITUDE_CELL
     cells = values.selectExpr(
-        "series", "value", "0L AS first_rank", "bigint(null) AS total", f"{_MAGNITUDE_CELL} AS cell"
+        "*", "0L AS first_rank", "bigint(null) AS total", f"{first_cell} AS cell"
     )
     found = []
     while True:
@@ -44,19 +52,17 @@ def _cells_holding(cells: DataFrame, ranks: Callable[[Column], Column]) -> DataF
     """The cells that contain a wanted rank: at most one row per series and rank."""
     bracket = Window.partitionBy("series", "first_rank")
     below = F.sum("size").over(bracket.orderBy("low")) - F.col("size")
-    last_rank = F.expr("first_rank + size - 1")
+    first, last = F.col("first_rank"), F.expr("first_rank + size - 1")
     return (
         cells.groupBy("series", "first_rank", "total", "cell")
         .agg(F.count("*").alias("size"), F.min("value").alias("low"), F.max("value").alias("high"))
         .withColumns(
             {
-                "first_rank": F.col("first_rank") + below,
+                "first_rank": first + below,
                 "total": F.coalesce("total", F.sum("size").over(bracket)),
             }
         )
-        .where(
-            F.exists(ranks(F.col("total")), lambda rank: rank.between(F.col("first_rank"), last_rank))
-        )
+        .where(F.exists(ranks(F.col("total")), lambda rank: rank.between(first, last)))
         .drop("cell")
     )
 
@@ -78,17 +84,14 @@ def exact_quantiles(
     Nulls and NaN are ignored, and a column without values is left out of the result.
     """
     names = list(columns)
-    expressions = columns.values() if isinstance(columns, Mapping) else names
-    values = df.select(
-        F.posexplode(F.array(*expressions).cast("array<double>")).alias("series", "value")
-    ).where("value IS NOT NULL AND NOT isnan(value)")
+    expressions = columns.values() if isinstance(columns, Mapping) else map(F.col, names)
 
     def ranks(total: Column) -> Column:
         positions = [(total - 1) * float(p) for p in probabilities]
         return F.array(*map(F.floor, positions), *map(F.ceil, positions))
 
     runs: dict[str, list[Row]] = {}
-    for run in order_statistics(values, ranks):
+    for run in order_statistics(df, [value.cast("double") for value in expressions], ranks):
         runs.setdefault(names[run.series], []).append(run)
     return {
         name: [_interpolate(runs[name], p) for p in probabilities] for name in names if name in runs

@@ -17,6 +17,5 @@ def sample_rows(df: DataFrame, id_column: str, size: int, seed: int = 42) -> Dat
     if size <= 0:
         return df.limit(0)
     draw = random_bits(seed, id_column)
-    draws = df.select(F.lit(0).alias("series"), draw.alias("value"))
-    cut_off = order_statistics(draws, lambda total: F.array(F.lit(size - 1)))
+    cut_off = order_statistics(df, [draw], lambda total: F.lit([size - 1]))
     return df.where(draw <= cut_off[0].value) if cut_off else df

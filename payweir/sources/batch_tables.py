@@ -13,7 +13,7 @@ from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from payweir.primitives.joins import join_null_safe
 from payweir.sources.tables import literal_table
-from payweir.workspace import hadoop_path, materialize
+from payweir.workspace import hadoop_path, materialize, shuffle_partitions
 
 # Every so many batches, a keyed table stores all its rows rather than the changes. Readers rely
 # on this number, so it must stay the same for the life of a table.
@@ -90,7 +90,7 @@ class SnapshotTable(BatchTable):
 
 
 class KeyedTable(BatchTable):
-    """The latest row for each key. A batch stores only what changed, so its cost follows its size."""
+    """The latest row for each key. A batch stores only what changed, so small ones are cheap."""
 
     def __init__(
         self,
@@ -108,7 +108,7 @@ class KeyedTable(BatchTable):
         return [batch for batch in batches if batch >= image]
 
     def upsert(self, batch: int, rows: DataFrame, keep: Column | None = None) -> None:
-        """Insert or replace rows, at most one per key. Those that fail ``keep`` delete their key."""
+        """Insert or replace rows, one per key. A row that fails ``keep`` deletes its key."""
         changes = rows.withColumn("_kept", F.lit(True) if keep is None else keep)
         if batch % FULL_IMAGE_EVERY == 0:
             if self.live_batches(batch):
@@ -132,7 +132,8 @@ class KeyedTable(BatchTable):
         rows = scan(live[:1]).drop("batch")
         if live[1:]:
             newest = F.max_by(F.struct(*rows.columns), "batch").alias("newest")
-            rows = self._overlay(rows, scan(live[1:]).groupBy(*self.key).agg(newest).select("newest.*"))
+            changes = scan(live[1:]).groupBy(*self.key).agg(newest).select("newest.*")
+            rows = self._overlay(rows, changes)
         return rows.where("_kept").drop("_kept")
 
     def _overlay(self, image: DataFrame, changes: DataFrame) -> DataFrame:
@@ -153,9 +154,8 @@ class PartitionedTable:
 
     def append(self, batch: int, rows: DataFrame, spread_by: str) -> None:
         """Write few files per partition, but split a large partition by ``spread_by``."""
-        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         (
-            rows.repartitionByRange(tasks, self.partition, spread_by)
+            rows.repartitionByRange(shuffle_partitions(self.spark), self.partition, spread_by)
             .withColumn("batch", F.lit(batch))
             .write.option("partitionOverwriteMode", "dynamic")
             .parquet(self.path, mode="overwrite", partitionBy=[self.partition, "batch"])

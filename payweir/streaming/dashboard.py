@@ -84,7 +84,9 @@ def alert_queue(job: StreamJob) -> Panel:
         "bank_latency_alerts": (alerts.bank_latencies(probes), is_slow),
         "bank_timeout_alerts": (alerts.timeout_bursts(probes), None),
     }
-    tables = [job.keyed_table(name, rows, alerts.ALERT_KEY) for name, (rows, _) in detectors.items()]
+    tables = [
+        job.keyed_table(name, rows, alerts.ALERT_KEY) for name, (rows, _) in detectors.items()
+    ]
     queue = Panel(
         job, "alert_queue", lambda: alerts.alert_queue(alerts.combine(t.read() for t in tables))
     )

@@ -10,7 +10,7 @@ from payweir.sources import payment_csv
 from payweir.sources.batch_tables import AppendTable, KeyedTable, PartitionedTable
 from payweir.sources.schemas import TABLES, ddl
 from payweir.streaming.job import StreamJob
-from payweir.workspace import concurrently, materialize
+from payweir.workspace import materialize
 
 _FEED = ddl(TABLES["payment_feed"])
 _AUDIT_COUNTS = ("line_count", "accepted", "rejected", "skipped", "fraud_count")
@@ -46,15 +46,9 @@ def ingest_feed(job: StreamJob, late_after: str = "10 minutes") -> PartitionedTa
         invalid = messages.where(~is_valid_message().eqNullSafe(True)).withColumn(
             "reason", F.expr("if(ts IS NULL, 'missing_ts', 'bad_amount')")
         )
-
-        def store(table: PartitionedTable, arrived: DataFrame) -> None:
+        for table, arrived in ((payments, valid), (quarantine, invalid)):
             table.append(batch, table.unseen(batch, arrived, "payment_id"), "payment_id")
 
-        concurrently(
-            job.spark,
-            {"valid": lambda: store(payments, valid), "invalid": lambda: store(quarantine, invalid)},
-        )
-
     job.for_each_batch("ingest_feed", job.source("payment_feed"), land)
     return payments
 

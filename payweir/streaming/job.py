@@ -12,7 +12,7 @@ from payweir.sources.batch_tables import KeyedTable, SnapshotTable
 from payweir.sources.tables import stream_table
 from payweir.workspace import concurrently, output_folder, scratch_scope
 
-# State lives on the executors' disks rather than in their heaps, and a batch uploads only its changes.
+# State lives on the executors' disks, not in their heaps, and a batch uploads only its changes.
 _STATE_STORE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -96,7 +96,7 @@ class StreamJob:
     def for_each_batch(
         self, name: str, rows: DataFrame, handle: Callable[[DataFrame, int], None]
     ) -> None:
-        """Start a query. After a failure ``handle`` gets its last batch again, with the same number."""
+        """Start a query. After a failure, ``handle`` gets the last batch and its number again."""
 
         def handle_and_tidy(batch_rows: DataFrame, batch: int) -> None:
             with scratch_scope(self.spark):

@@ -8,14 +8,16 @@ from pyspark.sql import functions as F
 from payweir.functions.clock import time_slot
 from payweir.operators.behaviour import HAS_SENDER, VELOCITY_LIMIT, VELOCITY_SPAN, velocity_breaches
 from payweir.operators.cleaning import feed_payments
-from payweir.primitives.joins import lookup
+from payweir.primitives.joins import semi_join
 from payweir.sources.batch_tables import KeyedTable, PartitionedTable
 from payweir.streaming.job import StreamJob
 from payweir.workspace import materialize
 
 SLOTS_PER_PARTITION = 1024
 
-_HISTORY = "payment_id bigint, ts timestamp, nameorig string, amount double, slot bigint, period bigint"
+_HISTORY = (
+    "payment_id bigint, ts timestamp, nameorig string, amount double, slot bigint, period bigint"
+)
 _ESCALATED = (
     "payment_id bigint, nameorig string, ts timestamp, recent_count bigint, recent_amount double"
 )
@@ -32,28 +34,26 @@ def escalate_fast_senders(
     """
     history = PartitionedTable(job.spark, job.path("sender_history"), "period", _HISTORY)
     escalated = KeyedTable(job.spark, job.path("escalated_payments"), ["payment_id"], _ESCALATED)
-    period = F.floor(F.col("slot") / SLOTS_PER_PARTITION)
+    slot, period = time_slot("ts", span), F.floor(F.col("slot") / SLOTS_PER_PARTITION)
 
     def rejudge(rows: DataFrame, batch: int) -> None:
-        arrived = materialize(
-            feed_payments(rows, "nameorig", "amount", where=HAS_SENDER)
-            .withColumn("slot", time_slot("ts", span))
-            .withColumn("period", period)
-        )
+        payments = feed_payments(rows, "nameorig", "amount", where=HAS_SENDER)
+        arrived = materialize(payments.withColumn("slot", slot).withColumn("period", period))
         # Judging a slot takes the payments of the slot before it as well.
-        needed = materialize(
-            arrived.selectExpr("nameorig", "slot AS own", "explode(sequence(slot - 1, slot + 1)) AS slot")
-            .groupBy("nameorig", "slot")
-            .agg(F.expr("bool_or(slot >= own) AS is_affected"))
-        )
+        needed, affected = _slots_around(arrived, -1, 1), _slots_around(arrived, 0, 1)
         periods = [value for (value,) in needed.select(period).distinct().collect()]
-        earlier = lookup(history.read(batch, periods), needed, ["nameorig", "slot"], "payment_id")
-        context = earlier.where("is_affected IS NOT NULL").drop("is_affected").unionByName(arrived)
-        breaches = velocity_breaches(context, max_payments, span).withColumn("slot", time_slot("ts", span))
-        judged = lookup(breaches, needed, ["nameorig", "slot"], "payment_id")
-        escalated.upsert(batch, judged.where("is_affected").select(*escalated.schema.names))
+        earlier = semi_join(history.read(batch, periods), needed, "payment_id")
+        breaches = velocity_breaches(earlier.unionByName(arrived), max_payments, span)
+        judged = semi_join(breaches.withColumn("slot", slot), affected, "payment_id")
+        escalated.upsert(batch, judged.drop("slot"))
         history.append(batch, arrived, "payment_id")
 
-    payments = job.source("payment_feed").select("payment_id", "ts", "nameorig", "amount")
-    job.for_each_batch("escalate_fast_senders", payments, rejudge)
+    feed = job.source("payment_feed").select("payment_id", "ts", "nameorig", "amount")
+    job.for_each_batch("escalate_fast_senders", feed, rejudge)
     return escalated
+
+
+def _slots_around(payments: DataFrame, first: int, last: int) -> DataFrame:
+    """Each sender's slots from ``first`` to ``last`` slots after one of its payments."""
+    around = f"explode(sequence(slot + {first}, slot + {last})) AS slot"
+    return payments.selectExpr("nameorig", around).distinct()

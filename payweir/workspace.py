@@ -49,6 +49,10 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into a scratch table on shared storage and return a scan of it.
 

@@ -45,10 +45,10 @@ def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tab
 
 
 def _signature(table: pa.Table) -> list[tuple[str, str]]:
-    return [
-        (field.name, f"[{field.type.value_type}]" if pa.types.is_list(field.type) else str(field.type))
-        for field in table.schema
-    ]
+    def type_name(kind: pa.DataType) -> str:
+        return f"list of {kind.value_type}" if pa.types.is_list(kind) else str(kind)
+
+    return [(field.name, type_name(field.type)) for field in table.schema]
 
 
 def _sorted_rows(table: pa.Table) -> Iterable[dict]:

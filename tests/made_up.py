@@ -8,12 +8,14 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from payweir.operators.evaluation import MODEL_PREFERENCE
 from payweir.sources.payment_csv import HEADER
 from payweir.sources.schemas import TABLES, ddl
 from payweir.sources.tables import literal_table
 
 NAN = float("nan")
 NOON = datetime(2025, 3, 10, 12, tzinfo=timezone.utc)
+TEN_SECONDS = timedelta(seconds=10)
 HOT_ACCOUNT = "C-hot"
 ODD_NAMES = [None, "", " C1", "c1", "C1 ", 'say "hi", ok', "two\nlines", "é", "é", "ｚ", "😀"]
 
@@ -38,7 +40,7 @@ def write_tables(folder: Path | str, **tables: list[dict]) -> str:
 
 
 def forget_last_commits(output_dir: Path | str) -> None:
-    """Make a stream's checkpoints look as if it died after writing its output for the last batch."""
+    """Make a stream's checkpoints look as if it died just after writing its last output."""
     for commits in Path(output_dir).glob("_checkpoints/*/commits"):
         last = max(int(entry.name) for entry in commits.iterdir() if entry.name.isdigit())
         (commits / str(last)).unlink()
@@ -73,7 +75,8 @@ def txn(txn_id: int, amount: float | None = 150.0, **changes) -> dict:
 def payment(payment_id: int, seconds: float = 0, amount: float | None = 150.0, **changes) -> dict:
     """A feed message sent so many seconds after noon."""
     ts = NOON + timedelta(seconds=seconds)
-    return {"payment_id": payment_id, "ts": ts, "received_at": ts, **_sound_transfer(amount), **changes}
+    envelope = {"payment_id": payment_id, "ts": ts, "received_at": ts}
+    return {**envelope, **_sound_transfer(amount), **changes}
 
 
 def probe(probe_id: int, seconds: float = 0, **changes) -> dict:
@@ -174,7 +177,7 @@ def _model_calls(rng: random.Random, feed: list[dict]) -> list[dict]:
     calls = []
     for message in [*feed, {"payment_id": -1, "isfraud": 0}]:
         number = message["payment_id"]
-        for name in rng.sample(["logistic", "forest", "boosting", "weighted_boosting", "Forest"], 4):
+        for name in rng.sample([*MODEL_PREFERENCE, "Forest"], 4):
             leaning = (rng.random() + message["isfraud"] * rng.random()) / 2
             reply = rng.choice([None, 0.0, 0.25, 0.5, 0.75, 1.0, leaning, leaning, leaning])
             calls.append(call(number, name, fraud_prob=reply))
@@ -189,7 +192,7 @@ def _probes(rng: random.Random) -> list[dict]:
     return [
         {
             "probe_id": number,
-            "ts": rng.choice([None, _instant(rng), NOON + timedelta(seconds=10 * rng.randrange(40))]),
+            "ts": rng.choice([None, _instant(rng), NOON + rng.randrange(40) * TEN_SECONDS]),
             "kind": rng.choice(["bank", "bank", "service", "node", "BANK"]),
             "component": rng.choice(["api", "API", "", None]),
             "bank_id": rng.choice([1, 1, 2, 3, 77, None]),
@@ -252,6 +255,6 @@ def _ledger_lines(rng: random.Random) -> list[dict]:
         lines.append(text + rng.choice(["", "\r"]))
     names = ["a.csv", "b c+d%20.csv", "ü=1.csv"]
     return [
-        {"line_id": number, "file_name": names[number % 3], "line_no": number // 3 + 1, "line_text": text}
-        for number, text in enumerate(lines)
+        {"line_id": i, "file_name": names[i % 3], "line_no": i // 3 + 1, "line_text": text}
+        for i, text in enumerate(lines)
     ]

@@ -57,7 +57,8 @@ def test_random_fractions_are_uniform_and_differ_by_seed(spark):
     draws = spark.range(50_000).select(
         random_fraction(1, "id").alias("a"), random_fraction(2, "id").alias("b")
     )
-    low, high, mean, correlation = draws.selectExpr("min(a)", "max(a)", "avg(a)", "corr(a, b)").first()
+    summary = draws.selectExpr("min(a)", "max(a)", "avg(a)", "corr(a, b)")
+    low, high, mean, correlation = summary.first()
     assert 0 <= low < 0.001 and 0.999 < high < 1
     assert mean == pytest.approx(0.5, abs=0.01)
     assert abs(correlation) < 0.02

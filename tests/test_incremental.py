@@ -42,7 +42,8 @@ def test_status_merges(spark, tmp_path):
     assert statuses() == [(1, "PENDING", 0), (2, None, 0)]
 
     store.merge(newest)
-    store.merge(updates((20, 1, NOON, "SUCCESS"), (10, 1, LATER, "FAILED"), (21, 2, None, "FAILED")))
+    older = updates((20, 1, NOON, "SUCCESS"), (10, 1, LATER, "FAILED"), (21, 2, None, "FAILED"))
+    store.merge(older)
     store.add_payments(feed)
     assert statuses() == [(1, "REVERSED", 3), (2, None, 0)]
     set_aside = store.set_aside().select("update_id", "outcome")
@@ -55,7 +56,8 @@ def test_verdict_merges(spark, tmp_path):
         return frame(spark, "case_verdicts", [dict(zip(fields, row)) for row in rows])
 
     store = LabelStore(spark, str(tmp_path))
-    store.add_payments(frame(spark, "ledger", [txn(1), txn(2), txn(3, 9.0, isfraud=1), txn(4, 0.0)]))
+    ledger = [txn(1), txn(2), txn(3, 9.0, isfraud=1), txn(4, 0.0)]
+    store.add_payments(frame(spark, "ledger", ledger))
     newest = verdicts((5, 2, LATER, "FRAUD"), (6, 3, None, "LEGIT"), (7, 4, NOON, "FRAUD"))
     with stopping_at(store.labels, "upsert"):
         store.merge(newest)

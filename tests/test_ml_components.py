@@ -36,7 +36,8 @@ def examples():
     """Rows with all model features, of which the first hints at the label."""
     rng = np.random.default_rng(5)
     labels = (np.arange(120) < 33).astype(int)
-    vectors = rng.normal(size=(120, len(MODEL_FEATURES))) * np.geomspace(1, 1e5, len(MODEL_FEATURES))
+    scales = np.geomspace(1, 1e5, len(MODEL_FEATURES))
+    vectors = rng.normal(size=(120, len(scales))) * scales
     vectors[:, 0] += 2 * labels
     return vectors, labels
 
@@ -122,8 +123,9 @@ def test_an_interrupted_new_version_leaves_the_old_one_in_use(spark, train, tmp_
     versions = ModelVersions(spark, str(tmp_path))
     old, new = (QuartileScaler(MODEL_FEATURES).fit(rows) for rows in (train, train.limit(9)))
     versions.add(PipelineModel([old]), spark.range(1))
+    failing_metrics = spark.range(1).selectExpr("bigint(raise_error('stopped')) AS id")
     with pytest.raises(Exception, match="stopped"):
-        versions.add(PipelineModel([new]), spark.range(1).selectExpr("bigint(raise_error('stopped')) id"))
+        versions.add(PipelineModel([new]), failing_metrics)
     assert versions.latest().stages[0].statistics() == old.statistics()
     assert versions.add(PipelineModel([new]), spark.range(1)) == 1
     assert versions.latest().stages[0].statistics() == new.statistics()

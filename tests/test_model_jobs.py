@@ -22,7 +22,7 @@ from payweir.sources.tables import read_table
 from tests import made_up
 from tests.comparison import assert_same_table, pairwise_auc, run_sql
 
-SIZES = {"forest_trees": 20, "boosting_trees": 6, "weighted_boosting_trees": 6, "isolation_trees": 50}
+SIZES = dict(forest_trees=20, boosting_trees=6, weighted_boosting_trees=6, isolation_trees=50)
 SMALL = ModelSettings(**SIZES)
 
 
@@ -32,8 +32,9 @@ def stated(name, data_dir) -> pd.DataFrame:
 
 def assert_good_predictions(result, data_dir, **_):
     test_rows = stated("model_matrix", data_dir).query("split_name == 'test'")
+    labels = sorted(zip(test_rows.txn_id, test_rows.isfraud))
     for _, rows in result.groupby(result.get("model_name", [0] * len(result))):
-        assert sorted(zip(rows.txn_id, rows.isfraud)) == sorted(zip(test_rows.txn_id, test_rows.isfraud))
+        assert sorted(zip(rows.txn_id, rows.isfraud)) == labels
         assert rows.fraud_prob.between(0, 1).all()
         assert (rows.predicted == (rows.fraud_prob > 0.5)).all()
         assert pairwise_auc(rows.isfraud, rows.fraud_prob) >= 0.95
@@ -59,7 +60,8 @@ def assert_detectors_agree_with_scores(result, folder, data_dir, **_):
     assert set(result.index) == {"isolation", "zscore", "iqr", "supervised"}
     for name, rows in scores.groupby("detector"):
         auc, flags = pairwise_auc(rows.isfraud, rows.score), rows.is_anomaly
-        assert tuple(result.loc[name]) == pytest.approx((len(rows), flags.sum(), 100 * flags.mean(), auc))
+        recomputed = (len(rows), flags.sum(), 100 * flags.mean(), auc)
+        assert tuple(result.loc[name]) == pytest.approx(recomputed)
     for name in ("zscore", "iqr"):
         assert result.flagged[name] == stated(f"{name}_anomalies", data_dir).is_anomaly.sum()
     assert len(pd.read_parquet(folder / "score_densities")) == 2 * 2 * 40
@@ -69,7 +71,7 @@ def assert_detectors_agree_with_scores(result, folder, data_dir, **_):
 def assert_isolation_finds_fraud(result, **_):
     assert pairwise_auc(result.isfraud, result.anomaly_score) > 0.8
     assert (result.is_anomaly == (result.decision < 0)).all()
-    assert (result.anomaly_score.min(), result.anomaly_score.max()) == pytest.approx((0, 1), abs=1e-6)
+    assert result.anomaly_score.agg(["min", "max"]).tolist() == pytest.approx([0, 1], abs=1e-6)
 
 
 def assert_stable_folds(result, data_dir, **_):
@@ -132,7 +134,8 @@ def job_runs(spark, sample_dir, tmp_path_factory, in_background):
 @pytest.mark.parametrize("name", CHECKS)
 def test_model_job(name, request, job_runs, spark, sample_dir):
     folder = job_runs[request.node.name].result()
-    CHECKS[name](pd.read_parquet(folder / "result"), folder=folder, data_dir=sample_dir, spark=spark)
+    result = pd.read_parquet(folder / "result")
+    CHECKS[name](result, folder=folder, data_dir=sample_dir, spark=spark)
 
 
 @pytest.fixture(scope="module")
@@ -192,7 +195,8 @@ def test_saved_models_score_the_held_out_payments(spark, sample_dir, analysis):
 
 
 def test_projection_matches_an_eigendecomposition(spark, sample_dir):
-    scaled = stated("robust_scaling", sample_dir).query("split_name == 'test'").sort_values("txn_id")
+    scaled = stated("robust_scaling", sample_dir).query("split_name == 'test'")
+    scaled = scaled.sort_values("txn_id")
     vectors = scaled[list(features.MODEL_FEATURES)].to_numpy()
     variances, axes = np.linalg.eigh(np.cov(vectors.T))
     result = all_jobs()["pca_projection"](spark, sample_dir).toArrow().sort_by("txn_id")
@@ -211,7 +215,8 @@ def test_stream_scoring_equals_batch_scoring_across_a_crash(strained_spark, tmp_
     streamed = streams.stream_risk_scoring(spark, data_dir, output_dir, settings=SMALL)
 
     ledger = cleaning.nan_to_null(read_table(spark, data_dir, "ledger")).distinct()
-    profiles = (spark.read.parquet(f"{output_dir}/{side}_profiles") for side in ("sender", "receiver"))
+    sides = ("sender", "receiver")
+    profiles = (spark.read.parquet(f"{output_dir}/{side}_profiles") for side in sides)
     scorable = features.with_row_features(ledger.where(cleaning.in_scope()).where("amount > 0"))
     models = map(ModelStore.under(spark, output_dir).load, ["forest", "isolation"])
     expected = score_payments(features.with_stored_account_features(scorable, *profiles), *models)

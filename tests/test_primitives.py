@@ -115,7 +115,8 @@ def test_components_of_a_long_chain_a_star_and_a_self_link(spark):
     chain = random.Random(1).sample(range(80), 80)
     links = [*pairwise(chain), *((leaf, 500) for leaf in range(100, 140)), (900, 900), (7000, 7001)]
     members = defaultdict(set)
-    for node, component in connected_components(literal_table(spark, links, "a int, b int")).collect():
+    components = connected_components(literal_table(spark, links, "a int, b int"))
+    for node, component in components.collect():
         members[component].add(node)
     expected = [set(chain), {*range(100, 140), 500}, {7000, 7001}]
     assert sorted(members.values(), key=min) == expected
@@ -138,7 +139,8 @@ def test_reachability_matches_breadth_first_search(spark, links):
             seen, hops = seen | frontier, hops + 1
             expected |= {(source, node, hops) for node in frontier}
     found = reachable(
-        literal_table(spark, zip(sources), "source int"), literal_table(spark, links, "a int, b int")
+        literal_table(spark, zip(sources), "source int"),
+        literal_table(spark, links, "a int, b int"),
     )
     assert sorted(map(tuple, found.collect())) == sorted(expected)
 

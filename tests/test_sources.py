@@ -128,7 +128,7 @@ def test_feed_export_has_the_dashboard_titles(spark, awkward_dir, tmp_path):
     }
 
 
-def test_keyed_table_follows_a_dictionary_through_full_images(strained_spark, tmp_path, monkeypatch):
+def test_keyed_table_acts_as_a_dictionary_across_full_images(strained_spark, tmp_path, monkeypatch):
     monkeypatch.setattr(batch_tables, "FULL_IMAGE_EVERY", 3)
     table = KeyedTable(strained_spark, str(tmp_path), ["key"], "key string, value int")
     wanted = literal_table(strained_spark, zip("ab"), "key string")
@@ -152,8 +152,9 @@ def test_a_failed_batch_is_invisible_and_a_repeated_one_is_not_doubled(spark, tm
     with pytest.raises(FileNotFoundError):
         table.read()
     table.append(0, spark.range(2))
+    doomed = spark.range(9).selectExpr("if(id = 8, raise_error('lost executor'), id) AS id")
     with pytest.raises(Exception, match="lost executor"):
-        table.append(1, spark.range(9).selectExpr("if(id = 8, raise_error('lost executor'), id) AS id"))
+        table.append(1, doomed)
     assert (table.read().count(), table.next_batch()) == (2, 1)
     for _ in range(2):
         table.append(1, spark.range(9))

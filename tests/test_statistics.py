@@ -65,7 +65,8 @@ def test_chi_square_known_answer_and_constant_flag(spark):
 
 
 def test_distribution_uses_population_moments(spark):
-    table = literal_table(spark, [(0, x) for x in (1, 2, 4, 10)] + [(1, 3)], "isfraud int, amount double")
+    rows = [(0, 1), (0, 2), (0, 4), (0, 10), (1, 3)]
+    table = literal_table(spark, rows, "isfraud int, amount double")
     legit, fraud = statistics.amount_distribution(table).orderBy("isfraud").collect()
     assert (legit.median_amount, legit.skewness, legit.excess_kurtosis) == pytest.approx(
         (3, 0.848321, -0.929231), abs=1e-6
@@ -94,7 +95,8 @@ def test_approximate_profile_stays_within_its_error(spark, sample_dir):
             if name.startswith("name"):
                 assert estimate is None
             else:
-                assert (values < estimate).mean() - 0.001 <= share <= (values <= estimate).mean() + 0.001
+                assert (values < estimate).mean() <= share + 0.001
+                assert (values <= estimate).mean() >= share - 0.001
 
 
 def test_ledger_sample_keeps_rows_as_they_are(spark, awkward_dir):
@@ -104,7 +106,7 @@ def test_ledger_sample_keeps_rows_as_they_are(spark, awkward_dir):
     assert_same_table(sample, run_sql(f"SELECT * FROM ledger WHERE txn_id IN ({ids})", awkward_dir))
 
 
-def test_exploration_report_publishes_the_same_tables_as_the_single_jobs(spark, sample_dir, tmp_path):
+def test_exploration_report_agrees_with_the_single_jobs(spark, sample_dir, tmp_path):
     sizes = dict(exploration.exploration_report(spark, sample_dir, str(tmp_path)).collect())
     assert len(sizes) == 12 and sizes["feature_sample"] == 2000
     for name, size in sizes.items():

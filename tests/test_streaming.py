@@ -68,12 +68,13 @@ def test_landed_files_are_loaded_once_each(spark, tmp_path):
 def test_a_late_payment_escalates_one_that_was_judged_before(deliver):
     early = [payment(1, 599), payment(2, 700), payment(3, 1199), payment(9, 30 * DAY)]
     assert deliver(streams.stream_velocity_check, payment_feed=early) == []
-    (escalated,) = deliver(streams.stream_velocity_check, payment_feed=[payment(4, 599.5), *early[:1]])
-    assert (escalated["payment_id"], escalated["recent_count"], escalated["recent_amount"]) == (3, 4, 600)
+    (row,) = deliver(streams.stream_velocity_check, payment_feed=[payment(4, 599.5), early[0]])
+    assert (row["payment_id"], row["recent_count"], row["recent_amount"]) == (3, 4, 600)
 
 
 def test_an_account_leaves_the_watchlist_when_its_score_falls(deliver):
-    (listed,) = deliver(streams.stream_mule_watchlist, payment_feed=[payment(1, newbalancedest=500.0)])
+    vanished = payment(1, newbalancedest=500.0)
+    (listed,) = deliver(streams.stream_mule_watchlist, payment_feed=[vanished])
     assert listed["mule_score"] == 55
     assert deliver(streams.stream_mule_watchlist, payment_feed=[payment(2, -DAY)]) == []
 
@@ -94,12 +95,14 @@ def test_replies_wait_for_their_payment_and_then_stop_waiting(spark, deliver, tm
     (alert,) = deliver(job, limits, payment_feed=[payment(1)], model_calls=[isolation])
     assert alert["risk_score"] == 55
     assert KeyedTable(spark, str(tmp_path / "out/waiting"), ["payment_id"]).read().isEmpty()
-    assert deliver(job, limits, payment_feed=[payment(1)], model_calls=[forest, isolation]) == [alert]
+    all_again = {"payment_feed": [payment(1)], "model_calls": [forest, isolation]}
+    assert deliver(job, limits, **all_again) == [alert]
 
 
 def test_periods_exclude_their_start_and_move_with_the_latest_payment(deliver):
     def counts(**tables):
-        return {r["period_name"]: r["payment_count"] for r in deliver(streams.stream_period_kpis, **tables)}
+        rows = deliver(streams.stream_period_kpis, **tables)
+        return {row["period_name"]: row["payment_count"] for row in rows}
 
     feed = [payment(1, 90), payment(2, 90.000001), payment(3, DAY + 90)]
     assert counts(payment_feed=feed, model_calls=[]) == {"24h": 2, "7d": 3}
@@ -130,7 +133,8 @@ def test_load_bands_follow_the_busiest_second(deliver):
 def test_sender_estimates_are_close_to_the_exact_counts(deliver, tmp_path):
     crowd = [payment(-i, nameorig=f"C{i % 30_000}", namedest="shop") for i in range(1, 40_000)]
     deliver(streams.stream_fan_in_estimates, payment_feed=crowd[:25_000])
-    others = [*made_up.awkward_tables()["payment_feed"], payment(10**9, nameorig=None, namedest="none")]
+    anonymous = payment(10**9, nameorig=None, namedest="no senders")
+    others = [*made_up.awkward_tables()["payment_feed"], anonymous]
     estimates = deliver(streams.stream_fan_in_estimates, payment_feed=crowd[20_000:] + others)
     activity = run_sql(sql.statement("party_activity"), tmp_path / "data").to_pylist()
     exact = {row["account"]: row for row in activity if row["party_role"] == "receiver"}
