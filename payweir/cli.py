@@ -7,14 +7,19 @@ from dataclasses import asdict
 
 from pyspark.sql import SparkSession
 
+from payweir.ml.deployment import RiskScorer
 from payweir.ml.settings import DEFAULT_SETTINGS, ModelSettings
+from payweir.operators.cleaning import scoped_payments
+from payweir.operators.risk_reports import level_summary
 from payweir.plans.analysis import analyse
 from payweir.plans.catalog import all_jobs
+from payweir.plans.scoring import export_risk_scores
 from payweir.primitives.sampling import sample_rows
 from payweir.session import build_session
 from payweir.sources.files import publish_table
 from payweir.sources.payment_csv import read_payments
 from payweir.streaming.job import CATCH_UP, StreamOptions
+from payweir.workspace import materialize
 
 
 def _model_setting(text: str) -> tuple[str, int | float]:
@@ -50,6 +55,12 @@ def _parser() -> argparse.ArgumentParser:
     whole.add_argument("--dataset", help="label for the summary; default: the input path")
     whole.add_argument("--generated", help="ISO 8601 time for the summary; default: the start")
 
+    score = commands.add_parser("score", help="score new payments with an analysis's saved models")
+    score.add_argument("--input", required=True, help="a payment file or a folder of them")
+    score.add_argument("--format", choices=["csv", "parquet"], help="default: by the suffix")
+    score.add_argument("--analysis", required=True, help="the output folder of 'analyse'")
+    score.add_argument("--output", required=True, help="folder for the scores")
+
     single = commands.add_parser("run", parents=[common], help="run one job")
     single.add_argument("job", choices=all_jobs(), metavar="JOB")
     single.add_argument("--data", required=True, help="folder that holds the input tables")
@@ -67,6 +78,8 @@ def main(argv: Sequence[str] | None = None) -> None:
             print(f"{name:30} {inspect.getdoc(job).splitlines()[0]}")
     elif args.command == "analyse":
         _analyse(build_session(), args)
+    elif args.command == "score":
+        _score(build_session(), args)
     else:
         _run(parser, args)
 
@@ -88,6 +101,13 @@ def _analyse(spark: SparkSession, args: argparse.Namespace) -> None:
     summary.show(truncate=False, vertical=True)
 
 
+def _score(spark: SparkSession, args: argparse.Namespace) -> None:
+    scorer = RiskScorer.load(spark, args.analysis)
+    payments = materialize(scoped_payments(read_payments(spark, args.input, args.format)))
+    identity = ("txn_id", "step", "nameorig", "namedest", "amount")
+    level_summary(export_risk_scores(scorer.score(payments), args.output, identity)).show()
+
+
 def _run(parser: argparse.ArgumentParser, args: argparse.Namespace) -> None:
     job = all_jobs()[args.job]
     accepted = inspect.signature(job).parameters

@@ -5,7 +5,7 @@ import math
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payweir.ml.dataset import ClassCounts
@@ -17,6 +17,8 @@ from payweir.sources.tables import literal_table
 from payweir.workspace import checkpoint
 
 MAX_ROWS_PER_TRAINING_TASK = 1_000_000
+# Each row visits hundreds of trees per pass, so even a small table is worth spreading.
+MIN_FOREST_TASKS = 8
 
 
 class MissingClassError(ValueError):
@@ -34,7 +36,8 @@ def fit_logistic(
         maxIter=settings.logistic_max_iterations,
         standardization=False,
     )
-    model = _fit(estimator, scaler.transform(train), counts, counts.balancing_weight())
+    tasks = _task_count(counts.rows, grain=25_000)
+    model = _fit(estimator, scaler.transform(train), counts.balancing_weight(), tasks)
     return PipelineModel([scaler, *model.stages])
 
 
@@ -51,26 +54,29 @@ def fit_forest(train: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS) ->
         cacheNodeIds=True,
         checkpointInterval=settings.forest_max_depth + 5,
     )
-    return _fit(estimator, train, counts, counts.balancing_weight(), min_partitions=8)
+    tasks = max(_task_count(counts.rows, grain=1500), MIN_FOREST_TASKS)
+    return _fit(estimator, train, counts.balancing_weight(), tasks)
 
 
 def fit_boosting(train: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS) -> PipelineModel:
     """Gradient-boosted trees, each grown on a random share of the rows."""
-    estimator = _boosted_trees(settings.boosting_trees, settings.boosting_row_share, settings)
-    return _fit(estimator, train, _both_classes(train), F.lit(1.0))
+    trees, row_share = settings.boosting_trees, settings.boosting_row_share
+    return _fit_boosted_trees(train, F.lit(1.0), trees, row_share, settings)
 
 
 def fit_weighted_boosting(
     train: DataFrame, fraud_weight: float, settings: ModelSettings = DEFAULT_SETTINGS
 ) -> PipelineModel:
     """Gradient-boosted trees to which each fraud counts ``fraud_weight`` times."""
-    estimator = _boosted_trees(settings.weighted_boosting_trees, 1.0, settings)
     weight = F.when(F.col("isfraud") == 1, float(fraud_weight)).otherwise(1.0)
-    return _fit(estimator, train, _both_classes(train), weight)
+    return _fit_boosted_trees(train, weight, settings.weighted_boosting_trees, 1.0, settings)
 
 
-def _boosted_trees(trees: int, row_share: float, settings: ModelSettings) -> GBTClassifier:
-    return GBTClassifier(
+def _fit_boosted_trees(
+    train: DataFrame, weight: Column, trees: int, row_share: float, settings: ModelSettings
+) -> PipelineModel:
+    counts = _both_classes(train)
+    estimator = GBTClassifier(
         maxIter=trees,
         subsamplingRate=row_share,
         maxDepth=settings.boosting_max_depth,
@@ -79,6 +85,7 @@ def _boosted_trees(trees: int, row_share: float, settings: ModelSettings) -> GBT
         # Every task carries the trees grown since the last checkpoint.
         checkpointInterval=4,
     )
+    return _fit(estimator, train, weight, _task_count(counts.rows, grain=6000))
 
 
 def _both_classes(train: DataFrame) -> ClassCounts:
@@ -91,32 +98,32 @@ def _both_classes(train: DataFrame) -> ClassCounts:
     return counts
 
 
-def _fit(
-    estimator: Estimator,
-    train: DataFrame,
-    counts: ClassCounts,
-    weight: Column,
-    min_partitions: int = 2,
-) -> PipelineModel:
-    """Fit on a layout that depends on the rows alone, so that a seed fixes the model.
+def _task_count(rows: int, grain: int) -> int:
+    """How many tasks a training pass gets, where ``grain`` rows are light work for a single one.
 
-    MLlib draws its samples by partition and position. Every pass over the data also merges one
-    summary per partition, so the partition count grows with the square root of the row count
+    A pass also merges one summary per task, so the count grows with the square root of the rows
     until the tasks reach their full size.
     """
-    partitions = math.ceil(
-        max(min_partitions, math.sqrt(counts.rows / 2500), counts.rows / MAX_ROWS_PER_TRAINING_TASK)
-    )
+    return math.ceil(max(math.sqrt(rows / grain), rows / MAX_ROWS_PER_TRAINING_TASK))
+
+
+def _fit(estimator: Estimator, train: DataFrame, weight: Column, tasks: int) -> PipelineModel:
+    """Fit on a layout that depends on the rows alone, so that a seed fixes the model.
+
+    MLlib draws its samples by partition and by position within the partition.
+    """
     assembler = VectorAssembler(inputCols=list(MODEL_FEATURES), outputCol="features")
     identity = [name for name in ("txn_id", "copy_no") if name in train.columns]
-    laid_out = train.repartition(partitions, *identity).sortWithinPartitions(*identity)
+    laid_out = train.repartition(tasks, *identity).sortWithinPartitions(*identity)
     examples = assembler.transform(laid_out).select(
         "features", F.col("isfraud").alias("label"), weight.alias("weight")
     )
     return PipelineModel([assembler, estimator.setWeightCol("weight").fit(checkpoint(examples))])
 
 
-def feature_importance(spark, forest: PipelineModel, highlighted: int = 15) -> DataFrame:
+def feature_importance(
+    spark: SparkSession, forest: PipelineModel, highlighted: int = 15
+) -> DataFrame:
     """Features ranked by their share of the impurity decrease; the leaders also scaled to 0-1."""
     shares = forest.stages[-1].featureImportances.toArray().tolist()
     ranked = sorted(zip(feature_order(forest), shares), key=lambda pair: (-pair[1], pair[0]))

@@ -2,8 +2,10 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.param.shared import HasInputCols
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,19 +36,27 @@ def with_decision(features: DataFrame, detector: PipelineModel) -> DataFrame:
     return _with_output(features, detector, F.col("decision"))
 
 
+class SoftVote(Transformer, HasInputCols, DefaultParamsReadable, DefaultParamsWritable):
+    """Appends ``ensemble``, the mean of the columns that hold its members' probabilities."""
+
+    def __init__(self, inputCols: Sequence[str] = TREE_MODELS):
+        super().__init__()
+        self._set(inputCols=list(inputCols))
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return dataset.withColumn("ensemble", mean_probability(self.getInputCols()))
+
+
 def predictions(
-    features: DataFrame, classifiers: Mapping[str, PipelineModel], with_ensemble: bool = False
+    features: DataFrame, classifiers: Mapping[str, PipelineModel], vote: SoftVote | None = None
 ) -> DataFrame:
-    """One row per model and payment, from a single pass over the payments.
-
-    The optional 'ensemble' is the mean probability of the tree models.
-    """
-    wide, names = features, list(classifiers)
+    """One row per payment and model, and per vote among them, from one pass over the payments."""
+    wide = features
     for name, classifier in classifiers.items():
         wide = with_fraud_probability(wide, classifier, name)
-    if with_ensemble:
-        wide = wide.withColumn("ensemble", mean_probability([n for n in TREE_MODELS if n in names]))
-        names.append("ensemble")
+    if vote:
+        wide = vote.transform(wide)
+    names = wide.columns[len(features.columns) :]
     long = wide.unpivot(["txn_id", "isfraud"], names, "model_name", "fraud_prob")
     predicted = predicted_class("fraud_prob").alias("predicted")
     return long.select("model_name", "txn_id", "fraud_prob", predicted, "isfraud")

@@ -17,6 +17,8 @@ from payweir.operators.features import MODEL_FEATURES
 from payweir.workspace import concurrently, materialize
 
 CLASSIFIERS = ("logistic", "forest", "boosting", "weighted_boosting")
+# The classifier and the detector behind the risk score.
+RISK_MODELS = ("forest", "isolation")
 
 
 class TrainingRun:

@@ -121,7 +121,7 @@ def _points_by_expression(features: DataFrame, rules: Sequence[Row]) -> DataFram
             fires = COMPARISONS[rule.comparison].format(*operands)
             terms[rule.rule_set].append(f"if({fires}, {rule.points}, 0)")
     cells = [cell for name in terms for cell in (F.lit(name), F.expr(" + ".join(terms[name])))]
-    per_set = F.stack(F.lit(len(points)), *cells).alias("rule_set", "points")
+    per_set = F.stack(F.lit(len(terms)), *cells).alias("rule_set", "points")
     return features.select("isfraud", per_set)
 
 

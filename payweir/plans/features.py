@@ -4,6 +4,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from payweir.ml import dataset
+from payweir.ml.deployment import AccountProfiles
 from payweir.ml.oversampling import smote
 from payweir.ml.scaling import QuartileScaler
 from payweir.ml.store import ModelStore
@@ -54,7 +55,7 @@ def stored_profile_features(
     columns = ["txn_id", "step", "amount", "nameorig", "namedest"]
     payments = materialize(inputs.scoped_ledger(spark, data_dir).select(*columns))
     is_train = dataset.time_split(payments) == "train"
-    profiles = inputs.publish_profiles(payments.where(is_train), output_folder(spark, output_dir))
+    profiles = AccountProfiles.publish(payments.where(is_train), output_folder(spark, output_dir))
     held_out = features.with_stored_account_features(payments.where(~is_train), *profiles)
     account_features = [*features.SENDER_FEATURES, *features.RECEIVER_FEATURES]
     return held_out.select("txn_id", "sender_known", "dest_known", *account_features)

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from payweir.ml.dataset import model_matrix, time_split
+from payweir.ml.deployment import RiskScorer
+from payweir.ml.settings import ModelSettings
 from payweir.operators import features, risk
 from payweir.operators.cleaning import scoped_payments
-from payweir.sources.files import publish_tables
 from payweir.sources.tables import read_table
 from payweir.workspace import concurrently, materialize
 
@@ -52,14 +53,13 @@ def stored_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_matrix(stored_split_features(spark, data_dir))
 
 
-def publish_profiles(payments: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
-    """Publish the sender and receiver profiles of some payments, and return the two tables."""
-    profiles = {
-        "sender_profiles": lambda: features.sender_profiles(payments),
-        "receiver_profiles": lambda: features.receiver_profiles(payments),
-    }
-    senders, receivers = publish_tables(payments.sparkSession, profiles, folder).values()
-    return senders, receivers
+def risk_scorer(
+    spark: SparkSession, data_dir: str, folder: str, settings: ModelSettings
+) -> RiskScorer:
+    """The scorer saved in ``folder``, which is first trained on the ledger if there is none."""
+    if RiskScorer.exists(spark, folder):
+        return RiskScorer.load(spark, folder)
+    return RiskScorer.train(stored_split_features(spark, data_dir), folder, settings)
 
 
 def scored_feed(spark: SparkSession, data_dir: str) -> DataFrame:

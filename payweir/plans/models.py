@@ -66,9 +66,10 @@ def publish_model_comparison(
     test: DataFrame, models: Mapping[str, PipelineModel], folder: str
 ) -> tuple[DataFrame, DataFrame]:
     """Publish and return the predictions and the metrics of the classifiers and their ensemble."""
-    members = {name: models[name] for name in CLASSIFIERS}
+    members, vote = {name: models[name] for name in CLASSIFIERS}, scoring.SoftVote()
+    ModelStore.under(test.sparkSession, folder).save("ensemble", PipelineModel([vote]))
     predictions = publish_table(
-        scoring.predictions(test, members, with_ensemble=True), folder, "test_predictions"
+        scoring.predictions(test, members, vote), folder, "test_predictions"
     )
     comparison = evaluation.leaderboard(predictions).drop("average_precision").withColumnsRenamed(
         {"prediction_count": "test_rows", "fraud_count": "test_frauds"}

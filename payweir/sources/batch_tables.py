@@ -1,8 +1,8 @@
 """Parquet tables that a single writer updates in numbered batches.
 
-A batch is written to a folder of its own, so writing it again after a failure replaces it rather
-than doubling it, and earlier batches stay readable meanwhile. Nothing here removes old batches;
-:meth:`BatchTable.live_batches` tells a retention job which ones are still read.
+Writing a batch again after a failure never doubles its rows, and earlier batches stay readable
+meanwhile. Nothing here removes old batches; :meth:`BatchTable.live_batches` tells a retention job
+which ones are still read.
 """
 
 from collections.abc import Iterable, Sequence
@@ -13,7 +13,7 @@ from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from payweir.primitives.joins import join_null_safe
 from payweir.sources.tables import literal_table
-from payweir.workspace import hadoop_path, materialize, shuffle_partitions
+from payweir.workspace import hadoop_path, materialize, path_exists, shuffle_partitions
 
 # Every so many batches, a keyed table stores all its rows rather than the changes. Readers rely
 # on this number, so it must stay the same for the life of a table.
@@ -44,8 +44,11 @@ class BatchTable:
 
     def live_batches(self, before: int | None = None) -> list[int]:
         """The batches that make up the table, or that made it up before a given batch."""
-        markers = _matching_paths(self.spark, f"{self.path}/batch=*/_SUCCESS")
-        numbers = sorted(int(path.split("/")[-2].removeprefix("batch=")) for path in markers)
+        folders = _matching_paths(self.spark, f"{self.path}/batch=*")
+        numbers = sorted(int(folder.rpartition("=")[2]) for folder in folders)
+        # A batch is retried until it succeeds, so only the newest can be incomplete.
+        if numbers and not path_exists(self.spark, f"{self.path}/batch={numbers[-1]}/_SUCCESS"):
+            numbers.pop()
         return [number for number in numbers if before is None or number < before]
 
     def next_batch(self) -> int:
@@ -143,39 +146,42 @@ class KeyedTable(BatchTable):
 
 
 class PartitionedTable:
-    """Appended rows in the layout ``path/partition=value/batch=N``, which any Spark job can read.
+    """An ordinary partitioned table that takes each key once, noting its ``batch`` in a column.
 
-    A reader that names its partitions never lists the others, however old the table is.
+    All copies of a row must fall in the same partition, which is never null. Telling new rows
+    from old then reads only the keys of a batch's own partitions, however old the table is.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition: str, schema: StructType | str):
-        self.spark, self.path, self.partition = spark, path, partition
+    def __init__(
+        self, spark: SparkSession, path: str, partition: str, key: str, schema: StructType | str
+    ):
+        self.spark, self.path, self.partition, self.key = spark, path, partition, key
         self.schema = _as_struct(schema)
 
-    def append(self, batch: int, rows: DataFrame, spread_by: str) -> None:
-        """Write few files per partition, but split a large partition by ``spread_by``."""
+    def insert_new(self, batch: int, rows: DataFrame) -> DataFrame:
+        """Add those of some stored, distinct rows that the table lacks.
+
+        Returns the rows that no earlier batch added, so a repeated batch gets the same answer.
+        """
+        touched = [value for (value,) in rows.select(self.partition).distinct().collect()]
+        stored = self._scan(touched).select(self.key, "batch")
+        # Ranges make few files per partition, yet split a partition that is large.
         (
-            rows.repartitionByRange(shuffle_partitions(self.spark), self.partition, spread_by)
-            .withColumn("batch", F.lit(batch))
-            .write.option("partitionOverwriteMode", "dynamic")
-            .parquet(self.path, mode="overwrite", partitionBy=[self.partition, "batch"])
+            rows.join(stored, self.key, "left_anti")
+            .repartitionByRange(shuffle_partitions(self.spark), self.partition, self.key)
+            .withColumn("batch", F.lit(batch).cast("bigint"))
+            .write.parquet(self.path, mode="append", partitionBy=self.partition)
         )
+        return rows.join(stored.where(F.col("batch") < batch), self.key, "left_anti")
+
+    def read(self, partitions: Iterable | None = None) -> DataFrame:
+        return self._scan(partitions).select(*self.schema.names)
 
-    def read(self, before: int | None = None, partitions: Iterable | None = None) -> DataFrame:
-        if partitions is None:
-            folders = _matching_paths(self.spark, self.path)
-        else:
-            wanted = ",".join(map(str, partitions))
-            folders = _matching_paths(self.spark, f"{self.path}/{self.partition}={{{wanted}}}")
+    def _scan(self, partitions: Iterable | None) -> DataFrame:
+        pattern = self.path
+        if partitions is not None:
+            pattern += f"/{self.partition}={{{','.join(map(str, partitions))}}}"
+        schema, folders = _with_batch(self.schema), _matching_paths(self.spark, pattern)
         if not folders:
-            return literal_table(self.spark, [], self.schema)
-        reader = self.spark.read.schema(_with_batch(self.schema))
-        rows = reader.option("basePath", self.path).parquet(*folders)
-        if before is not None:
-            rows = rows.where(F.col("batch") < before)
-        return rows.select(*self.schema.names)
-
-    def unseen(self, batch: int, rows: DataFrame, key: str) -> DataFrame:
-        """The rows whose key no earlier batch stored. Copies of a row must share its partition."""
-        touched = [value for (value,) in rows.select(self.partition).distinct().collect()]
-        return rows.join(self.read(batch, touched).select(key), key, "left_anti")
+            return literal_table(self.spark, [], schema)
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)

@@ -26,12 +26,9 @@ def ingest_feed(job: StreamJob, late_after: str = "10 minutes") -> PartitionedTa
     A redelivery is recognised by looking in the stored partition that it would join. That works
     however long after the original it comes, and keeps no state in the stream.
     """
-    payments = PartitionedTable(
-        job.spark, job.path("payments"), "event_date", f"{_FEED}, event_date date, is_late boolean"
-    )
-    quarantine = PartitionedTable(
-        job.spark, job.path("quarantine"), "reason", f"{_FEED}, reason string"
-    )
+    dated, with_reason = f"{_FEED}, event_date date, is_late boolean", f"{_FEED}, reason string"
+    payments = job.partitioned_table("payments", "event_date", "payment_id", dated)
+    quarantine = job.partitioned_table("quarantine", "reason", "payment_id", with_reason)
 
     def land(rows: DataFrame, batch: int) -> None:
         messages = materialize(rows.distinct())
@@ -46,8 +43,8 @@ def ingest_feed(job: StreamJob, late_after: str = "10 minutes") -> PartitionedTa
         invalid = messages.where(~is_valid_message().eqNullSafe(True)).withColumn(
             "reason", F.expr("if(ts IS NULL, 'missing_ts', 'bad_amount')")
         )
-        for table, arrived in ((payments, valid), (quarantine, invalid)):
-            table.append(batch, table.unseen(batch, arrived, "payment_id"), "payment_id")
+        payments.insert_new(batch, valid)
+        quarantine.insert_new(batch, invalid)
 
     job.for_each_batch("ingest_feed", job.source("payment_feed"), land)
     return payments

@@ -8,9 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from payweir.sources.batch_tables import KeyedTable, SnapshotTable
+from payweir.sources.batch_tables import KeyedTable, PartitionedTable, SnapshotTable
 from payweir.sources.tables import stream_table
-from payweir.workspace import concurrently, output_folder, scratch_scope
+from payweir.workspace import concurrently, output_folder, scratch_scope, shuffle_partitions
 
 # State lives on the executors' disks, not in their heaps, and a batch uploads only its changes.
 _STATE_STORE_SETTINGS = {
@@ -112,6 +112,11 @@ class StreamJob:
         with _default_state_store(self.spark):
             self.queries.append(writer.start())
 
+    def partitioned_table(
+        self, name: str, partition: str, key: str, schema: str
+    ) -> PartitionedTable:
+        return PartitionedTable(self.spark, self.path(name), partition, key, schema)
+
     def keyed_table(self, name: str, changes: DataFrame, key: Sequence[str]) -> KeyedTable:
         return KeyedTable(self.spark, self.path(name), key, changes.schema)
 
@@ -164,9 +169,11 @@ class Panel(SnapshotTable):
 def _default_state_store(spark: SparkSession) -> Iterator[None]:
     """Apply the state settings that the session leaves open. A query copies them as it starts."""
     with _settings_lock:
-        unset = [name for name in _STATE_STORE_SETTINGS if spark.conf.get(name, None) is None]
+        partitions = {"spark.sql.shuffle.partitions": shuffle_partitions(spark)}
+        defaults = _STATE_STORE_SETTINGS | partitions
+        unset = [name for name in defaults if spark.conf.get(name, None) is None]
         for name in unset:
-            spark.conf.set(name, _STATE_STORE_SETTINGS[name])
+            spark.conf.set(name, defaults[name])
         try:
             yield
         finally:

@@ -11,7 +11,7 @@ from payweir.functions import money
 from payweir.functions.clock import DAY, HOUR, micros, time_slot
 from payweir.operators.cleaning import feed_payments
 from payweir.operators.monitoring import with_high_risk_mark
-from payweir.sources.batch_tables import PartitionedTable, SnapshotTable
+from payweir.sources.batch_tables import SnapshotTable
 from payweir.streaming.job import StreamJob
 from payweir.workspace import materialize
 
@@ -36,9 +36,8 @@ def track_period_kpis(
     A period starts at an arbitrary instant. Its figures are running hourly totals plus the single
     payments of the hour in which it starts, so a batch never adds up a whole period again.
     """
-    recent = PartitionedTable(
-        job.spark, job.path("recent_payments"), "day", f"payment_id bigint, {_TOTALS}, day bigint"
-    )
+    single_payments = f"payment_id bigint, {_TOTALS}, day bigint"
+    recent = job.partitioned_table("recent_payments", "day", "payment_id", single_payments)
     hourly = SnapshotTable(job.spark, job.path("hourly_totals"), _TOTALS)
     kpis = SnapshotTable(job.spark, job.path("period_kpis"), _KPIS)
     sums = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in _MEASURES]
@@ -63,8 +62,7 @@ def track_period_kpis(
         if as_of is None:
             return
         in_reach = F.col("at") > as_of - micros(max(periods.values()))
-        new = materialize(recent.unseen(batch, arrived.where(in_reach), "payment_id"))
-        recent.append(batch, new, "at")
+        new = recent.insert_new(batch, arrived.where(in_reach))
         hours = earlier.where(in_reach).unionByName(new.select(*earlier.columns)).groupBy("hour")
         hourly.replace(batch, hours.agg(F.max("at").alias("at"), *sums))
         kpis.replace(batch, reduce(DataFrame.union, (figures(name, as_of) for name in periods)))

@@ -9,7 +9,7 @@ from payweir.functions.clock import time_slot
 from payweir.operators.behaviour import HAS_SENDER, VELOCITY_LIMIT, VELOCITY_SPAN, velocity_breaches
 from payweir.operators.cleaning import feed_payments
 from payweir.primitives.joins import semi_join
-from payweir.sources.batch_tables import KeyedTable, PartitionedTable
+from payweir.sources.batch_tables import KeyedTable
 from payweir.streaming.job import StreamJob
 from payweir.workspace import materialize
 
@@ -32,21 +32,21 @@ def escalate_fast_senders(
     a table by time slot, one span long, and each batch rejudges only its senders' affected slots:
     the one that a payment falls in and the next.
     """
-    history = PartitionedTable(job.spark, job.path("sender_history"), "period", _HISTORY)
+    history = job.partitioned_table("sender_history", "period", "payment_id", _HISTORY)
     escalated = KeyedTable(job.spark, job.path("escalated_payments"), ["payment_id"], _ESCALATED)
     slot, period = time_slot("ts", span), F.floor(F.col("slot") / SLOTS_PER_PARTITION)
 
     def rejudge(rows: DataFrame, batch: int) -> None:
         payments = feed_payments(rows, "nameorig", "amount", where=HAS_SENDER)
         arrived = materialize(payments.withColumn("slot", slot).withColumn("period", period))
+        history.insert_new(batch, arrived)
         # Judging a slot takes the payments of the slot before it as well.
         needed, affected = _slots_around(arrived, -1, 1), _slots_around(arrived, 0, 1)
         periods = [value for (value,) in needed.select(period).distinct().collect()]
-        earlier = semi_join(history.read(batch, periods), needed, "payment_id")
-        breaches = velocity_breaches(earlier.unionByName(arrived), max_payments, span)
+        context = semi_join(history.read(periods), needed, "payment_id")
+        breaches = velocity_breaches(materialize(context), max_payments, span)
         judged = semi_join(breaches.withColumn("slot", slot), affected, "payment_id")
         escalated.upsert(batch, judged.drop("slot"))
-        history.append(batch, arrived, "payment_id")
 
     feed = job.source("payment_feed").select("payment_id", "ts", "nameorig", "amount")
     job.for_each_batch("escalate_fast_senders", feed, rejudge)

@@ -50,7 +50,9 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """The task count for shuffles that Spark will not resize: as configured, or one per core."""
+    configured = spark.conf.get("spark.sql.shuffle.partitions", None)
+    return int(configured or spark.sparkContext.defaultParallelism)
 
 
 def materialize(df: DataFrame) -> DataFrame:

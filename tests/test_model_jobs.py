@@ -105,11 +105,19 @@ def assert_headline_agrees_with_panels(result, folder, **_):
     assert headline.fraud_capture_pct > 80 and headline.capture_at_tenth_pct > 90
 
 
+def assert_new_files_are_scored(result, data_dir, **_):
+    lines = stated("ledger_csv_ingest", data_dir)
+    scorable = lines[lines.txn_type.isin(cleaning.SCOPED_TYPES) & (lines.amount > 0)]
+    assert sorted(result.line_id) == sorted(scorable.line_id)
+    assert pairwise_auc(result.isfraud, result.risk_score) >= 0.95
+
+
 CHECKS = {
     "anomaly_detection_run": assert_detectors_agree_with_scores,
     "train_fraud_models": assert_comparison_agrees_with_predictions,
     "retrain_on_verdicts": assert_both_versions_are_kept,
     "holdout_dashboard_report": assert_headline_agrees_with_panels,
+    "new_file_risk_scores": assert_new_files_are_scored,
     "forest_cross_validation": assert_stable_folds,
     "logistic_fraud_model": assert_good_predictions,
     "forest_fraud_model": assert_good_predictions,
@@ -194,6 +202,17 @@ def test_saved_models_score_the_held_out_payments(spark, sample_dir, analysis):
     assert rows.notna().all(axis=None) and pairwise_auc(rows.isfraud, rows.risk_score) >= 0.95
 
 
+def test_score_command_tells_a_drained_account_from_an_ordinary_transfer(analysis, tmp_path):
+    # Made-up payments: an ordinary transfer, and a night-time one that empties its account.
+    ordinary = "12,TRANSFER,950.5,A,90000,89049.5,B,700,1650.5,0,0"
+    draining = "2,TRANSFER,800000,C,800000,0,D,0,0,0,0"
+    path = tmp_path / "new.csv"
+    path.write_text("\n".join([HEADER, ordinary, draining]))
+    cli.main(["score", f"--input={path}", f"--analysis={analysis}", f"--output={tmp_path}"])
+    scores = read_csv_parts(tmp_path / "risk_scores")
+    assert dict(zip(scores.nameorig, scores.risk_level)) == {"A": "LOW", "C": "HIGH"}
+
+
 def test_projection_matches_an_eigendecomposition(spark, sample_dir):
     scaled = stated("robust_scaling", sample_dir).query("split_name == 'test'")
     scaled = scaled.sort_values("txn_id")

@@ -161,13 +161,13 @@ def test_a_failed_batch_is_invisible_and_a_repeated_one_is_not_doubled(spark, tm
     assert table.read().count() == 11
 
 
-def test_partitioned_table_finds_earlier_keys_only(spark, tmp_path):
-    table = PartitionedTable(spark, str(tmp_path / "rows"), "day", "id int, day date")
+def test_partitioned_table_takes_each_key_once_even_after_a_partial_batch(spark, tmp_path):
+    table = PartitionedTable(spark, str(tmp_path / "rows"), "day", "id", "id int, day date")
     monday, tuesday = date(2025, 3, 10), date(2025, 3, 11)
-    table.append(0, literal_table(spark, [(1, monday)], table.schema), "id")
     arrivals = literal_table(spark, [(1, monday), (2, monday), (3, tuesday)], table.schema)
-    for _ in range(2):
-        table.append(1, table.unseen(1, arrivals, "id"), "id")
+    table.insert_new(0, arrivals.where("id = 1"))
+    table.insert_new(1, arrivals.where("id = 2"))
+    assert_same_table(table.insert_new(1, arrivals), arrivals.where("id > 1"))
     assert_same_table(table.read(), arrivals)
     assert table.read(partitions=[tuesday, date(2030, 1, 1)]).collect() == [(3, tuesday)]
     assert table.read(partitions=[]).isEmpty()
