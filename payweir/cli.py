@@ -74,8 +74,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
     args = parser.parse_args(argv)
     if args.command == "list":
-        for name, job in all_jobs().items():
-            print(f"{name:30} {inspect.getdoc(job).splitlines()[0]}")
+        purposes = {name: inspect.getdoc(job).splitlines()[0] for name, job in all_jobs().items()}
+        print("\n".join(f"{name:30} {purpose}" for name, purpose in purposes.items()))
     elif args.command == "analyse":
         _analyse(build_session(), args)
     elif args.command == "score":

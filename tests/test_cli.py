@@ -2,7 +2,9 @@ import pandas as pd
 import pytest
 
 from payweir import cli
+from payweir.plans import sql
 from payweir.plans.catalog import all_jobs
+from tests.comparison import assert_same_table, run_sql
 
 
 def test_every_job_is_listed_with_its_purpose(capsys):
@@ -17,6 +19,9 @@ def test_running_a_job_again_replaces_its_output(spark, awkward_dir, tmp_path):
         cli.main(["run", "ledger_clean", "--data", awkward_dir, "--output", str(tmp_path)])
     kept = pd.read_parquet(tmp_path / "cleaning_audit").rows_left.min()
     assert len(pd.read_parquet(tmp_path / "result")) == kept
+    for report in ("cleaning_audit", "quality_checks"):
+        expected = run_sql(sql.statement(f"ledger_{report}"), awkward_dir)
+        assert_same_table(spark.read.parquet(str(tmp_path / report)), expected)
 
 
 @pytest.mark.parametrize(

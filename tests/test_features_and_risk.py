@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from payweir.operators import cleaning, mules, rules
 from payweir.operators.features import ALL_FEATURES, MODEL_FEATURES, engineer_features
-from payweir.operators.profiling import null_profile
+from payweir.operators.quality import count_defects, null_profile
 from payweir.operators.risk import with_risk_scores
 from payweir.operators.rules import Rule
 from payweir.sources.schemas import TABLES, SchemaError, ddl
@@ -116,8 +116,9 @@ def test_cleaning_names_every_faulty_column(ledger):
 
 
 def test_null_profile_can_list_only_incomplete_columns(ledger):
-    assert null_profile(ledger).count() == 11
-    assert null_profile(ledger, only_missing=True).collect() == [("amount", 1, 100 / 11)]
+    counts = count_defects(ledger)
+    assert null_profile(counts).count() == 11
+    assert null_profile(counts, only_missing=True).collect() == [("amount", 1, 100 / 11)]
 
 
 def test_backtest_is_the_same_for_rule_tables_too_large_to_inline(spark, awkward_dir, features):

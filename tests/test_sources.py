@@ -58,8 +58,9 @@ def test_each_line_gets_its_outcome_or_reason(spark):
         with_field(9, ""): "bad_isfraud",
         LINE + "\r\r": "bad_isflaggedfraud",
     }
-    parsed = payment_csv.parse_lines(literal_table(spark, zip(expected), "line_text string"))
-    assert dict(parsed.select("line_text", F.coalesce("reason", "outcome")).collect()) == expected
+    lines = literal_table(spark, zip(expected, expected), "given string, line_text string")
+    fates = payment_csv.parse_lines(lines).select("given", F.coalesce("reason", "outcome"))
+    assert dict(fates.collect()) == expected
 
 
 def test_accepted_fields_are_unquoted_and_typed(spark):
