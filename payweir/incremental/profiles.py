@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from payweir.functions import money
 from payweir.operators.features import sender_sums
+from payweir.primitives.joins import anti_join
 from payweir.sources.batch_tables import AppendTable, KeyedTable
 from payweir.sources.tables import literal_table
 
@@ -41,7 +42,7 @@ class AccountProfileStore:
             return
         batch = self.merged.next_batch()
         pairs = payments.select("namedest", "nameorig").dropna().distinct()
-        self.pairs.append(batch, pairs.join(self.pairs.read(batch), pairs.columns, "left_anti"))
+        self.pairs.append(batch, anti_join(pairs, self.pairs.read(batch), pairs.columns))
 
         active = payments.selectExpr("explode(array(nameorig, namedest)) AS account").distinct()
         contributions = [

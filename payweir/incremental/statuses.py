@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payweir.operators.cleaning import feed_payments
-from payweir.primitives.joins import lookup
+from payweir.primitives.joins import anti_join, lookup
 from payweir.sources.batch_tables import KeyedTable
 from payweir.sources.schemas import TABLES, ddl
 from payweir.workspace import materialize, scratch_scope
@@ -39,7 +39,7 @@ class PaymentStatusStore:
             "ts AS status_at",
             "0L AS update_count",
         )
-        new = arrived.join(self.payments.read(), "payment_id", "left_anti")
+        new = anti_join(arrived, self.payments.read(), ["payment_id"])
         self.payments.upsert(self.payments.next_batch(), new)
 
     def merge(self, updates: DataFrame) -> None:

@@ -29,16 +29,17 @@ def lookup(
     is copied once per share. Null keys match nothing and are dealt out likewise.
 
     Hot keys are found on a hash sample of ``census``: ``rows`` itself, or a cheaper DataFrame
-    with the same keys. The sample affects the balance of the tasks and never the result.
+    that has all its keys. The sample affects the balance of the tasks and never the result.
     """
     if _is_broadcast_by_spark(table):
         joined = rows.join(table, list(on), "left")
     else:
-        hot = F.broadcast(_hot_keys(rows if census is None else census, on, spread_by))
+        census = rows if census is None else census
+        hot = F.broadcast(_hot_keys(census, on, spread_by))
         dealt = join_null_safe(rows, hot, on).selectExpr(
             "* EXCEPT (_salts)", f"pmod(hash({spread_by}), coalesce(_salts, 1)) AS _salt"
         )
-        copied = join_null_safe(table, hot, on).selectExpr(
+        copied = join_null_safe(_narrowed(table, census, on), hot, on).selectExpr(
             "* EXCEPT (_salts)", "explode(sequence(0, coalesce(_salts, 1) - 1)) AS _salt"
         )
         joined = dealt.join(copied, [*on, "_salt"], "left")
@@ -53,6 +54,21 @@ def semi_join(
     return marked.where("_found").drop("_found")
 
 
+def anti_join(rows: DataFrame, stored: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The rows, one per key, whose key a stored table lacks."""
+    return rows.join(_narrowed(stored.select(*on), rows, on), list(on), "left_anti")
+
+
+def _narrowed(table: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Cut a table down to the keys of ``rows`` at its scan, if those are few enough to broadcast.
+
+    Spark cannot broadcast the preserved side of a join. A small batch that is looked up in a huge
+    table would otherwise shuffle the whole table.
+    """
+    keys = rows.select(*on)
+    return table.join(keys, list(on), "left_semi") if _is_broadcast_by_spark(keys) else table
+
+
 def _is_broadcast_by_spark(table: DataFrame) -> bool:
     """The planner's own test: is the estimated size within ``autoBroadcastJoinThreshold``?"""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

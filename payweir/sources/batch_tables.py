@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
-from payweir.primitives.joins import join_null_safe
+from payweir.primitives.joins import anti_join, join_null_safe
 from payweir.sources.tables import literal_table
 from payweir.workspace import hadoop_path, materialize, path_exists, shuffle_partitions
 
@@ -58,6 +58,8 @@ class BatchTable:
         return self._scan(self.live_batches(before), self.schema).drop("batch")
 
     def _write(self, batch: int, rows: DataFrame) -> None:
+        if batch < self.next_batch() - 1:
+            raise ValueError(f"{self.path} is past batch {batch}. Was its checkpoint lost?")
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(f"{self.path}/batch={batch}", mode="overwrite")
 
@@ -164,15 +166,15 @@ class PartitionedTable:
         Returns the rows that no earlier batch added, so a repeated batch gets the same answer.
         """
         touched = [value for (value,) in rows.select(self.partition).distinct().collect()]
-        stored = self._scan(touched).select(self.key, "batch")
+        stored = self._scan(touched)
         # Ranges make few files per partition, yet split a partition that is large.
         (
-            rows.join(stored, self.key, "left_anti")
+            anti_join(rows, stored, [self.key])
             .repartitionByRange(shuffle_partitions(self.spark), self.partition, self.key)
             .withColumn("batch", F.lit(batch).cast("bigint"))
             .write.parquet(self.path, mode="append", partitionBy=self.partition)
         )
-        return rows.join(stored.where(F.col("batch") < batch), self.key, "left_anti")
+        return anti_join(rows, stored.where(F.col("batch") < batch), [self.key])
 
     def read(self, partitions: Iterable | None = None) -> DataFrame:
         return self._scan(partitions).select(*self.schema.names)

@@ -8,6 +8,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from payweir.sources.schemas import TABLES, ddl, require_columns
+from payweir.workspace import path_exists
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -21,6 +22,8 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """One input table as a stream of the Parquet files that it has now and gains later."""
+    if not path_exists(spark, f"{data_dir}/{name}.parquet"):
+        raise FileNotFoundError(f"{data_dir} has no table {name}.")
     reader = spark.readStream.schema(ddl(TABLES[name]))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -135,7 +135,11 @@ class StreamJob:
         table = self.keyed_table(name, changes, key)
 
         def upsert(rows: DataFrame, batch: int) -> None:
-            table.upsert(batch, rows, keep)
+            if batch == table.next_batch() - 1:
+                # Readers may be using the stored batch, so a repeat only rebuilds Spark's state.
+                rows.write.format("noop").mode("append").save()
+            else:
+                table.upsert(batch, rows, keep)
             concurrently(self.spark, {panel: panel.refresh for panel in panels})
 
         self.for_each_batch(name, changes, upsert)

@@ -1,6 +1,7 @@
 """The scalable building blocks agree with their obvious single-machine versions."""
 
 import random
+import re
 from collections import Counter, defaultdict
 from itertools import pairwise
 
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from payweir.primitives import quantiles
 from payweir.primitives.graphs import connected_components, reachable
 from payweir.primitives.histograms import density_histogram
-from payweir.primitives.joins import lookup
+from payweir.primitives.joins import anti_join, lookup
 from payweir.primitives.neighbours import nearest_neighbours
 from payweir.primitives.ordered import with_history
 from payweir.primitives.quantiles import exact_quantiles
@@ -45,6 +46,17 @@ def test_lookup_spreads_a_hot_key_and_null_keys_over_the_tasks(many_tasks):
     assert largest_task_share(joined) < 0.1
 
 
+def test_a_few_rows_are_looked_up_without_shuffling_a_large_table(spark, capsys):
+    table = spark.range(3_000_000).selectExpr("id AS key", "-id AS value")
+    rows = literal_table(spark, [(1, 7), (2, 7), (3, -1), (4, None)], "id bigint, key bigint")
+    found, missing = lookup(rows, table, ["key"], "id"), anti_join(rows, table, ["key"])
+    for result in (found, missing):
+        result.explain()
+        assert re.search("BroadcastHashJoin .* LeftSemi", capsys.readouterr().out)
+    assert sorted(found.collect()) == [(1, 7, -7), (2, 7, -7), (3, -1, None), (4, None, None)]
+    assert {row.id for row in missing.collect()} == {3, 4}
+
+
 def test_history_of_a_hot_group_matches_a_window_without_gathering_it(many_tasks):
     rows = many_tasks.range(6000).selectExpr(
         "id", "if(id % 2 = 0, 7, nullif(id % 41, 3)) AS key", "if(id % 700 < 5, id, null) AS rare"

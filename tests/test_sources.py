@@ -160,6 +160,8 @@ def test_a_failed_batch_is_invisible_and_a_repeated_one_is_not_doubled(spark, tm
     for _ in range(2):
         table.append(1, spark.range(9))
     assert table.read().count() == 11
+    with pytest.raises(ValueError, match="is past batch 0"):
+        table.append(0, spark.range(2))
 
 
 def test_partitioned_table_takes_each_key_once_even_after_a_partial_batch(spark, tmp_path):

@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from payweir.operators import alerts
 from payweir.plans import sql, stream_alerts, streams
+from payweir.sources import batch_tables
 from payweir.sources.batch_tables import AppendTable, KeyedTable, SnapshotTable
 from payweir.sources.payment_csv import HEADER
 from payweir.streaming import dashboard
@@ -72,11 +73,15 @@ def test_a_late_payment_escalates_one_that_was_judged_before(deliver):
     assert (row["payment_id"], row["recent_count"], row["recent_amount"]) == (3, 4, 600)
 
 
-def test_an_account_leaves_the_watchlist_when_its_score_falls(deliver):
+def test_an_account_leaves_the_watchlist_when_its_score_falls(deliver, monkeypatch):
+    monkeypatch.setattr(batch_tables, "FULL_IMAGE_EVERY", 2)
     vanished = payment(1, newbalancedest=500.0)
     (listed,) = deliver(streams.stream_mule_watchlist, payment_feed=[vanished])
     assert listed["mule_score"] == 55
     assert deliver(streams.stream_mule_watchlist, payment_feed=[payment(2, -DAY)]) == []
+    elsewhere = {**vanished, "payment_id": 3, "namedest": "C"}
+    (listed,) = deliver(streams.stream_mule_watchlist, payment_feed=[vanished, elsewhere])
+    assert listed["namedest"] == "C"
 
 
 def test_a_latency_alert_is_withdrawn_when_late_probes_lower_the_mean(deliver):
@@ -172,6 +177,11 @@ def test_a_job_with_an_interval_picks_up_new_files_until_stopped(spark, tmp_path
     assert minutes.read().count() == 2
 
 
+def test_a_missing_input_table_is_an_error(deliver):
+    with pytest.raises(FileNotFoundError, match="no table probes"):
+        deliver(streams.stream_service_health, payment_feed=[])
+
+
 def test_one_failing_query_stops_the_whole_job(spark, tmp_path):
     data_dir = made_up.write_tables(tmp_path / "data", payment_feed=[payment(1)])
     with pytest.raises(StreamingQueryException, match="ZeroDivisionError"):
