@@ -5,6 +5,7 @@ import math
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.util import HasTrainingSummary
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -118,7 +119,12 @@ def _fit(estimator: Estimator, train: DataFrame, weight: Column, tasks: int) ->
     examples = assembler.transform(laid_out).select(
         "features", F.col("isfraud").alias("label"), weight.alias("weight")
     )
-    return PipelineModel([assembler, estimator.setWeightCol("weight").fit(checkpoint(examples))])
+    model = estimator.setWeightCol("weight").fit(checkpoint(examples))
+    if isinstance(model, HasTrainingSummary):
+        # The summary would travel with every scoring task and take the session along, which Spark
+        # 4.1 cannot serialise once anyone has used an Observation in it.
+        model._java_obj.setSummary(train.sparkSession._jvm.scala.Option.empty())
+    return PipelineModel([assembler, model])
 
 
 def feature_importance(

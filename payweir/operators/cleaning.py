@@ -34,15 +34,15 @@ def distinct_payments(ledger: DataFrame) -> DataFrame:
     )
 
 
-def usable_payments(payments: DataFrame, types: Sequence[str] = SCOPED_TYPES) -> DataFrame:
-    """The :func:`distinct_payments` with a positive amount; ``in_scope`` marks the given types."""
-    usable = payments.where("amount > 0").drop("copies")
-    return usable.withColumn("in_scope", F.coalesce(in_scope(types), F.lit(False)))
+def with_scope_mark(payments: DataFrame, types: Sequence[str] = SCOPED_TYPES) -> DataFrame:
+    """Append ``in_scope``: whether the payment is of one of the types, and never null."""
+    return payments.withColumn("in_scope", F.coalesce(in_scope(types), F.lit(False)))
 
 
 def clean_payments(ledger: DataFrame, types: Sequence[str] = SCOPED_TYPES) -> DataFrame:
-    """A raw ledger's usable payments. Bad amounts are dropped at the scan, before the shuffle."""
-    return usable_payments(distinct_payments(ledger.where(HAS_POSITIVE_AMOUNT)), types)
+    """The distinct payments with a positive amount. Other amounts are dropped at the scan."""
+    payments = distinct_payments(ledger.where(HAS_POSITIVE_AMOUNT))
+    return with_scope_mark(payments.drop("copies"), types)
 
 
 def scoped_payments(ledger: DataFrame, types: Sequence[str] = SCOPED_TYPES) -> DataFrame:

@@ -5,6 +5,8 @@ from fractions import Fraction
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from payweir.ml import classifiers, oversampling
 from payweir.ml.dataset import time_split, with_stratified_folds
@@ -114,6 +116,14 @@ def test_forest_is_the_same_for_any_layout_and_after_reloading(spark, train, tmp
         store.load("absent")
 
 
+def test_a_fitted_model_scores_in_a_session_that_has_observed_metrics(spark, examples):
+    table, observation = labelled(spark.newSession(), *examples, MODEL_FEATURES), Observation()
+    table.observe(observation, F.count("*").alias("rows")).collect()
+    forest = classifiers.fit_forest(table, TINY_FOREST)
+    scored = with_fraud_probability(table.repartition(2), forest)
+    assert len(scored.collect()) == observation.get["rows"]
+
+
 def test_training_needs_both_classes(train):
     with pytest.raises(classifiers.MissingClassError, match="0 frauds"):
         classifiers.fit_boosting(train.where("isfraud = 0"))
