@@ -15,6 +15,10 @@ DEFAULT_SETTINGS = {
     # Unlike the legacy INT96 encoding, this one lets readers skip row groups by time.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One analysis generates more classes than the default cache of 100 holds, and reuses many.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # No job adds classes to its session, and a per-session class loader slows code generation.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site for every column expression dominates planning of wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

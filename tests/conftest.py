@@ -20,6 +20,9 @@ def spark():
             "spark.default.parallelism": "3",
             "spark.driver.memory": "6g",
             "spark.ui.showConsoleProgress": "false",
+            # On small tables, buffers of the default sizes take longer to allocate than to use.
+            "spark.buffer.pageSize": "2m",
+            "spark.broadcast.blockSize": "512k",
         },
     )
     session.sparkContext.setLogLevel("OFF")
