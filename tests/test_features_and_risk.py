@@ -116,7 +116,7 @@ def test_cleaning_names_every_faulty_column(ledger):
 
 
 def test_null_profile_can_list_only_incomplete_columns(ledger):
-    counts = count_defects(ledger)
+    counts = count_defects(cleaning.distinct_payments(ledger))
     assert null_profile(counts).count() == 11
     assert null_profile(counts, only_missing=True).collect() == [("amount", 1, 100 / 11)]
 
