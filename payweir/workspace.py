@@ -94,6 +94,23 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             filesystem.delete(location, True)
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Free the shuffle files of each query in the block as soon as the query ends.
+
+    Spark otherwise keeps them until a garbage collection, so the disk use of a job's steps adds up.
+    """
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    left_open = spark.conf.get(setting, None) is None
+    if left_open:
+        spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        if left_open:
+            spark.conf.unset(setting)
+
+
 def concurrently(
     spark: SparkSession, steps: Mapping[Key, Callable[[], Result]]
 ) -> dict[Key, Result]:
