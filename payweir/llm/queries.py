@@ -1,19 +1,62 @@
 """The corpus operators as jobs over a data folder, with the settings used in production."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payweir.llm import decontamination, simhash, substrings
+from payweir.llm import (
+    decontamination,
+    language,
+    mixing,
+    pii,
+    secret_scan,
+    simhash,
+    spans,
+    substrings,
+    toxicity,
+    url_filter,
+    vantage_trees,
+)
+from payweir.sources.tables import literal_table
+
+TOXIC_FROM = 0.3
+ONE_QUERY_IN = 20
+
+# Host, path and verdict of the crawl's rules.
+URL_RULES = (
+    ("org", "/", "allow"),
+    ("example.org", "/es/", "block"),
+    ("example.org", "/en/1", "block"),
+    ("com", "/fr/", "allow"),
+    ("com", "/de/", "block"),
+)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds personal data, with counts and a digest of the checked formats."""
+    found = pii.find_personal_data(read_table(spark, data_dir, "documents"))
+    return _span_report(found, pii.SEED_FORMATS)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How toxic each document is, by a model that never saw the held-out documents' labels."""
+    documents = read_table(spark, data_dir, "documents")
+    labels = read_table(spark, data_dir, "labels").where(~_is_held_out())
+    scores = toxicity.score_toxicity(documents, toxicity.fit_toxicity_model(documents, labels))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int")
+    return scores.select("doc_id", _is_held_out(), "score", predicted.alias("predicted"))
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document quotes a benchmark item, and how closely."""
-    documents, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
-    return decontamination.benchmark_matches(documents, benchmark).selectExpr(
+    documents = read_table(spark, data_dir, "documents")
+    found = decontamination.benchmark_matches(documents, read_table(spark, data_dir, "benchmark"))
+    return found.selectExpr(
         "doc_id",
         "size(matches) > 0 AS contaminated",
         "bigint(size(matches)) AS n_items",
@@ -33,7 +76,60 @@ def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents a training run reads, how often and when, to even out the sources."""
+    mixed = mixing.mix_sources(read_table(spark, data_dir, "documents"))
+    return mixed.select("doc_id", "source", "n_tokens", "weight", "epoch", "position")
+
+
+def leaked_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds credentials, with counts and a digest of the known formats."""
+    found = secret_scan.find_secrets(read_table(spark, data_dir, "documents"))
+    return _span_report(found, secret_scan.KNOWN_FORMATS)
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the crawl's rules allow or block each page. Pages that no rule fits are allowed."""
+    rules = literal_table(spark, URL_RULES, "host string, path string, verdict string")
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
+    return url_filter.judge_urls(pages, rules).drop("url")
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash, and the first document of its group of near copies."""
     groups = simhash.near_duplicate_groups(read_table(spark, data_dir, "documents"))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by a model that never saw the held-out documents."""
+    documents = read_table(spark, data_dir, "documents")
+    model = language.fit_language_model(documents.where(~_is_held_out()))
+    guesses = language.identify_languages(documents, model)
+    return guesses.select("doc_id", _is_held_out(), "lang_pred", "score", "ambiguous")
+
+
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest neighbours of every twentieth vector among all the others."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    queries = vectors.where(F.col("vec_id") % ONE_QUERY_IN == 0)
+    return vantage_trees.nearest_neighbours(queries, vectors)
+
+
+def _is_held_out() -> Column:
+    """A fixed quarter of the ids is kept from training, so that models can be judged on it."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2).alias("held_out")
+
+
+def _span_report(found: DataFrame, fixed_kinds: Iterable[str]) -> DataFrame:
+    """Spans of fixed formats do not depend on the corpus, so their digest can be compared."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span.kind.isin(*kinds))
+
+    return found.select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in fixed_kinds),
+        F.sha2(spans.listed(of_kinds(*fixed_kinds)), 256).alias("base_sha256"),
+        spans.listed(F.col("spans")).alias("spans"),
+    )

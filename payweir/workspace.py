@@ -55,22 +55,31 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(configured or spark.sparkContext.defaultParallelism)
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into a scratch table on shared storage and return a scan of it.
+def scratch_path(spark: SparkSession) -> str:
+    """A new, empty folder on shared storage.
 
-    This cuts lineage as ``checkpoint()`` does. In addition, later scans read only the columns
-    they need, and the optimizer sees the table's true size when it chooses joins. The table is
-    removed when the enclosing :func:`scratch_scope` ends, or else when the application does.
+    It is removed when the enclosing :func:`scratch_scope` ends, or else when the application does.
     """
-    spark = df.sparkSession
     path = f"{shared_folder(spark)}/payweir/scratch-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    filesystem, location = hadoop_path(spark, path)
+    filesystem.mkdirs(location)
     scope = _scoped_scratch.get()
     if scope is None:
-        filesystem, location = hadoop_path(spark, path)
         filesystem.deleteOnExit(location)
     else:
         scope.append(path)
+    return path
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into a table under a :func:`scratch_path` and return a scan of it.
+
+    This cuts lineage as ``checkpoint()`` does. In addition, later scans read only the columns
+    they need, and the optimizer sees the table's true size when it chooses joins.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark)
+    df.write.parquet(path, mode="append")
     return spark.read.schema(df.schema).parquet(path)
 
 
