@@ -29,6 +29,16 @@ def utc_date(ts: Column | str) -> Column:
     return F.date_from_unix_date(time_slot(ts, DAY).cast("int"))
 
 
+def next_monday(ts: Column | str) -> Column:
+    """The first Monday midnight strictly after the timestamp."""
+    return utc_midnight(F.next_day(utc_date(ts), "Monday"))
+
+
+def utc_midnight(date: Column | str) -> Column:
+    """The instant at which a date begins."""
+    return F.timestamp_micros(F.unix_date(date) * F.lit(micros(DAY)))
+
+
 def utc_hour(ts: Column | str) -> Column:
     return F.floor(_into_slot(ts, DAY) / micros(HOUR)).cast("int")
 

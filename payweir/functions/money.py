@@ -2,9 +2,12 @@
 
 Sums are taken over whole hundredths. Whole numbers add without rounding, so a total does not
 depend on the order in which partitions or batches are combined, and a mean that sits exactly on
-a threshold compares the same way in every run.
+a threshold compares the same way in every run. Sums beyond 9e13, where doubles no longer tell
+hundredths apart, round as doubles do.
 """
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,23 +29,30 @@ def mean(amount: Column | str) -> Column:
     return F.try_divide(F.sum(cents(amount)), F.count(amount) * 100)
 
 
-def exact_cents(amount: Column | str) -> Column:
-    """The amount in hundredths as a decimal whose square is exact; amounts stay below 1e16."""
-    return cents(amount).cast("bigint").cast("decimal(18,0)")
-
-
-def exact_squared_cents(amount: Column | str) -> Column:
-    value = exact_cents(amount)
-    return value * value
-
-
-def std_from_sums(count: str, cents_sum: str, squares_sum: str) -> Column:
-    """The sample standard deviation from a count and exact sums; null under two amounts.
+def deviation(amount: Column | str) -> Column:
+    """Aggregate: the sample standard deviation; null under two amounts, and 0 for equal ones.
 
-    The sums are first centred on the whole part of the mean in decimal arithmetic. That avoids
-    the cancellation of the textbook formula and gives exactly 0 for equal amounts.
+    It comes from exact decimal sums, so that models get the same features in every run. Amounts
+    whose squares no decimal can hold get floating-point moments instead.
     """
-    centre, remainder = f"({cents_sum} div {count})", f"({cents_sum} % {count})"
-    centred_squares = f"double({squares_sum} - {centre} * ({cents_sum} + {remainder}))"
-    variance = f"({centred_squares} - pow(double({remainder}), 2) / {count}) / ({count} - 1)"
-    return F.expr(f"if({count} > 1, sqrt({variance}) / 100, null)")
+    count = F.count(amount)
+    whole = cents(amount).try_cast("bigint").try_cast("decimal(18,0)")
+    plain, squares = F.try_sum(whole), F.try_sum(whole * whole)
+    # Centring on the whole part of the mean avoids the cancellation of the textbook formula.
+    centre, remainder = F.call_function("div", plain, count), plain % count
+    centred = (squares - centre * (plain + remainder)).cast("double")
+    exact = F.sqrt((centred - F.pow(remainder, 2) / count) / (count - 1)) / 100
+    return (
+        F.when(count < 2, None)
+        .when(F.min(amount) == F.max(amount), 0.0)
+        .when((F.count(whole) == count) & squares.isNotNull(), exact)
+        .otherwise(F.stddev_samp(amount))
+    )
+
+
+def percentage_rounded_up(amount: Column | str, percent: float) -> Column:
+    """The least amount in whole hundredths that is at least ``percent`` of the given one."""
+    amount = as_column(amount)
+    share = F.try_multiply(amount.try_cast("decimal(34,2)"), F.lit(Decimal(str(percent))))
+    exact = F.ceil(share) * F.lit(Decimal("0.01"))
+    return F.coalesce(exact.cast("double"), amount * (percent / 100))

@@ -6,27 +6,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payweir.functions import money
-from payweir.operators.features import sender_sums
 from payweir.primitives.joins import anti_join
 from payweir.sources.batch_tables import AppendTable, KeyedTable
-from payweir.sources.tables import literal_table
+from payweir.sources.schemas import PAYMENT_FIELDS
+from payweir.workspace import materialize, scratch_scope
 
 # The stored figures that simply add up from batch to batch.
 _SUMS = {
     "sent_count": "bigint",
-    "sent_cents": "decimal(28,0)",
-    "sent_squares": "decimal(38,0)",
+    "sent_cents": "double",
     "received_count": "bigint",
-    "received_cents": "decimal(28,0)",
+    "received_cents": "double",
     "unique_senders": "bigint",
 }
-_ACCOUNTS = ", ".join(["account string", *map(" ".join, _SUMS.items()), "sent_max double"])
+# The squares are those of the amounts' distances from their mean, in hundredths.
+_ACCOUNTS = (
+    f"account string, {', '.join(map(' '.join, _SUMS.items()))}, "
+    "sent_squares double, sent_min double, sent_max double"
+)
 
 
 class AccountProfileStore:
-    """Exact sums per account, and the sender-receiver pairs seen so far for the distinct counts.
+    """Moments per account, the sender-receiver pairs seen so far, and a digest of each payment.
 
-    A batch's name is recorded last and is what makes the batch count. Whatever an interrupted
+    A batch's digests are recorded last and are what makes the batch count. Whatever an interrupted
     merge wrote before that is ignored by readers and replaced by the next merge.
     """
 
@@ -34,45 +37,74 @@ class AccountProfileStore:
         self.spark = spark
         self.accounts = KeyedTable(spark, f"{folder}/accounts", ["account"], _ACCOUNTS)
         self.pairs = AppendTable(spark, f"{folder}/pairs", "namedest string, nameorig string")
-        self.merged = AppendTable(spark, f"{folder}/merged_batches", "name string")
+        self.merged = AppendTable(spark, f"{folder}/merged_payments", "period string, digest binary")
 
-    def merge(self, name: str, payments: DataFrame) -> None:
-        """Add a batch of clean payments, unless a batch of that name has been merged."""
-        if not self.merged.read().where(F.col("name") == name).isEmpty():
-            return
-        batch = self.merged.next_batch()
-        pairs = payments.select("namedest", "nameorig").dropna().distinct()
-        self.pairs.append(batch, anti_join(pairs, self.pairs.read(batch), pairs.columns))
+    def merge(self, period: str, payments: DataFrame) -> None:
+        """Add those of a period's clean payments that no earlier merge of that period has added.
 
-        active = payments.selectExpr("explode(array(nameorig, namedest)) AS account").distinct()
-        contributions = [
-            self.accounts.read(batch, matching=active),
-            sender_sums(payments).withColumnRenamed("nameorig", "account"),
-            payments.where("namedest IS NOT NULL").select(
-                F.col("namedest").alias("account"),
-                F.lit(1).alias("received_count"),
-                money.exact_cents("amount").alias("received_cents"),
-            ),
-            self.pairs.read_batch(batch).selectExpr("namedest AS account", "1 AS unique_senders"),
-        ]
-        stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), contributions)
-        totals = stacked.groupBy("account").agg(
-            *(F.expr(f"cast(coalesce(sum({n}), 0) AS {kind}) AS {n}") for n, kind in _SUMS.items()),
-            F.max("sent_max").alias("sent_max"),
-        )
-        self.accounts.upsert(batch, totals)
-        self.merged.append(batch, literal_table(self.spark, [(name,)], self.merged.schema))
+        A payment is known by its fields, so one that returns under a new ``txn_id`` counts once.
+        """
+        digest = F.unhex(F.sha2(F.to_json(F.struct(*PAYMENT_FIELDS)), 256))
+        offered = payments.select("nameorig", "namedest", "amount", digest.alias("digest"))
+        known = self.merged.read().where(F.col("period") == period)
+        with scratch_scope(self.spark):
+            new = materialize(anti_join(offered, known, ["digest"]))
+            if new.isEmpty():
+                return
+            batch = self.merged.next_batch()
+            pairs = new.select("namedest", "nameorig").dropna().distinct()
+            self.pairs.append(batch, anti_join(pairs, self.pairs.read(batch), pairs.columns))
+            added = materialize(_summarise(new, self.pairs.read_batch(batch)))
+            stored = self.accounts.read(batch, matching=added.select("account"))
+            self.accounts.upsert(batch, _pooled(added, stored))
+            self.merged.append(batch, new.select(F.lit(period).alias("period"), "digest"))
 
     def read(self) -> DataFrame:
-        spread = money.std_from_sums("sent_count", "sent_cents", "sent_squares")
-        return self.accounts.read(before=self.merged.next_batch()).select(
+        spread = "sqrt(sent_squares / nullif(sent_count - 1, 0)) / 100"
+        return self.accounts.read(before=self.merged.next_batch()).selectExpr(
             "account",
             "sent_count",
-            F.expr("double(sent_cents) / 100 AS sent_total"),
-            F.expr("try_divide(double(sent_cents), 100 * sent_count) AS sent_mean"),
-            F.when(F.col("sent_count") == 1, 0.0).otherwise(spread).alias("sent_std"),
+            "sent_cents / 100 AS sent_total",
+            "try_divide(sent_cents, 100 * sent_count) AS sent_mean",
+            f"CASE WHEN sent_min = sent_max THEN 0 WHEN sent_count > 1 THEN {spread} END AS sent_std",
             "sent_max",
             "received_count",
-            F.expr("double(received_cents) / 100 AS received_total"),
+            "received_cents / 100 AS received_total",
             "unique_senders",
         )
+
+
+def _summarise(payments: DataFrame, new_pairs: DataFrame) -> DataFrame:
+    """The stored figures of each account, over one batch alone."""
+    payments = payments.withColumn("cents", money.cents("amount"))
+    roles = [
+        payments.selectExpr("nameorig AS account", "1 AS sent_count", "cents AS sent_cents", "amount"),
+        payments.selectExpr("namedest AS account", "1 AS received_count", "cents AS received_cents"),
+        new_pairs.selectExpr("namedest AS account", "1 AS unique_senders"),
+    ]
+    return (
+        reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), roles)
+        .where("account IS NOT NULL")
+        .groupBy("account")
+        .agg(
+            *(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in _SUMS),
+            F.expr("coalesce(var_pop(sent_cents) * count(sent_cents), 0) AS sent_squares"),
+            F.min("amount").alias("sent_min"),
+            F.max("amount").alias("sent_max"),
+        )
+    )
+
+
+def _pooled(added: DataFrame, stored: DataFrame) -> DataFrame:
+    """Combine a batch's figures with the stored ones (Chan, Golub and LeVeque, 1979)."""
+    gap = "try_divide(new.sent_cents, new.sent_count) - try_divide(old.sent_cents, old.sent_count)"
+    weight = "try_divide(double(new.sent_count) * old.sent_count, new.sent_count + old.sent_count)"
+    earlier = f"coalesce(old.sent_squares, 0) + coalesce(pow({gap}, 2) * {weight}, 0)"
+    both = added.alias("new").join(stored.alias("old"), "account", "left")
+    return both.selectExpr(
+        "account",
+        *(f"new.{name} + coalesce(old.{name}, 0) AS {name}" for name in _SUMS),
+        f"new.sent_squares + {earlier} AS sent_squares",
+        "least(new.sent_min, old.sent_min) AS sent_min",
+        "greatest(new.sent_max, old.sent_max) AS sent_max",
+    )

@@ -10,11 +10,10 @@ from pyspark.ml import Estimator, Model
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasInputCols, HasSeed
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from payweir.functions.numeric import random_bits
-from payweir.primitives.ordered import with_position
 from payweir.primitives.quantiles import exact_quantiles
 from payweir.primitives.sampling import sample_rows
 from payweir.sources.tables import literal_table
@@ -160,7 +159,9 @@ class IsolationForest(
             random_bits(seed, *self.getOrDefault(self.idCols)).alias("id"),
             F.array(*self.getInputCols()).cast("array<double>").alias("x"),
         )
-        pool = with_position(sample_rows(rows, "id", len(distinct), seed), [], ["id"], "position")
+        # The sample has ``rows_per_tree`` rows for each tree at most, so one task can number it.
+        position = F.row_number().over(Window.orderBy("id")) - 1
+        pool = sample_rows(rows, "id", len(distinct), seed).withColumn("position", position)
         return pool.join(wanted, "position").repartition(shuffle_partitions(spark), "tree")
 
 

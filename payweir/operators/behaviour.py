@@ -5,20 +5,33 @@ part of them all.
 """
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from payweir.functions import money
-from payweir.functions.clock import micros, time_slot
-from payweir.operators.cleaning import feed_payments, is_valid_message
+from payweir.functions.clock import micros, time_slot, utc_hour
+from payweir.operators.cleaning import feed_payments, in_scope, is_valid_message
 from payweir.primitives.joins import lookup, semi_join
 from payweir.primitives.ordered import with_history
-from payweir.workspace import materialize
+from payweir.workspace import concurrently, materialize
 
 VELOCITY_SPAN = timedelta(minutes=10)
 VELOCITY_LIMIT = 3
 
+BEHAVIOUR_FEATURES = (
+    "log_amount",
+    "hour_of_day",
+    "prior_count",
+    "gap_seconds",
+    "amount_ratio",
+    "recent_count",
+    "device_changed",
+    "place_changed",
+    "is_new_pair",
+)
+
 HAS_SENDER = "nameorig IS NOT NULL"
 _IN_TIME_ORDER = ["ts", "payment_id"]
 
@@ -26,25 +39,40 @@ _IN_TIME_ORDER = ["ts", "payment_id"]
 def velocity_breaches(
     feed: DataFrame, max_payments: int = VELOCITY_LIMIT, span: timedelta = VELOCITY_SPAN
 ) -> DataFrame:
-    """Payments whose sender made over ``max_payments`` within the span that ends with them.
+    """The :func:`recent_activity` of payments that take their sender past ``max_payments``."""
+    activity = recent_activity(_in_busy_slots(feed, max_payments, span), span)
+    return activity.where(F.col("recent_count") > max_payments)
+
+
+def recent_activity(feed: DataFrame, span: timedelta = VELOCITY_SPAN) -> DataFrame:
+    """For each payment, the count and sum of its sender's payments in the span that ends with it.
 
-    The span includes both its ends. Each payment enters a running total, reads it, and leaves it
-    one span later, in that order at equal times. The work is therefore linear even when a span
-    holds millions of payments, where a sliding window frame would be quadratic.
+    The span includes both its ends. Cut time into slots of its length: a span is then the start
+    of one slot and the end of the slot before. Running totals forwards and backwards through each
+    slot give both parts in linear time, where a sliding frame would be quadratic. Nothing is ever
+    subtracted, so a huge amount cannot wipe out the small ones that follow it.
     """
-    payments = feed_payments(_in_busy_slots(feed, max_payments, span), "nameorig", "amount")
-    moves = payments.selectExpr(
-        "*", f"stack(3, 1, 0L, 0, 0L, -1, {micros(span)}L) AS (change, delay)"
-    ).withColumn("at", F.expr("unix_micros(ts) + delay"))
-    change = F.col("change")
+    payments = feed_payments(feed, "nameorig", "amount", where=HAS_SENDER)
+    visits = payments.withColumn("own_slot", time_slot("ts", span)).selectExpr(
+        *payments.columns,
+        f"""stack(4,
+            own_slot, true, unix_micros(ts), false,
+            own_slot, true, unix_micros(ts), true,
+            own_slot, false, -unix_micros(ts), false,
+            own_slot - 1, false, {micros(span)} - unix_micros(ts), true
+        ) AS (slot, forwards, at, only_reads)""",
+    )
+    adds = ~F.col("only_reads")
     running = with_history(
-        moves.drop("delay"),
-        group=["nameorig"],
-        order=["at", change.desc(), "payment_id"],
-        sums={"recent_count": change, "cents": change * money.exact_cents("amount")},
+        visits,
+        group=["nameorig", "slot", "forwards"],
+        order=["at", "only_reads", "payment_id"],
+        sums={"passed": adds.cast("int"), "cents": F.when(adds, money.cents("amount"))},
     )
-    return running.where(f"change = 0 AND recent_count > {max_payments}").selectExpr(
-        "payment_id", "nameorig", "ts", "recent_count", "double(cents) / 100 AS recent_amount"
+    return (
+        running.where("only_reads")
+        .groupBy("payment_id", "nameorig", "ts")
+        .agg(F.sum("passed").alias("recent_count"), F.expr("sum(cents) / 100 AS recent_amount"))
     )
 
 
@@ -111,28 +139,37 @@ def micro_payment_bursts(
 
 
 def sender_history_signals(feed: DataFrame, spike_deviations: float = 3) -> DataFrame:
-    """Compare each payment's timing and amount with its sender's earlier payments only."""
+    """Compare each payment's timing and amount with its sender's earlier payments only.
+
+    Amounts enter the deviation as offsets from the sender's first. That keeps it accurate for
+    amounts of any size, and exactly 0 for equal ones.
+    """
+    payments = materialize(feed_payments(feed, "nameorig", "amount", where=HAS_SENDER))
+    firsts = payments.groupBy("nameorig").agg(
+        F.min_by("amount", F.struct(*_IN_TIME_ORDER)).alias("first_amount")
+    )
+    offset = money.cents(F.col("amount") - F.col("first_amount"))
     history = with_history(
-        feed_payments(feed, "nameorig", "amount", where=HAS_SENDER),
+        lookup(payments, firsts, ["nameorig"], spread_by="payment_id"),
         group=["nameorig"],
         order=_IN_TIME_ORDER,
         sums={
             "prior_count": F.lit(1),
-            "prior_cents": money.exact_cents("amount"),
-            "prior_squares": money.exact_squared_cents("amount"),
+            "prior_cents": money.cents("amount"),
+            "offsets": offset,
+            "squares": offset * offset,
         },
         latest={"previous_ts": F.col("ts")},
     )
+    variance = "greatest(squares - offsets * offsets / prior_count, 0) / (prior_count - 1)"
     spike_limit = f"round(prior_mean + {spike_deviations} * prior_std, 2)"
-    return history.withColumn(
-        "prior_std", money.std_from_sums("prior_count", "prior_cents", "prior_squares")
-    ).selectExpr(
+    return history.selectExpr(
         "payment_id",
         "nameorig",
         "prior_count",
         "(unix_micros(ts) - unix_micros(previous_ts)) / 1e6 AS gap_seconds",
-        "try_divide(double(prior_cents), 100 * prior_count) AS prior_mean",
-        "prior_std",
+        "try_divide(prior_cents, 100 * prior_count) AS prior_mean",
+        f"if(prior_count > 1, sqrt({variance}) / 100, null) AS prior_std",
         "try_divide(amount, prior_mean) AS amount_ratio",
         f"coalesce(prior_std > 0 AND amount > {spike_limit}, false) AS is_spike",
     )
@@ -175,6 +212,19 @@ def device_location_changes(feed: DataFrame) -> DataFrame:
     )
 
 
+def behaviour_features(feed: DataFrame) -> DataFrame:
+    """Describe each transfer and cash-out by its sender's payments of all types up to then."""
+    is_wanted = in_scope() & F.expr(HAS_SENDER)
+    payments = feed_payments(feed, "amount", "isfraud", where=is_wanted).withColumns(
+        {"log_amount": F.log1p("amount"), "hour_of_day": utc_hour("ts")}
+    )
+    views = (sender_history_signals, recent_activity, device_location_changes)
+    steps = {view: partial(view, feed) for view in views}
+    for signals in concurrently(feed.sparkSession, steps).values():
+        payments = payments.join(signals.drop("nameorig", "ts"), "payment_id")
+    return payments.select("payment_id", "ts", *BEHAVIOUR_FEATURES, "isfraud")
+
+
 def party_activity(feed: DataFrame) -> DataFrame:
     """Each account's totals, counterparties and active period, as a sender and as a receiver."""
     sides = feed_payments(feed, "nameorig", "namedest", "amount").selectExpr(

@@ -122,33 +122,21 @@ def with_row_features(payments: DataFrame) -> DataFrame:
     return derive(payments, BALANCE_FEATURES, AMOUNT_FEATURES, TIME_FEATURES, TYPE_FEATURES)
 
 
-def sender_sums(payments: DataFrame) -> DataFrame:
-    """Per sender, exact sums that can be added up across batches of payments."""
+def sender_profiles(payments: DataFrame) -> DataFrame:
+    """One row of spending statistics per sender."""
     return (
         payments.where("nameorig IS NOT NULL")
         .groupBy("nameorig")
         .agg(
-            F.count("amount").alias("sent_count"),
-            F.sum(money.exact_cents("amount")).alias("sent_cents"),
-            F.sum(money.exact_squared_cents("amount")).alias("sent_squares"),
-            F.max("amount").alias("sent_max"),
+            F.count("amount").alias("orig_tx_count"),
+            money.mean("amount").alias("orig_mean_amount"),
+            F.coalesce(money.deviation("amount"), F.lit(0.0)).alias("orig_std_amount"),
+            F.max("amount").alias("orig_max_amount"),
+            money.total("amount").alias("orig_total_sent"),
         )
     )
 
 
-def sender_profiles(payments: DataFrame) -> DataFrame:
-    """One row of spending statistics per sender."""
-    spread = money.std_from_sums("sent_count", "sent_cents", "sent_squares")
-    return sender_sums(payments).select(
-        "nameorig",
-        F.col("sent_count").alias("orig_tx_count"),
-        F.expr("double(sent_cents) / (100 * sent_count) AS orig_mean_amount"),
-        F.coalesce(spread, F.lit(0.0)).alias("orig_std_amount"),
-        F.col("sent_max").alias("orig_max_amount"),
-        F.expr("double(sent_cents) / 100 AS orig_total_sent"),
-    )
-
-
 def receiver_profiles(payments: DataFrame) -> DataFrame:
     """One row per receiver. Distinct senders are counted by pair, which spreads a hot wallet."""
     return (

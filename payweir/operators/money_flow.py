@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from payweir.functions import money
 from payweir.functions.clock import micros, time_slot
 from payweir.operators.cleaning import feed_payments, in_scope
+from payweir.primitives.boxes import points_in_boxes
 from payweir.primitives.graphs import reachable
 from payweir.primitives.joins import lookup
 from payweir.workspace import materialize
@@ -28,52 +29,49 @@ def layering_pairs(
     """Pair each payment into an account with every later one that passes most of it on.
 
     The outgoing payment follows within ``max_hold`` and carries from ``min_passed_pct`` percent
-    to all of the incoming amount. The join key adds a time slot and a logarithmic amount band to
-    the account, so a busy account's payments meet only those close in both time and amount.
+    to all of the incoming amount. Payments meet only within their account, a time slot and a
+    logarithmic amount band, and :func:`points_in_boxes` divides those further where they crowd.
     """
     if not 0 < min_passed_pct <= 100:
         raise ValueError("min_passed_pct must lie in (0, 100]")
     band_width = max(log(100 / min_passed_pct), 0.001)
 
-    def band(cents: Column) -> Column:
-        return F.floor(F.log(cents) / band_width)
+    def band(amount: str) -> Column:
+        return F.floor(F.log(amount) / band_width)
 
-    cents, slot = money.exact_cents("amount"), time_slot("ts", max_hold)
-    least_passed = F.ceil(cents * min_passed_pct / 100)
+    slot = time_slot("ts", max_hold)
     incoming = (
-        movements.withColumn("slot", F.explode(F.array(slot, slot + 1)))
-        .withColumn("band", F.explode(F.sequence(band(least_passed), band(cents))))
-        .withColumn("least_passed", least_passed)
+        movements.where("namedest IS NOT NULL")
+        .withColumn("least_passed", money.percentage_rounded_up("amount", min_passed_pct))
+        .withColumn("band", F.explode(F.sequence(band("least_passed"), band("amount"))))
+        .withColumn("slot", F.explode(F.array(slot, slot + 1)))
         .selectExpr(
             "namedest AS account",
             "slot",
             "band",
-            "payment_id AS in_payment_id",
-            "amount AS in_amount",
-            "unix_micros(ts) AS in_at",
-            "least_passed",
+            "payment_id AS box_id",
+            "unix_micros(ts) + 1 AS at_from",
+            f"unix_micros(ts) + {micros(max_hold)} AS at_to",
+            "least_passed AS amount_from",
+            "amount AS amount_to",
         )
     )
-    outgoing = movements.withColumns({"slot": slot, "band": band(cents)}).selectExpr(
-        "nameorig AS account",
-        "slot",
-        "band",
-        "payment_id AS out_payment_id",
-        "amount AS out_amount",
-        "unix_micros(ts) AS out_at",
+    outgoing = movements.where("nameorig IS NOT NULL").select(
+        F.col("nameorig").alias("account"),
+        slot.alias("slot"),
+        band("amount").alias("band"),
+        F.col("payment_id").alias("point_id"),
+        F.unix_micros("ts").alias("at"),
+        "amount",
     )
-    return (
-        incoming.join(outgoing, ["account", "slot", "band"])
-        .where(f"out_at - in_at BETWEEN 1 AND {micros(max_hold)} AND out_amount <= in_amount")
-        .where(money.exact_cents("out_amount") >= F.col("least_passed"))
-        .selectExpr(
-            "in_payment_id",
-            "out_payment_id",
-            "account",
-            "in_amount",
-            "out_amount",
-            "(out_at - in_at) / 1e6 AS held_seconds",
-        )
+    pairs = points_in_boxes(incoming, outgoing, ["account", "slot", "band"], ["at", "amount"])
+    return pairs.selectExpr(
+        "box_id AS in_payment_id",
+        "point_id AS out_payment_id",
+        "account",
+        "amount_to AS in_amount",
+        "amount AS out_amount",
+        "(at - at_from + 1) / 1e6 AS held_seconds",
     )
 
 

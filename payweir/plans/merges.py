@@ -9,9 +9,8 @@ from payweir.incremental.labels import LabelStore
 from payweir.incremental.profiles import AccountProfileStore
 from payweir.incremental.statuses import PaymentStatusStore
 from payweir.plans.inputs import scoped_ledger
-from payweir.sources.files import publish_table
 from payweir.sources.tables import read_table
-from payweir.workspace import output_folder
+from payweir.workspace import materialize, output_folder, scratch_scope
 
 
 def _in_batches(backlog: DataFrame, id_column: str, batches: int) -> Iterator[DataFrame]:
@@ -46,14 +45,15 @@ def verdict_label_merge(
 def account_profile_merge(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Build every account's profile week by week, each merge reading only its own week."""
-    folder = output_folder(spark, output_dir)
-    week_name = "coalesce(concat('week_', floor(step / 168)), 'undated')"
-    payments = scoped_ledger(spark, data_dir).selectExpr(
-        "nameorig", "namedest", "amount", f"{week_name} AS week"
-    )
-    weekly = publish_table(payments, folder, "weekly_payments", partition_by=["week"])
-    store = AccountProfileStore(spark, folder)
-    for (week,) in sorted(weekly.select("week").distinct().collect()):
-        store.merge(week, weekly.where(F.col("week") == week))
+    """Build every account's profile week by week, each merge reading only its own week.
+
+    A later run adds just the payments that are new to their week, however old that week is.
+    """
+    store = AccountProfileStore(spark, output_folder(spark, output_dir))
+    week_name = F.expr("coalesce(concat('week_', floor(step / 168)), 'undated')")
+    with scratch_scope(spark):
+        payments = scoped_ledger(spark, data_dir).withColumn("week", week_name)
+        weekly = materialize(payments, partition_by=["week"])
+        for (week,) in sorted(weekly.select("week").distinct().collect()):
+            store.merge(week, weekly.where(F.col("week") == week))
     return store.read()

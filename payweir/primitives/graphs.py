@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payweir.functions.numeric import random_bits
-from payweir.primitives.joins import lookup
+from payweir.primitives.joins import Multimap, lookup, semi_join
 from payweir.workspace import materialize
 
 # Paths of twice the length replace the links only while they are at most this much more numerous.
@@ -55,33 +55,34 @@ def reachable(sources: DataFrame, links: DataFrame) -> DataFrame:
 
     ``sources`` has one row per ``source``. The search is breadth-first, but it doubles its stride
     whenever the paths of twice the length are not many more than the links. Long chains then take
-    a logarithmic number of steps, and dense graphs are never squared.
+    a logarithmic number of steps, and dense graphs are never squared. A source whose search has
+    ended takes no part in later steps.
     """
     strides = materialize(links)
     budget = MAX_STRIDE_GROWTH * strides.count()
-    starts = strides.toDF("source", "node").join(sources, "source", "left_semi")
+    onward = Multimap(strides.toDF("node", "next"), ["node"], spread_by="next")
+    starts = semi_join(strides.toDF("source", "node"), sources, spread_by="node")
     layers = [materialize(starts.withColumn("hops", F.lit(1)))]
-    stride, depth, may_double = 1, 1, True
-    while True:
-        found = reduce(DataFrame.unionByName, layers)
-        if layers[-1].where(F.col("hops") == depth).isEmpty():
-            return found
+    open_paths, stride, depth, may_double = layers[0], 1, 1, True
+    while not (deepest := layers[-1].where(F.col("hops") == depth)).isEmpty():
         if may_double and depth >= 2 * stride:
             may_double = _two_step_count(strides) <= budget
             if may_double:
-                strides, stride = materialize(_two_steps(strides)), 2 * stride
+                doubled = onward.join(strides.toDF("a", "node"), spread_by="a")
+                strides = materialize(doubled.selectExpr("a", "next AS b").distinct())
+                onward = Multimap(strides.toDF("node", "next"), ["node"], spread_by="next")
+                stride *= 2
+        if depth > 1:
+            searching = deepest.select("source").distinct()
+            open_paths = materialize(semi_join(open_paths, searching, spread_by="node"))
         ahead = (
-            found.where(F.col("hops") > depth - stride)
-            .join(strides.toDF("node", "next"), "node")
+            onward.join(open_paths.where(F.col("hops") > depth - stride), spread_by="source")
             .groupBy("source", F.col("next").alias("node"))
             .agg((F.min("hops") + stride).alias("hops"))
         )
-        layers.append(materialize(ahead.join(found, ["source", "node"], "left_anti")))
-        depth += stride
-
-
-def _two_steps(links: DataFrame) -> DataFrame:
-    return links.toDF("a", "via").join(links.toDF("via", "b"), "via").select("a", "b").distinct()
+        layers.append(materialize(ahead.join(open_paths, ["source", "node"], "left_anti")))
+        open_paths, depth = open_paths.unionByName(layers[-1]), depth + stride
+    return reduce(DataFrame.unionByName, layers)
 
 
 def _two_step_count(links: DataFrame) -> float:

@@ -9,6 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from payweir.workspace import materialize, shuffle_partitions
+
+ROWS_PER_LIST = 64
 ROWS_PER_SALT = 20_000
 MAX_SALTS = 65_536
 MAX_HOT_KEYS = 10_000
@@ -59,13 +62,47 @@ def anti_join(rows: DataFrame, stored: DataFrame, on: Sequence[str]) -> DataFram
     return rows.join(_narrowed(stored.select(*on), rows, on), list(on), "left_anti")
 
 
+class Multimap:
+    """A table with any number of rows per key, stored for joins that multiply rows.
+
+    Such a join can be tiny in bytes and still give one task billions of rows to make. Here a
+    key's rows are packed into short lists, and a joining row is copied once for each list. Work
+    then follows the rows that are shuffled, which :func:`lookup` balances.
+    """
+
+    def __init__(self, table: DataFrame, on: Sequence[str], spread_by: str):
+        self.on = list(on)
+        sizes = table.groupBy(*on).agg(F.ceil(F.count("*") / ROWS_PER_LIST).alias("_lists"))
+        self._long_keys = materialize(sizes.where("_lists > 1"))
+        self._has_long_keys = not self._long_keys.isEmpty()
+        values = F.struct(*(name for name in table.columns if name not in on))
+        self._lists = materialize(
+            lookup(table, self._long_keys, on, spread_by)
+            .groupBy(*on, F.expr(f"pmod(xxhash64({spread_by}), coalesce(_lists, 1)) AS _list"))
+            .agg(F.collect_list(values).alias("_values"))
+        )
+
+    def join(self, rows: DataFrame, spread_by: str) -> DataFrame:
+        """The inner join of ``rows`` with the table; ``spread_by`` is as in :func:`lookup`."""
+        if self._has_long_keys:
+            copies = (
+                lookup(rows, self._long_keys, self.on, spread_by)
+                .repartition(shuffle_partitions(rows.sparkSession), *self.on, spread_by)
+                .withColumn("_list", F.expr("explode(sequence(0, coalesce(_lists, 1) - 1))"))
+            )
+        else:
+            copies = rows.withColumn("_list", F.lit(0).cast("bigint"))
+        listed = lookup(copies, self._lists, [*self.on, "_list"], spread_by)
+        return listed.select(*rows.columns, F.inline("_values"))
+
+
 def _narrowed(table: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFrame:
     """Cut a table down to the keys of ``rows`` at its scan, if those are few enough to broadcast.
 
     Spark cannot broadcast the preserved side of a join. A small batch that is looked up in a huge
     table would otherwise shuffle the whole table.
     """
-    keys = rows.select(*on)
+    keys = rows.select(*on).distinct()
     return table.join(keys, list(on), "left_semi") if _is_broadcast_by_spark(keys) else table
 
 

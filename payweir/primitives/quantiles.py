@@ -6,7 +6,7 @@ usually narrow those down to single values, and nothing but cell counts is ever
 """
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
@@ -30,9 +30,12 @@ def order_statistics(
     counted from 0. Each returned row says that in ``series`` number so-and-so, of ``total``
     values, ``value`` occupies ``size`` ranks from ``first_rank`` on.
     """
-    values = df.select(F.posexplode(F.array(*series)).alias("series", "value")).where(
-        "value IS NOT NULL AND NOT isnan(value)"
-    )
+
+    def values_of(numbers: Iterable[int]) -> DataFrame:
+        entries = (F.struct(F.lit(n).alias("series"), series[n].alias("value")) for n in numbers)
+        return df.select(F.inline(F.array(*entries))).where("value IS NOT NULL AND NOT isnan(value)")
+
+    values = values_of(range(len(series)))
     first_cell = _INTEGER_CELL if dict(values.dtypes)["value"] == "bigint" else _MAGNITUDE_CELL
     cells = values.selectExpr(
         "*", "0L AS first_rank", "bigint(null) AS total", f"{first_cell} AS cell"
@@ -45,7 +48,8 @@ def order_statistics(
         unsettled = [row for row in brackets if row.low != row.high]
         if not unsettled:
             return found
-        cells = _subdivide(values, literal_table(values.sparkSession, unsettled, narrowed.schema))
+        values = values_of(sorted({row.series for row in unsettled}))
+        cells = _subdivide(values, literal_table(df.sparkSession, unsettled, narrowed.schema))
 
 
 def _cells_holding(cells: DataFrame, ranks: Callable[[Column], Column]) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
@@ -71,7 +71,7 @@ def scratch_path(spark: SparkSession) -> str:
     return path
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``df`` once into a table under a :func:`scratch_path` and return a scan of it.
 
     This cuts lineage as ``checkpoint()`` does. In addition, later scans read only the columns
@@ -79,7 +79,7 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     path = scratch_path(spark)
-    df.write.parquet(path, mode="append")
+    df.write.parquet(path, mode="append", partitionBy=list(partition_by))
     return spark.read.schema(df.schema).parquet(path)
 
 

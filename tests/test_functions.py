@@ -1,6 +1,6 @@
 import math
 import statistics
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 
 import pytest
 from pyspark.sql import functions as F
@@ -27,14 +27,11 @@ def test_money_statistics_are_exact_where_doubles_are_not(spark):
     }
     rows = [(name, amount) for name, amounts in groups.items() for amount in amounts]
     sums = literal_table(spark, rows, "name string, amount double").groupBy("name").agg(
-        F.count("*").alias("n"),
-        F.sum(money.exact_cents("amount")).alias("cents"),
-        F.sum(money.exact_squared_cents("amount")).alias("squares"),
         money.total("amount").alias("total"),
         money.mean("amount").alias("mean"),
+        money.deviation("amount").alias("std"),
     )
-    spread = money.std_from_sums("n", "cents", "squares")
-    found = {row.name: row for row in sums.withColumn("std", spread).collect()}
+    found = {row.name: row for row in sums.collect()}
     assert (found["equal"].total, found["equal"].mean, found["equal"].std) == (0.7, 0.1, 0.0)
     assert found["close"].std == pytest.approx(statistics.stdev([1, 2, 4]) / 100, rel=1e-14)
     assert found["huge"].std == pytest.approx(statistics.stdev(groups["huge"]))
@@ -53,6 +50,17 @@ def test_clock_is_utc_in_any_session_and_before_1970(strained_spark):
     ]
 
 
+def test_the_next_monday_is_strictly_later(strained_spark):
+    monday = datetime(2025, 3, 10, tzinfo=timezone.utc)
+    instants = [monday - timedelta(microseconds=1), monday, datetime(1969, 12, 28, tzinfo=timezone.utc)]
+    table = literal_table(strained_spark, zip(instants), "ts timestamp")
+    assert table.select(clock.utc_text(clock.next_monday("ts"))).collect() == [
+        ("2025-03-10 00:00:00",),
+        ("2025-03-17 00:00:00",),
+        ("1969-12-29 00:00:00",),
+    ]
+
+
 def test_random_fractions_are_uniform_and_differ_by_seed(spark):
     draws = spark.range(50_000).select(
         random_fraction(1, "id").alias("a"), random_fraction(2, "id").alias("b")

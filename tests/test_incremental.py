@@ -8,7 +8,9 @@ import pytest
 from payweir.incremental.labels import LabelStore
 from payweir.incremental.profiles import AccountProfileStore
 from payweir.incremental.statuses import PaymentStatusStore
-from tests.made_up import NOON, frame, payment, txn
+from payweir.plans import merges, sql
+from tests.comparison import assert_same_table, run_sql
+from tests.made_up import NOON, frame, payment, txn, write_tables
 
 LATER = NOON + timedelta(hours=1)
 
@@ -81,3 +83,16 @@ def test_profile_merges(spark, tmp_path):
         ("A", 3, 60.0, 20.0, 10.0, 30.0, 1, 30.0, 1),
         ("B", 0, 0.0, None, None, None, 3, 35.0, 1),
     ]
+
+
+def test_late_rows_of_a_merged_week_are_added_once(spark, tmp_path):
+    def merge(*rows):
+        data_dir = write_tables(tmp_path / "data", ledger=list(rows))
+        profiles = merges.account_profile_merge(spark, data_dir, f"{tmp_path}/store")
+        assert_same_table(profiles, run_sql(sql.statement("account_profile_merge"), data_dir))
+        return AccountProfileStore(spark, f"{tmp_path}/store").merged.next_batch()
+
+    assert merge(txn(5, 10.0), txn(6, 40.0, step=200)) == 2
+    late, repeat_under_a_lower_id = txn(7, 20.0), txn(1, 10.0)
+    assert merge(late, repeat_under_a_lower_id, txn(8, 40.0, step=200)) == 3
+    assert merge() == 3

@@ -11,7 +11,8 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from payweir.primitives import quantiles
+from payweir.operators.money_flow import layering_pairs
+from payweir.primitives import boxes, extents, joins, quantiles
 from payweir.primitives.graphs import connected_components, reachable
 from payweir.primitives.histograms import density_histogram
 from payweir.primitives.joins import anti_join, lookup
@@ -20,6 +21,7 @@ from payweir.primitives.ordered import with_history
 from payweir.primitives.quantiles import exact_quantiles
 from payweir.primitives.sampling import sample_rows
 from payweir.sources.tables import literal_table
+from payweir.workspace import materialize
 from tests.comparison import assert_same_table
 
 
@@ -57,6 +59,65 @@ def test_a_few_rows_are_looked_up_without_shuffling_a_large_table(spark, capsys)
     assert {row.id for row in missing.collect()} == {3, 4}
 
 
+def test_boxes_find_the_points_that_brute_force_does(strained_spark, monkeypatch):
+    monkeypatch.setattr(boxes, "MAX_CELL_POINTS", 12)
+    monkeypatch.setattr(joins, "ROWS_PER_LIST", 5)
+    rng = random.Random(4)
+
+    def place():
+        return rng.choice([7, rng.randrange(40)])
+
+    points = [(i, min(i % 40, 2), place(), place() / 4) for i in range(400)]
+    spans = [(*sorted([place(), place()]), *sorted([place() / 4, place() / 4])) for _ in range(150)]
+    rectangles = [(i, i % 4, *span) for i, span in enumerate(spans)]
+    bounds = "x_from int, x_to int, y_from double, y_to double"
+    found = boxes.points_in_boxes(
+        literal_table(strained_spark, rectangles, f"box_id int, cell int, {bounds}"),
+        literal_table(strained_spark, points, "point_id int, cell int, x int, y double"),
+        ["cell"],
+        ["x", "y"],
+    )
+    assert sorted(found.select("box_id", "point_id").collect()) == [
+        (box, point)
+        for box, cell, left, right, bottom, top in rectangles
+        for point, own_cell, x, y in points
+        if cell == own_cell and left <= x <= right and bottom <= y <= top
+    ]
+
+
+def hub(spark, each_way: int, paid_out_after: int):
+    """Equal payments into one account, and as many out of it so many seconds later."""
+    movements = spark.range(2 * each_way).selectExpr(
+        "id AS payment_id",
+        f"timestamp_millis(1800000 + id + id % 2 * {paid_out_after}000) AS ts",
+        "if(id % 2 = 0, string(id), 'hub') AS nameorig",
+        "if(id % 2 = 0, 'hub', string(id)) AS namedest",
+        "500D AS amount",
+    )
+    return materialize(movements)
+
+
+def test_a_busy_account_without_matches_is_not_compared_in_pairs(many_tasks):
+    # Comparing these ten billion pairs would take many minutes.
+    assert layering_pairs(hub(many_tasks, 100_000, paid_out_after=-600)).count() == 0
+
+
+def test_the_matches_of_a_busy_account_are_spread_over_the_tasks(many_tasks):
+    pairs = layering_pairs(hub(many_tasks, 600, paid_out_after=60)).select("held_seconds")
+    assert pairs.count() == 600**2 and largest_task_share(pairs) < 0.15
+
+
+def test_an_extent_covers_its_rows_in_few_ranges_that_reach_the_scan(spark, capsys, monkeypatch):
+    monkeypatch.setattr(extents, "MAX_RANGES", 3)
+    table = materialize(spark.range(1000).selectExpr("id", "timestamp_seconds(id) AS ts"))
+    extent = extents.Extent(table.where("id IN (5, 8, 400, 900, 915)"), ["id", "ts"], F.expr("id div 10"))
+    nearby = table.where(extent.covers())
+    assert sorted(row.id for row in nearby.collect()) == [5, 6, 7, 8, 400, *range(900, 916)]
+    nearby.explain("formatted")
+    assert re.search(r"PushedFilters: .*\(id,900\).*\(ts,", capsys.readouterr().out)
+    assert table.where(extents.Extent(table.limit(0), ["id"]).covers()).isEmpty()
+
+
 def test_history_of_a_hot_group_matches_a_window_without_gathering_it(many_tasks):
     rows = many_tasks.range(6000).selectExpr(
         "id", "if(id % 2 = 0, 7, nullif(id % 41, 3)) AS key", "if(id % 700 < 5, id, null) AS rare"
@@ -143,7 +204,8 @@ def test_components_of_a_long_chain_a_star_and_a_self_link(spark):
     ],
     ids=["chain with shortcuts", "dense layers"],
 )
-def test_reachability_matches_breadth_first_search(spark, links):
+def test_reachability_matches_breadth_first_search(spark, links, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_LIST", 4)
     sources, expected = [0, 2, 30, 99], set()
     for source in sources:
         seen, frontier, hops = set(), {source}, 0
