@@ -3,13 +3,15 @@
 import argparse
 import inspect
 from collections.abc import Sequence
-from dataclasses import asdict
+from dataclasses import asdict, replace
 
 from pyspark.sql import SparkSession
 
 from payweir.ml.deployment import RiskScorer
 from payweir.ml.settings import DEFAULT_SETTINGS, ModelSettings
 from payweir.operators.cleaning import scoped_payments
+from payweir.operators.policy_tuning import load_policy
+from payweir.operators.risk import DEFAULT_POLICY, RiskPolicy
 from payweir.operators.risk_reports import level_summary
 from payweir.plans.analysis import analyse
 from payweir.plans.catalog import all_jobs
@@ -31,7 +33,13 @@ def _model_setting(text: str) -> tuple[str, int | float]:
 
 
 def _parser() -> argparse.ArgumentParser:
-    common = argparse.ArgumentParser(add_help=False)
+    scoring = argparse.ArgumentParser(add_help=False)
+    scoring.add_argument("--policy", help="the output folder of 'tuned_risk_policy'")
+    scoring.add_argument("--classifier", help="the model behind the risk score; default: forest")
+    scoring.add_argument("--high", type=float, help="the score at which HIGH starts; default: 70")
+    scoring.add_argument("--medium", type=float, help="likewise for MEDIUM; default: 40")
+
+    common = argparse.ArgumentParser(add_help=False, parents=[scoring])
     common.add_argument("--output", required=True, help="folder for tables, models and reports")
     common.add_argument(
         "--set",
@@ -55,7 +63,9 @@ def _parser() -> argparse.ArgumentParser:
     whole.add_argument("--dataset", help="label for the summary; default: the input path")
     whole.add_argument("--generated", help="ISO 8601 time for the summary; default: the start")
 
-    score = commands.add_parser("score", help="score new payments with an analysis's saved models")
+    score = commands.add_parser(
+        "score", parents=[scoring], help="score new payments with an analysis's saved models"
+    )
     score.add_argument("--input", required=True, help="a payment file or a folder of them")
     score.add_argument("--format", choices=["csv", "parquet"], help="default: by the suffix")
     score.add_argument("--analysis", required=True, help="the output folder of 'analyse'")
@@ -84,6 +94,13 @@ def main(argv: Sequence[str] | None = None) -> None:
         _run(parser, args)
 
 
+def _policy(args: argparse.Namespace) -> RiskPolicy:
+    """The stored or the default policy, with the choices that the command line overrides."""
+    policy = load_policy(build_session(), args.policy) if args.policy else DEFAULT_POLICY
+    choices = {name: getattr(args, name) for name in ("classifier", "high", "medium")}
+    return replace(policy, **{name: value for name, value in choices.items() if value is not None})
+
+
 def _analyse(spark: SparkSession, args: argparse.Namespace) -> None:
     settings = ModelSettings(**dict(args.set))
     ledger = read_payments(spark, args.input, args.format)
@@ -97,12 +114,13 @@ def _analyse(spark: SparkSession, args: argparse.Namespace) -> None:
         dataset=args.dataset or args.input,
         generated=args.generated,
         full_report=args.full_report,
+        policy=_policy(args),
     )
     summary.show(truncate=False, vertical=True)
 
 
 def _score(spark: SparkSession, args: argparse.Namespace) -> None:
-    scorer = RiskScorer.load(spark, args.analysis)
+    scorer = RiskScorer.load(spark, args.analysis, _policy(args))
     payments = materialize(scoped_payments(read_payments(spark, args.input, args.format)))
     identity = ("txn_id", "step", "nameorig", "namedest", "amount")
     level_summary(export_risk_scores(scorer.score(payments), args.output, identity)).show()
@@ -116,7 +134,10 @@ def _run(parser: argparse.ArgumentParser, args: argparse.Namespace) -> None:
         choices["settings"] = ModelSettings(**dict(args.set))
     if (options := StreamOptions(args.interval, args.lateness, args.files_per_batch)) != CATCH_UP:
         choices["options"] = options
-    for name, what in (("settings", "trains no model"), ("options", "is not a stream")):
+    if (policy := _policy(args)) != DEFAULT_POLICY:
+        choices["policy"] = policy
+    refusals = {"settings": "trains no model", "options": "is not a stream", "policy": "takes no policy"}
+    for name, what in refusals.items():
         if name in choices and name not in accepted:
             parser.error(f"{args.job} {what}")
     publish_table(job(build_session(), args.data, **choices), args.output, "result").show()

@@ -1,6 +1,7 @@
 """The supervised fraud classifiers. Each is a ``PipelineModel`` that reads the feature columns."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
@@ -20,6 +21,7 @@ from payweir.workspace import checkpoint
 MAX_ROWS_PER_TRAINING_TASK = 1_000_000
 # Each row visits hundreds of trees per pass, so even a small table is worth spreading.
 MIN_FOREST_TASKS = 8
+MIN_ROWS_PER_LOGISTIC_TASK = 20_000
 
 
 class MissingClassError(ValueError):
@@ -37,12 +39,20 @@ def fit_logistic(
         maxIter=settings.logistic_max_iterations,
         standardization=False,
     )
-    tasks = _task_count(counts.rows, grain=25_000)
-    model = _fit(estimator, scaler.transform(train), counts.balancing_weight(), tasks)
+    # This fit draws nothing at random, so its layout may follow the size of the cluster.
+    cores = train.sparkSession.sparkContext.defaultParallelism
+    busy_cores = min(cores, counts.rows // MIN_ROWS_PER_LOGISTIC_TASK)
+    tasks = max(_task_count(counts.rows, grain=25_000), busy_cores)
+    scaled, features = scaler.transform(train), scaler.getInputCols()
+    model = _fit(estimator, scaled, counts.balancing_weight(), tasks, features)
     return PipelineModel([scaler, *model.stages])
 
 
-def fit_forest(train: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS) -> PipelineModel:
+def fit_forest(
+    train: DataFrame,
+    settings: ModelSettings = DEFAULT_SETTINGS,
+    features: Sequence[str] = MODEL_FEATURES,
+) -> PipelineModel:
     """A random forest on unscaled features, with the classes weighing equally."""
     counts = _both_classes(train)
     estimator = RandomForestClassifier(
@@ -56,25 +66,38 @@ def fit_forest(train: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS) ->
         checkpointInterval=settings.forest_max_depth + 5,
     )
     tasks = max(_task_count(counts.rows, grain=1500), MIN_FOREST_TASKS)
-    return _fit(estimator, train, counts.balancing_weight(), tasks)
+    return _fit(estimator, train, counts.balancing_weight(), tasks, features)
 
 
-def fit_boosting(train: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS) -> PipelineModel:
+def fit_boosting(
+    train: DataFrame,
+    settings: ModelSettings = DEFAULT_SETTINGS,
+    features: Sequence[str] = MODEL_FEATURES,
+) -> PipelineModel:
     """Gradient-boosted trees, each grown on a random share of the rows."""
     trees, row_share = settings.boosting_trees, settings.boosting_row_share
-    return _fit_boosted_trees(train, F.lit(1.0), trees, row_share, settings)
+    return _fit_boosted_trees(train, F.lit(1.0), trees, row_share, settings, features)
 
 
 def fit_weighted_boosting(
-    train: DataFrame, fraud_weight: float, settings: ModelSettings = DEFAULT_SETTINGS
+    train: DataFrame,
+    fraud_weight: float,
+    settings: ModelSettings = DEFAULT_SETTINGS,
+    features: Sequence[str] = MODEL_FEATURES,
 ) -> PipelineModel:
     """Gradient-boosted trees to which each fraud counts ``fraud_weight`` times."""
     weight = F.when(F.col("isfraud") == 1, float(fraud_weight)).otherwise(1.0)
-    return _fit_boosted_trees(train, weight, settings.weighted_boosting_trees, 1.0, settings)
+    trees = settings.weighted_boosting_trees
+    return _fit_boosted_trees(train, weight, trees, 1.0, settings, features)
 
 
 def _fit_boosted_trees(
-    train: DataFrame, weight: Column, trees: int, row_share: float, settings: ModelSettings
+    train: DataFrame,
+    weight: Column,
+    trees: int,
+    row_share: float,
+    settings: ModelSettings,
+    features: Sequence[str],
 ) -> PipelineModel:
     counts = _both_classes(train)
     estimator = GBTClassifier(
@@ -86,7 +109,7 @@ def _fit_boosted_trees(
         # Every task carries the trees grown since the last checkpoint.
         checkpointInterval=4,
     )
-    return _fit(estimator, train, weight, _task_count(counts.rows, grain=6000))
+    return _fit(estimator, train, weight, _task_count(counts.rows, grain=6000), features)
 
 
 def _both_classes(train: DataFrame) -> ClassCounts:
@@ -108,12 +131,14 @@ def _task_count(rows: int, grain: int) -> int:
     return math.ceil(max(math.sqrt(rows / grain), rows / MAX_ROWS_PER_TRAINING_TASK))
 
 
-def _fit(estimator: Estimator, train: DataFrame, weight: Column, tasks: int) -> PipelineModel:
+def _fit(
+    estimator: Estimator, train: DataFrame, weight: Column, tasks: int, features: Sequence[str]
+) -> PipelineModel:
     """Fit on a layout that depends on the rows alone, so that a seed fixes the model.
 
     MLlib draws its samples by partition and by position within the partition.
     """
-    assembler = VectorAssembler(inputCols=list(MODEL_FEATURES), outputCol="features")
+    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
     identity = [name for name in ("txn_id", "copy_no") if name in train.columns]
     laid_out = train.repartition(tasks, *identity).sortWithinPartitions(*identity)
     examples = assembler.transform(laid_out).select(

@@ -16,8 +16,8 @@ from payweir.primitives.quantiles import order_statistics
 TRAIN_SHARE = Fraction(4, 5)
 MAX_CONTAMINATION = 0.1
 
-# Larger than any step, so that payments without one come last.
-_NO_STEP = 2**31
+# Larger than any step or time, so that payments without one come last.
+_NO_STEP = 2**62
 
 
 class ClassCounts(NamedTuple):
@@ -48,12 +48,18 @@ class ClassCounts(NamedTuple):
         return self.rows / (2.0 * class_size)
 
 
-def time_split(payments: DataFrame, train_share: Fraction = TRAIN_SHARE) -> Column:
+def time_split(
+    payments: DataFrame,
+    train_share: Fraction = TRAIN_SHARE,
+    time: Column | str = "step",
+    id_column: str = "txn_id",
+) -> Column:
     """An expression that is 'train' for exactly the earliest share of the payments, else 'test'.
 
-    Only the boundary is searched for, so the split needs neither a sort nor a shuffle of rows.
+    ``time`` is a whole number, and ids settle its ties. Only the boundary is searched for, so the
+    split needs neither a sort nor a shuffle of rows.
     """
-    step, txn_id = F.coalesce("step", F.lit(_NO_STEP)), F.col("txn_id")
+    step, txn_id = F.coalesce(time, F.lit(_NO_STEP)), F.col(id_column)
 
     def first_test_rank(total: Column) -> Column:
         parts = total * train_share.numerator, F.lit(train_share.denominator)
@@ -71,6 +77,11 @@ def time_split(payments: DataFrame, train_share: Fraction = TRAIN_SHARE) -> Colu
     return F.when(is_train, "train").otherwise("test")
 
 
+def feed_time_split(payments: DataFrame) -> Column:
+    """:func:`time_split` for payments of the live feed."""
+    return time_split(payments, time=F.unix_micros("ts"), id_column="payment_id")
+
+
 def model_inputs(names: Sequence[str] = MODEL_FEATURES) -> list[str]:
     """SQL expressions for the features as models see them: doubles, with 0 for null."""
     return [f"coalesce(double({name}), 0) AS {name}" for name in names]
@@ -90,13 +101,14 @@ def split_summary(labelled: DataFrame) -> DataFrame:
             for kind, label in (("frauds", 1), ("legits", 0))
         )
     )
-    larger_class = "greatest(train_frauds, train_legits)"
+    # A class needs two rows to be oversampled.
+    grown = "if(least(train_frauds, train_legits) < 2, {}, greatest(train_frauds, train_legits))"
     return cells.selectExpr(
         f"""stack(4,
             'train', train_frauds, train_legits,
             'test', test_frauds, test_legits,
             'all', train_frauds + test_frauds, train_legits + test_legits,
-            'balanced', {larger_class}, {larger_class}
+            'balanced', {grown.format("train_frauds")}, {grown.format("train_legits")}
         ) AS (split_name, fraud_count, legit_count)"""
     ).selectExpr(
         "split_name",

@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 
 from payweir.ml.dataset import model_inputs
 from payweir.operators.evaluation import TREE_MODELS, mean_probability, predicted_class
-from payweir.operators.risk import with_risk_scores
-from payweir.operators.rules import DEFAULT_RULES, Rule
+from payweir.operators.risk import DEFAULT_POLICY, RiskPolicy
 
 
 def feature_order(model: PipelineModel) -> list[str]:
@@ -66,8 +65,7 @@ def score_payments(
     features: DataFrame,
     classifier: PipelineModel,
     detector: PipelineModel,
-    rules: Sequence[Rule] = DEFAULT_RULES,
+    policy: RiskPolicy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Give every row of a feature table its explained risk score, without a shuffle."""
-    judged = with_fraud_probability(with_decision(features, detector), classifier)
-    return with_risk_scores(judged, rules)
+    return policy.apply(with_fraud_probability(with_decision(features, detector), classifier))

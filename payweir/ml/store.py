@@ -36,6 +36,10 @@ class ModelStore:
             raise ValueError(f"The model at {path} was fitted on {feature_order(model)}.")
         return model
 
+    def tree_nodes(self, name: str) -> DataFrame:
+        """The nodes of a saved tree ensemble, as MLlib stores them: ``treeID`` and ``nodeData``."""
+        return self.spark.read.parquet(f"{self.folder}/{name}/stages/*/data")
+
 
 class ModelVersions:
     """Successive versions of one model, each with its metrics.
@@ -48,14 +52,17 @@ class ModelVersions:
         self._models = ModelStore(spark, folder)
         self._metrics = AppendTable(spark, f"{folder}/metrics")
 
+    def __len__(self) -> int:
+        return self._metrics.next_batch()
+
     def add(self, model: PipelineModel, metrics: DataFrame) -> int:
-        version = self._metrics.next_batch()
+        version = len(self)
         self._models.save(f"version-{version}", model)
         self._metrics.append(version, metrics.withColumn("version", F.lit(version)))
         return version
 
     def latest(self) -> PipelineModel:
-        return self.load(self._metrics.next_batch() - 1)
+        return self.load(len(self) - 1)
 
     def load(self, version: int) -> PipelineModel:
         return self._models.load(f"version-{version}")

@@ -14,54 +14,72 @@ from payweir.ml.scaling import QuartileScaler, QuartileScalerModel
 from payweir.ml.settings import DEFAULT_SETTINGS, ModelSettings
 from payweir.ml.store import ModelStore
 from payweir.operators.features import MODEL_FEATURES
+from payweir.operators.risk import DEFAULT_POLICY, RiskPolicy
 from payweir.workspace import concurrently, materialize
 
 CLASSIFIERS = ("logistic", "forest", "boosting", "weighted_boosting")
-# The classifier and the detector behind the risk score.
-RISK_MODELS = ("forest", "isolation")
+
+_SHARED_INPUTS = {"balanced": {*CLASSIFIERS}, "scaler": {"logistic", "isolation", "scaler"}}
+
+
+def risk_models(policy: RiskPolicy = DEFAULT_POLICY) -> tuple[str, str]:
+    """The names of the classifier and the detector behind a policy's risk score."""
+    return policy.classifier, "isolation"
 
 
 class TrainingRun:
     """Fits models on the 'train' rows of a stored model matrix: oversample, scale, then fit."""
 
-    def __init__(self, matrix: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS):
-        self.matrix, self.settings = matrix, settings
+    def __init__(
+        self,
+        matrix: DataFrame,
+        settings: ModelSettings = DEFAULT_SETTINGS,
+        features: Sequence[str] = MODEL_FEATURES,
+    ):
+        self.matrix, self.settings, self.features = matrix, settings, features
         self.train = matrix.where("split_name = 'train'")
         self.test = matrix.where("split_name = 'test'")
 
     @cached_property
     def balanced(self) -> DataFrame:
         neighbours, seed = self.settings.smote_neighbours, self.settings.seed
-        return materialize(smote(self.train, MODEL_FEATURES, neighbours, seed))
+        return materialize(smote(self.train, self.features, neighbours, seed))
 
     @cached_property
     def scaler(self) -> QuartileScalerModel:
-        return QuartileScaler(MODEL_FEATURES).fit(self.balanced)
+        return QuartileScaler(self.features).fit(self.balanced)
 
     def fit(self, name: str) -> PipelineModel:
-        """Fit one of :data:`CLASSIFIERS`, the 'isolation' detector or the bare 'scaler'."""
+        """Fit one of :data:`CLASSIFIERS`, the 'isolation' detector or the bare 'scaler'.
+
+        'plain_isolation' is the detector fitted without oversampling or scaling.
+        """
         match name:
             case "logistic":
                 return classifiers.fit_logistic(self.balanced, self.scaler, self.settings)
             case "forest":
-                return classifiers.fit_forest(self.balanced, self.settings)
+                return classifiers.fit_forest(self.balanced, self.settings, self.features)
             case "boosting":
-                return classifiers.fit_boosting(self.balanced, self.settings)
+                return classifiers.fit_boosting(self.balanced, self.settings, self.features)
             case "weighted_boosting":
                 fraud_weight = ClassCounts.of(self.train).positive_weight
-                return classifiers.fit_weighted_boosting(self.balanced, fraud_weight, self.settings)
+                return classifiers.fit_weighted_boosting(
+                    self.balanced, fraud_weight, self.settings, self.features
+                )
             case "isolation":
                 scaled = self.scaler.transform(self.balanced)
-                forest = self.isolation_forest("txn_id", "copy_no").fit(scaled)
+                forest = self._isolation_forest("txn_id", "copy_no").fit(scaled)
                 return PipelineModel([self.scaler, forest])
+            case "plain_isolation":
+                return PipelineModel([self._isolation_forest("txn_id").fit(self.train)])
             case "scaler":
                 return PipelineModel([self.scaler])
         raise ValueError(f"Unknown model: {name}")
 
-    def isolation_forest(self, *id_columns: str) -> IsolationForest:
+    def _isolation_forest(self, *id_columns: str) -> IsolationForest:
         """The unfitted detector. Labels set only the share of rows that it flags."""
         return IsolationForest(
-            inputCols=list(MODEL_FEATURES),
+            inputCols=list(self.features),
             idCols=list(id_columns),
             numTrees=self.settings.isolation_trees,
             sampleRows=self.settings.isolation_sample_rows,
@@ -75,13 +93,13 @@ class TrainingRun:
         Boosting is a long series of small jobs, which leaves room for the other models. Scoring
         with the loaded copies means that reported results are those of the saved models.
         """
-        shared = ["balanced", "scaler"] if {"logistic", "isolation"} & set(names) else ["balanced"]
-        for prerequisite in shared:
-            getattr(self, prerequisite)
+        for prerequisite, needed_by in _SHARED_INPUTS.items():
+            if needed_by.intersection(names):
+                getattr(self, prerequisite)
 
         def fit_and_reload(name: str) -> PipelineModel:
             store.save(name, self.fit(name))
-            return store.load(name)
+            return store.load(name, self.features)
 
         steps = {name: partial(fit_and_reload, name) for name in names}
         return concurrently(self.matrix.sparkSession, steps)

@@ -10,20 +10,22 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from payweir.functions.clock import OFF_HOURS, utc_hour
+from payweir.functions.clock import OFF_HOURS, utc_hour, utc_midnight
 from payweir.functions.numeric import as_column
 from payweir.operators.cleaning import (
-    drop_redelivered,
     feed_payments,
+    first_sightings,
     is_valid_message,
     timed_probes,
 )
 from payweir.operators.features import LARGE_AMOUNT, ROUND_AMOUNT_UNIT
-from payweir.primitives.ordered import top_ranked
+from payweir.primitives.ordered import top_ranked, with_position
+from payweir.workspace import materialize
 
 ALERT_COLUMNS = ("alert_type", "severity", "entity", "alert_ts", "alert_value")
 ALERT_KEY = ("entity", "alert_ts")
 MAX_BANK_LATENCY_MS = 150
+QUEUE_LENGTH = 20
 
 _IS_BANK_PROBE = "kind = 'bank' AND bank_id IS NOT NULL"
 
@@ -71,10 +73,10 @@ def fan_in_bursts(
     sightings = (
         feed.where(is_valid_message())
         .where("oldbalancedest = newbalancedest AND nameorig IS NOT NULL AND namedest IS NOT NULL")
-        .select(F.window("ts", window, slide), "namedest", "nameorig")
+        .select(F.window("ts", window, slide), "namedest", "nameorig", "payment_id")
     )
     # Counting each sender once per window also disposes of redelivered payments.
-    senders = drop_redelivered(sightings, sightings.columns)
+    senders = first_sightings(sightings)
     return _bursts(senders, "namedest", F.col("window"), min_senders, "fan_in_burst", "Critical")
 
 
@@ -139,12 +141,27 @@ def timeout_bursts(
 
 def daily_report_notices(report: DataFrame) -> DataFrame:
     """An informational alert at the end of each reported day, carrying its flagged count."""
-    end_of_day = F.timestamp_seconds((F.unix_date("event_date") + 1).cast("bigint") * 86_400)
+    end_of_day = utc_midnight(F.date_add("event_date", 1))
     return report.select(
         *_alert("daily_fraud_report", "Info", "event_date", end_of_day, "flagged_count")
     )
 
 
+def watchlist_notices(history: DataFrame) -> DataFrame:
+    """An informational alert at each review that changes the mule watchlist, carrying its size."""
+    changes = (
+        history.selectExpr("stack(2, listed_at, 1, delisted_at, -1) AS (review, change)")
+        .where("review IS NOT NULL")
+        .groupBy("review")
+        .agg(F.sum("change").alias("change"))
+    )
+    # There is one row for each week at most.
+    sizes = changes.withColumn("listed", F.sum("change").over(Window.orderBy("review")))
+    return sizes.select(
+        *_alert("mule_watchlist_updated", "Info", F.lit("watchlist"), "review", "listed")
+    )
+
+
 def combine(alerts: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, (table.select(*ALERT_COLUMNS) for table in alerts))
 
@@ -158,14 +175,35 @@ def all_alerts(feed: DataFrame, probes: DataFrame) -> DataFrame:
     )
 
 
-def alert_queue(alerts: DataFrame, keep: int = 20, show: int = 7, recent: int = 4) -> DataFrame:
+def alert_queue(
+    alerts: DataFrame, keep: int = QUEUE_LENGTH, show: int = 7, recent: int = 4
+) -> DataFrame:
     """The newest alerts. The system is critical while one of the ``recent`` newest is."""
-    newest_first = [F.desc("alert_ts"), "alert_type", "entity"]
     is_critical = F.expr(f"bool_or(queue_no <= {recent} AND severity = 'Critical')")
     status = F.when(is_critical.over(Window.partitionBy()), "critical").otherwise("operational")
-    return top_ranked(alerts, newest_first, keep, "queue_no").select(
+    return top_ranked(alerts, _newest_first(), keep, "queue_no").select(
         "queue_no",
         *ALERT_COLUMNS,
         (F.col("queue_no") <= show).alias("is_shown"),
         status.alias("system_status"),
     )
+
+
+def alert_log(
+    alerts: DataFrame, keep: int = QUEUE_LENGTH, show: int = 7, recent: int = 4
+) -> DataFrame:
+    """All alerts in the order of :func:`alert_queue`, each with the status just after it."""
+    numbered = materialize(with_position(alerts, [], _newest_first(), "newer_alerts"))
+    overshadowed = f"explode(sequence(newer_alerts - {recent - 1}, newer_alerts)) AS newer_alerts"
+    critical = numbered.where("severity = 'Critical'").selectExpr(overshadowed, "'critical' AS status")
+    return numbered.join(critical.distinct(), "newer_alerts", "left").selectExpr(
+        "newer_alerts + 1 AS queue_no",
+        *ALERT_COLUMNS,
+        f"newer_alerts < {keep} AS in_queue",
+        f"newer_alerts < {show} AS is_shown",
+        "coalesce(status, 'operational') AS system_status",
+    )
+
+
+def _newest_first() -> list[Column | str]:
+    return [F.desc("alert_ts"), "alert_type", "entity"]

@@ -14,6 +14,8 @@ SCOPED_TYPES = ("TRANSFER", "CASH_OUT")
 # Spark orders NaN above every number, so it has to be excluded by name.
 HAS_POSITIVE_AMOUNT = "amount > 0 AND NOT isnan(amount)"
 
+SIGHTING_SALTS = 1024
+
 
 def in_scope(types: Sequence[str] = SCOPED_TYPES) -> Column:
     return F.col("txn_type").isin(*types)
@@ -73,7 +75,28 @@ def drop_redelivered(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     A stream remembers only the key, and forgets it again if the key includes an event time with
     a watermark. A table is grouped by all its columns, which needs no sort.
     """
-    return rows.dropDuplicates(list(key)) if rows.isStreaming else rows.distinct()
+    if not rows.isStreaming:
+        return rows.distinct()
+    is_distinct = any(rows.schema[name].metadata.get("is_distinct") for name in key)
+    return rows if is_distinct else rows.dropDuplicates(list(key))
+
+
+def marked_distinct(stream: DataFrame, id_column: str) -> DataFrame:
+    """Tell :func:`drop_redelivered` that a stream has each id only once."""
+    return stream.withMetadata(id_column, {"is_distinct": True})
+
+
+def first_sightings(messages: DataFrame) -> DataFrame:
+    """The distinct values of all columns but ``payment_id``, in a table or a stream.
+
+    A stream drops repeats only after its shuffle, so all payments with the same values would meet
+    in one task. They are dealt over many first, and only the survivors meet.
+    """
+    key = [name for name in messages.columns if name != "payment_id"]
+    if messages.isStreaming:
+        salt = F.pmod(F.xxhash64("payment_id"), F.lit(SIGHTING_SALTS))
+        messages = messages.select(*key, salt.alias("salt")).dropDuplicates()
+    return drop_redelivered(messages.select(*key), key)
 
 
 def is_valid_message() -> Column:

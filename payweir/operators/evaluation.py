@@ -21,6 +21,11 @@ DECISION_THRESHOLD = 0.5
 MODEL_PREFERENCE = ("logistic", "forest", "boosting", "weighted_boosting")
 TREE_MODELS = ("forest", "boosting", "weighted_boosting")
 
+# An inner point of a ROC curve is redundant when the step to it equals the step after it.
+_IS_ROC_CORNER = """all_frauds > 0 AND all_legits > 0
+    AND (thresholds_below IN (0, thresholds - 1) OR frauds != next_frauds OR legits != next_legits)"""
+_NEARNESS = f"struct(abs(threshold - {DECISION_THRESHOLD}), -threshold)"
+
 
 def predicted_class(probability: str) -> Column:
     return (F.col(probability) > DECISION_THRESHOLD).cast("int")
@@ -203,14 +208,11 @@ def _with_origin(points: DataFrame, origin: dict[str, str]) -> DataFrame:
 def roc_curves(predictions: DataFrame) -> DataFrame:
     """The ROC curve of each model that saw both classes, without redundant inner points.
 
-    A point is redundant when the step to it equals the step after it. The remaining threshold
-    nearest to the decision threshold is marked as the operating point.
+    The remaining threshold nearest to the decision threshold is marked as the operating point.
     """
-    is_end = "thresholds_below IN (0, thresholds - 1)"
     corners = materialize(
         _threshold_counts(predictions)
-        .where("all_frauds > 0 AND all_legits > 0")
-        .where(f"{is_end} OR frauds != next_frauds OR legits != next_legits")
+        .where(_IS_ROC_CORNER)
         .selectExpr(
             "model_name",
             "fraud_prob AS threshold",
@@ -218,9 +220,8 @@ def roc_curves(predictions: DataFrame) -> DataFrame:
             "frauds_flagged / all_frauds AS tpr",
         )
     )
-    nearness = f"struct(abs(threshold - {DECISION_THRESHOLD}), -threshold)"
     operating = corners.groupBy("model_name").agg(
-        F.expr(f"min_by(threshold, {nearness}) AS threshold"), F.lit(True).alias("is_nearest")
+        F.expr(f"min_by(threshold, {_NEARNESS}) AS threshold"), F.lit(True).alias("is_nearest")
     )
     points = (
         with_position(corners, ["model_name"], [F.desc("threshold")], "position")
@@ -254,6 +255,48 @@ def precision_recall_curves(predictions: DataFrame) -> DataFrame:
     return _with_origin(points, {"precision": "1", "recall": "0"})
 
 
+def threshold_table(predictions: DataFrame) -> DataFrame:
+    """The four outcomes of flagging from each of a model's probabilities up, and from none.
+
+    Marks show the points of :func:`roc_curves`, its operating point, and the point whose counts
+    are the confusion matrix. Every row carries its model's two areas. The input is scanned twice.
+    """
+    counts = _threshold_counts(predictions).selectExpr(
+        "model_name",
+        "thresholds - thresholds_below AS point_no",
+        "fraud_prob AS threshold",
+        "frauds_flagged",
+        "legits_flagged",
+        "all_frauds",
+        "all_legits",
+        f"{_IS_ROC_CORNER} AS on_roc_curve",
+    )
+    points = materialize(_with_origin(counts, {"frauds_flagged": "0", "legits_flagged": "0"}))
+    marks = points.where("point_no > 0").groupBy("model_name").agg(
+        F.expr(f"min_by(point_no, {_NEARNESS}) FILTER (WHERE on_roc_curve) AS operating_point"),
+        F.expr(f"count_if(threshold > {DECISION_THRESHOLD}) AS default_cut"),
+    )
+    areas = model_metrics(predictions).select("model_name", "roc_auc", "average_precision")
+    models = materialize(marks.join(areas, "model_name"))
+    return lookup(points, models, ["model_name"], spread_by="point_no").selectExpr(
+        "model_name",
+        "point_no",
+        "threshold",
+        "frauds_flagged AS true_positives",
+        "legits_flagged AS false_positives",
+        "all_frauds - frauds_flagged AS false_negatives",
+        "all_legits - legits_flagged AS true_negatives",
+        "try_divide(legits_flagged, all_legits) AS fpr",
+        "try_divide(frauds_flagged, all_frauds) AS recall",
+        "coalesce(try_divide(frauds_flagged, frauds_flagged + legits_flagged), 1) AS precision",
+        "on_roc_curve",
+        "point_no <=> operating_point AS is_operating_point",
+        "point_no = default_cut AS is_default_cut",
+        "roc_auc",
+        "average_precision",
+    )
+
+
 def probability_histograms(predictions: DataFrame, bins: int = 50) -> DataFrame:
     """The density of each model's probabilities for each class. The input is scanned twice."""
     return density_histogram(

@@ -176,20 +176,15 @@ def with_high_risk_mark(payments: DataFrame, scores: DataFrame) -> DataFrame:
     return payments.join(flagged, "payment_id", "left").fillna({"is_flagged": False})
 
 
-def daily_fraud_report(feed: DataFrame, scores: DataFrame) -> DataFrame:
-    """Per day: all payments, the frauds among them, and those that stored scores flag."""
-    days = (
-        with_high_risk_mark(feed_payments(feed, "amount", "isfraud"), scores)
-        .groupBy(F.window("ts", "1 day"))
-        .agg(
-            F.count("*").alias("payment_count"),
-            money.total("amount").alias("total_amount"),
-            F.expr("count_if(isfraud = 1) AS fraud_count"),
-            money.total(F.expr("if(isfraud = 1, amount, null)")).alias("fraud_amount"),
-            F.count_if("is_flagged").alias("flagged_count"),
-        )
+def daily_fraud_report(marked: DataFrame) -> DataFrame:
+    """Per day of payments :func:`with_high_risk_mark`: all of them, the frauds and the flagged."""
+    return marked.groupBy(utc_date("ts").alias("event_date")).agg(
+        F.count("*").alias("payment_count"),
+        money.total("amount").alias("total_amount"),
+        F.expr("count_if(isfraud = 1) AS fraud_count"),
+        money.total(F.expr("if(isfraud = 1, amount, null)")).alias("fraud_amount"),
+        F.count_if("is_flagged").alias("flagged_count"),
     )
-    return days.select(utc_date("window.start").alias("event_date"), *days.columns[1:])
 
 
 def component_health(probes: DataFrame, window: str = "5 minutes") -> DataFrame:

@@ -1,6 +1,7 @@
 """The 0-100 risk score: up to 50 points from a classifier, 20 from a detector and 30 from rules."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +32,23 @@ RISK_COLUMNS = (
 )
 
 
+@dataclass(frozen=True)
+class RiskPolicy:
+    """Whose probability counts, where the levels start, and which rules add points."""
+
+    classifier: str = "forest"
+    high: float = HIGH_RISK
+    medium: float = MEDIUM_RISK
+    rules: Sequence[Rule] = DEFAULT_RULES
+
+    def apply(self, features: DataFrame) -> DataFrame:
+        """:func:`with_risk_scores` for rows that carry this policy's classifier's probability."""
+        return with_risk_scores(features, self.rules, self.high, self.medium)
+
+
+DEFAULT_POLICY = RiskPolicy()
+
+
 def with_risk_scores(
     features: DataFrame,
     rules: Sequence[Rule] = DEFAULT_RULES,
@@ -74,26 +92,35 @@ def with_step(payments: DataFrame) -> DataFrame:
     return payments.withColumn("step", time_slot("ts", HOUR).cast("int"))
 
 
-def scoring_replies(calls: DataFrame) -> DataFrame:
+def scoring_replies(calls: DataFrame, classifier: str) -> DataFrame:
     """The logged calls that feed the risk score, as ``payment_id, fraud_prob, decision``."""
-    return calls.where("model_name IN ('forest', 'isolation')").selectExpr(
+    model = F.col("model_name")
+    return calls.where(model.isin(classifier, "isolation")).select(
         "payment_id",
-        "if(model_name = 'forest', fraud_prob, null) AS fraud_prob",
-        "if(model_name = 'isolation', decision, null) AS decision",
+        F.when(model == classifier, F.col("fraud_prob")).alias("fraud_prob"),
+        F.when(model == "isolation", F.col("decision")).alias("decision"),
     )
 
 
-def score_feed(
-    payments: DataFrame, calls: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES
-) -> DataFrame:
-    """Score :func:`scorable_feed_payments` with the replies that a scoring service logged.
+def feed_features(payments: DataFrame) -> DataFrame:
+    """The features of :func:`scorable_feed_payments`, which are scanned several times.
 
-    Account statistics come from the payments themselves, which are scanned several times.
+    Account statistics come from the payments themselves.
     """
+    return engineer_features(with_step(payments), "payment_id")
+
+
+def score_by_replies(features: DataFrame, calls: DataFrame, policy: RiskPolicy) -> DataFrame:
+    """Score :func:`feed_features` with the replies that a scoring service logged."""
     replies = (
-        scoring_replies(calls)
+        scoring_replies(calls, policy.classifier)
         .groupBy("payment_id")
         .agg(F.max("fraud_prob").alias("fraud_prob"), F.max("decision").alias("decision"))
     )
-    features = engineer_features(with_step(payments), "payment_id")
-    return with_risk_scores(features.join(replies, "payment_id", "left"), rules)
+    return policy.apply(features.join(replies, "payment_id", "left"))
+
+
+def score_feed(
+    payments: DataFrame, calls: DataFrame, policy: RiskPolicy = DEFAULT_POLICY
+) -> DataFrame:
+    return score_by_replies(feed_features(payments), calls, policy)

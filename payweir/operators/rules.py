@@ -1,15 +1,21 @@
 """Point-scoring fraud rules, and backtests of the rule sets that analysts propose."""
 
-from collections.abc import Sequence
+import re
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from payweir.functions.numeric import percent, ratio
 from payweir.operators.features import ALL_FEATURES
+from payweir.sources.tables import literal_table
+from payweir.workspace import materialize
 
 RULE_CAP = 30
+MAX_CANDIDATE_RULES = 100_000
 
 
 @dataclass(frozen=True)
@@ -48,15 +54,21 @@ COMPARISONS = {"gt": "{} > {}", "lt": "{} < {}", "abs_gt": "abs({}) > {}"}
 def with_rule_scores(
     features: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, cap: int = RULE_CAP
 ) -> DataFrame:
-    """Append ``rule_points``, the capped ``rule_contribution`` and all fired ``risk_factors``."""
+    """Append ``rule_points``, the capped ``rule_contribution`` and all fired ``risk_factors``.
+
+    A feature that a rule names and the input lacks counts as 0.
+    """
     fired = [(rule, rule.fires()) for rule in rules]
     points = sum((F.when(hit, rule.points).otherwise(0) for rule, hit in fired), F.lit(0))
     reasons = F.array(*(F.when(hit, rule.reason) for rule, hit in fired)).cast("array<string>")
-    return features.withColumn("rule_points", points).withColumns(
-        {
-            "rule_contribution": F.least("rule_points", F.lit(cap)),
-            "risk_factors": F.array_compact(reasons),
-        }
+    # Words that are no feature, such as 'abs', become columns that nothing reads.
+    words = re.findall(r"\b[a-z_]\w*", " ".join(str(rule.condition) for rule in rules).lower())
+    absent = sorted(set(words).difference(map(str.lower, features.columns)))
+    return (
+        features.withColumns(dict.fromkeys(absent, F.lit(0)))
+        .withColumns({"rule_points": points, "risk_factors": F.array_compact(reasons)})
+        .withColumn("rule_contribution", F.least("rule_points", F.lit(cap)))
+        .drop(*absent)
     )
 
 
@@ -76,14 +88,19 @@ def backtest_rule_sets(
 ) -> DataFrame:
     """Replay every candidate rule set; a set flags the payments whose points reach the cap.
 
-    Up to ``max_inlined_rules`` rules become expressions, and all sets are scored in one scan
-    without a shuffle. Larger rule tables are joined to the payments instead.
+    Rules become expressions, so payments are never shuffled. One scan takes as many whole sets
+    as stay within ``max_inlined_rules``, and at least one.
     """
-    rules = candidates.limit(max_inlined_rules + 1).collect()
-    if 0 < len(rules) <= max_inlined_rules:
-        scores = _points_by_expression(features, rules)
-    else:
-        scores = _points_by_join(features, candidates)
+    rules = candidates.limit(MAX_CANDIDATE_RULES + 1).collect()
+    if len(rules) > MAX_CANDIDATE_RULES:
+        raise ValueError(f"One backtest takes {MAX_CANDIDATE_RULES} rules at most.")
+    scans = list(_sets_per_scan(rules, max_inlined_rules))
+    features = materialize(features) if scans[1:] else features
+    scores = reduce(
+        DataFrame.union,
+        (_points_by_set(features, sets) for sets in scans),
+        literal_table(features.sparkSession, [], "isfraud int, rule_set string, points bigint"),
+    )
     outcomes = scores.groupBy("rule_set").agg(
         F.count("*").alias("payments"),
         F.expr("count_if(isfraud = 1) AS frauds"),
@@ -113,38 +130,31 @@ def _feature_value(name: str | None) -> str:
     return f"coalesce(double({name}), 0)" if name in ALL_FEATURES else "0D"
 
 
-def _points_by_expression(features: DataFrame, rules: Sequence[Row]) -> DataFrame:
-    terms = {rule.rule_set: ["0L"] for rule in rules}
+def _sets_per_scan(rules: Sequence[Row], max_rules: int) -> Iterator[dict[str, list[Row]]]:
+    by_set = defaultdict(list)
     for rule in rules:
-        if rule.comparison in COMPARISONS and rule.threshold is not None:
-            operands = _feature_value(rule.feature), f"double('{rule.threshold!r}')"
-            fires = COMPARISONS[rule.comparison].format(*operands)
-            terms[rule.rule_set].append(f"if({fires}, {rule.points}, 0)")
-    cells = [cell for name in terms for cell in (F.lit(name), F.expr(" + ".join(terms[name])))]
-    per_set = F.stack(F.lit(len(terms)), *cells).alias("rule_set", "points")
-    return features.select("isfraud", per_set)
-
-
-def _points_by_join(features: DataFrame, candidates: DataFrame, salts: int = 1024) -> DataFrame:
-    """Feature names make only a few join keys, so the join is salted by payment."""
-    names = (*ALL_FEATURES, "unknown")
-    cells = ", ".join(f"'{name}', {_feature_value(name)}" for name in names)
-    values = features.selectExpr(
-        "txn_id",
-        "isfraud",
-        f"pmod(hash(txn_id), {salts}) AS salt",
-        f"stack({len(names)}, {cells}) AS (feature, value)",
-    )
-    known = F.when(F.col("feature").isin(*ALL_FEATURES), F.col("feature")).otherwise("unknown")
-    rules = candidates.withColumns(
-        {"feature": known, "salt": F.expr(f"explode(sequence(0, {salts - 1}))")}
-    )
-    fires = " OR ".join(
-        f"comparison = '{name}' AND {test.format('value', 'threshold')}"
-        for name, test in COMPARISONS.items()
-    )
-    return (
-        values.join(rules, ["feature", "salt"])
-        .groupBy("txn_id", "isfraud", "rule_set")
-        .agg(F.expr(f"sum(if({fires}, points, 0)) AS points"))
-    )
+        by_set[rule.rule_set].append(rule)
+    scan = {}
+    for name, members in by_set.items():
+        if scan and sum(map(len, [members, *scan.values()])) > max_rules:
+            yield scan
+            scan = {}
+        scan[name] = members
+    if scan:
+        yield scan
+
+
+def _points_by_set(features: DataFrame, sets: dict[str, list[Row]]) -> DataFrame:
+    cells = [cell for name in sets for cell in (F.lit(name), F.expr(_points(sets[name])))]
+    return features.select("isfraud", F.stack(F.lit(len(sets)), *cells).alias("rule_set", "points"))
+
+
+def _points(rules: Sequence[Row]) -> str:
+    """The sum of the points of the rules that fire, halved up so that it never nests deeply."""
+    if half := len(rules) // 2:
+        return f"({_points(rules[:half])} + {_points(rules[half:])})"
+    (rule,) = rules
+    if rule.comparison not in COMPARISONS or rule.threshold is None:
+        return "0L"
+    operands = _feature_value(rule.feature), f"double('{rule.threshold!r}')"
+    return f"if({COMPARISONS[rule.comparison].format(*operands)}, {rule.points}L, 0L)"

@@ -1,12 +1,18 @@
 """The stages that many jobs start from."""
 
+from collections.abc import Sequence
+
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from payweir.ml.dataset import model_matrix, time_split
 from payweir.ml.deployment import RiskScorer
 from payweir.ml.settings import ModelSettings
+from payweir.ml.store import ModelStore
+from payweir.ml.training import TrainingRun
 from payweir.operators import features, risk
 from payweir.operators.cleaning import scoped_payments
+from payweir.operators.risk import DEFAULT_POLICY, RiskPolicy
 from payweir.sources.tables import read_table
 from payweir.workspace import concurrently, materialize
 
@@ -54,15 +60,32 @@ def stored_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def risk_scorer(
-    spark: SparkSession, data_dir: str, folder: str, settings: ModelSettings
+    spark: SparkSession, data_dir: str, folder: str, settings: ModelSettings, policy: RiskPolicy
 ) -> RiskScorer:
     """The scorer saved in ``folder``, which is first trained on the ledger if there is none."""
     if RiskScorer.exists(spark, folder):
-        return RiskScorer.load(spark, folder)
-    return RiskScorer.train(stored_split_features(spark, data_dir), folder, settings)
+        return RiskScorer.load(spark, folder, policy)
+    return RiskScorer.train(stored_split_features(spark, data_dir), folder, settings, policy)
+
+
+def saved_models(
+    run: TrainingRun, names: Sequence[str], folder: str, model_dir: str | None
+) -> dict[str, PipelineModel]:
+    """The models in ``model_dir``. Without one they are first trained and saved under ``folder``."""
+    spark = run.matrix.sparkSession
+    if model_dir:
+        return {name: ModelStore(spark, model_dir).load(name) for name in names}
+    return run.fit_and_save(names, ModelStore.under(spark, folder))
+
+
+def scorable_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed's transfers and cash-outs, stored for the several scans that scoring takes."""
+    return materialize(risk.scorable_feed_payments(read_table(spark, data_dir, "payment_feed")))
 
 
-def scored_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feed's transfers and cash-outs with their features and risk scores."""
-    payments = risk.scorable_feed_payments(read_table(spark, data_dir, "payment_feed"))
-    return risk.score_feed(materialize(payments), read_table(spark, data_dir, "model_calls"))
+def scored_feed(
+    spark: SparkSession, data_dir: str, policy: RiskPolicy = DEFAULT_POLICY
+) -> DataFrame:
+    """Those payments with their features and risk scores."""
+    calls = read_table(spark, data_dir, "model_calls")
+    return risk.score_feed(scorable_feed(spark, data_dir), calls, policy)

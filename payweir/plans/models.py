@@ -9,16 +9,18 @@ from pyspark.sql import functions as F
 
 from payweir.incremental.labels import LabelStore
 from payweir.ml import classifiers, scoring
-from payweir.ml.dataset import ClassCounts
+from payweir.ml.dataset import ClassCounts, feed_time_split, model_inputs
+from payweir.ml.isolation import with_anomaly_score
 from payweir.ml.settings import DEFAULT_SETTINGS, ModelSettings
 from payweir.ml.store import ModelStore, ModelVersions
 from payweir.ml.training import CLASSIFIERS, TrainingRun
 from payweir.ml.validation import cross_validate_forest
 from payweir.operators import evaluation
-from payweir.plans.inputs import stored_matrix
-from payweir.sources.files import publish_table
+from payweir.operators.behaviour import BEHAVIOUR_FEATURES, behaviour_features
+from payweir.plans.inputs import saved_models, stored_matrix
+from payweir.sources.files import publish_table, publish_tables
 from payweir.sources.tables import read_table
-from payweir.workspace import concurrently, materialize, output_folder
+from payweir.workspace import materialize, output_folder, scratch_scope
 
 
 def _held_out_predictions(
@@ -85,9 +87,84 @@ def train_fraud_models(
 ) -> DataFrame:
     """Train and save all four classifiers, and compare them and their ensemble on held-out rows."""
     folder = output_folder(spark, output_dir)
-    run = TrainingRun(stored_matrix(spark, data_dir), settings)
-    models = run.fit_and_save([*CLASSIFIERS, "scaler"], ModelStore.under(spark, folder))
-    return publish_model_comparison(run.test, models, folder)[1]
+    with scratch_scope(spark):
+        run = TrainingRun(stored_matrix(spark, data_dir), settings)
+        models = run.fit_and_save([*CLASSIFIERS, "scaler"], ModelStore.under(spark, folder))
+        return publish_model_comparison(run.test, models, folder)[1]
+
+
+def publish_curves(predictions: DataFrame, comparison: DataFrame, folder: str) -> DataFrame:
+    """Publish all models' curves and the best one's details; return the table of all thresholds."""
+    best = predictions.join(comparison.where("is_best"), "model_name", "left_semi")
+    reports = {
+        evaluation.threshold_table: predictions,
+        evaluation.roc_curves: predictions,
+        evaluation.precision_recall_curves: predictions,
+        evaluation.confusion_matrices: predictions,
+        evaluation.classification_report: best,
+        evaluation.probability_histograms: best,
+    }
+    tables = {report.__name__: partial(report, rows) for report, rows in reports.items()}
+    return publish_tables(predictions.sparkSession, tables, folder)["threshold_table"]
+
+
+def holdout_model_curves(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: ModelSettings = DEFAULT_SETTINGS,
+    model_dir: str | None = None,
+) -> DataFrame:
+    """Show what each classifier would catch and cost on the held-out rows, at every threshold.
+
+    The classifiers are loaded from ``model_dir``, or else trained and saved.
+    """
+    folder = output_folder(spark, output_dir)
+    with scratch_scope(spark):
+        run = TrainingRun(stored_matrix(spark, data_dir), settings)
+        models = saved_models(run, CLASSIFIERS, folder, model_dir)
+        return publish_curves(*publish_model_comparison(run.test, models, folder), folder)
+
+
+def behaviour_fraud_models(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: ModelSettings = DEFAULT_SETTINGS,
+) -> DataFrame:
+    """Train on how senders behave, with no balances, and score the latest fifth of the feed."""
+    folder = output_folder(spark, output_dir)
+    with scratch_scope(spark):
+        features = materialize(behaviour_features(read_table(spark, data_dir, "payment_feed")))
+        features = features.withColumn("split_name", feed_time_split(features))
+        train = features.where("split_name = 'train'").selectExpr(
+            "payment_id AS txn_id", "split_name", "isfraud", *model_inputs(BEHAVIOUR_FEATURES)
+        )
+        models = TrainingRun(train, settings, BEHAVIOUR_FEATURES).fit_and_save(
+            ["logistic", "forest", "plain_isolation", "scaler"], ModelStore.under(spark, folder)
+        )
+        test = scoring.with_decision(features.where("split_name = 'test'"), models["plain_isolation"])
+        for name in ("logistic", "forest"):
+            test = scoring.with_fraud_probability(test, models[name], f"{name}_prob")
+        outputs = ("logistic_prob", "forest_prob", "anomaly_score")
+        scores = with_anomaly_score(materialize(test)).select(
+            "payment_id", *BEHAVIOUR_FEATURES, *outputs, "isfraud"
+        )
+        scores = publish_table(scores, folder, "behaviour_scores")
+        publish_table(_behaviour_metrics(scores), folder, "behaviour_metrics")
+    return scores
+
+
+def _behaviour_metrics(scores: DataFrame) -> DataFrame:
+    """The detector only ranks payments, so it has no figures at a threshold."""
+    models = "'logistic', logistic_prob, 'forest', forest_prob, 'isolation', anomaly_score"
+    long = scores.selectExpr(f"stack(3, {models}) AS (model_name, fraud_prob)", "isfraud")
+    at_threshold = ("accuracy", "recall", "false_positive_rate")
+    return evaluation.model_metrics(long).selectExpr(
+        "model_name",
+        "roc_auc",
+        *(f"if(model_name = 'isolation', null, {name}) AS {name}" for name in at_threshold),
+    )
 
 
 def forest_cross_validation(
@@ -113,7 +190,9 @@ def retrain_on_verdicts(
 ) -> DataFrame:
     """Train the forest on the ledger's labels and on analysts' corrections; judge both by those.
 
-    Both are stored, with their metrics, as successive versions under ``forest_versions``.
+    Versions are stored with their metrics under ``forest_versions``. The forest on the ledger's
+    labels is version 0, which is saved before retraining starts and never fitted again. Each run
+    adds one retrained version, so a stop at any point leaves the model in use as the latest.
     """
     folder = output_folder(spark, output_dir)
     labels = LabelStore(spark, f"{folder}/label_store")
@@ -126,23 +205,28 @@ def retrain_on_verdicts(
         .withColumn("isfraud", F.coalesce("new_label", "isfraud"))
         .drop("new_label")
     )
-    runs = {
-        "previous": TrainingRun(matrix, settings),
-        "retrained": TrainingRun(corrected, settings),
-    }
-    forests = concurrently(spark, {name: partial(run.fit, "forest") for name, run in runs.items()})
-
-    versions, added = ModelVersions(spark, f"{folder}/forest_versions"), []
-    for name, forest in forests.items():
-        predictions = scoring.predictions(runs["retrained"].test, {name: forest})
-        metrics = evaluation.model_metrics(predictions).selectExpr(
-            "model_name AS model_version",
-            f"{ClassCounts.of(runs[name].train).frauds}L AS train_frauds",
-            "prediction_count AS test_rows",
-            "fraud_count AS test_frauds",
-            "precision",
-            "recall",
-            "roc_auc",
+    original, retraining = TrainingRun(matrix, settings), TrainingRun(corrected, settings)
+
+    def judged(name: str, forest: PipelineModel, run: TrainingRun) -> DataFrame:
+        metrics = evaluation.model_metrics(scoring.predictions(retraining.test, {name: forest}))
+        return materialize(
+            metrics.selectExpr(
+                "model_name AS model_version",
+                f"{ClassCounts.of(run.train).frauds}L AS train_frauds",
+                "prediction_count AS test_rows",
+                "fraud_count AS test_frauds",
+                "precision",
+                "recall",
+                "roc_auc",
+            )
         )
-        added.append(versions.add(forest, metrics))
-    return versions.metrics().where(F.col("version").isin(added)).drop("version")
+
+    versions = ModelVersions(spark, f"{folder}/forest_versions")
+    previous = versions.load(0) if versions else original.fit("forest")
+    before = judged("previous", previous, original)
+    if not versions:
+        versions.add(previous, before)
+    retrained = retraining.fit("forest")
+    after = judged("retrained", retrained, retraining)
+    versions.add(retrained, after)
+    return before.unionByName(after)

@@ -3,9 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from payweir.operators import alerts, behaviour, monitoring
+from payweir.operators.cleaning import feed_payments
+from payweir.operators.mules import watchlist_history
+from payweir.plans.inputs import scored_feed
 from payweir.sources.files import publish_table
 from payweir.sources.tables import read_table
-from payweir.workspace import output_folder
+from payweir.workspace import materialize, output_folder, scratch_scope
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,6 +47,23 @@ def alert_queue(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     return alerts.alert_queue(publish_table(raised, output_folder(spark, output_dir), "alerts"))
 
 
+def operator_alert_log(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Publish one log of all alerts, daily reports and watchlist changes, with the status."""
+    feed = _feed(spark, data_dir)
+    with scratch_scope(spark):
+        payments = feed_payments(feed, "amount", "isfraud")
+        marked = monitoring.with_high_risk_mark(payments, scored_feed(spark, data_dir))
+        sources = [
+            alerts.all_alerts(feed, read_table(spark, data_dir, "probes")),
+            alerts.daily_report_notices(monitoring.daily_fraud_report(marked)),
+            alerts.watchlist_notices(watchlist_history(feed)),
+        ]
+        log = alerts.alert_log(materialize(alerts.combine(sources)))
+        return publish_table(log, output_folder(spark, output_dir), "alert_log")
+
+
 def micro_payment_bursts(spark: SparkSession, data_dir: str, **limits) -> DataFrame:
     """Find runs of tiny payments, with which thieves test whether a stolen account works."""
     return behaviour.micro_payment_bursts(_feed(spark, data_dir), **limits)

@@ -1,8 +1,9 @@
 """Parquet tables that a single writer updates in numbered batches.
 
 Writing a batch again after a failure never doubles its rows, and earlier batches stay readable
-meanwhile. Nothing here removes old batches; :meth:`BatchTable.live_batches` tells a retention job
-which ones are still read.
+meanwhile. A table removes the batches that it has written itself some time after they are
+superseded. For those of earlier runs, :meth:`BatchTable.live_batches` tells a retention job which
+ones are still read.
 """
 
 from collections.abc import Iterable, Sequence
@@ -11,13 +12,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
+from payweir.functions.clock import HOUR, time_slot
+from payweir.primitives.extents import Extent
 from payweir.primitives.joins import anti_join, join_null_safe
 from payweir.sources.tables import literal_table
 from payweir.workspace import hadoop_path, materialize, path_exists, shuffle_partitions
 
-# Every so many batches, a keyed table stores all its rows rather than the changes. Readers rely
-# on this number, so it must stay the same for the life of a table.
-FULL_IMAGE_EVERY = 16
+# A keyed table merges every so many batches into one, every so many of those again, and so on.
+# Readers rely on this number, so it must stay the same for the life of a table.
+MERGE_EVERY = 16
+# A superseded batch stays for so many further batches, in case it is still being read.
+GRACE_BATCHES = 16
+
+
+class LostCheckpointError(RuntimeError):
+    """A table holds the batches of another streaming query than the one that wants to write it."""
 
 
 def _matching_paths(spark: SparkSession, pattern: str) -> list[str]:
@@ -33,14 +42,38 @@ def _with_batch(schema: StructType) -> StructType:
     return StructType([*schema, StructField("batch", LongType())])
 
 
-class BatchTable:
+class StoredTable:
+    """A folder whose rows carry the batch numbers of one writer."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str | None = None):
+        self.spark, self.path, self.schema = spark, path, _as_struct(schema)
+
+    def claim(self, writer_id: str | None) -> None:
+        """Fail if another writer has claimed the table. None is a writer that has no id yet.
+
+        A stream without its checkpoint counts from 0 again, so its batches would pass for repeats.
+        """
+        marker = f"{self.path}/_writer-"
+        owners = {path.rpartition("/_writer-")[2] for path in _matching_paths(self.spark, marker + "*")}
+        if owners - {writer_id}:
+            raise LostCheckpointError(
+                f"{self.path} was written by query {min(owners - {writer_id})}. "
+                "Restore its checkpoint, or start again in a new folder."
+            )
+        if writer_id and not owners:
+            filesystem, location = hadoop_path(self.spark, marker + writer_id)
+            filesystem.create(location).close()
+
+
+class BatchTable(StoredTable):
     """The folder layout ``path/batch=N``. A batch counts once Spark has marked it complete.
 
     With a ``schema`` the table can be read before its first batch; without, the files supply it.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str | None = None):
-        self.spark, self.path, self.schema = spark, path, _as_struct(schema)
+        super().__init__(spark, path, schema)
+        self._written: set[int] = set()
 
     def live_batches(self, before: int | None = None) -> list[int]:
         """The batches that make up the table, or that made it up before a given batch."""
@@ -63,6 +96,16 @@ class BatchTable:
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(f"{self.path}/batch={batch}", mode="overwrite")
 
+    def _retire_superseded(self, batch: int) -> None:
+        """Note that this object wrote ``batch``, and remove its earlier ones that nobody needs."""
+        self._written.add(batch)
+        horizon = batch - GRACE_BATCHES
+        if old := {number for number in self._written if number < horizon}:
+            for number in old.difference(self.live_batches(horizon)):
+                filesystem, location = hadoop_path(self.spark, f"{self.path}/batch={number}")
+                filesystem.delete(location, True)
+                self._written.remove(number)
+
     def _scan(self, batches: Sequence[int], schema: StructType | None) -> DataFrame:
         """The rows of some batches, with their ``batch``."""
         if batches:
@@ -92,10 +135,14 @@ class SnapshotTable(BatchTable):
 
     def replace(self, batch: int, rows: DataFrame) -> None:
         self._write(batch, rows)
+        self._retire_superseded(batch)
 
 
 class KeyedTable(BatchTable):
-    """The latest row for each key. A batch stores only what changed, so small ones are cheap."""
+    """The latest row for each key. A batch stores only what changed, so small ones are cheap.
+
+    Batches are merged in tiers, which rewrites a row only logarithmically often.
+    """
 
     def __init__(
         self,
@@ -108,38 +155,49 @@ class KeyedTable(BatchTable):
         self.key = list(key)
 
     def live_batches(self, before: int | None = None) -> list[int]:
-        batches = super().live_batches(before)
-        image = max((batch for batch in batches if batch % FULL_IMAGE_EVERY == 0), default=0)
-        return [batch for batch in batches if batch >= image]
+        live = []
+        for batch in reversed(super().live_batches(before)):
+            if not live or batch < _first_merged_into(live[-1]):
+                live.append(batch)
+        return live[::-1]
 
     def upsert(self, batch: int, rows: DataFrame, keep: Column | None = None) -> None:
         """Insert or replace rows, one per key. A row that fails ``keep`` deletes its key."""
         changes = rows.withColumn("_kept", F.lit(True) if keep is None else keep)
-        if batch % FULL_IMAGE_EVERY == 0:
-            if self.live_batches(batch):
-                earlier = self.read(batch).withColumn("_kept", F.lit(True))
-                changes = self._overlay(earlier, materialize(changes))
-            changes = changes.where("_kept")
-        self._write(batch, changes)
-
-    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those equal to a row of ``matching`` in all its columns.
+        first = _first_merged_into(batch)
+        if first < batch and (merged := [n for n in self.live_batches(batch) if n >= first]):
+            changes = self._overlay(self._latest(merged), materialize(changes))
+        # A deletion has to be remembered only while an earlier batch may hold its key.
+        self._write(batch, changes if first else changes.where("_kept"))
+        self._retire_superseded(batch)
+
+    def read(
+        self,
+        before: int | None = None,
+        matching: DataFrame | None = None,
+        where: Column | str = "true",
+    ) -> DataFrame:
+        """The current rows that pass ``where`` and equal a row of ``matching`` in its columns.
 
-        ``matching`` may use only columns that never change for a key.
+        Both may use only columns that never change for a key.
         """
+        return self._latest(self.live_batches(before), matching, where).where("_kept").drop("_kept")
+
+    def _latest(
+        self, batches: Sequence[int], matching: DataFrame | None = None, where: Column | str = "true"
+    ) -> DataFrame:
+        """Each key's last row in some batches, even if it is a deletion."""
         stored = self.schema and StructType([*self.schema, StructField("_kept", BooleanType())])
 
-        def scan(batches: Sequence[int]) -> DataFrame:
-            rows = self._scan(batches, stored)
+        def scan(some: Sequence[int]) -> DataFrame:
+            rows = self._scan(some, stored).where(where)
             return rows if matching is None else rows.join(matching, matching.columns, "left_semi")
 
-        live = self.live_batches(before)
-        rows = scan(live[:1]).drop("batch")
-        if live[1:]:
-            newest = F.max_by(F.struct(*rows.columns), "batch").alias("newest")
-            changes = scan(live[1:]).groupBy(*self.key).agg(newest).select("newest.*")
-            rows = self._overlay(rows, changes)
-        return rows.where("_kept").drop("_kept")
+        rows = scan(batches[:1]).drop("batch")
+        if not batches[1:]:
+            return rows
+        newest = F.max_by(F.struct(*rows.columns), "batch").alias("newest")
+        return self._overlay(rows, scan(batches[1:]).groupBy(*self.key).agg(newest).select("newest.*"))
 
     def _overlay(self, image: DataFrame, changes: DataFrame) -> DataFrame:
         """The image is usually far larger than the changes, so it is filtered, not regrouped."""
@@ -147,30 +205,50 @@ class KeyedTable(BatchTable):
         return unchanged.unionByName(changes)
 
 
-class PartitionedTable:
+def _first_merged_into(batch: int) -> int:
+    """The earliest batch whose changes this one holds as well as its own."""
+    reach = 1
+    while batch and batch % (reach * MERGE_EVERY) == 0:
+        reach *= MERGE_EVERY
+    return 0 if batch == reach > 1 else batch - reach + 1
+
+
+class PartitionedTable(StoredTable):
     """An ordinary partitioned table that takes each key once, noting its ``batch`` in a column.
 
-    All copies of a row must fall in the same partition, which is never null. Telling new rows
-    from old then reads only the keys of a batch's own partitions, however old the table is.
+    All copies of a row have the same whole-number key, partition and timestamp ``time``, if there
+    is one; none of these is null. Telling new rows from old then reads only the stored rows that
+    are near a batch's own in all three, however old the table is.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, partition: str, key: str, schema: StructType | str
+        self,
+        spark: SparkSession,
+        path: str,
+        partition: str,
+        key: str,
+        schema: StructType | str,
+        time: str | None = None,
     ):
-        self.spark, self.path, self.partition, self.key = spark, path, partition, key
-        self.schema = _as_struct(schema)
+        super().__init__(spark, path, schema)
+        self.partition, self.key = partition, key
+        self._order = [time, key] if time else [key]
+        self._hour = [time_slot(time, HOUR)] if time else []
 
     def insert_new(self, batch: int, rows: DataFrame) -> DataFrame:
         """Add those of some stored, distinct rows that the table lacks.
 
         Returns the rows that no earlier batch added, so a repeated batch gets the same answer.
         """
-        touched = [value for (value,) in rows.select(self.partition).distinct().collect()]
-        stored = self._scan(touched)
+        extent = Extent(rows, self._order, self.partition, *self._hour)
+        if not extent.clusters:
+            return rows
+        stored = self._scan({cluster[0] for cluster in extent.clusters}).where(extent.covers())
         # Ranges make few files per partition, yet split a partition that is large.
         (
             anti_join(rows, stored, [self.key])
-            .repartitionByRange(shuffle_partitions(self.spark), self.partition, self.key)
+            .repartitionByRange(shuffle_partitions(self.spark), self.partition, *self._order)
+            .sortWithinPartitions(self.partition, *self._order)
             .withColumn("batch", F.lit(batch).cast("bigint"))
             .write.parquet(self.path, mode="append", partitionBy=self.partition)
         )

@@ -5,6 +5,7 @@ from collections.abc import Iterable, Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from payweir.sources.schemas import TABLES, ddl, require_columns
@@ -18,15 +19,22 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return table.selectExpr(*TABLES[name])
 
 
+def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader that takes every file once, whatever its date.
+
+    By default Spark skips files that are a week older than the newest, as a backfill's may be.
+    """
+    reader = spark.readStream.option("maxFileAge", "1000000d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """One input table as a stream of the Parquet files that it has now and gains later."""
     if not path_exists(spark, f"{data_dir}/{name}.parquet"):
         raise FileNotFoundError(f"{data_dir} has no table {name}.")
-    reader = spark.readStream.schema(ddl(TABLES[name]))
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = file_stream(spark, files_per_batch).schema(ddl(TABLES[name]))
     # A plain path would have to be a folder; a pattern also matches a table that is one file.
     return reader.parquet(f"{data_dir}/{{{name}}}.parquet")
 

@@ -3,12 +3,13 @@
 from collections.abc import Callable, Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payweir.operators import alerts, monitoring
 from payweir.sources.batch_tables import BatchTable, KeyedTable, SnapshotTable
 from payweir.streaming.job import Panel, StreamJob
+from payweir.workspace import materialize
 
 # The panels that roll up from the hourly traffic counts.
 TRAFFIC_PANELS = {
@@ -56,7 +57,8 @@ def top_accounts(job: StreamJob) -> SnapshotTable:
         counts = contenders.groupBy("account").agg(F.max("payment_count").alias("payment_count"))
         leaders.replace(batch, monitoring.busiest_accounts(counts))
 
-    job.for_each_batch("top_accounts", monitoring.account_payment_counts(job.feed()), rerank)
+    changes = monitoring.account_payment_counts(job.feed())
+    job.for_each_batch("top_accounts", changes, rerank, [leaders])
     return leaders
 
 
@@ -87,15 +89,28 @@ def alert_queue(job: StreamJob) -> Panel:
     tables = [
         job.keyed_table(name, rows, alerts.ALERT_KEY) for name, (rows, _) in detectors.items()
     ]
-    queue = Panel(
-        job, "alert_queue", lambda: alerts.alert_queue(alerts.combine(t.read() for t in tables))
-    )
+    published = SnapshotTable(job.spark, job.path("alert_queue"), "queue_no int, alert_ts timestamp")
+
+    def queue_of(where: Column | str) -> DataFrame:
+        return alerts.alert_queue(alerts.combine(table.read(where=where) for table in tables))
+
+    def newest() -> DataFrame:
+        """Alerts older than the last of a full queue are read only if newer ones were withdrawn."""
+        last = published.read().where(F.col("queue_no") == alerts.QUEUE_LENGTH)
+        for (since,) in last.select(F.unix_micros("alert_ts")).collect():
+            recent = materialize(queue_of(F.col("alert_ts") >= F.timestamp_micros(F.lit(since))))
+            if recent.count() == alerts.QUEUE_LENGTH:
+                return recent
+        return queue_of("true")
+
+    queue = Panel(job, "alert_queue", newest)
     for name, (rows, keep) in detectors.items():
         job.keep_current(name, rows, alerts.ALERT_KEY, keep, panels=[queue])
     return queue
 
 
 def all_panels(job: StreamJob, banks: DataFrame) -> dict[str, BatchTable]:
+    job.deduplicate_inputs(payment_feed="payment_id", probes="probe_id")
     return {
         "stream_throughput": throughput(job),
         **traffic_panels(job),

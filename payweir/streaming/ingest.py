@@ -1,6 +1,6 @@
 """Land the live feed and arriving payment files in tables, each row exactly once."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payweir.functions import money
@@ -9,8 +9,9 @@ from payweir.operators.cleaning import is_valid_message
 from payweir.sources import payment_csv
 from payweir.sources.batch_tables import AppendTable, KeyedTable, PartitionedTable
 from payweir.sources.schemas import TABLES, ddl
+from payweir.sources.tables import file_stream
 from payweir.streaming.job import StreamJob
-from payweir.workspace import materialize
+from payweir.workspace import hadoop_path, materialize
 
 _FEED = ddl(TABLES["payment_feed"])
 _AUDIT_COUNTS = ("line_count", "accepted", "rejected", "skipped", "fraud_count")
@@ -26,9 +27,12 @@ def ingest_feed(job: StreamJob, late_after: str = "10 minutes") -> PartitionedTa
     A redelivery is recognised by looking in the stored partition that it would join. That works
     however long after the original it comes, and keeps no state in the stream.
     """
-    dated, with_reason = f"{_FEED}, event_date date, is_late boolean", f"{_FEED}, reason string"
-    payments = job.partitioned_table("payments", "event_date", "payment_id", dated)
-    quarantine = job.partitioned_table("quarantine", "reason", "payment_id", with_reason)
+    dated = f"{_FEED}, event_date date, is_late boolean"
+    with_reason = f"{_FEED}, reason string, received_date date"
+    payments = job.partitioned_table("payments", "event_date", "payment_id", dated, "ts")
+    quarantine = job.partitioned_table(
+        "quarantine", "received_date", "payment_id", with_reason, "received_at"
+    )
 
     def land(rows: DataFrame, batch: int) -> None:
         messages = materialize(rows.distinct())
@@ -40,27 +44,32 @@ def ingest_feed(job: StreamJob, late_after: str = "10 minutes") -> PartitionedTa
                 ),
             }
         )
-        invalid = messages.where(~is_valid_message().eqNullSafe(True)).withColumn(
-            "reason", F.expr("if(ts IS NULL, 'missing_ts', 'bad_amount')")
+        invalid = messages.where(~is_valid_message().eqNullSafe(True)).withColumns(
+            {
+                "reason": F.expr("if(ts IS NULL, 'missing_ts', 'bad_amount')"),
+                "received_date": utc_date("received_at"),
+            }
         )
         payments.insert_new(batch, valid)
         quarantine.insert_new(batch, invalid)
 
-    job.for_each_batch("ingest_feed", job.source("payment_feed"), land)
+    job.for_each_batch("ingest_feed", job.source("payment_feed"), land, [payments, quarantine])
     return payments
 
 
-def _landed_name() -> Column:
-    """A file's own name, or NAME for a large file delivered as parts in ``file_name=NAME/``."""
-    folder = F.regexp_extract("_metadata.file_path", r"(?:/file_name=([^/]+))?/[^/]+$", 1)
+def _landed_name(spark: SparkSession, landing_dir: str) -> Column:
+    """A file's path within the landing folder. The parts in ``file_name=NAME/`` are one file NAME."""
+    filesystem, location = hadoop_path(spark, landing_dir)
+    above = rf"^[^/]*(?://[^/]*)?(?:/[^/]+){{{filesystem.makeQualified(location).depth()}}}/"
+    within = F.regexp_replace("_metadata.file_path", above, "")
+    folder, name = (F.regexp_extract(within, r"^(.*/|)file_name=([^/]+)/[^/]+$", n) for n in (1, 2))
 
     def unescape(text: Column) -> Column:
         return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
     # Spark escapes a partition value once in the folder name and once more in the file's URI.
-    return F.when(folder != "", unescape(unescape(folder))).otherwise(
-        unescape(F.col("_metadata.file_name"))
-    )
+    in_parts = F.concat(unescape(folder), unescape(unescape(name)))
+    return F.when(name != "", in_parts).otherwise(unescape(within))
 
 
 def load_payment_files(job: StreamJob, landing_dir: str) -> KeyedTable:
@@ -68,11 +77,9 @@ def load_payment_files(job: StreamJob, landing_dir: str) -> KeyedTable:
 
     Accepted lines go to the table 'payments' and rejected ones to 'quarantine'.
     """
-    reader = job.spark.readStream.options(lineSep="\n", recursiveFileLookup=True)
-    if job.options.files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", job.options.files_per_batch)
-    lines = reader.text(landing_dir).select(
-        _landed_name().alias("file_name"), F.col("value").alias("line_text")
+    reader = file_stream(job.spark, job.options.files_per_batch)
+    lines = reader.text(landing_dir, lineSep="\n", recursiveFileLookup=True).select(
+        _landed_name(job.spark, landing_dir).alias("file_name"), F.col("value").alias("line_text")
     )
     payments = AppendTable(job.spark, job.path("payments"))
     quarantine = AppendTable(job.spark, job.path("quarantine"))
@@ -86,7 +93,7 @@ def load_payment_files(job: StreamJob, landing_dir: str) -> KeyedTable:
         earlier_parts = audit.read(batch, matching=files.select("file_name"))
         audit.upsert(batch, _add_up(files.unionByName(earlier_parts)))
 
-    job.for_each_batch("load_payment_files", lines, load)
+    job.for_each_batch("load_payment_files", lines, load, [payments, quarantine, audit])
     return audit
 
 

@@ -6,18 +6,27 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
-
-from payweir.sources.batch_tables import KeyedTable, PartitionedTable, SnapshotTable
-from payweir.sources.tables import stream_table
-from payweir.workspace import concurrently, output_folder, scratch_scope, shuffle_partitions
-
-# State lives on the executors' disks, not in their heaps, and a batch uploads only its changes.
-_STATE_STORE_SETTINGS = {
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+
+from payweir.operators.cleaning import drop_redelivered, marked_distinct
+from payweir.sources.batch_tables import KeyedTable, PartitionedTable, SnapshotTable, StoredTable
+from payweir.sources.tables import file_stream, stream_table
+from payweir.workspace import (
+    concurrently,
+    output_folder,
+    path_exists,
+    scratch_scope,
+    shuffle_partitions,
+)
+
+_QUERY_SETTINGS = {
+    # State lives on the executors' disks, not in their heaps, and a batch uploads only its changes.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Only in this encoding can later batches skip stored rows by their time.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 _settings_lock = threading.Lock()
 
@@ -48,7 +57,8 @@ class StreamJob:
     """Use as a context manager: queries start inside the block, which ends when they all have.
 
     Tables and checkpoints live under one folder. Running a job again on the same folder resumes
-    it. If one query fails, the others are stopped and its error is raised.
+    it, and fails if tables are there without their checkpoint. If one query fails, the others are
+    stopped and its error is raised.
     """
 
     def __init__(
@@ -61,18 +71,23 @@ class StreamJob:
         self.spark, self.data_dir, self.options = spark, data_dir, options
         self.folder = output_folder(spark, output_dir)
         self.queries: list[StreamingQuery] = []
+        self._distinct_inputs: dict[str, DataFrame] = {}
 
     def __enter__(self) -> "StreamJob":
         return self
 
     def __exit__(self, error_type, *_) -> None:
         try:
-            waiting = [] if error_type else self.queries
-            while waiting:
-                waiting = [query for query in waiting if not query.awaitTermination(1)]
+            if not error_type:
+                self._await_queries()
         finally:
             self.stop()
 
+    def _await_queries(self) -> None:
+        waiting = self.queries
+        while waiting:
+            waiting = [query for query in waiting if not query.awaitTermination(1)]
+
     def stop(self) -> None:
         for query in self.queries:
             query.stop()
@@ -82,7 +97,9 @@ class StreamJob:
 
     def source(self, table: str, event_time: str | None = None) -> DataFrame:
         """An input table as a stream, with a watermark on ``event_time`` if lateness is bounded."""
-        rows = stream_table(self.spark, self.data_dir, table, self.options.files_per_batch)
+        rows = self._distinct_inputs.get(table)
+        if rows is None:
+            rows = stream_table(self.spark, self.data_dir, table, self.options.files_per_batch)
         if event_time and self.options.lateness:
             return rows.withWatermark(event_time, self.options.lateness)
         return rows
@@ -93,29 +110,57 @@ class StreamJob:
     def probes(self) -> DataFrame:
         return self.source("probes", "ts")
 
+    def deduplicate_inputs(self, **id_columns: str) -> None:
+        """Drop some tables' redelivered rows once, for all queries that are started afterwards.
+
+        Those read the distinct rows from a table of the job's, and need not each remember all ids.
+        """
+        for name, id_column in id_columns.items():
+            rows = drop_redelivered(self.source(name, "ts"), [id_column, "ts"])
+            table = StoredTable(self.spark, self.path(f"distinct_{name}"), self.source(name).schema)
+            writer = rows.writeStream.format("parquet").option("path", table.path)
+            self._start(f"distinct_{name}", writer, [table])
+            stored = file_stream(self.spark).schema(table.schema).parquet(table.path)
+            self._distinct_inputs[name] = marked_distinct(stored, id_column)
+        if not self.options.interval:
+            self._await_queries()
+
     def for_each_batch(
-        self, name: str, rows: DataFrame, handle: Callable[[DataFrame, int], None]
+        self,
+        name: str,
+        rows: DataFrame,
+        handle: Callable[[DataFrame, int], None],
+        writes: Sequence[StoredTable] = (),
     ) -> None:
-        """Start a query. After a failure, ``handle`` gets the last batch and its number again."""
+        """Start a query. After a failure, ``handle`` gets the last batch and its number again.
+
+        ``writes`` are the tables in which it stores rows under those numbers.
+        """
 
         def handle_and_tidy(batch_rows: DataFrame, batch: int) -> None:
             with scratch_scope(self.spark):
                 handle(batch_rows, batch)
 
-        interval = self.options.interval
-        writer = (
-            rows.writeStream.outputMode("update")
-            .foreachBatch(handle_and_tidy)
-            .option("checkpointLocation", self.path(f"_checkpoints/{name}"))
-            .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
-        )
-        with _default_state_store(self.spark):
-            self.queries.append(writer.start())
+        self._start(name, rows.writeStream.outputMode("update").foreachBatch(handle_and_tidy), writes)
+
+    def _start(self, name: str, writer: DataStreamWriter, writes: Sequence[StoredTable]) -> None:
+        checkpoint, interval = self.path(f"_checkpoints/{name}"), self.options.interval
+        identity, known_id = f"{checkpoint}/metadata", None
+        if path_exists(self.spark, identity):
+            known_id = self.spark.read.json(identity, "id string").first().id
+        for table in writes:
+            table.claim(known_id)
+        trigger = {"processingTime": interval} if interval else {"availableNow": True}
+        with _default_settings(self.spark):
+            query = writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+        self.queries.append(query)
+        for table in writes:
+            table.claim(query.id)
 
     def partitioned_table(
-        self, name: str, partition: str, key: str, schema: str
+        self, name: str, partition: str, key: str, schema: str, time: str | None = None
     ) -> PartitionedTable:
-        return PartitionedTable(self.spark, self.path(name), partition, key, schema)
+        return PartitionedTable(self.spark, self.path(name), partition, key, schema, time)
 
     def keyed_table(self, name: str, changes: DataFrame, key: Sequence[str]) -> KeyedTable:
         return KeyedTable(self.spark, self.path(name), key, changes.schema)
@@ -142,7 +187,7 @@ class StreamJob:
                 table.upsert(batch, rows, keep)
             concurrently(self.spark, {panel: panel.refresh for panel in panels})
 
-        self.for_each_batch(name, changes, upsert)
+        self.for_each_batch(name, changes, upsert, [table])
         return table
 
 
@@ -170,11 +215,11 @@ class Panel(SnapshotTable):
 
 
 @contextmanager
-def _default_state_store(spark: SparkSession) -> Iterator[None]:
-    """Apply the state settings that the session leaves open. A query copies them as it starts."""
+def _default_settings(spark: SparkSession) -> Iterator[None]:
+    """Apply the settings that the session leaves open. A query copies them as it starts."""
     with _settings_lock:
         partitions = {"spark.sql.shuffle.partitions": shuffle_partitions(spark)}
-        defaults = _STATE_STORE_SETTINGS | partitions
+        defaults = _QUERY_SETTINGS | partitions
         unset = [name for name in defaults if spark.conf.get(name, None) is None]
         for name in unset:
             spark.conf.set(name, defaults[name])

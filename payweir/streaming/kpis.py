@@ -1,4 +1,4 @@
-"""Headline figures for trailing periods that end at the latest payment."""
+"""Headline figures on the live feed, by day and for periods that end at the latest payment."""
 
 from collections.abc import Mapping
 from datetime import timedelta
@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from payweir.functions import money
 from payweir.functions.clock import DAY, HOUR, micros, time_slot
+from payweir.operators.alerts import daily_report_notices
 from payweir.operators.cleaning import feed_payments
-from payweir.operators.monitoring import with_high_risk_mark
-from payweir.sources.batch_tables import SnapshotTable
-from payweir.streaming.job import StreamJob
+from payweir.operators.monitoring import daily_fraud_report, with_high_risk_mark
+from payweir.primitives.extents import Extent
+from payweir.sources.batch_tables import KeyedTable, SnapshotTable
+from payweir.streaming.job import Panel, StreamJob
 from payweir.workspace import materialize
 
 PERIODS = {"24h": DAY, "7d": 7 * DAY}
@@ -26,6 +28,10 @@ _KPIS = (
     "period_name string, as_of timestamp, payment_count bigint, total_amount double, "
     "fraud_count bigint, high_risk_count bigint"
 )
+_DAYS = (
+    "event_date date, payment_count bigint, total_amount double, fraud_count bigint, "
+    "fraud_amount double, flagged_count bigint"
+)
 
 
 def track_period_kpis(
@@ -36,8 +42,8 @@ def track_period_kpis(
     A period starts at an arbitrary instant. Its figures are running hourly totals plus the single
     payments of the hour in which it starts, so a batch never adds up a whole period again.
     """
-    single_payments = f"payment_id bigint, {_TOTALS}, day bigint"
-    recent = job.partitioned_table("recent_payments", "day", "payment_id", single_payments)
+    single_payments = f"payment_id bigint, ts timestamp, {_TOTALS}, day bigint"
+    recent = job.partitioned_table("recent_payments", "day", "payment_id", single_payments, "ts")
     hourly = SnapshotTable(job.spark, job.path("hourly_totals"), _TOTALS)
     kpis = SnapshotTable(job.spark, job.path("period_kpis"), _KPIS)
     sums = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in _MEASURES]
@@ -56,7 +62,7 @@ def track_period_kpis(
         )
 
     def update(rows: DataFrame, batch: int) -> None:
-        arrived = materialize(_measured(rows, scores))
+        arrived = materialize(_measured(_marked(feed_payments(rows, "amount", "isfraud"), scores)))
         earlier = hourly.read(batch)
         (as_of,) = arrived.select("at").union(earlier.select("at")).agg(F.max("at")).first()
         if as_of is None:
@@ -68,13 +74,41 @@ def track_period_kpis(
         kpis.replace(batch, reduce(DataFrame.union, (figures(name, as_of) for name in periods)))
 
     payments = job.source("payment_feed").select("payment_id", "ts", "amount", "isfraud")
-    job.for_each_batch("track_period_kpis", payments, update)
+    job.for_each_batch("track_period_kpis", payments, update, [recent, hourly, kpis])
     return kpis
 
 
-def _measured(feed: DataFrame, scores: DataFrame) -> DataFrame:
-    return with_high_risk_mark(feed_payments(feed, "amount", "isfraud"), scores).select(
+def track_daily_report(job: StreamJob, scores: DataFrame) -> KeyedTable:
+    """Keep one report row for each day, and one notice for each day in 'report_alerts'."""
+    report = KeyedTable(job.spark, job.path("daily_fraud_report"), ["event_date"], _DAYS)
+    notices = Panel(job, "report_alerts", lambda: daily_report_notices(report.read()))
+    totals = [
+        (money.total if name.endswith("amount") else F.sum)(name).alias(name)
+        for name in report.schema.names[1:]
+    ]
+
+    def add(payments: DataFrame, batch: int) -> None:
+        days = materialize(daily_fraud_report(_marked(payments, scores)))
+        earlier = report.read(batch, matching=days.select("event_date"))
+        report.upsert(batch, days.unionByName(earlier).groupBy("event_date").agg(*totals))
+        notices.refresh()
+
+    distinct = feed_payments(job.feed(), "amount", "isfraud")
+    job.for_each_batch("daily_fraud_report", distinct, add, [report])
+    return report
+
+
+def _marked(payments: DataFrame, scores: DataFrame) -> DataFrame:
+    """A batch's payments with ``is_flagged``, read from only the scores of their own hours."""
+    payments = materialize(payments)
+    nearby = Extent(payments, ["ts", "payment_id"], time_slot("ts", HOUR)).covers()
+    return with_high_risk_mark(payments, scores.where(nearby))
+
+
+def _measured(marked: DataFrame) -> DataFrame:
+    return marked.select(
         "payment_id",
+        "ts",
         time_slot("ts", HOUR).alias("hour"),
         F.unix_micros("ts").alias("at"),
         F.expr("1L AS payment_count"),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from payweir.functions.clock import time_slot
 from payweir.operators.behaviour import HAS_SENDER, VELOCITY_LIMIT, VELOCITY_SPAN, velocity_breaches
 from payweir.operators.cleaning import feed_payments
+from payweir.primitives.extents import in_ranges
 from payweir.primitives.joins import semi_join
 from payweir.sources.batch_tables import KeyedTable
 from payweir.streaming.job import StreamJob
@@ -32,7 +33,7 @@ def escalate_fast_senders(
     a table by time slot, one span long, and each batch rejudges only its senders' affected slots:
     the one that a payment falls in and the next.
     """
-    history = job.partitioned_table("sender_history", "period", "payment_id", _HISTORY)
+    history = job.partitioned_table("sender_history", "period", "payment_id", _HISTORY, "ts")
     escalated = KeyedTable(job.spark, job.path("escalated_payments"), ["payment_id"], _ESCALATED)
     slot, period = time_slot("ts", span), F.floor(F.col("slot") / SLOTS_PER_PARTITION)
 
@@ -42,14 +43,16 @@ def escalate_fast_senders(
         history.insert_new(batch, arrived)
         # Judging a slot takes the payments of the slot before it as well.
         needed, affected = _slots_around(arrived, -1, 1), _slots_around(arrived, 0, 1)
-        periods = [value for (value,) in needed.select(period).distinct().collect()]
-        context = semi_join(history.read(periods), needed, "payment_id")
+        slots = [number for (number,) in needed.select("slot").distinct().collect()]
+        periods = history.read({number // SLOTS_PER_PARTITION for number in slots})
+        nearby = periods.where(in_ranges("slot", zip(slots, slots)))
+        context = semi_join(nearby, needed, "payment_id")
         breaches = velocity_breaches(materialize(context), max_payments, span)
         judged = semi_join(breaches.withColumn("slot", slot), affected, "payment_id")
         escalated.upsert(batch, judged.drop("slot"))
 
     feed = job.source("payment_feed").select("payment_id", "ts", "nameorig", "amount")
-    job.for_each_batch("escalate_fast_senders", feed, rejudge)
+    job.for_each_batch("escalate_fast_senders", feed, rejudge, [history, escalated])
     return escalated
 
 

@@ -11,6 +11,16 @@ from payweir.session import build_session
 from tests import made_up
 
 
+def pytest_addoption(parser):
+    parser.addoption("--slow", action="store_true", help="also train full-size models on sf0.1")
+
+
+def pytest_collection_modifyitems(config, items):
+    for item in items:
+        if item.get_closest_marker("slow") and not config.getoption("--slow"):
+            item.add_marker(pytest.mark.skip(reason="needs --slow"))
+
+
 @pytest.fixture(scope="session")
 def spark():
     session = build_session(
@@ -47,6 +57,8 @@ def strained_spark(spark):
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1.", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 

@@ -24,11 +24,27 @@ def test_running_a_job_again_replaces_its_output(spark, awkward_dir, tmp_path):
         assert_same_table(spark.read.parquet(str(tmp_path / report)), expected)
 
 
+def test_a_tuned_policy_can_be_applied_and_overridden(spark, awkward_dir, tmp_path):
+    paths = ["--data", awkward_dir, "--output", str(tmp_path)]
+    cli.main(["run", "tuned_risk_policy", *paths])
+    cli.main(["run", "feed_risk_scores", *paths, f"--policy={tmp_path}", "--medium=0"])
+    tuned = pd.read_parquet(tmp_path / "tuned_risk_levels")
+    scores = pd.read_parquet(tmp_path / "feed_risk_scores")
+    assert len(tuned.merge(scores, on=["payment_id", "risk_score", "is_flagged"])) == len(tuned) > 0
+    assert "LOW" not in set(scores.risk_level)
+    comparison = pd.read_parquet(tmp_path / "policy_comparison").set_index("policy")
+    assert comparison.high_count.to_dict() == {
+        "tuned": tuned.is_flagged.sum(),
+        "default": (tuned.default_level == "HIGH").sum(),
+    }
+
+
 @pytest.mark.parametrize(
     ("option", "complaint"),
     [
         ("--interval=1 second", "is not a stream"),
         ("--set=forest_trees=5", "trains no model"),
+        ("--high=60", "takes no policy"),
         ("--set=branches=5", "choose from"),
     ],
 )

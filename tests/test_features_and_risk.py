@@ -1,5 +1,7 @@
 """Hand-worked answers for features, rules, mule scores and the risk score."""
 
+from datetime import timedelta
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from payweir.sources.tables import literal_table, read_table
 from payweir.workspace import materialize
 from tests import made_up
 from tests.comparison import assert_same_table
+from tests.made_up import payment
 
 # Made-up payments that sit on the thresholds. The last four do not survive cleaning.
 EDGE_ROWS = [
@@ -78,6 +81,30 @@ def test_rules_and_cap_are_parameters(features):
     assert (unruled.rule_points, unruled.risk_factors) == (0, [])
 
 
+def test_an_absent_feature_counts_as_zero(spark):
+    rows = literal_table(spark, [(1,)], "is_off_hours int")
+    custom = [Rule("abs(unheard_of) < 1", 2, "quiet"), Rule(F.col("also_absent") == 0, 1, "zero")]
+    scored = rules.with_rule_scores(rows, [*rules.DEFAULT_RULES, *custom])
+    assert set(scored.columns) == {"is_off_hours", "rule_points", "rule_contribution", "risk_factors"}
+    assert scored.first().risk_factors == ["Transaction in off-hours window", "quiet", "zero"]
+
+
+def test_an_account_can_leave_the_watchlist_and_return(spark):
+    week, vanished = 7 * 86_400, {"newbalancedest": 500.0, "isfraud": 1}
+    monday = made_up.NOON - timedelta(hours=12)
+    feed = [
+        payment(1, **vanished),
+        payment(2, ts=monday + timedelta(weeks=3)),
+        payment(3, 5 * week, 1000.0, **vanished),
+        payment(4, 6 * week, 600_000.0, **vanished),
+    ]
+    spells = mules.watchlist_history(made_up.frame(spark, "payment_feed", feed * 2)).toArrow()
+    assert [tuple(row.values()) for row in spells.sort_by("listed_at").to_pylist()] == [
+        ("B", monday + timedelta(weeks=1), monday + timedelta(weeks=4), 55, 55, 1, 150, 0),
+        ("B", monday + timedelta(weeks=6), None, 55, 65, 1, 600_000, 1),
+    ]
+
+
 def test_mule_scores_and_bands(features):
     profiles = mules.mule_profiles(features)
     scores = dict(profiles.select("namedest", "mule_score").collect())

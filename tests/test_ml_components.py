@@ -1,6 +1,7 @@
 """Oversampling, scaling, detectors and model storage on small tables that the tests build."""
 
 from fractions import Fraction
+from itertools import permutations
 
 import numpy as np
 import pytest
@@ -8,8 +9,8 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from payweir.ml import classifiers, oversampling
-from payweir.ml.dataset import time_split, with_stratified_folds
+from payweir.ml import classifiers, explanations, oversampling
+from payweir.ml.dataset import split_summary, time_split, with_stratified_folds
 from payweir.ml.isolation import IsolationForest, expected_path_length
 from payweir.ml.outliers import with_max_z
 from payweir.ml.oversampling import smote
@@ -82,7 +83,9 @@ def test_smote_interpolates_towards_true_neighbours(spark, monkeypatch, rare_lab
 
 @pytest.mark.parametrize("labels", [[1, 0, 0, 0], [0, 0, 0, 0], [1, 1, 0, 0]])
 def test_smote_adds_nothing_when_it_cannot_or_need_not(spark, labels):
-    assert smote(labelled(spark, np.eye(4, 2), labels), XY).count() == 4
+    table = labelled(spark, np.eye(4, 2), labels)
+    summary = split_summary(table.withColumn("split_name", F.lit("train")))
+    assert smote(table, XY).count() == summary.where("split_name = 'balanced'").first().row_count == 4
 
 
 def test_scaler_keeps_rare_flags(spark):
@@ -116,6 +119,44 @@ def test_forest_is_the_same_for_any_layout_and_after_reloading(spark, train, tmp
         store.load("absent")
 
 
+def test_explanations_are_the_shapley_values_by_definition(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(explanations, "PAYMENTS_PER_BLOCK", 4)
+    monkeypatch.setattr(explanations, "NODES_PER_GROUP", 60)
+    rng, names = np.random.default_rng(8), ["a", "b", "c", "unused"]
+    vectors = rng.integers(0, 6, (150, 4)) * [1.0, 1, 1, 0]
+    vectors[1] = vectors[0]
+    table = labelled(spark, vectors, vectors[:, 0] * vectors[:, 1] > rng.integers(0, 20, 150), names)
+    store = ModelStore(spark, str(tmp_path))
+    store.save("forest", classifiers.fit_forest(table, ModelSettings(forest_trees=5), names))
+    nodes = {(tree, node.id): node for tree, node in store.tree_nodes("forest").collect()}
+
+    def worth(vector, known, tree, number=0):
+        node = nodes[tree, number]
+        if node.leftChild < 0:
+            return node.impurityStats[1] / sum(node.impurityStats)
+        children, split = (node.leftChild, node.rightChild), node.split
+        if split.featureIndex in known:
+            goes_right = bool(vector[split.featureIndex] > split.leftCategoriesOrThreshold[0])
+            return worth(vector, known, tree, children[goes_right])
+        weights = [sum(nodes[tree, child].impurityStats) for child in children]
+        return np.average([worth(vector, known, tree, child) for child in children], weights=weights)
+
+    def shapley_value(vector, feature):
+        sets = [set(order[: order.index(feature)]) for order in permutations(range(4))]
+        gains = (worth(vector, s | {feature}, t) - worth(vector, s, t) for s in sets for t in range(5))
+        return np.mean(list(gains))
+
+    scored = with_fraud_probability(table.where("txn_id < 9"), store.load("forest", names))
+    found = explanations.explain_forest(scored, store.tree_nodes("forest"), names).toPandas()
+    assert len(found) == 9 * 4 and not found.contribution[found.feature == "unused"].any()
+    for txn_id, rows in found.sort_values("feature").groupby("txn_id"):
+        expected = [shapley_value(vectors[txn_id], feature) for feature in range(4)]
+        np.testing.assert_allclose(rows.contribution, expected, atol=1e-12)
+        np.testing.assert_allclose(rows.fraud_prob - rows.base_value, sum(expected), atol=1e-12)
+        assert rows.sort_values("feature_rank").contribution.abs().is_monotonic_decreasing
+    assert explanations.explain_forest(scored.limit(0), store.tree_nodes("forest"), names).isEmpty()
+
+
 def test_a_fitted_model_scores_in_a_session_that_has_observed_metrics(spark, examples):
     table, observation = labelled(spark.newSession(), *examples, MODEL_FEATURES), Observation()
     table.observe(observation, F.count("*").alias("rows")).collect()

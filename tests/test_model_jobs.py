@@ -4,6 +4,7 @@ Ensembles are smaller here than by default, which only makes the quality floors
 """
 
 import json
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -13,9 +14,10 @@ from payweir import cli
 from payweir.ml.scoring import score_payments
 from payweir.ml.settings import ModelSettings
 from payweir.ml.store import ModelStore, ModelVersions
+from payweir.ml.training import TrainingRun
 from payweir.operators import cleaning, features
 from payweir.operators.risk import RISK_COLUMNS
-from payweir.plans import scoring, sql, streams
+from payweir.plans import models, scoring, sql, streams
 from payweir.plans.catalog import all_jobs
 from payweir.sources.payment_csv import HEADER
 from payweir.sources.tables import read_table
@@ -112,7 +114,42 @@ def assert_new_files_are_scored(result, data_dir, **_):
     assert pairwise_auc(result.isfraud, result.risk_score) >= 0.95
 
 
+def assert_behaviour_reveals_fraud(result, folder, data_dir, **_):
+    signals = stated("sender_history_signals", data_dir).merge(stated("device_location_changes", data_dir))
+    payments = stated("scoped_feed", data_dir).merge(signals).sort_values(["ts", "payment_id"])
+    latest = payments[4 * len(payments) // 5 :].set_index("payment_id").sort_index()
+    result = result.set_index("payment_id").sort_index()
+    shared = result.columns.intersection(latest.columns)
+    pd.testing.assert_frame_equal(result[shared], latest[shared])
+    feed, span = stated("feed_payments", data_dir), pd.Timedelta(minutes=10)
+    assert result.recent_count.tolist() == [
+        ((feed.nameorig == row.nameorig) & feed.ts.between(row.ts - span, row.ts)).sum()
+        for row in latest.itertuples()
+    ]
+    areas = pd.read_parquet(folder / "behaviour_metrics").set_index("model_name").roc_auc
+    outputs = {"logistic": "logistic_prob", "forest": "forest_prob", "isolation": "anomaly_score"}
+    for name, column in outputs.items():
+        assert result[column].between(0, 1).all()
+        assert 0.7 < areas[name] == pytest.approx(pairwise_auc(result.isfraud, result[column]))
+
+
+def assert_classes_are_balanced(result, data_dir, **_):
+    train = stated("model_matrix", data_dir).query("split_name == 'train'")
+    assert sorted(result.txn_id[result.copy_no == 0]) == sorted(train.txn_id)
+    assert result.isfraud.value_counts().tolist() == [(train.isfraud == 0).sum()] * 2
+    assert result.neighbour_id.dropna().isin(train.txn_id[train.isfraud == 1]).all()
+
+
+def assert_summary_is_the_written_one(result, folder, data_dir, **_):
+    (written,) = (json.loads(part.read_text()) for part in folder.glob("summary/part-*"))
+    assert result.to_dict("records") == [written] and written["roc_auc"] >= 0.95
+    assert written["total_transactions"] == stated("ledger_profile", data_dir).row_count[0]
+
+
 CHECKS = {
+    "fraud_analysis_run": assert_summary_is_the_written_one,
+    "behaviour_fraud_models": assert_behaviour_reveals_fraud,
+    "smote_oversample": assert_classes_are_balanced,
     "anomaly_detection_run": assert_detectors_agree_with_scores,
     "train_fraud_models": assert_comparison_agrees_with_predictions,
     "retrain_on_verdicts": assert_both_versions_are_kept,
@@ -132,7 +169,8 @@ def job_runs(spark, sample_dir, tmp_path_factory, in_background):
     root = tmp_path_factory.mktemp("model_jobs")
 
     def run(name):
-        options = [f"--set={setting}={size}" for setting, size in SIZES.items()]
+        sizes = {} if name == "smote_oversample" else SIZES
+        options = [f"--set={setting}={size}" for setting, size in sizes.items()]
         cli.main(["run", name, "--data", sample_dir, "--output", str(root / name), *options])
         return root / name
 
@@ -202,6 +240,75 @@ def test_saved_models_score_the_held_out_payments(spark, sample_dir, analysis):
     assert rows.notna().all(axis=None) and pairwise_auc(rows.isfraud, rows.risk_score) >= 0.95
 
 
+def test_curves_agree_with_the_models_reported_metrics(spark, sample_dir, analysis, tmp_path):
+    table = models.holdout_model_curves(spark, sample_dir, str(tmp_path), model_dir=f"{analysis}/models")
+    points = table.toPandas().sort_values("point_no")
+    predictions = pd.read_parquet(tmp_path / "test_predictions")
+    roc = pd.read_parquet(tmp_path / "roc_curves").sort_values("point_no")
+    cells = ["true_positives", "false_positives", "false_negatives", "true_negatives"]
+    assert points.model_name.nunique() == 5
+    for name, curve in points.groupby("model_name"):
+        rows, corners = predictions[predictions.model_name == name], roc[roc.model_name == name]
+        assert curve.point_no.tolist() == list(range(rows.fraud_prob.nunique() + 1))
+        assert (curve[cells].sum(axis=1) == len(rows)).all()
+        for area in (np.trapezoid(curve.recall, curve.fpr), pairwise_auc(rows.isfraud, rows.fraud_prob)):
+            np.testing.assert_allclose(curve.roc_auc, area)
+        np.testing.assert_allclose(curve.average_precision, (curve.recall.diff() * curve.precision).sum())
+        confusion = pd.crosstab(rows.predicted, rows.isfraud).to_numpy().ravel()[::-1]
+        np.testing.assert_array_equal(curve[curve.is_default_cut][cells], [confusion])
+        marks = ["threshold", "fpr", "is_operating_point"]
+        np.testing.assert_array_equal(curve[curve.on_roc_curve][marks].astype(float), corners[marks].astype(float))
+    assert len(pd.read_parquet(tmp_path / "probability_histograms")) == 2 * 50
+
+
+def test_every_high_payment_is_explained_by_the_saved_forest(spark, sample_dir, analysis):
+    saved = {"model_dir": f"{analysis}/models"}
+    high = scoring.holdout_risk_scores(spark, sample_dir, **saved).where("is_flagged").toPandas()
+    rows = scoring.high_risk_explanations(spark, sample_dir, **saved).toPandas()
+    payments = rows.groupby("txn_id")
+    assert len(high) and all(sorted(ranks) == list(range(1, 32)) for _, ranks in payments.feature_rank)
+    probabilities = payments.contribution.sum() + payments.base_value.first()
+    np.testing.assert_allclose(probabilities, payments.fraud_prob.first(), atol=1e-9)
+    np.testing.assert_allclose(probabilities, high.sort_values("txn_id").ml_fraud_prob, atol=1e-4)
+
+
+def test_a_stopped_retraining_leaves_the_model_in_use(spark, awkward_dir, tmp_path, monkeypatch):
+    versions, fit = ModelVersions(spark, f"{tmp_path}/forest_versions"), TrainingRun.fit
+
+    def retrain(fits_before_the_stop: int) -> None:
+        left = iter(range(fits_before_the_stop))
+
+        def fit_or_stop(run, name):
+            if next(left, None) is None:
+                raise InterruptedError
+            return fit(run, name)
+
+        monkeypatch.setattr(TrainingRun, "fit", fit_or_stop)
+        tiny = ModelSettings(forest_trees=2, forest_max_depth=2)
+        models.retrain_on_verdicts(spark, awkward_dir, str(tmp_path), tiny)
+
+    with pytest.raises(InterruptedError):
+        retrain(1)
+    in_use = versions.latest().uid
+    retrain(1)
+    assert len(versions) == 2 and versions.load(0).uid == in_use != versions.latest().uid
+
+
+@pytest.mark.slow
+def test_full_size_models_reach_every_floor(spark, sample_dir):
+    data_dir = str(Path(sample_dir).with_name("sf0.1"))
+    for model in models.train_fraud_models(spark, data_dir).collect():
+        assert model.test_frauds >= 300 and model.recall > 0.9, model
+        assert model.roc_auc >= 0.95 and model.accuracy >= 0.85 and model.false_positive_rate < 0.1
+
+
+@pytest.mark.slow
+def test_full_size_behaviour_models_reach_their_floors(spark, sample_dir):
+    rows = models.behaviour_fraud_models(spark, str(Path(sample_dir).with_name("sf0.1"))).toPandas()
+    for column, floor in {"logistic_prob": 0.85, "forest_prob": 0.85, "anomaly_score": 0.7}.items():
+        assert pairwise_auc(rows.isfraud, rows[column]) >= floor
+
+
 def test_score_command_tells_a_drained_account_from_an_ordinary_transfer(analysis, tmp_path):
     # Made-up payments: an ordinary transfer, and a night-time one that empties its account.
     ordinary = "12,TRANSFER,950.5,A,90000,89049.5,B,700,1650.5,0,0"
@@ -237,8 +344,8 @@ def test_stream_scoring_equals_batch_scoring_across_a_crash(strained_spark, tmp_
     sides = ("sender", "receiver")
     profiles = (spark.read.parquet(f"{output_dir}/{side}_profiles") for side in sides)
     scorable = features.with_row_features(ledger.where(cleaning.in_scope()).where("amount > 0"))
-    models = map(ModelStore.under(spark, output_dir).load, ["forest", "isolation"])
-    expected = score_payments(features.with_stored_account_features(scorable, *profiles), *models)
+    saved = map(ModelStore.under(spark, output_dir).load, ["forest", "isolation"])
+    expected = score_payments(features.with_stored_account_features(scorable, *profiles), *saved)
     assert_same_table(streamed, expected.select("txn_id", *RISK_COLUMNS))
     alerts = spark.read.parquet(f"{output_dir}/alerts").select("txn_id")
     assert alerts.count() > 0

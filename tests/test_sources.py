@@ -1,6 +1,7 @@
 """Readers, writers and stored tables. The damaged CSV lines are made up for these tests."""
 
 import json
+import random
 import uuid
 from datetime import date
 
@@ -8,14 +9,15 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from payweir.plans import ledger, mules, risk_reports
+from payweir.operators.cleaning import nan_to_null
+from payweir.plans import ledger, mules, risk_reports, scoring, sql
 from payweir.sources import batch_tables, payment_csv
 from payweir.sources.batch_tables import AppendTable, KeyedTable, PartitionedTable
 from payweir.sources.database import Database
 from payweir.sources.files import publish_csv, publish_json
 from payweir.sources.schemas import SchemaError
-from payweir.sources.tables import literal_table
-from tests.comparison import assert_same_table
+from payweir.sources.tables import literal_table, read_table
+from tests.comparison import assert_same_table, run_sql
 
 LINE = "7,TRANSFER,10.5,A,20,9.5,B,0,10.5,0,1"
 
@@ -130,7 +132,7 @@ def test_feed_export_has_the_dashboard_titles(spark, awkward_dir, tmp_path):
 
 
 def test_keyed_table_acts_as_a_dictionary_across_full_images(strained_spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(batch_tables, "FULL_IMAGE_EVERY", 3)
+    monkeypatch.setattr(batch_tables, "MERGE_EVERY", 3)
     table = KeyedTable(strained_spark, str(tmp_path), ["key"], "key string, value int")
     wanted = literal_table(strained_spark, zip("ab"), "key string")
     batches = [{"a": 1, None: 1, "": 0}, {"a": 2, "b": 2}, {"a": 3, "b": 0, None: 3}, {}, {"b": 5}]
@@ -148,6 +150,21 @@ def test_keyed_table_acts_as_a_dictionary_across_full_images(strained_spark, tmp
     assert dict(table.read().collect()) == {"a": 3, "b": 5, None: 3}
 
 
+def test_keyed_table_merges_in_tiers_and_retires_only_its_own_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batch_tables, "MERGE_EVERY", 2)
+    monkeypatch.setattr(batch_tables, "GRACE_BATCHES", 1)
+    earlier_run, table = (KeyedTable(spark, str(tmp_path), ["key"], "key int, value int") for _ in "ab")
+    draw, expected = random.Random(3), {}
+    for batch in range(8):
+        changes = {draw.randrange(6): draw.randrange(3) for _ in range(3)}
+        rows = literal_table(spark, changes.items(), table.schema)
+        (table if batch else earlier_run).upsert(batch, rows, keep=F.col("value") > 0)
+        expected = {key: value for key, value in (expected | changes).items() if value}
+        assert dict(table.read().collect()) == expected
+    assert table.live_batches() == [4, 6, 7]
+    assert {folder.name for folder in tmp_path.iterdir()} == {f"batch={n}" for n in (0, 4, 5, 6, 7)}
+
+
 def test_a_failed_batch_is_invisible_and_a_repeated_one_is_not_doubled(spark, tmp_path):
     table = AppendTable(spark, str(tmp_path))
     with pytest.raises(FileNotFoundError):
@@ -196,6 +213,17 @@ def test_database_upsert_replaces_inserts_and_ignores_twice_staged_rows(spark, d
         database.read(spark, "notes", {"id": "bigint", "amount": "double"}, "id")
 
 
+def test_a_database_is_scored_once_per_payment_however_often_the_job_runs(spark, database, sample_dir):
+    # Derby cannot compare the large text type that Spark gives it, so filters stay in Spark.
+    database = Database(database.url, {"pushDownPredicate": "false"}, connections=2)
+    database.append(nan_to_null(read_table(spark, sample_dir, "ledger")), "payments")
+    for _ in range(2):
+        stored = scoring.score_database(spark, database, "payments", "results")
+    columns = ["txn_id", "rule_contribution"]
+    expected = run_sql(sql.statement("rule_scores"), sample_dir)
+    assert_same_table(stored.select(columns), expected.select(columns))
+
+
 def test_a_failed_database_upsert_changes_nothing(spark, database):
     database.upsert(literal_table(spark, [(1, 5)], "id bigint, points int"), "scores", "id")
     too_large = literal_table(spark, [(1, 2**40)], "id bigint, points bigint")

@@ -1,15 +1,19 @@
 """How streaming jobs treat rows that arrive late, twice, or on the edge of a limit."""
 
+import os
+import shutil
 import time
 from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from payweir.operators import alerts
-from payweir.plans import sql, stream_alerts, streams
+from payweir.operators import alerts, mules
+from payweir.operators.cleaning import SIGHTING_SALTS
+from payweir.operators.risk import RiskPolicy
+from payweir.plans import scoring, sql, stream_alerts, streams
 from payweir.sources import batch_tables
-from payweir.sources.batch_tables import AppendTable, KeyedTable, SnapshotTable
+from payweir.sources.batch_tables import AppendTable, KeyedTable, LostCheckpointError, SnapshotTable
 from payweir.sources.payment_csv import HEADER
 from payweir.streaming import dashboard
 from payweir.streaming.job import StreamJob, StreamOptions
@@ -66,6 +70,106 @@ def test_landed_files_are_loaded_once_each(spark, tmp_path):
         assert AppendTable(spark, f"{output_dir}/{table}").read().count() == 2
 
 
+def backdate(file) -> None:
+    os.utime(file, (time.time() - 365 * DAY,) * 2)
+
+
+def test_a_table_file_dated_a_year_back_is_read_once(spark, deliver, tmp_path):
+    deliver(streams.stream_feed_ingest, payment_feed=[payment(1)])
+    table = tmp_path / "data/payment_feed.parquet"
+    earlier = set(table.iterdir())
+    made_up.write_tables(tmp_path / "data", payment_feed=[payment(2)])
+    backdate(*set(table.iterdir()) - earlier)
+    assert sorted(row["payment_id"] for row in deliver(streams.stream_feed_ingest)) == [1, 2]
+
+
+def test_landed_files_are_told_apart_by_folder_and_loaded_at_any_age(spark, tmp_path):
+    def land(name):
+        file = tmp_path / "landing zone" / name
+        file.parent.mkdir(parents=True)
+        file.write_text(HEADER)
+        return file
+
+    def audit():
+        files = streams.stream_payment_files(spark, f"{tmp_path}/landing zone/", f"{tmp_path}/out")
+        return sorted(files.select("file_name", "line_count").collect())
+
+    land("a/p.csv")
+    assert audit() == [("a/p.csv", 1)]
+    backdate(land("b 2/p.csv"))
+    land("c/file_name=p.csv/part-0")
+    assert audit() == audit() == [("a/p.csv", 1), ("b 2/p.csv", 1), ("c/p.csv", 1)]
+
+
+@pytest.mark.parametrize("job", [streams.stream_throughput, streams.stream_feed_ingest])
+def test_tables_without_their_checkpoint_are_refused(job, spark, deliver, tmp_path):
+    deliver(job, payment_feed=[payment(1)])
+    shutil.copytree(tmp_path / "out", tmp_path / "copy", ignore=shutil.ignore_patterns("_checkpoints"))
+    with pytest.raises(LostCheckpointError, match="Restore its checkpoint"):
+        job(spark, f"{tmp_path}/data", f"{tmp_path}/copy")
+
+
+def alarming_replies(payment_id: int, classifier: str = "forest") -> list[dict]:
+    call = {"payment_id": payment_id, "called_at": NOON}
+    return [
+        {**call, "model_name": classifier, "fraud_prob": 1.0},
+        {**call, "model_name": "isolation", "decision": -0.5},
+    ]
+
+
+@pytest.mark.parametrize(
+    ("job", "column"),
+    [(streams.stream_period_kpis, "high_risk_count"), (streams.stream_daily_fraud_report, "flagged_count")],
+)
+def test_a_resumed_stream_agrees_with_its_stored_scores(job, column, spark, deliver, tmp_path):
+    deliver(job, payment_feed=[payment(1), payment(2)], model_calls=alarming_replies(1))
+    rows = deliver(job, payment_feed=[payment(3)], model_calls=alarming_replies(2))
+    flagged = spark.read.parquet(f"{tmp_path}/out/feed_risk_scores").where("is_flagged").count()
+    assert {(row["payment_count"], row[column]) for row in rows} == {(3, flagged)} == {(3, 1)}
+
+
+@pytest.mark.parametrize(("high", "flagged"), [(70, [1]), (70.5, [])])
+def test_the_policy_decides_what_batch_and_stream_flag(high, flagged, spark, deliver, tmp_path):
+    policy = {"policy": RiskPolicy("boosting", high)}
+    tables = {"ledger": [], "payment_feed": [payment(1), payment(2)]}
+    calls = alarming_replies(1, "boosting") + alarming_replies(2)
+    raised = deliver(streams.stream_high_risk_alerts, policy, model_calls=calls, **tables)
+    scores = scoring.feed_risk_scores(spark, f"{tmp_path}/data", **policy).where("is_flagged")
+    assert [row["payment_id"] for row in raised] == [row.payment_id for row in scores.collect()] == flagged
+
+
+def test_a_hot_pair_is_dealt_over_many_state_keys_and_still_counts_once(spark, tmp_path):
+    def catch_up(ids):
+        senders = ((i, f"C{i}" if i < 12 else "C0") for i in ids)
+        feed = [payment(i, nameorig=sender, newbalancedest=500.0) for i, sender in senders]
+        data_dir = made_up.write_tables(tmp_path / "data", payment_feed=feed)
+        with StreamJob(spark, data_dir, f"{tmp_path}/out") as job:
+            profiles = job.keep_current("mules", mules.running_mule_profiles(job.feed()), ["namedest"])
+            bursts = alerts.fan_in_bursts(job.feed(), window="5 minutes")
+            bursts = job.keep_current("bursts", bursts, alerts.ALERT_KEY)
+        for query in job.queries:
+            sizes = [state.numRowsTotal for state in query.lastProgress.stateOperators]
+            assert pytest.approx(SIGHTING_SALTS, rel=0.1) in sizes
+        return profiles.read().first().num_senders, bursts.read().first().alert_value
+
+    assert catch_up(range(4000)) == catch_up(range(3000, 6000)) == (12, 12)
+
+
+def test_the_queue_refills_from_older_alerts_when_newer_ones_are_withdrawn(spark, tmp_path):
+    def catch_up(probes):
+        data_dir = made_up.write_tables(tmp_path / "data", payment_feed=[], probes=probes)
+        with StreamJob(spark, data_dir, f"{tmp_path}/out") as job:
+            job.deduplicate_inputs(probes="probe_id")
+            queue = dashboard.alert_queue(job)
+        names = [state.operatorName for state in job.queries[-1].lastProgress.stateOperators]
+        assert "dedupe" not in names
+        return sorted(queue.read().toArrow()["alert_ts"].to_pylist())
+
+    ends = [NOON + timedelta(minutes=5 * (i + 1)) for i in range(22)]
+    assert catch_up([probe(i, 300 * i, latency_ms=200.0) for i in range(22)] * 3) == ends[2:]
+    assert catch_up([probe(99, 300 * 21, latency_ms=100.0)]) == ends[1:-1]
+
+
 def test_a_late_payment_escalates_one_that_was_judged_before(deliver):
     early = [payment(1, 599), payment(2, 700), payment(3, 1199), payment(9, 30 * DAY)]
     assert deliver(streams.stream_velocity_check, payment_feed=early) == []
@@ -74,7 +178,7 @@ def test_a_late_payment_escalates_one_that_was_judged_before(deliver):
 
 
 def test_an_account_leaves_the_watchlist_when_its_score_falls(deliver, monkeypatch):
-    monkeypatch.setattr(batch_tables, "FULL_IMAGE_EVERY", 2)
+    monkeypatch.setattr(batch_tables, "MERGE_EVERY", 2)
     vanished = payment(1, newbalancedest=500.0)
     (listed,) = deliver(streams.stream_mule_watchlist, payment_feed=[vanished])
     assert listed["mule_score"] == 55
