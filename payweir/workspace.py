@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
@@ -55,22 +55,29 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(configured or spark.sparkContext.defaultParallelism)
 
 
-def scratch_path(spark: SparkSession) -> str:
+def scratch_path(spark: SparkSession, lasting: bool = False) -> str:
     """A new, empty folder on shared storage.
 
-    It is removed when the enclosing :func:`scratch_scope` ends, or else when the application does.
+    It is removed when the enclosing :func:`scratch_scope` ends. Without one, or if it is to be
+    ``lasting``, it stays until the application ends.
     """
     path = f"{shared_folder(spark)}/payweir/scratch-{uuid.uuid4().hex}"
     filesystem, location = hadoop_path(spark, path)
     filesystem.mkdirs(location)
     scope = _scoped_scratch.get()
-    if scope is None:
+    if scope is None or lasting:
         filesystem.deleteOnExit(location)
     else:
         scope.append(path)
     return path
 
 
+def _remove_scratch(spark: SparkSession, paths: Iterable[str]) -> None:
+    for path in paths:
+        filesystem, location = hadoop_path(spark, path)
+        filesystem.delete(location, True)
+
+
 def materialize(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``df`` once into a table under a :func:`scratch_path` and return a scan of it.
 
@@ -98,9 +105,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _scoped_scratch.reset(token)
-        for path in made:
-            filesystem, location = hadoop_path(spark, path)
-            filesystem.delete(location, True)
+        _remove_scratch(spark, made)
 
 
 @contextmanager
@@ -120,6 +125,23 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(setting)
 
 
+def in_stages(table: DataFrame, stages: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Apply stages in turn, each to the stored result of the last, and return the final one.
+
+    What a stage stored on the way, and the result before it, are removed once its own is written.
+    A long chain then needs no more room than its largest stage.
+    """
+    spark, previous = table.sparkSession, []
+    for stage in stages:
+        path = scratch_path(spark)
+        with scratch_scope(spark), releasing_shuffles(spark):
+            result = stage(table)
+            result.write.parquet(path, mode="append")
+        _remove_scratch(spark, previous)
+        table, previous = spark.read.schema(result.schema).parquet(path), [path]
+    return table
+
+
 def concurrently(
     spark: SparkSession, steps: Mapping[Key, Callable[[], Result]]
 ) -> dict[Key, Result]:

@@ -4,7 +4,7 @@ from urllib.parse import urlparse
 
 import pytest
 
-from payweir.workspace import concurrently, materialize, scratch_scope, shared_folder
+from payweir.workspace import concurrently, in_stages, materialize, scratch_scope, shared_folder
 
 
 def folder_of(table) -> Path:
@@ -21,6 +21,18 @@ def test_scratch_tables_live_in_the_shared_folder_until_their_scope_ends(spark):
     assert lasting.is_relative_to(urlparse(shared_folder(spark)).path)
 
 
+def test_a_chain_of_stages_keeps_only_its_input_and_its_last_result(spark):
+    given, seen = materialize(spark.range(3)), []
+
+    def doubled(table):
+        stored = materialize(table.selectExpr("2 * id AS id"))
+        seen.extend([folder_of(table), folder_of(stored)])
+        return stored
+
+    assert sorted(in_stages(given, [doubled, doubled]).collect()) == [(0,), (4,), (8,)]
+    assert [folder.exists() for folder in seen] == [True, False, False, False]
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
