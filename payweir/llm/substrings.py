@@ -103,8 +103,10 @@ def remove_repeats(documents: DataFrame, min_length: int = 100) -> DataFrame:
 
 def _search(texts: DataFrame, length: int, anchor_length: int) -> DataFrame:
     """Byte ranges that repeat (``data`` is null), and those that need a further search."""
-    source = F.struct(*_SOURCE).alias("source")
-    marks = (
+    # Both sides of the join must agree even in nullability, or the texts are shuffled twice.
+    source = F.struct(*_SOURCE).cast(f"struct<{_SOURCE_TYPES}>").alias("source")
+    # Storing the marks frees the anchors' shuffle before that of the texts begins.
+    marks = materialize(
         _route(texts, length, anchor_length)
         .groupBy(source)
         .agg(F.expr("sort_array(collect_set(struct(start, stop, shard, is_partial))) AS marks"))
@@ -121,7 +123,9 @@ def _search(texts: DataFrame, length: int, anchor_length: int) -> DataFrame:
     return (
         passages.repartition("shard")
         .sortWithinPartitions("shard")
-        .mapInArrow(partial(_search_blocks, length=length), f"{_SOURCE_TYPES}, end bigint, data binary")
+        .mapInArrow(
+            partial(_search_blocks, length=length), f"{_SOURCE_TYPES}, end bigint, data binary"
+        )
     )
 
 
@@ -138,7 +142,9 @@ def _route(texts: DataFrame, length: int, anchor_length: int) -> DataFrame:
     # Once an anchor is the whole window, a shard of its own can hold nothing but copies of it.
     home = piece if anchor_length < length else F.col("anchor")
     census = texts.where(F.xxhash64(*_SOURCE) % CENSUS_ONE_IN == 0)
-    runs = anchors(texts).join(F.broadcast(_common_anchors(anchors(census), home)), "anchor", "left")
+    runs = anchors(texts).join(
+        F.broadcast(_common_anchors(anchors(census), home)), "anchor", "left"
+    )
     # A common anchor knows its shard already, so its runs need not meet.
     dealt = runs.select(
         *_SOURCE,
@@ -256,7 +262,9 @@ def _search_blocks(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[p
         if found := list(_search_block(block, length)):
             *numbers, data = zip(*found)
             columns = [pa.array(column, pa.int64()) for column in numbers]
-            yield pa.record_batch([*columns, pa.array(data, pa.binary())], [*_SOURCE, "end", "data"])
+            yield pa.record_batch(
+                [*columns, pa.array(data, pa.binary())], [*_SOURCE, "end", "data"]
+            )
 
 
 def _blocks(passages: Iterable[_Passage]) -> Iterator[list[_Passage]]:

@@ -29,7 +29,9 @@ def brute_force(texts: list[str | None], length: int) -> list[tuple]:
 
 def removals(table, length: int) -> list[tuple]:
     rows = substrings.remove_repeats(table, length).collect()
-    return in_order((i, size, [tuple(run) for run in runs], bytes(kept)) for i, size, runs, kept in rows)
+    return in_order(
+        (i, size, [tuple(run) for run in runs], bytes(kept)) for i, size, runs, kept in rows
+    )
 
 
 def awkward_texts() -> list[str | None]:
@@ -60,7 +62,9 @@ def test_common_prefixes_match_compared_rotations(text, limit):
     prefixes = [(text * (limit + 1))[start : start + limit] for start in rotations]
     assert prefixes == sorted(prefixes)
     expected = [
-        next((i for i in range(limit) if a[i] != b[i]), limit) for a, b in zip(prefixes, prefixes[1:])
+        next(
+            (i for i in range(limit) if a[i] != b[i]), limit
+        ) for a, b in zip(prefixes, prefixes[1:])
     ]
     common = burrows_wheeler.bounded_common_prefixes(data[rotations - 1], limit)
     assert common[1:].tolist() == expected
@@ -74,7 +78,11 @@ def test_removals_match_brute_force(spark):
 
 def test_common_anchors_and_cut_shards_lose_no_repeat(strained_spark, monkeypatch):
     small = dict(
-        PIECE_WINDOWS=300, BLOCK_BYTES=500, SHARD_BYTES=900, CENSUS_ONE_IN=2, OCCURRENCES_PER_SHARD=4
+        PIECE_WINDOWS=300,
+        BLOCK_BYTES=500,
+        SHARD_BYTES=900,
+        CENSUS_ONE_IN=2,
+        OCCURRENCES_PER_SHARD=4,
     )
     for name, value in small.items():
         monkeypatch.setattr(substrings, name, value)
