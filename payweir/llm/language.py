@@ -6,25 +6,24 @@ each bit counts by how well its classifier knows that language (Escalera, Pujol
 The classifiers are fitted on a bounded sample; prediction is one pass without a shuffle.
 """
 
+import zlib
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from payweir.llm.arrays import folded, text_slices
+from payweir.llm.arrays import SLICE_BYTES, folded, text_slices
 from payweir.llm.linear import fit_logistic
-from payweir.llm.rows import first_per_key, valid_text
+from payweir.llm.rows import training_sample, valid_text
 
 UNDETERMINED = "und"
 NGRAM_BYTES = (2, 3, 4)
 MAX_LANGUAGES = 1024
 
-# Up to this rank, Spark trims each language's rows within the tasks that read them.
-_MAX_TEXTS_PER_LANGUAGE = 1000
 _PENALTY = 0.02
 _LETTERS_ONLY = bytes(byte if byte > 127 or chr(byte).isalpha() else 32 for byte in range(256))
 _KNUTH_MULTIPLIER = np.uint32(2654435761)
@@ -62,7 +61,10 @@ def fit_language_model(
             # A few words of each text are learned as well, since short texts are the hard ones.
             excerpts = pa.array(map(_excerpt, batch["text"].to_pylist(), batch["draw"].to_pylist()))
             for part, texts in enumerate((batch["text"], excerpts)):
-                rows = [row.tobytes() for some in _features(texts, feature_bits) for row in some]
+                # Rows are mostly zeros and a few other values, so they travel compressed.
+                rows = [
+                    zlib.compress(row, 1) for some in _features(texts, feature_bits) for row in some
+                ]
                 labels = batch.select(["lang", "draw"]).append_column("part", [part] * len(batch))
                 yield labels.append_column("features", rows)
 
@@ -76,7 +78,7 @@ def fit_language_model(
     order = pc.sort_indices(sample, [(name, "ascending") for name in ("lang", "draw", "part")])
     features = np.empty((len(sample), 1 << feature_bits), np.float32)
     for row, position in zip(features, order.to_pylist()):
-        row[:] = np.frombuffer(sample["features"][position].as_buffer(), np.float32)
+        row[:] = np.frombuffer(zlib.decompress(sample["features"][position].as_py()), np.float32)
     languages, language, sizes = np.unique(
         sample["lang"].take(order).to_numpy(), return_inverse=True, return_counts=True
     )
@@ -110,7 +112,9 @@ def identify_languages(
     return documents.select("doc_id", guess.alias("guess")).select("doc_id", "guess.*")
 
 
-def drop_unidentified(documents: DataFrame, model: LanguageModel, min_lead: float = 0.1) -> DataFrame:
+def drop_unidentified(
+    documents: DataFrame, model: LanguageModel, min_lead: float = 0.1
+) -> DataFrame:
     """The rows that :func:`identify_languages` does not find ambiguous, with all their columns."""
     return documents.where(~_guess(valid_text(), model, min_lead).ambiguous)
 
@@ -130,23 +134,12 @@ def codewords(languages: int) -> np.ndarray:
 
 
 def _balanced_sample(labelled: DataFrame, max_texts: int) -> DataFrame:
-    """Each language's distinct texts with the lowest hash."""
-    rows = labelled.where(F.isnotnull("lang")).select(
-        F.col("lang").cast("string"), F.xxhash64("text").alias("draw"), valid_text().alias("text")
-    )
-    languages = rows.select("lang").distinct().count()
+    rows = labelled.select(F.col("lang").cast("string"), valid_text().alias("text")).dropna()
+    languages = labelled.select("lang").dropna().distinct().count()
     if languages > min(MAX_LANGUAGES, max_texts):
         raise ValueError(f"{languages} languages are too many for this model.")
-    quota = min(max_texts // max(languages, 1), _MAX_TEXTS_PER_LANGUAGE)
-    rows = rows.where(F.col("text").rlike(r"\p{L}"))
-    chosen = (
-        rows.select("lang", "draw")
-        .distinct()
-        .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
-        .where(F.col("rank") <= quota)
-    )
-    sample = rows.join(F.broadcast(chosen), ["lang", "draw"])
-    return first_per_key(sample.withColumn("key", F.struct("lang", "draw")), "key")
+    quota = max_texts // max(languages, 1)
+    return training_sample(rows.where(F.col("text").rlike(r"\p{L}")), quota, "text", per=["lang"])
 
 
 def _excerpt(text: str, draw: int) -> str:
@@ -160,20 +153,28 @@ def _features(texts: pa.Array, bits: int) -> Iterator[np.ndarray]:
     """The square roots of each text's hashed n-gram frequencies, some texts at a time."""
     for part in text_slices(texts, row_bytes=1 << bits >> 3):
         data, offsets = folded(part)
-        padded = data.translate(_LETTERS_ONLY) + b"    "
-        four_bytes = np.ndarray(len(data), "<u4", padded, strides=(1,)).copy()
-        # No n-gram spans two spaces, so none reaches from one text into the next.
-        is_joined = np.ndarray(len(data) + 3, "<u2", padded, strides=(1,)) != 0x2020
-        first_cell = np.repeat(np.arange(len(part), dtype=np.uint32) << bits, np.diff(offsets))
-        counts = np.zeros(len(part) << bits, np.float32)
-        for size in NGRAM_BYTES:
-            is_whole = np.all([is_joined[at : at + len(data)] for at in range(size - 1)], axis=0)
-            cells = (four_bytes & (1 << 8 * size) - 1) * _KNUTH_MULTIPLIER >> 32 - bits
-            counts += np.bincount((first_cell + cells)[is_whole], minlength=len(counts))
-        counts = counts.reshape(len(part), -1)
+        letters, counts = data.translate(_LETTERS_ONLY) + b"    ", 0
+        for start in range(0, len(data), SLICE_BYTES):
+            sizes = np.diff(offsets.clip(start, start + SLICE_BYTES))
+            counts += _ngram_counts(letters[start : start + SLICE_BYTES + 4], sizes, bits)
         yield np.sqrt(counts / np.maximum(counts.sum(axis=1, keepdims=True), 1))
 
 
+def _ngram_counts(letters: bytes, sizes: np.ndarray, bits: int) -> np.ndarray:
+    """Count the n-grams that start in each of some adjoining stretches; four bytes follow."""
+    starts = len(letters) - 4
+    four_bytes = np.ndarray(starts, "<u4", letters, strides=(1,)).copy()
+    # No n-gram spans two spaces, so none reaches from one text into the next.
+    is_joined = np.ndarray(starts + 3, "<u2", letters, strides=(1,)) != 0x2020
+    first_cell = np.repeat(np.arange(len(sizes), dtype=np.uint32) << bits, sizes)
+    counts = np.zeros(len(sizes) << bits, np.float32)
+    for size in NGRAM_BYTES:
+        is_whole = np.all([is_joined[at : at + starts] for at in range(size - 1)], axis=0)
+        cells = (four_bytes & (1 << 8 * size) - 1) * _KNUTH_MULTIPLIER >> 32 - bits
+        counts += np.bincount((first_cell + cells)[is_whole], minlength=len(counts))
+    return counts.reshape(len(sizes), -1)
+
+
 def _guess(text: Column, model: LanguageModel, min_lead: float) -> Column:
     names = np.array(model.languages, object)
     feature_bits = len(model.coefficients).bit_length() - 1

@@ -1,5 +1,7 @@
 """Row identity and hash sampling for tables whose ids may be null or repeated."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,6 +34,21 @@ def first_per_key(rows: DataFrame, key: str, order: Column | None = None) -> Dat
     return rows.withColumn("_nth", F.row_number().over(same_key)).where("_nth = 1").drop("_nth")
 
 
+def training_sample(
+    rows: DataFrame, size: int, identity: str, per: Sequence[str] = (), order: Column | None = None
+) -> DataFrame:
+    """At most ``size`` rows ``per`` group, each the first of its ``identity``, with its ``draw``.
+
+    The identities' hashes are dealt into ``size`` slots, and each slot takes its lowest. The sample
+    does not depend on the table's layout, and no task gathers a group, as ranking it would.
+    """
+    drawn = rows.withColumn("draw", F.xxhash64(identity))
+    slots = drawn.groupBy(*per, F.pmod("draw", F.lit(size)).alias("slot"))
+    chosen = F.broadcast(slots.agg(F.min("draw").alias("draw")))
+    sample = drawn.join(chosen, [*per, "draw"]).withColumn("slot", F.struct(*per, "slot"))
+    return first_per_key(sample, "slot", order).drop("slot")
+
+
 def sample_texts(documents: DataFrame, size: int) -> DataFrame:
     """At most ``size`` distinct texts: those with the lowest hash, whatever the table's layout."""
     drawn = documents.select(valid_text().alias("text"), F.xxhash64(whole_text()).alias("draw"))

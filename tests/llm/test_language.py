@@ -12,7 +12,9 @@ SCHEMA = "doc_id bigint, text string, lang string"
 def model(spark):
     sizes = dict(zip(SYLLABLES, (400, 30, 30, 5)))
     rows = [(i, prose(i, 60, lang), lang) for lang, size in sizes.items() for i in range(size)]
-    rows += [(None, None, "aa"), (1, "", "ee"), (2, "1 2 3", "ee"), (3, prose(1, 9), None), *rows[:9]]
+    rows += [
+        (None, None, "aa"), (1, "", "ee"), (2, "1 2 3", "ee"), (3, prose(1, 9), None), *rows[:9]
+    ]
     return fit_language_model(with_clashing_columns(documents(spark, rows, SCHEMA)), max_texts=150)
 
 
