@@ -1,8 +1,8 @@
 """A generative model of noisy voters, which turns their votes into probable labels.
 
 Each voter fires or stays silent. Given the hidden label, a voter depends on at most one other
-(a Chow-Liu tree), so voters that merely echo each other are not counted twice. Expectation
-maximisation estimates both the tree and the firing rates from how often each pattern of votes
+(a Chow-Liu forest), so voters that merely echo each other are not counted twice. Expectation
+maximisation estimates both the forest and the firing rates from how often each pattern of votes
 occurs, and rows with a known label hold it in place.
 """
 
@@ -13,12 +13,15 @@ import numpy as np
 from payweir.llm.linear import sigmoid
 
 _SMOOTHING = 0.01
+# The share of a voter's entropy that another must explain. Weaker links would only soak up the
+# agreement from which the hidden label is inferred.
+_MIN_DEPENDENCE = 0.1
 
 
 class LabelModel(NamedTuple):
     """``firing[label, voter, parent's vote]`` is the chance that the voter fires.
 
-    The root of the tree has parent -1, and both its entries alike. ``accuracies`` is the share of
+    An independent voter has parent -1, and both its entries alike. ``accuracies`` is the share of
     each voter's firings that are right.
     """
 
@@ -60,12 +63,15 @@ def _most_likely(votes: np.ndarray, mass: np.ndarray) -> LabelModel:
     totals = single[:, 0].sum(axis=1)
     rates = single / totals[:, None, None]
     if_independent = single[:, :, :, None, None] * rates[:, None, None]
-    parents = _strongest_tree((joint * np.log(joint / if_independent)).sum(axis=(0, 2, 4)))
+    information = (joint * np.log(joint / if_independent)).sum(axis=(0, 2, 4))
+    parents, entropies = _strongest_tree(information), information.diagonal()
+    enough = _MIN_DEPENDENCE * np.minimum(entropies, entropies[parents])
+    parents[information[voters, parents] < enough] = -1
 
     # One imagined row at the voter's overall rate steadies the rates after a rare parent vote.
     with_parent = np.moveaxis(joint[:, voters, :, parents], 0, 1)
     firing = (with_parent[:, :, 1] + rates[:, :, 1:]) / (with_parent.sum(axis=2) + 1)
-    firing[:, 0] = rates[:, 0, 1:]
+    firing[:, parents < 0] = rates[:, parents < 0, 1:]
     accuracies = single[1, :, 1] / single[:, :, 1].sum(axis=0)
     return LabelModel(totals[1] / totals.sum(), parents, firing, accuracies)
 

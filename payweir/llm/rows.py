@@ -47,11 +47,3 @@ def training_sample(
     chosen = F.broadcast(slots.agg(F.min("draw").alias("draw")))
     sample = drawn.join(chosen, [*per, "draw"]).withColumn("slot", F.struct(*per, "slot"))
     return first_per_key(sample, "slot", order).drop("slot")
-
-
-def sample_texts(documents: DataFrame, size: int) -> DataFrame:
-    """At most ``size`` distinct texts: those with the lowest hash, whatever the table's layout."""
-    drawn = documents.select(valid_text().alias("text"), F.xxhash64(whole_text()).alias("draw"))
-    lowest = drawn.select("draw").distinct().orderBy("draw").limit(size)
-    cut_off = lowest.agg(F.max("draw")).first()[0]
-    return first_per_key(drawn.where(F.col("draw") <= cut_off), "draw").select("text")

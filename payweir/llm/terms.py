@@ -1,6 +1,7 @@
 """Hashed words and word stems, and how to find those that go with a label."""
 
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +12,7 @@ from payweir.llm.arrays import mix, run_starts, split_words, text_slices
 
 STEM_BYTES = (4, 5, 6)
 MIN_SUPPORT = 2
+MAX_FORMS = 4
 
 # A term and the number of a text in its slice fit one sort key.
 _ROW_BITS = 20
@@ -22,70 +24,96 @@ def word_terms(words: Sequence[str]) -> np.ndarray:
     return _as_term(split_words(pa.array(words, pa.string())).hashes())
 
 
-def term_counts(texts: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
-    """The text number, term and count of each term that occurs in some non-null texts.
+class Uses(NamedTuple):
+    """An entry for each text, each distinct word in it and each of that word's terms.
+
+    ``counts`` says how often the word occurs. ``lengths`` alone has one entry per text: its words.
+    """
+
+    rows: np.ndarray
+    terms: np.ndarray
+    words: np.ndarray
+    counts: np.ndarray
+    lengths: np.ndarray
+
+    def where(self, chosen: np.ndarray) -> "Uses":
+        return Uses(*(entries[chosen] for entries in self[:-1]), self.lengths)
+
+    def distinct(self, keys: np.ndarray) -> tuple["Uses", np.ndarray]:
+        """One entry for each key and text, in that order, and how many each stands for."""
+        order = np.lexsort((self.rows, keys))
+        firsts = run_starts(keys[order], self.rows[order])
+        return self.where(order[firsts]), np.diff(firsts, append=len(order))
+
+
+def term_uses(texts: pa.Array, wanted: np.ndarray | None = None) -> Uses:
+    """The terms of some non-null texts.
 
     Given distinct ``wanted`` terms, only those count, and each is named by its position there.
     """
     may_be_wanted = np.full(1 << _FILTER_BITS, wanted is None)
     if wanted is not None:
         may_be_wanted[wanted & len(may_be_wanted) - 1] = True
-    found, done = [np.empty((3, 0), np.int64)], 0
+    found, lengths, done = [np.empty((4, 0), np.int64)], np.empty(len(texts), np.int64), 0
     for part in text_slices(texts):
-        words, keys = split_words(part), []
-        for stem in (None, *STEM_BYTES):
-            terms = _as_term(words.hashes(stem) + np.uint64(stem or 0))
+        words = split_words(part)
+        whole = _as_term(words.hashes())
+        for stem in (0, *STEM_BYTES):
+            terms = _as_term(words.hashes(stem) + np.uint64(stem)) if stem else whole
             at = np.flatnonzero(may_be_wanted.take(terms & len(may_be_wanted) - 1))
-            at = at[words.ends[at] - words.starts[at] >= (stem or 0)]
-            keys.append(terms[at] << _ROW_BITS | np.searchsorted(words.offsets, at, "right") - 1)
-        distinct, counts = np.unique(np.concatenate(keys), return_counts=True)
-        terms, rows = np.divmod(distinct, 1 << _ROW_BITS)
-        found.append(np.array([rows + done, terms, counts]))
+            at = at[words.ends[at] - words.starts[at] >= stem]
+            keys = whole[at] << _ROW_BITS | np.searchsorted(words.offsets, at, "right") - 1
+            distinct, firsts, counts = np.unique(keys, return_index=True, return_counts=True)
+            spelled, rows = np.divmod(distinct, 1 << _ROW_BITS)
+            found.append(np.array([rows + done, terms[at[firsts]], spelled, counts]))
+        lengths[done : done + len(part)] = np.diff(words.offsets)
         done += len(part)
-    rows, terms, counts = np.hstack(found)
+    uses = Uses(*np.hstack(found), lengths)
     if wanted is None:
-        return rows, terms, counts
+        return uses
     order = np.argsort(wanted)
-    position = order.take(np.searchsorted(wanted, terms, sorter=order), mode="clip")
-    is_wanted = wanted[position] == terms
-    return rows[is_wanted], position[is_wanted], counts[is_wanted]
+    position = order.take(np.searchsorted(wanted, uses.terms, sorter=order), mode="clip")
+    return uses._replace(terms=position).where(wanted[position] == uses.terms)
 
 
 def telling_terms(examples: DataFrame, min_precision: float, limit: int) -> tuple[np.ndarray, ...]:
     """The strongest terms of texts with a high ``label``, and their strengths, strongest first.
 
-    A term qualifies if the mean label of its texts reaches ``min_precision``. Each such text
-    adds to its strength, and the more so the more often it uses the term.
+    One use of a term may be incidental, but several words of one stem rarely are. So a text weighs
+    the square of how many it has, up to ``MAX_FORMS``. A term qualifies if the weighted mean label
+    of its texts reaches ``min_precision``, and its strength is their weighted sum.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             labels = batch["label"].to_numpy()
             for part in text_slices(batch["text"]):
-                rows, terms, counts = term_counts(part)
-                label, labels, firsts = labels[rows], labels[len(part) :], run_starts(terms)
+                uses = term_uses(part)
+                uses, forms = uses.distinct(uses.terms)
+                label, labels = _thousandths(labels[uses.rows]), labels[len(part) :]
+                weight, firsts = np.minimum(forms, MAX_FORMS) ** 2, run_starts(uses.terms)
                 yield pa.record_batch(
                     {
-                        "term": terms[firsts],
-                        "texts": np.diff(firsts, append=len(terms)),
-                        "support": np.add.reduceat(_thousandths(label), firsts),
-                        "strength": np.add.reduceat(_thousandths(label * np.log2(1 + counts)), firsts),
+                        "term": uses.terms[firsts],
+                        "weight": np.add.reduceat(weight, firsts),
+                        "support": np.add.reduceat(label, firsts),
+                        "strength": np.add.reduceat(label * weight, firsts),
                     }
                 )
 
     totals = (
-        examples.mapInArrow(count, "term bigint, texts bigint, support bigint, strength bigint")
+        examples.mapInArrow(count, "term bigint, weight bigint, support bigint, strength bigint")
         .groupBy("term")
-        .agg(*(F.sum(name).alias(name) for name in ("texts", "support", "strength")))
+        .agg(*(F.sum(name).alias(name) for name in ("weight", "support", "strength")))
         .where(F.round(F.col("support") / 1000) >= MIN_SUPPORT)
-        .where(F.col("support") / 1000 >= min_precision * F.col("texts"))
+        .where(F.col("strength") / 1000 >= min_precision * F.col("weight"))
     )
     best = totals.orderBy(F.desc("strength"), "term").limit(limit).toArrow()
     return best["term"].to_numpy(), best["strength"].to_numpy() / 1000
 
 
 def induce_lexicon(
-    examples: DataFrame, min_precision: float = 0.8, candidates: int = 50_000, per_text: int = 8
+    examples: DataFrame, min_precision: float = 0.7, candidates: int = 50_000, per_text: int = 4
 ) -> np.ndarray:
     """The terms that best explain the texts whose ``label`` is 1, strongest first.
 
@@ -96,11 +124,10 @@ def induce_lexicon(
 
     def nominate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, ranks, _ = term_counts(batch["text"], terms)
-            order = np.lexsort((ranks, rows))
-            rows, ranks = rows[order], ranks[order]
+            uses = term_uses(batch["text"], terms)
+            rows, ranks = np.unique([uses.rows, uses.terms], axis=1)
             best = np.searchsorted(rows, rows)
-            is_strong = 3 * strengths[ranks] >= strengths[ranks[best]]
+            is_strong = 2 * strengths[ranks] >= strengths[ranks[best]]
             is_early = np.arange(len(rows)) - best < per_text
             yield pa.record_batch({"rank": ranks[is_strong & is_early]})
 

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from payweir.llm.label_model import LabelModel, fit_label_model
 from payweir.llm.linear import fit_logistic, sigmoid
-from payweir.llm.rows import first_per_key, sample_texts, valid_text
-from payweir.llm.terms import induce_lexicon, telling_terms, term_counts, word_terms
+from payweir.llm.rows import first_per_key, training_sample, valid_text
+from payweir.llm.terms import Uses, induce_lexicon, telling_terms, term_uses, word_terms
 from payweir.workspace import materialize, releasing_shuffles
 
 # Abusive words, as one voter for each theme or language.
@@ -43,8 +43,11 @@ HINTS = {
     "exclaiming": r"[!?]{3}",
     "accusing": r"(?i)\b(?:you people|shut up|you(?:'re| are) (?:such|nothing|just))\b",
 }
+# Votes on the hits of all lexicons together: the fewest distinct words, the fewest uses of them,
+# and their least share of the text.
+POOLED = {"any": (1, 1, 0), "several": (2, 2, 0), "many": (3, 3, 0), "dense": (1, 2, 0.005)}
 INDUCED_VOTERS = 4
-MAX_VOTERS = 20
+MAX_VOTERS = 23
 
 _VOTER_PENALTY, _TERM_PENALTY = 0.02, 2.0
 # All unlabelled documents together weigh as much as the labelled ones, or as this many if more.
@@ -52,20 +55,32 @@ _LEAST_UNLABELLED_WEIGHT = 100
 
 
 class Voters(NamedTuple):
-    """Voter ``i`` sets bit ``i``. ``term_votes`` has the bits that each of ``terms`` sets."""
+    """Voter ``i`` sets bit ``i``: first the induced ones, then the pooled, then the written.
+
+    ``term_votes`` has the written voters' bits for each of ``terms``. Words with an induced term
+    are dealt among the induced voters by their hash, so that two of those never fire on one word.
+    """
 
     names: list[str]
     is_trusted: np.ndarray
     terms: np.ndarray
     term_votes: np.ndarray
+    is_induced: np.ndarray
     patterns: dict[int, str]
 
-    def vote(self, texts: pa.Array, rows: np.ndarray, terms: np.ndarray) -> np.ndarray:
-        """The bits of each text, given which ``rows`` have which ``terms``, by position."""
-        votes, in_lexicon = np.zeros(len(texts), np.int64), terms < len(self.terms)
-        np.bitwise_or.at(votes, rows[in_lexicon], self.term_votes[terms[in_lexicon]])
+    def vote(self, texts: pa.Array, uses: Uses) -> np.ndarray:
+        """The bits of each text, given its uses of a vocabulary that starts with ``terms``."""
+        votes, hits = np.zeros(len(texts), np.int64), uses.where(uses.terms < len(self.terms))
+        induced = self.is_induced[hits.terms] << hits.words % INDUCED_VOTERS
+        np.bitwise_or.at(votes, hits.rows, self.term_votes[hits.terms] | induced)
+        hits, _ = hits.distinct(hits.words)
+        distinct, total = (np.bincount(hits.rows, each, len(texts)) for each in (None, hits.counts))
+        for bit, (words, times, share) in enumerate(POOLED.values(), INDUCED_VOTERS):
+            fires = (distinct >= words) & (total >= times) & (total >= share * uses.lengths)
+            votes[fires] |= 1 << bit
         for bit, pattern in self.patterns.items():
-            votes[pc.match_substring_regex(texts, pattern).to_numpy(zero_copy_only=False)] |= 1 << bit
+            fires = pc.match_substring_regex(texts, pattern).to_numpy(zero_copy_only=False)
+            votes[fires] |= 1 << bit
         return votes
 
     def unpack(self, votes: np.ndarray) -> np.ndarray:
@@ -97,12 +112,9 @@ def fit_toxicity_model(
     Labels with a null id or mark are ignored, and of contradicting ones 'toxic' holds. Without
     any labels, or any documents, the written voters decide alone.
     """
+    given = labels.select("doc_id", (F.col("toxic").cast("int") > 0).cast("double").alias("label"))
     marks = materialize(
-        labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
-        .groupBy("doc_id")
-        .agg(F.max((F.col("toxic").cast("int") > 0).cast("double")).alias("label"))
-        .orderBy(F.xxhash64("doc_id"))
-        .limit(max_examples)
+        training_sample(given.dropna(), max_examples, "doc_id", order=F.desc("label")).drop("draw")
     )
     marked = documents.select("doc_id", valid_text().alias("text")).join(
         F.broadcast(marks), "doc_id", "left"
@@ -112,10 +124,9 @@ def fit_toxicity_model(
         examples = materialize(first_per_key(examples, "draw", F.desc("label")))
         voters = _assemble_voters(lexicons, patterns, induce_lexicon(examples))
         label_model = _model_votes(marked, voters)
+        texts = training_sample(documents.select(valid_text().alias("text")), max_examples, "text")
         sample = materialize(
-            sample_texts(documents, max_examples).withColumn(
-                "label", _probable_label(F.col("text"), voters, label_model)
-            )
+            texts.withColumn("label", _probable_label(F.col("text"), voters, label_model))
         )
         further, _ = telling_terms(sample, min_precision=0.5, limit=vocabulary_size)
     vocabulary = np.concatenate([voters.terms, np.setdiff1d(further, voters.terms)])
@@ -141,23 +152,28 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 def _assemble_voters(
     lexicons: Mapping[str, str], patterns: Mapping[str, str], induced: np.ndarray
 ) -> Voters:
-    lists = {name: word_terms(words.split()) for name, words in lexicons.items()}
-    lists |= {f"induced_{i}": induced[i::INDUCED_VOTERS] for i in range(INDUCED_VOTERS)}
-    names = [*lists, *patterns, *HINTS]
+    derived = [*(f"induced_{i}" for i in range(INDUCED_VOTERS)), *POOLED]
+    names = [*derived, *lexicons, *patterns, *HINTS]
     if len(names) > MAX_VOTERS:
         raise ValueError(f"The patterns of votes are tabulated for {MAX_VOTERS} voters at most.")
-    terms = np.unique(np.concatenate(list(lists.values())))
-    term_votes = sum(np.isin(terms, own) * (1 << bit) for bit, own in enumerate(lists.values()))
-    numbered = dict(enumerate([*patterns.values(), *HINTS.values()], len(lists)))
-    return Voters(names, ~np.isin(names, list(HINTS)), terms, term_votes, numbered)
+    lists = dict(
+        enumerate((word_terms(words.split()) for words in lexicons.values()), len(derived))
+    )
+    terms = np.unique(np.concatenate([induced, *lists.values()]))
+    term_votes = np.zeros(len(terms), np.int64)
+    for bit, listed in lists.items():
+        term_votes[np.isin(terms, listed)] |= 1 << bit
+    numbered = dict(enumerate([*patterns.values(), *HINTS.values()], len(derived) + len(lists)))
+    is_trusted = ~np.isin(names, list(HINTS))
+    return Voters(names, is_trusted, terms, term_votes, np.isin(terms, induced), numbered)
 
 
 def _votes(texts: pa.Array, voters: Voters) -> np.ndarray:
-    return voters.vote(texts, *term_counts(texts, voters.terms)[:2])
+    return voters.vote(texts, term_uses(texts, voters.terms))
 
 
 def _model_votes(marked: DataFrame, voters: Voters) -> LabelModel:
-    """Only the count of each pattern of votes is gathered; there are ``2 ** MAX_VOTERS`` at most."""
+    """Only counts of the patterns of votes are gathered: ``2 ** MAX_VOTERS`` at most."""
 
     @F.arrow_udf("bigint")
     def cast_votes(texts: pa.Array) -> pa.Array:
@@ -183,11 +199,11 @@ def _probable_label(text: Column, voters: Voters, label_model: LabelModel) -> Co
 
 def _features(texts: pa.Array, voters: Voters, vocabulary: np.ndarray) -> pa.ListArray:
     """For each text, the positions of the coefficients that apply to it."""
-    rows, terms, _ = term_counts(texts, vocabulary)
-    fired = voters.unpack(voters.vote(texts, rows, terms))
+    uses = term_uses(texts, vocabulary)
+    fired, (present, _) = voters.unpack(voters.vote(texts, uses)), uses.distinct(uses.terms)
     fixed_rows, fixed = np.nonzero(np.pad(fired, ((0, 0), (1, 0)), constant_values=1))
-    rows = np.concatenate([fixed_rows, rows])
-    columns = np.concatenate([fixed, 1 + len(voters.names) + terms]).astype(np.int32)
+    rows = np.concatenate([fixed_rows, present.rows])
+    columns = np.concatenate([fixed, 1 + len(voters.names) + present.terms]).astype(np.int32)
     offsets = np.append(0, np.cumsum(np.bincount(rows)))
     return pa.ListArray.from_arrays(offsets, columns[np.lexsort((columns, rows))])
 
@@ -205,12 +221,14 @@ def _train(sample: DataFrame, voters: Voters, vocabulary: np.ndarray) -> np.ndar
     def featurize(texts: pa.Array) -> pa.Array:
         return _features(texts, voters, vocabulary)
 
-    table = sample.select(F.xxhash64("text").alias("draw"), featurize("text"), "label").toArrow()
+    table = sample.select("draw", featurize("text"), "label").toArrow()
     _, features, labels = table.sort_by("draw").columns
-    # One imagined text for silence and one for each written voter give unheard voters a weight.
-    written = [i for i, name in enumerate(voters.names) if not name.startswith("induced_")]
-    imagined = [[0], *([0, 1 + i] for i in written)]
-    targets = np.concatenate([labels.to_numpy(), [0], voters.is_trusted[written]])
+    # An imagined text per written voter, and as many silent ones, give unheard voters a weight.
+    written = range(INDUCED_VOTERS + len(POOLED), len(voters.names))
+    imagined = [[0]] * len(written) + [[0, 1 + voter] for voter in written]
+    targets = np.concatenate(
+        [labels.to_numpy(), np.zeros(len(written)), voters.is_trusted[written]]
+    )
     features = pa.concat_arrays([*features.chunks, pa.array(imagined, features.type)])
     rows, columns, values = _sparse(features, voters)
     penalty = np.repeat([_VOTER_PENALTY, _TERM_PENALTY], [1 + len(voters.names), len(vocabulary)])

@@ -29,10 +29,14 @@ def test_label_model_recovers_accuracies_and_an_echo_without_labels():
     votes = (draw.random(rates.shape) < rates).astype(int)
     votes = np.column_stack([votes, votes[:, 4]])
     patterns, counts = np.unique(votes, axis=0, return_counts=True)
-    model = fit_label_model(patterns, counts, np.full(len(counts), np.nan), patterns.mean(axis=1), 200)
+    model = fit_label_model(
+        patterns, counts, np.full(len(counts), np.nan), patterns.mean(axis=1), 200
+    )
     assert model.parents[5] == 4 or model.parents[4] == 5
     assert model.prior == pytest.approx(0.3, abs=0.03)
-    assert model.accuracies == pytest.approx([truth[vote == 1].mean() for vote in votes.T], abs=0.06)
+    assert model.accuracies == pytest.approx(
+        [truth[vote == 1].mean() for vote in votes.T], abs=0.06
+    )
     assert np.mean((model.posterior(votes) > 0.5) == truth) > 0.95
 
 
@@ -71,7 +75,9 @@ def test_job_is_accurate_and_blind_to_held_out_labels(spark, sample_dir, tmp_pat
     truth = dict(rows_of(marks, "doc_id", "toxic"))
     result = rows_of(queries.toxicity_scores(spark, sample_dir))
     assert all(held == (zlib.crc32(b"%d" % i) % 4 == 2) for i, held, *_ in result)
-    pairs = np.array([(truth[i], predicted) for i, held, _, predicted in result if held and i in truth])
+    pairs = np.array(
+        [(truth[i], predicted) for i, held, _, predicted in result if held and i in truth]
+    )
     assert 2 * pairs.all(axis=1).sum() / pairs.sum() > 0.85
 
     flipped = F.expr("if(crc32(string(doc_id)) % 4 = 2, 1 - toxic, toxic)")
