@@ -1,6 +1,7 @@
 """The corpus operators as jobs over a data folder, with the settings used in production."""
 
 from collections.abc import Iterable
+from string import ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +33,21 @@ URL_RULES = (
     ("com", "/de/", "block"),
 )
 
+# What url_verdicts returns, as DuckDB SQL that tries every rule on every page.
+URL_VERDICTS_SQL = f"""
+WITH rules(domain, prefix, verdict) AS (VALUES {", ".join(map(str, URL_RULES))}),
+urls AS (
+    SELECT page_id,
+           translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
+                     '{ascii_uppercase}', '{ascii_uppercase.lower()}') AS host,
+           regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
+    FROM pages
+)
+SELECT page_id, host, path, domain || prefix AS rule, coalesce(verdict, 'allow') AS verdict
+FROM urls LEFT JOIN rules ON ends_with('.' || host, '.' || domain) AND starts_with(path, prefix)
+QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1
+"""
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")

@@ -1,13 +1,14 @@
 """Allow or block URLs by rules on hosts and paths, looked up in a sorted array of digests.
 
 Spark sorts the rules by their 64-bit xxhash and writes them in shards to shared storage. Each
-executor fetches the shards once, and its workers memory-map them, so a list of any length costs
-them no heap. Pages are judged where they lie, without a shuffle.
+executor fetches the shards once, and its workers memory-map them, so the list costs them no heap.
+Spark also spells out and hashes every rule that would fit a page. A vectorised binary search finds
+those digests, and the stored strings confirm them. Pages are judged where they lie, without a
+shuffle. Only a list too large to copy to every executor is joined to the pages instead.
 """
 
 import math
 from collections.abc import Iterator, Sequence
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,29 +16,19 @@ import pyarrow.compute as pc
 from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
 
 from payweir.llm.arrays import ranges
 from payweir.llm.rows import valid_text
+from payweir.primitives.joins import lookup
 from payweir.workspace import materialize, scratch_path
 
 SHARD_BYTES = 32 << 20
-MAX_INDEX_BYTES = 16 << 30
+MAX_INDEX_BYTES = 8 << 30
 
-# The seed of Spark's xxhash64 function.
-_DIGEST_SEED = 42
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
-class RuleIndex(NamedTuple):
-    """The shards' file names, and the extents of host and path beyond which no rule can fit."""
-
-    files: list[str]
-    max_labels: int
-    path_lengths: list[int]
-
-
 def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> DataFrame:
     """Add ``host``, ``path``, the deciding ``rule`` and the ``verdict`` to rows with a ``url``.
 
@@ -50,9 +41,20 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     verdict is ignored, and one without a path fits all paths. Repeated rows are all returned.
     Other columns are kept, unless named like the four added ones. No rows give no rows.
     """
+    entries = materialize(_distinct_rules(rules))
+    size, max_labels, path_lengths = entries.selectExpr(
+        "coalesce(sum(octet_length(rule) + 24), 0)",
+        "coalesce(max(size(split(host, '[.]'))), 1)",
+        "sort_array(collect_set(length(path)))",
+    ).first()
     host, path = (F.regexp_extract(valid_text("url"), _HOST_AND_PATH, part) for part in (1, 2))
     parts = pages.select(F.struct("*").alias("row"), _lower(host).alias("host"), path.alias("path"))
-    decided = parts.withColumn("decision", _decision(build_index(rules), "host", "path"))
+    possible, entries = _possible_rules(max_labels, path_lengths), entries.select("rule", "verdict")
+    if size <= MAX_INDEX_BYTES:
+        files = build_index(entries, math.ceil(size / SHARD_BYTES))
+        decided = _with_strongest_indexed(parts, possible, files)
+    else:
+        decided = _with_strongest_joined(parts, possible, entries)
     row = (
         F.col("row")
         .withField("host", F.col("host"))
@@ -63,30 +65,28 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     return decided.select(row.alias("row")).select("row.*")
 
 
-def build_index(rules: DataFrame) -> RuleIndex:
-    """Write the rules in the order of their digests, and offer the files to all executors."""
-    spark = rules.sparkSession
-    path = F.regexp_replace(valid_text("path"), "^(?=[^/])", "/")
-    entries = materialize(
-        rules.where("host != '' AND verdict IN ('allow', 'block')")
-        .groupBy(_lower(valid_text("host")).alias("host"), path.alias("path"))
-        .agg(F.max("verdict").alias("verdict"))
-        .withColumn("rule", F.concat("host", "path"))
-    )
-    size, max_labels, path_lengths = entries.selectExpr(
-        "coalesce(sum(octet_length(rule) + 24), 0)",
-        "coalesce(max(size(split(host, '[.]'))), 0)",
-        "sort_array(collect_set(length(path)))",
-    ).first()
-    if size > MAX_INDEX_BYTES:
-        raise ValueError(f"An index of {size} bytes is too large to copy to every executor.")
-    if not size:
-        return RuleIndex([], 0, [])
-    folder = scratch_path(spark)
+def rules_from_lines(lines: DataFrame, verdict: str = "block") -> DataFrame:
+    """Rules from the ``value`` lines of a published list of domains or URLs, or of a hosts file.
+
+    Schemes, addresses before a name, leading wildcards, queries, comments and blank lines go.
+    """
+    entry = r"^\s*(?:[0-9.:]+\s+(?=[^\s#]))?(?:\w+://)?(?:\*?\.)?([^\s/?#]*)([^\s?#]*)"
+    host, path = (F.regexp_extract("value", entry, part) for part in (1, 2))
+    rules = lines.select(host.alias("host"), path.alias("path"), F.lit(verdict).alias("verdict"))
+    return rules.where("host != ''")
+
+
+def build_index(entries: DataFrame, shards: int) -> list[str]:
+    """Write rules in the order of their digests, offer the files to all executors and name them."""
+    if not shards:
+        return []
+    spark = entries.sparkSession
+    # An executor that starts later fetches the files too, so they last as long as the application.
+    folder = scratch_path(spark, lasting=True)
     # The text writer stores its one value per shard byte for byte, on any file system.
     (
         entries.select(F.xxhash64("rule").alias("digest"), "rule", "verdict")
-        .repartitionByRange(math.ceil(size / SHARD_BYTES), "digest")
+        .repartitionByRange(shards, "digest")
         .mapInArrow(_serialize_shard, "shard binary")
         .select(F.col("shard").cast("string"))
         .write.mode("append")
@@ -95,15 +95,16 @@ def build_index(rules: DataFrame) -> RuleIndex:
     files = spark.read.text(folder).inputFiles()
     for file in files:
         spark.sparkContext.addFile(file)
-    return RuleIndex([file.rpartition("/")[2] for file in files], max_labels, path_lengths)
+    return [file.rpartition("/")[2] for file in files]
 
 
 def find_rules(shard: pa.RecordBatch, keys: pa.Array, digests: np.ndarray) -> tuple:
     """The positions of the keys that are rules of the shard, and those rules' verdicts."""
     stored = shard["digest"].to_numpy()
-    first = np.searchsorted(stored, digests, "left")
-    equal = np.searchsorted(stored, digests, "right") - first
-    probes, entries = np.repeat(np.arange(len(digests)), equal), shard.take(ranges(first, equal))
+    within = np.flatnonzero((stored[0] <= digests) & (digests <= stored[-1]))
+    first = np.searchsorted(stored, digests[within], "left")
+    equal = np.searchsorted(stored, digests[within], "right") - first
+    probes, entries = np.repeat(within, equal), shard.take(ranges(first, equal))
     confirmed = pc.equal(entries["rule"], keys.take(probes)).to_numpy(zero_copy_only=False)
     return probes[confirmed].tolist(), entries["verdict"].filter(confirmed).to_pylist()
 
@@ -112,6 +113,33 @@ def _lower(host: Column) -> Column:
     return F.translate(host, _CAPITALS, _CAPITALS.lower())
 
 
+def _distinct_rules(rules: DataFrame) -> DataFrame:
+    path = F.regexp_replace(valid_text("path"), "^(?=[^/])", "/")
+    return (
+        rules.where("host != '' AND verdict IN ('allow', 'block')")
+        .groupBy(_lower(valid_text("host")).alias("host"), path.alias("path"))
+        .agg(F.max("verdict").alias("verdict"))
+        .withColumn("rule", F.concat("host", "path"))
+    )
+
+
+def _possible_rules(max_labels: int, path_lengths: Sequence[int]) -> Column:
+    """Every string of a listed rule's extent that would fit a page, from weakest to strongest."""
+    domains = F.transform(
+        F.sequence(F.lit(1), F.lit(max_labels)),
+        lambda labels: F.call_function("substring_index", "host", F.lit("."), -labels),
+    )
+    fitting = F.filter(
+        F.lit(path_lengths).cast("array<int>"), lambda size: size <= F.length("path")
+    )
+
+    def under(domain: Column) -> Column:
+        return F.transform(fitting, lambda size: F.concat(domain, F.left("path", size)))
+
+    rules = F.flatten(F.transform(F.array_distinct(domains), under))
+    return F.array_sort(rules, lambda a, b: F.length(a) - F.length(b))
+
+
 def _serialize_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     if rows := list(batches):
         shard = pa.Table.from_batches(rows).sort_by("digest").combine_chunks()
@@ -126,30 +154,40 @@ def _mapped_shards(files: Sequence[str]) -> list[pa.RecordBatch]:
     return [pa.ipc.open_stream(file).read_next_batch() for file in mapped if file.size()]
 
 
-def _possible_rules(host: str, path: str, index: RuleIndex) -> list[str]:
-    """Every string that would be a fitting rule, from the weakest to the strongest."""
-    labels = host.rsplit(".", index.max_labels)[-index.max_labels :]
-    domains = [".".join(labels[-count:]) for count in range(1, len(labels) + 1)]
-    prefixes = [path[:length] for length in index.path_lengths if length <= len(path)]
-    return sorted((domain + prefix for domain in domains for prefix in prefixes), key=len)
-
-
-def _decision(index: RuleIndex, host: str, path: str) -> Column:
+def _with_strongest_indexed(parts: DataFrame, possible: Column, files: Sequence[str]) -> DataFrame:
     @F.arrow_udf("struct<rule: string, verdict: string>")
-    def decide(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        shards = _mapped_shards(index.files)
-        for hosts, paths in batches:
-            urls = zip(hosts.to_pylist(), paths.to_pylist())
-            possible = [_possible_rules(*url, index) for url in urls]
-            page = np.repeat(np.arange(len(hosts)), [len(keys) for keys in possible])
-            keys = [key for of_page in possible for key in of_page]
-            digests = np.array([xxh64_intdigest(key.encode(), _DIGEST_SEED) for key in keys], "<u8")
-            strings, verdicts = pa.array(keys, pa.string()), {}
+    def decide(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        shards = _mapped_shards(files)
+        for of_pages in batches:
+            keys, digests = of_pages.flatten().flatten()
+            verdicts = np.full(len(keys), None)
             for shard in shards:
-                verdicts.update(zip(*find_rules(shard, strings, digests.view("<i8"))))
-            decisions = [(None, None)] * len(hosts)
-            for probe in sorted(verdicts):
-                decisions[page[probe]] = (keys[probe], verdicts[probe])
-            yield pa.array(decisions, pa.struct({"rule": pa.string(), "verdict": pa.string()}))
-
-    return decide(host, path)
+                listed, found = find_rules(shard, keys, digests.to_numpy())
+                verdicts[listed] = found
+            hits, strongest = np.flatnonzero(verdicts), np.full(len(of_pages), -1)
+            np.maximum.at(strongest, pc.list_parent_indices(of_pages).to_numpy()[hits], hits)
+            chosen = pa.array(strongest, mask=strongest < 0)
+            columns = [keys.take(chosen), pa.array(verdicts, pa.string()).take(chosen)]
+            yield pa.StructArray.from_arrays(columns, ["rule", "verdict"])
+
+    # Spark cannot plan a Python function of nested lambdas; a generator keeps the two apart.
+    probes = F.explode(F.array(F.transform(possible, lambda key: F.struct(key, F.xxhash64(key)))))
+    return parts.withColumn("probes", probes).withColumn("decision", decide("probes"))
+
+
+def _with_strongest_joined(parts: DataFrame, possible: Column, entries: DataFrame) -> DataFrame:
+    """Each distinct URL is judged once. Hosts and URLs that very many pages share are salted."""
+    urls = materialize(parts.select("host", "path").distinct())
+    probes = urls.select(
+        "*",
+        F.xxhash64("host", "path").alias("spread"),
+        F.posexplode(possible).alias("strength", "rule"),
+    )
+    decisions = (
+        lookup(probes, entries, ["rule"], "spread")
+        .where("verdict IS NOT NULL")
+        .groupBy("host", "path")
+        .agg(F.max_by(F.struct("rule", "verdict"), "strength").alias("decision"))
+    )
+    pages = parts.withColumn("spread", F.xxhash64(F.to_json("row")))
+    return lookup(pages, decisions, ["host", "path"], "spread")

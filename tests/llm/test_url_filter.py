@@ -1,11 +1,14 @@
 import random
 import re
 
+import duckdb
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from payweir.llm import queries, url_filter
+from payweir.sources.tables import literal_table
+from tests.comparison import assert_same_table
 from tests.llm.made_up import documents, in_order, rows_of, with_clashing_columns
 
 COLUMNS = ("page_id", "host", "path", "rule", "verdict")
@@ -30,8 +33,9 @@ def brute_force(page_id: int, url: str | None, rules) -> tuple:
     return page_id, host, path, rule, verdict
 
 
-def test_sharded_index_matches_trying_every_rule(spark, monkeypatch):
-    monkeypatch.setattr(url_filter, "SHARD_BYTES", 2_000)
+@pytest.mark.parametrize("limit", ["SHARD_BYTES", "MAX_INDEX_BYTES"])
+def test_sharded_index_and_join_match_trying_every_rule(limit, strained_spark, monkeypatch):
+    monkeypatch.setattr(url_filter, limit, 2_000)
     draw = random.Random(1)
 
     def host(labels) -> str:
@@ -40,14 +44,22 @@ def test_sharded_index_matches_trying_every_rule(spark, monkeypatch):
     def path() -> str:
         return "/" + "".join(draw.choices("ab/é😀", k=draw.randint(0, 4)))
 
-    rules = [(host(["a", "ba", "org"]), path(), draw.choice(["allow", "block"])) for _ in range(300)]
-    urls = [
-        f"https://{host(['a', 'BA', 'org', 'xorg', 'É', ''])}{path()}{draw.choice(['', '?/a', '#b'])}"
-        for _ in range(1_000)
+    rules = [
+        (host(["a", "ba", "org"]), path(), draw.choice(["allow", "block"])) for _ in range(300)
+    ]
+    labels, endings = ["a", "BA", "org", "xorg", "É", ""], ["", "?/a", "#b"]
+    urls = [f"https://{host(labels)}{path()}{draw.choice(endings)}" for _ in range(1_000)]
+    urls += [
+        None,
+        "",
+        "org/a",
+        "://org",
+        "x://org?a://a/",
+        "x://org:80/",
+        "x://" + "a." * 50_000 + "org/",
     ]
-    urls += [None, "", "org/a", "://org", "x://org?a://a/", "x://org:80/", "x://" + "a." * 50_000 + "org/"]
     expected = in_order(brute_force(*page, rules) for page in enumerate(urls))
-    assert judged(spark, urls, rules) == expected
+    assert judged(strained_spark, urls, rules) == expected
 
 
 def test_equal_digests_are_told_apart_by_their_strings():
@@ -70,10 +82,24 @@ def test_empty_tables(spark):
     assert judged(spark, ["x://a/"], []) == [(0, "a", "/", None, "allow")]
 
 
-def test_an_oversized_index_is_refused(spark, monkeypatch):
-    monkeypatch.setattr(url_filter, "MAX_INDEX_BYTES", 10)
-    with pytest.raises(ValueError, match="too large"):
-        judged(spark, [], queries.URL_RULES)
+def test_rules_are_read_from_published_lists(spark):
+    # A made-up list in several of the usual styles.
+    lines = ["a.test", " 0.0.0.0 b.test # ads", "https://c.test/x?y", "*.d.test", "10.1.2.3 # lab"]
+    table = literal_table(spark, zip([*lines, "# comment", "", None]), "value string")
+    assert url_filter.rules_from_lines(table).select("host", "path").collect() == [
+        ("a.test", ""),
+        ("b.test", ""),
+        ("c.test", "/x"),
+        ("d.test", ""),
+        ("10.1.2.3", ""),
+    ]
+
+
+def test_job_matches_its_sql(spark, sample_dir):
+    with duckdb.connect() as connection:
+        connection.read_parquet(f"{sample_dir}/pages.parquet").create_view("pages")
+        expected = connection.sql(queries.URL_VERDICTS_SQL).to_arrow_table()
+    assert_same_table(queries.url_verdicts(spark, sample_dir), expected)
 
 
 def test_job_matches_brute_force_on_the_sample(spark, sample_dir):
