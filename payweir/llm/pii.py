@@ -5,7 +5,10 @@ seeds and all other identifier-like strings form a graph with the word patterns
 pattern is reliable as far as its instances are personal more often than chance, and an instance
 is as trustworthy as its best pattern. The two scores are iterated over the whole corpus, so that
 discovered identifiers vouch for further patterns (after Agichtein and Gravano, 2000, and Pantel
-and Pennacchiotti, 2006). Everything runs as Spark SQL.
+and Pennacchiotti, 2006).
+
+A string's own shape is a pattern too. It is reliable as far as it is how the corpus writes one
+kind of seed, which catches the mistyped card number among sound ones. Everything runs as Spark SQL.
 """
 
 from typing import NamedTuple
@@ -17,7 +20,6 @@ from payweir.llm import spans
 from payweir.llm.rows import document_key, packed, whole_text
 from payweir.llm.spans import let, running
 from payweir.primitives.joins import lookup
-from payweir.sources.tables import literal_table
 from payweir.workspace import materialize
 
 DISCOVERED = "identifier"
@@ -40,6 +42,7 @@ _TELLTALE = r"[@+0-9](?:(?<=@)|(?<=\+)[0-9]|(?<=[0-9])(?:[ ().-]{0,2}[0-9]){3})"
 # Imagined further instances, which keep rare patterns and tiny corpora from looking certain.
 _PATTERN_DOUBT = 2
 _CHANCE_DOUBT = 100
+_SETTLED = 1e-4
 
 
 class Bootstrap(NamedTuple):
@@ -84,36 +87,58 @@ def redact_personal_data(documents: DataFrame, bootstrap: Bootstrap = Bootstrap(
     return _with_spans(documents, bootstrap).select(F.inline(F.array(row)))
 
 
-def discover(graph: DataFrame, bootstrap: Bootstrap) -> DataFrame:
+def discover(instances: DataFrame, bootstrap: Bootstrap) -> DataFrame:
     """The ``value`` and ``confidence`` of the instances that reliable patterns reach.
 
-    ``graph`` has one row for each ``pattern`` and instance (``value``, ``is_seed``).
+    The stored ``instances`` have a ``value``, a ``kind`` and the word ``patterns`` around them.
     """
-    chance = graph.agg(F.count_if("is_seed") / (F.count("*") + _CHANCE_DOUBT)).first()[0]
+    is_seed = (F.col("kind") != DISCOVERED).alias("is_seed")
+    edges = instances.select("value", is_seed, F.explode("patterns").alias("pattern"))
+    graph = materialize(edges.distinct())
+    known = look_alikes = materialize(_look_alikes(instances, bootstrap))
     # Decimals add up alike in any order, so a pattern at the threshold cannot flicker.
-    personal = F.sum(F.expr("cast(if(is_seed, 1, coalesce(confidence, 0)) AS decimal(7, 6))"))
-    instances = F.count("*")
-    reliability = (personal - instances * chance) / ((instances + _PATTERN_DOUBT) * (1 - chance))
-    known, n_known = literal_table(graph.sparkSession, [], "value string, confidence double"), 0
+    belief = F.expr("cast(if(is_seed, 1, coalesce(confidence, 0)) AS decimal(7, 6))")
+    chance = -1.0
     for _ in range(bootstrap.iterations):
-        patterns = materialize(
+        tallies = materialize(
             lookup(graph, known, ["value"], spread_by="pattern")
             .groupBy("pattern")
-            .agg(reliability.alias("reliability"))
-            .where(F.col("reliability") >= bootstrap.min_reliability)
-        )
-        known = materialize(
-            lookup(graph.where("NOT is_seed"), patterns, ["pattern"], spread_by="value")
-            .where("reliability IS NOT NULL")
-            .groupBy("value")
-            .agg(F.max("reliability").alias("confidence"))
+            .agg(F.sum(belief).alias("personal"), F.count("*").alias("seen"))
         )
-        n_before, n_known = n_known, known.count()
-        if n_known == n_before:
+        personal, seen = tallies.agg(F.sum("personal"), F.sum("seen")).first()
+        earlier, chance = chance, float(personal or 0) / ((seen or 0) + _CHANCE_DOUBT)
+        if abs(chance - earlier) <= _SETTLED * chance:
             break
+        excess, most = F.col("personal") - F.col("seen") * chance, F.col("seen") * (1 - chance)
+        patterns = tallies.select("pattern", (excess / (most + _PATTERN_DOUBT)).alias("confidence"))
+        reliable = materialize(patterns.where(F.col("confidence") >= bootstrap.min_reliability))
+        reached = lookup(graph.where("NOT is_seed"), reliable, ["pattern"], spread_by="value")
+        known = materialize(_most_trusted(reached.select(*known.columns).union(look_alikes)))
     return known
 
 
+def _look_alikes(instances: DataFrame, bootstrap: Bootstrap) -> DataFrame:
+    """The other instances in a shape that most distinct seeds of some kind have."""
+    shape = F.regexp_replace(F.regexp_replace("value", "[0-9]", "9"), "[a-z]", "a")
+    shaped = materialize(instances.select("value", "kind").distinct().withColumn("shape", shape))
+    seeds, others = (shaped.where(f"kind {test} '{DISCOVERED}'") for test in ("!=", "="))
+    of_kind = F.broadcast(seeds.groupBy("kind").agg(F.count("*").alias("of_kind")))
+    shapes = materialize(
+        seeds.groupBy("kind", "shape")
+        .count()
+        .join(of_kind, "kind")
+        .groupBy("shape")
+        .agg(F.expr(f"max(count / (of_kind + {_PATTERN_DOUBT})) AS confidence"))
+        .where(F.col("confidence") >= bootstrap.min_reliability)
+    )
+    return _most_trusted(lookup(others, shapes, ["shape"], spread_by="value"))
+
+
+def _most_trusted(reached: DataFrame) -> DataFrame:
+    best = F.max("confidence").alias("confidence")
+    return reached.where("confidence IS NOT NULL").groupBy("value").agg(best)
+
+
 def _with_spans(documents: DataFrame, bootstrap: Bootstrap) -> DataFrame:
     """Each ``row`` with its ``spans``. Texts that cannot hold any are not shuffled."""
     mentions = materialize(
@@ -123,16 +148,14 @@ def _with_spans(documents: DataFrame, bootstrap: Bootstrap) -> DataFrame:
             "key",
             F.struct("start", "rank", "end", "kind").alias("span"),
             F.lower("value").alias("value"),
-            (F.col("kind") != DISCOVERED).alias("is_seed"),
+            "kind",
             _patterns(F.col("before"), F.col("after")).alias("patterns"),
             F.monotonically_increasing_id().alias("mention"),
         )
     )
-    graph = mentions.select("value", "is_seed", F.explode("patterns").alias("pattern")).distinct()
-    known = discover(materialize(graph), bootstrap)
     found = materialize(
-        lookup(mentions, known, ["value"], spread_by="mention")
-        .where("is_seed OR confidence IS NOT NULL")
+        lookup(mentions, discover(mentions, bootstrap), ["value"], spread_by="mention")
+        .where(f"kind != '{DISCOVERED}' OR confidence IS NOT NULL")
         .groupBy("key")
         .agg(spans.bare(F.sort_array(F.collect_set("span"))).alias("spans"))
     )
