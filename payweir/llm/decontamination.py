@@ -32,6 +32,7 @@ MAX_BROADCAST_BYTES = 32 << 20
 # A task indexes this much benchmark text at a time, and compares this many fingerprints at once.
 INDEXED_BYTES = 1 << 18
 COMPARISONS_AT_ONCE = 1 << 20
+WORDS_AT_ONCE = 1 << 15
 
 _MATCHES = "array<struct<item_id: bigint, first_word: bigint, n_words: bigint, similarity: double>>"
 _MATCH_FIELDS = {
@@ -160,7 +161,7 @@ class ItemIndex:
         self.lengths = np.diff(self.words.offsets)
         pairs = np.where(self.lengths >= rule.shingle_words, self.lengths - 1, 0)
         self.longest = int(pairs.max(initial=0))
-        votes = _running_votes(self.words, self.longest)
+        votes = _running_votes(self.words.hashes(), self.longest)
         self.groups, shortest = [], 1
         while shortest <= self.longest:
             limit = max(shortest + 1, shortest * 4 // 3)
@@ -173,7 +174,9 @@ class ItemIndex:
                 at = self.words.offsets[item] + offset
                 index = HammingIndex(_majority(votes[at], votes[at + window], window), rule.radius)
                 stride = shortest - window + 1
-                self.groups.append(_LengthGroup(window, stride, index, item.tolist(), offset.tolist()))
+                self.groups.append(
+                    _LengthGroup(window, stride, index, item.tolist(), offset.tolist())
+                )
             shortest = limit
 
     def matches(self, words: Words) -> Iterator[tuple[int, tuple]]:
@@ -193,14 +196,21 @@ class ItemIndex:
                 yield row, (self.ids[item], *best[1:], best[0])
 
     def _candidates(self, words: Words) -> dict[tuple[int, int], set[int]]:
-        """For a text and an item, the words at which a copy of the item may start."""
-        votes, found = _running_votes(words, self.longest), {}
-        for window, stride, index, items, offsets in self.groups:
-            probes = _majority(votes[:-window:stride], votes[window::stride], window)
-            for probe, stored in set(index.search(probes)):
-                at = probe * stride
-                row = int(words.offsets.searchsorted(at + window // 2, "right")) - 1
-                found.setdefault((row, items[stored]), set()).add(at - offsets[stored])
+        """For a text and an item, the words at which a copy of the item may start.
+
+        Very long texts are fingerprinted in stretches that overlap by the longest item.
+        """
+        hashes, found = words.hashes(), {}
+        for first in range(0, len(hashes), WORDS_AT_ONCE):
+            votes = _running_votes(
+                hashes[first : first + WORDS_AT_ONCE + self.longest], self.longest
+            )
+            for window, stride, index, items, offsets in self.groups:
+                probes = _majority(votes[:-window:stride], votes[window::stride], window)
+                for probe, stored in set(index.search(probes)):
+                    at = first + probe * stride
+                    row = int(words.offsets.searchsorted(at + window // 2, "right")) - 1
+                    found.setdefault((row, items[stored]), set()).add(at - offsets[stored])
         return found
 
     def _shingles(self, words: list[bytes]) -> Counter:
@@ -218,13 +228,13 @@ def weighted_jaccard(a: Counter, b: Counter) -> float:
     return shared / (weight(a) + weight(b) - shared)
 
 
-def _running_votes(words: Words, longest: int) -> np.ndarray:
+def _running_votes(hashes: np.ndarray, longest: int) -> np.ndarray:
     """For each bit, how many hashes of word pairs set it before each word.
 
     Counters are added several to a machine word. They overflow into each other, but differences
     of those words over ``longest`` pairs or fewer are exact.
     """
-    hashes, counter = words.hashes(), np.min_scalar_type(longest)
+    counter = np.min_scalar_type(longest)
     bits = np.unpackbits(mix(mix(mix(hashes[:-1]) + hashes[1:])).view(np.uint8))
     votes = np.zeros((len(bits) // 64 + 1, 64), counter)
     votes[1:] = bits.reshape(-1, 64)

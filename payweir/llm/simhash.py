@@ -28,6 +28,7 @@ from payweir.workspace import materialize
 SHINGLE_SEED = 42
 BLOCK_FINGERPRINTS = 32_768
 TALLIES_AT_ONCE = 1 << 21
+VOTERS_AT_ONCE = 1 << 14
 
 
 def near_duplicate_groups(
@@ -71,7 +72,10 @@ def fingerprint(text: Column, shingle_words: int = 4) -> Column:
         shifted = (islice(words, skip, None) for skip in range(min(shingle_words, len(words))))
         shingles = map(b" ".join, zip(*shifted))
         hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(SHINGLE_SEED)), "<u8")
-        votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
+        votes = np.zeros(64, np.uint32)
+        for first in range(0, len(hashes), VOTERS_AT_ONCE):
+            bits = np.unpackbits(hashes[first : first + VOTERS_AT_ONCE].view(np.uint8))
+            votes += bits.reshape(-1, 64).sum(axis=0, dtype=np.uint16)
         return np.packbits(votes > len(hashes) // 2).view("<i8").item()
 
     @F.arrow_udf("bigint")

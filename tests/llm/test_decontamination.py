@@ -32,11 +32,14 @@ def test_similarity_weighs_shingles_by_length_and_count():
     assert decontamination.weighted_jaccard(a, b) == 8 / (16 + 1 + 2)
 
 
-def test_items_of_any_length_are_found_at_any_offset(spark):
+def test_items_of_any_length_are_found_at_any_offset(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "WORDS_AT_ONCE", 997)
     lengths = [*range(5, 70), 300, 700]
     items = [prose(length, length, "cc") for length in lengths]
     cases = [(item, offset) for item in range(len(items)) for offset in range(13)]
-    texts = [f"{prose(offset, offset)} {items[item]} {prose(item, item % 3)}" for item, offset in cases]
+    texts = [
+        f"{prose(offset, offset)} {items[item]} {prose(item, item % 3)}" for item, offset in cases
+    ]
     matches = found(documents(spark, texts), benchmark(spark, items))
     for doc_id, (item, offset) in enumerate(cases):
         assert [tuple(match) for match in matches[doc_id]] == [(item, offset, lengths[item], 1.0)]

@@ -71,7 +71,9 @@ def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     assert kept.dtypes == table.dtypes
     assert rows_of(kept, "doc_id", "text") == in_order([(4, a), (None, b), (4, c), (7, None)])
     groups = rows_of(simhash.near_duplicate_groups(table), "doc_id", "component_id")
-    assert groups == in_order([(4, 4)] * 3 + [(9, 4), (None, 4), (7, 7), (8, 7)] + [(None, None)] * 2)
+    assert groups == in_order(
+        [(4, 4)] * 3 + [(9, 4), (None, 4), (7, 7), (8, 7)] + [(None, None)] * 2
+    )
 
 
 def test_empty_table(spark):
