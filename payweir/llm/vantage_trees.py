@@ -12,17 +12,20 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from payweir.llm.rows import first_per_key
+from payweir.primitives.tiles import tiled
 from payweir.workspace import materialize
 
-# Shards and blocks of queries are sized by their count of vector components.
-SHARD_COMPONENTS = 1 << 20
-BLOCK_COMPONENTS = 1 << 19
+# Shards and blocks of queries are sized by their count of vector components. Each is copied once
+# for each of the other, so they are as large as a task can comfortably hold.
+SHARD_COMPONENTS = 1 << 22
+BLOCK_COMPONENTS = 1 << 22
 LEAF_VECTORS = 256
-MIN_SHARDS = 4
+MIN_SHARDS = 6
 
 _QUERIES_AT_ONCE = 4096
 _ROUNDING = 1e-6
@@ -48,29 +51,19 @@ def nearest_neighbours(
     shards = max(_parts(vectors, SHARD_COMPONENTS), MIN_SHARDS)
     blocks = _parts(queries, BLOCK_COMPONENTS)
 
-    def one_of(parts: int) -> Column:
-        return F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int")
-
-    def each_of(parts: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
-
-    def tiles(table: DataFrame, shard: Column, block: Column):
-        placed = table.select("*", shard.alias("shard"), block.alias("block"))
-        return placed.groupBy("dimensions", "shard", "block")
-
     def search(block: pa.Table, shard: pa.Table) -> pa.Table:
         found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-        if len(block) and len(shard):
-            tree = VantageTree(*_as_arrays(shard))
-            for first in range(0, len(block), _QUERIES_AT_ONCE):
-                some = _as_arrays(block.slice(first, _QUERIES_AT_ONCE))
+        for dimensions in np.intersect1d(block["dimensions"], shard["dimensions"]):
+            alike = pc.field("dimensions") == dimensions
+            tree, asking = VantageTree(*_as_arrays(shard.filter(alike))), block.filter(alike)
+            for first in range(0, len(asking), _QUERIES_AT_ONCE):
+                some = _as_arrays(asking.slice(first, _QUERIES_AT_ONCE))
                 found.append(tree.search(*some, k, pruning_factor))
         return pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "score"])
 
     nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
-        tiles(queries, each_of(shards), one_of(blocks))
-        .cogroup(tiles(vectors, one_of(shards), each_of(blocks)))
+        tiled(queries, F.xxhash64("vec_id"), blocks, vectors, F.xxhash64("vec_id"), shards)
         .applyInArrow(search, "query_id bigint, vec_id bigint, score double")
         .select("query_id", F.row_number().over(nearest_first).alias("rank"), "vec_id", "score")
         .where(F.col("rank") <= k)
@@ -125,7 +118,9 @@ class VantageTree:
         lengths = np.hypot.reduce(vectors, axis=1, initial=0)
         self.longest = lengths.max()
         lift = np.sqrt(1 - (lengths / self.longest) ** 2)
-        self.root = self._build(np.column_stack([vectors / self.longest, lift]), np.arange(len(ids)))
+        self.root = self._build(
+            np.column_stack([vectors / self.longest, lift]), np.arange(len(ids))
+        )
 
     def _build(self, points: np.ndarray, rows: np.ndarray) -> "_Split | np.ndarray":
         if len(rows) <= LEAF_VECTORS:
@@ -157,11 +152,14 @@ class VantageTree:
                 gap = np.maximum(half.nearest - distances, distances - half.farthest) - _ROUNDING
                 enters = gap * factor <= best.radius(active) if roaming else is_own
                 if enters.any():
-                    yield from leaves(half.node, active[enters], (at_home & is_own)[enters], roaming)
+                    yield from leaves(
+                        half.node, active[enters], (at_home & is_own)[enters], roaming
+                    )
 
         # Home leaves come first, so that every radius is already tight when pruning starts.
+        everyone, all_at_home = np.arange(len(ids)), np.ones(len(ids), bool)
         for roaming in (False, True):
-            for rows, active in leaves(self.root, np.arange(len(ids)), np.ones(len(ids), bool), roaming):
+            for rows, active in leaves(self.root, everyone, all_at_home, roaming):
                 best.offer(active, self.ids[rows], self.vectors[rows])
         return best.found()
 

@@ -52,7 +52,9 @@ def test_a_larger_factor_scores_fewer_vectors(monkeypatch):
 
 def test_odd_rows(spark):
     broken = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]]
-    rows = [*enumerate(broken, 10), (None, [1.0, 1.0]), (4, [1.0, 2.0, 3.0]), (5, [-2.0]), (6, [-1.0])]
+    rows = [
+        *enumerate(broken, 10), (None, [1.0, 1.0]), (4, [1.0, 2.0, 3.0]), (5, [-2.0]), (6, [-1.0])
+    ]
     rows += [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [2.0, 1.0]), (2, [9.0, 9.0])]
     table = embeddings(spark, rows)
     expected = [(1, 1, 2, 2.0), (2, 1, 1, 2.0), (5, 1, 6, 2.0), (6, 1, 5, 2.0)]
@@ -69,6 +71,7 @@ def test_empty_tables(spark):
 def test_job_recalls_the_true_neighbours_of_the_sample(spark, sample_dir):
     table = queries.read_table(spark, sample_dir, "embeddings")
     ids, vectors = map(np.array, zip(*rows_of(table, "vec_id", "embedding")))
-    expected = {(query, *rest) for query, _, *rest in brute_force(ids, vectors, np.flatnonzero(ids % 20 == 0), 20)}
-    found = {(query, *rest) for query, _, *rest in rows_of(queries.similar_embeddings(spark, sample_dir))}
+    exact = brute_force(ids, vectors, np.flatnonzero(ids % 20 == 0), 20)
+    result = rows_of(queries.similar_embeddings(spark, sample_dir))
+    expected, found = ({(query, *rest) for query, _, *rest in rows} for rows in (exact, result))
     assert len(found) == len(expected) and len(found & expected) >= 0.9 * len(expected)
