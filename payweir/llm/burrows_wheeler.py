@@ -15,7 +15,7 @@ MAX_BLOCK_BYTES = 1 << POSITION_BITS
 
 
 def repeated_windows(text: np.ndarray, is_window: np.ndarray, length: int) -> np.ndarray:
-    """Mark the positions among ``is_window`` whose ``length`` bytes also start at an earlier one."""
+    """Mark the positions among ``is_window`` whose ``length`` bytes also start earlier."""
     rotations = sorted_rotations(text, length)
     common = bounded_common_prefixes(text[rotations - 1], length)
     runs = np.flatnonzero(common < length)

@@ -100,7 +100,9 @@ def bisect_exponent(totals: DataFrame, target: MixTarget) -> float:
     for _ in range(BISECTION_PASSES):
         trials = _try_exponents(totals, [low + (high - low) * i / steps for i in range(steps + 1)])
         overused = [trial.epochs * target.budget > target.max_epochs + 1e-9 for trial in trials]
-        even = [trial.entropy >= target.entropy * math.log(trial.sources) - 1e-12 for trial in trials]
+        even = [
+            trial.entropy >= target.entropy * math.log(trial.sources) - 1e-12 for trial in trials
+        ]
         too_high = [i for i in range(len(trials)) if not overused[i] and not even[i]]
         if not too_high:
             return high

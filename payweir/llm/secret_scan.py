@@ -116,7 +116,9 @@ def peak_entropy(value: Column, alphabet: str, window: int) -> Column:
             gone = F.get(codes, i - window)
             return let(codes[i], lambda entering: let(gone, lambda code: exchange(entering, code)))
 
-        empty = state(F.array_repeat(F.lit(0), len(alphabet)), F.lit(0.0), F.lit(None).cast("double"))
+        empty = state(
+            F.array_repeat(F.lit(0), len(alphabet)), F.lit(0.0), F.lit(None).cast("double")
+        )
         return F.aggregate(F.transform(codes, lambda _, i: i), empty, step).least
 
     characters = F.regexp_extract_all(value, F.lit(_any_of(alphabet)), 0)

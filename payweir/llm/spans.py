@@ -88,7 +88,9 @@ def redacted(text: Column, spans: Column) -> Column:
 
         def up_to_marker(span: Column, i: Column) -> Column:
             marker = F.concat(F.lit("["), F.upper(span.kind), F.lit("]"))
-            return F.when(span.start >= covered[i], F.concat(between(covered[i], span.start), marker))
+            return F.when(
+                span.start >= covered[i], F.concat(between(covered[i], span.start), marker)
+            )
 
         tail = F.substr(text, F.element_at(covered, -1) + 1)
         return F.concat(F.array_join(F.transform(found, up_to_marker), ""), tail)
@@ -96,7 +98,9 @@ def redacted(text: Column, spans: Column) -> Column:
     def of_spans(found: Column) -> Column:
         covered = running(F.array_prepend(found.end, 0), F.greatest)
         chunks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_CHUNK_CHARS}}}+"), 0)
-        rewritten = let(chunks, lambda parts: let(covered, lambda ends: rewrite(found, parts, ends)))
+        rewritten = let(
+            chunks, lambda parts: let(covered, lambda ends: rewrite(found, parts, ends))
+        )
         return F.when(F.size(found) > 0, rewritten).otherwise(text)
 
     return let(spans, of_spans)

@@ -3,9 +3,11 @@
 import pytest
 
 import corpus_pipeline
+from payweir.llm import __main__ as command_line
 from payweir.llm import queries
 from payweir.workspace import materialize
 from tests.llm.made_up import documents, edited, prose, rows_of, with_clashing_columns
+from tests.test_lost_executors import losing_shuffle_output
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 ITEM = prose(500, 30)
@@ -14,7 +16,9 @@ ITEM = prose(500, 30)
 def data_folder(spark, folder, rows) -> str:
     table = documents(spark, [(*row, len(row[1] or "")) for row in rows], SCHEMA)
     with_clashing_columns(table).write.parquet(f"{folder}/documents.parquet")
-    documents(spark, [ITEM], "item_id bigint, text string").write.parquet(f"{folder}/benchmark.parquet")
+    documents(
+        spark, [ITEM], "item_id bigint, text string"
+    ).write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)
 
 
@@ -36,7 +40,9 @@ def test_each_stage_takes_effect_and_spares_clean_documents(spark, tmp_path):
     folder = data_folder(spark, tmp_path, rows)
     docs = queries.read_table(spark, folder, "documents")
     types, ids = docs.dtypes, [row[0] for row in rows]
-    for (_, stage), dropped in zip(corpus_pipeline.STAGES, ([100, 101, 102], [0, 200, 201], [300], [])):
+    for (_, stage), dropped in zip(
+        corpus_pipeline.STAGES, ([100, 101, 102], [0, 200, 201], [300], [])
+    ):
         docs = materialize(stage(spark, docs, folder))
         for doc_id in dropped:
             ids.remove(doc_id)
@@ -52,8 +58,27 @@ def test_empty_corpus(spark, tmp_path):
     assert corpus_pipeline.run(spark, data_folder(spark, tmp_path, [])).collect() == []
 
 
-@pytest.mark.parametrize("job", [queries.personal_data, queries.leaked_secrets, queries.source_mixture])
+@pytest.mark.parametrize("job", [corpus_pipeline.run, queries.repeated_substrings])
+def test_lost_shuffle_output_and_another_layout_change_nothing(
+    job, spark, strained_spark, sample_dir
+):
+    with losing_shuffle_output(strained_spark, times=6, pause=1.5):
+        result = rows_of(job(strained_spark, sample_dir))
+    assert result == rows_of(job(spark, sample_dir))
+
+
+def test_a_job_runs_from_the_command_line(spark, tmp_path):
+    folder = data_folder(spark, tmp_path, [(7, ITEM, "aa", "small")])
+    command_line.main(["benchmark_contamination", "--data", folder, "--output", f"{folder}/out"])
+    assert rows_of(spark.read.parquet(f"{folder}/out"), "doc_id", "contaminated") == [(7, True)]
+
+
+@pytest.mark.parametrize(
+    "job", [queries.personal_data, queries.leaked_secrets, queries.source_mixture]
+)
 def test_jobs_meant_to_stay_in_the_jvm_run_no_python(job, spark, sample_dir, capsys):
     job(spark, sample_dir).explain()
     plan = capsys.readouterr().out
-    assert "Scan parquet" in plan and not any(word in plan for word in ("Python", "Arrow", "Pandas"))
+    assert "Scan parquet" in plan and not any(
+        word in plan for word in ("Python", "Arrow", "Pandas")
+    )

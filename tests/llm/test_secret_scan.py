@@ -13,7 +13,9 @@ from payweir.llm import queries, secret_scan
 from tests.llm.made_up import documents, in_order, prose, rows_of, with_clashing_columns
 
 PLAIN_FORMATS = {
-    "assign": (r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 2, 8),
+    "assign": (
+        r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 2, 8
+    ),
     "access": (r"AKIA[A-Z0-9]+", 0, 16),
     "hex": (r"[0-9a-f]+", 0, 32),
 }
@@ -51,14 +53,18 @@ def test_sliding_entropy_matches_recounting_each_window(spark):
 
     draw = random.Random(2)
     texts = ["".join(draw.choices("ab-]^"[: 1 + size % 5], k=size)) for size in range(60)]
-    peaks = documents(spark, texts).select("text", secret_scan.peak_entropy(F.col("text"), "ab-]^", 6))
+    peaks = documents(spark, texts).select(
+        "text", secret_scan.peak_entropy(F.col("text"), "ab-]^", 6)
+    )
     for text, peak in peaks.collect():
         windows = [entropy(text[i : i + 6]) for i in range(len(text) - 5)]
         assert peak == pytest.approx(max(windows, default=None), abs=1e-9)
 
 
 def test_random_strings_are_found_and_harmless_ones_excused(spark):
-    secrets = [RANDOM_KEY, "a" * 60 + RANDOM_KEY, "9F3A7C1E5B8D2046E1C7A9B3", "K7Q2M9X4ZP6W3RT8VN5JH1YD"]
+    secrets = [
+        RANDOM_KEY, "a" * 60 + RANDOM_KEY, "9F3A7C1E5B8D2046E1C7A9B3", "K7Q2M9X4ZP6W3RT8VN5JH1YD"
+    ]
     harmless = [
         "3f2b8c1e-7d4a-49e6-b05c-91a8e6d3c7f4",
         "QuickBrownFoxJumpsOverLazyDogs",
