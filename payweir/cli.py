@@ -136,7 +136,9 @@ def _run(parser: argparse.ArgumentParser, args: argparse.Namespace) -> None:
         choices["options"] = options
     if (policy := _policy(args)) != DEFAULT_POLICY:
         choices["policy"] = policy
-    refusals = {"settings": "trains no model", "options": "is not a stream", "policy": "takes no policy"}
+    refusals = {
+        "settings": "trains no model", "options": "is not a stream", "policy": "takes no policy"
+    }
     for name, what in refusals.items():
         if name in choices and name not in accepted:
             parser.error(f"{args.job} {what}")

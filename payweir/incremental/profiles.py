@@ -37,7 +37,9 @@ class AccountProfileStore:
         self.spark = spark
         self.accounts = KeyedTable(spark, f"{folder}/accounts", ["account"], _ACCOUNTS)
         self.pairs = AppendTable(spark, f"{folder}/pairs", "namedest string, nameorig string")
-        self.merged = AppendTable(spark, f"{folder}/merged_payments", "period string, digest binary")
+        self.merged = AppendTable(
+            spark, f"{folder}/merged_payments", "period string, digest binary"
+        )
 
     def merge(self, period: str, payments: DataFrame) -> None:
         """Add those of a period's clean payments that no earlier merge of that period has added.
@@ -60,13 +62,13 @@ class AccountProfileStore:
             self.merged.append(batch, new.select(F.lit(period).alias("period"), "digest"))
 
     def read(self) -> DataFrame:
-        spread = "sqrt(sent_squares / nullif(sent_count - 1, 0)) / 100"
+        spread = "if(sent_count > 1, sqrt(sent_squares / (sent_count - 1)) / 100, null)"
         return self.accounts.read(before=self.merged.next_batch()).selectExpr(
             "account",
             "sent_count",
             "sent_cents / 100 AS sent_total",
             "try_divide(sent_cents, 100 * sent_count) AS sent_mean",
-            f"CASE WHEN sent_min = sent_max THEN 0 WHEN sent_count > 1 THEN {spread} END AS sent_std",
+            f"if(sent_min = sent_max, 0, {spread}) AS sent_std",
             "sent_max",
             "received_count",
             "received_cents / 100 AS received_total",
@@ -78,8 +80,12 @@ def _summarise(payments: DataFrame, new_pairs: DataFrame) -> DataFrame:
     """The stored figures of each account, over one batch alone."""
     payments = payments.withColumn("cents", money.cents("amount"))
     roles = [
-        payments.selectExpr("nameorig AS account", "1 AS sent_count", "cents AS sent_cents", "amount"),
-        payments.selectExpr("namedest AS account", "1 AS received_count", "cents AS received_cents"),
+        payments.selectExpr(
+            "nameorig AS account", "1 AS sent_count", "cents AS sent_cents", "amount"
+        ),
+        payments.selectExpr(
+            "namedest AS account", "1 AS received_count", "cents AS received_cents"
+        ),
         new_pairs.selectExpr("namedest AS account", "1 AS unique_senders"),
     ]
     return (

@@ -195,7 +195,9 @@ def alert_log(
     """All alerts in the order of :func:`alert_queue`, each with the status just after it."""
     numbered = materialize(with_position(alerts, [], _newest_first(), "newer_alerts"))
     overshadowed = f"explode(sequence(newer_alerts - {recent - 1}, newer_alerts)) AS newer_alerts"
-    critical = numbered.where("severity = 'Critical'").selectExpr(overshadowed, "'critical' AS status")
+    critical = numbered.where("severity = 'Critical'").selectExpr(
+        overshadowed, "'critical' AS status"
+    )
     return numbered.join(critical.distinct(), "newer_alerts", "left").selectExpr(
         "newer_alerts + 1 AS queue_no",
         *ALERT_COLUMNS,

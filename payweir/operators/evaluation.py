@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from payweir.functions.numeric import ratio
 from payweir.operators.cleaning import drop_redelivered
 from payweir.primitives.histograms import density_histogram
+from payweir.primitives.joins import lookup
 from payweir.primitives.ordered import with_history, with_position
 from payweir.workspace import materialize
 
@@ -22,8 +23,9 @@ MODEL_PREFERENCE = ("logistic", "forest", "boosting", "weighted_boosting")
 TREE_MODELS = ("forest", "boosting", "weighted_boosting")
 
 # An inner point of a ROC curve is redundant when the step to it equals the step after it.
-_IS_ROC_CORNER = """all_frauds > 0 AND all_legits > 0
-    AND (thresholds_below IN (0, thresholds - 1) OR frauds != next_frauds OR legits != next_legits)"""
+_IS_ROC_CORNER = """all_frauds > 0 AND all_legits > 0 AND (
+    thresholds_below IN (0, thresholds - 1) OR frauds != next_frauds OR legits != next_legits
+)"""
 _NEARNESS = f"struct(abs(threshold - {DECISION_THRESHOLD}), -threshold)"
 
 

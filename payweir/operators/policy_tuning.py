@@ -39,7 +39,9 @@ def tune_policy(
         (Fraction(2 * limit.caught_count, limit.flagged_count + frauds), limit.threshold)
         for limit in sweep
     )
-    thorough = (limit.threshold for limit in sweep if limit.caught_count > MEDIUM_CATCHES_OVER * frauds)
+    thorough = (
+        limit.threshold for limit in sweep if limit.caught_count > MEDIUM_CATCHES_OVER * frauds
+    )
     return replace(policy, high=high, medium=min(high, max(thorough, default=0)))
 
 
@@ -49,5 +51,7 @@ def save_policy(spark: SparkSession, policy: RiskPolicy, folder: str) -> None:
     publish_json(choices, folder, "risk_policy")
 
 
-def load_policy(spark: SparkSession, folder: str, rules: Sequence[Rule] = DEFAULT_RULES) -> RiskPolicy:
+def load_policy(
+    spark: SparkSession, folder: str, rules: Sequence[Rule] = DEFAULT_RULES
+) -> RiskPolicy:
     return RiskPolicy(*spark.read.json(f"{folder}/risk_policy", _CHOICES).first(), rules)

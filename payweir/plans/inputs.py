@@ -71,7 +71,7 @@ def risk_scorer(
 def saved_models(
     run: TrainingRun, names: Sequence[str], folder: str, model_dir: str | None
 ) -> dict[str, PipelineModel]:
-    """The models in ``model_dir``. Without one they are first trained and saved under ``folder``."""
+    """The models in ``model_dir``. Without one they are trained and saved under ``folder``."""
     spark = run.matrix.sparkSession
     if model_dir:
         return {name: ModelStore(spark, model_dir).load(name) for name in names}

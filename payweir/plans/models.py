@@ -143,7 +143,9 @@ def behaviour_fraud_models(
         models = TrainingRun(train, settings, BEHAVIOUR_FEATURES).fit_and_save(
             ["logistic", "forest", "plain_isolation", "scaler"], ModelStore.under(spark, folder)
         )
-        test = scoring.with_decision(features.where("split_name = 'test'"), models["plain_isolation"])
+        test = scoring.with_decision(
+            features.where("split_name = 'test'"), models["plain_isolation"]
+        )
         for name in ("logistic", "forest"):
             test = scoring.with_fraud_probability(test, models[name], f"{name}_prob")
         outputs = ("logistic_prob", "forest_prob", "anomaly_score")

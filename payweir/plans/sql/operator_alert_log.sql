@@ -13,7 +13,8 @@ WITH logged AS (
 )
 SELECT row_number() OVER newest_first AS queue_no, *,
        queue_no <= 20 AS in_queue, queue_no <= 7 AS is_shown,
-       if(bool_or(severity = 'Critical') OVER (newest_first ROWS BETWEEN CURRENT ROW AND 3 FOLLOWING),
+       if(bool_or(severity = 'Critical')
+              OVER (newest_first ROWS BETWEEN CURRENT ROW AND 3 FOLLOWING),
           'critical', 'operational') AS system_status
 FROM logged
 WINDOW newest_first AS (ORDER BY alert_ts DESC, alert_type, entity)

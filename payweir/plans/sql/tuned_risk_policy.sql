@@ -27,7 +27,8 @@ WITH split AS (
     GROUP BY threshold
     HAVING frauds > 0
 ), limits AS (
-    SELECT coalesce(arg_max(threshold, (2 * caught / (flagged + frauds), threshold)), 70) AS high_limit,
+    SELECT coalesce(arg_max(threshold, (2 * caught / (flagged + frauds), threshold)), 70)
+               AS high_limit,
            least(high_limit, coalesce(max(threshold) FILTER (10 * caught > 9 * frauds), 40))
                AS medium_limit
     FROM sweep

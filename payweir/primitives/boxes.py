@@ -48,10 +48,7 @@ def points_in_boxes(
             candidates.append(whole_crowds.join(covering, "box_id"))
 
         parts = {axis: f"{axis}_part_{len(cell)}" for axis in axes}
-        spanned = [
-            f"explode(sequence({_part(axis, f'{axis}_from')}, {_part(axis, f'{axis}_to')})) AS {part}"
-            for axis, part in parts.items()
-        ]
+        spanned = [f"explode({_parts_spanned(axis)}) AS {part}" for axis, part in parts.items()]
         own = [f"{_part(axis, axis)} AS {part}" for axis, part in parts.items()]
         boxes = near.where(f"NOT ({covers})").selectExpr(*boxes.columns, *spanned)
         points = crowded.selectExpr(*points.columns, *own)
@@ -75,8 +72,13 @@ def _crowded_cells(points: DataFrame, cell: Sequence[str], axes: Sequence[str])
     return extents.where(F.col("crowd") > MAX_CELL_POINTS)
 
 
+def _parts_spanned(axis: str) -> str:
+    return f"sequence({_part(axis, f'{axis}_from')}, {_part(axis, f'{axis}_to')})"
+
+
 def _part(axis: str, value: str) -> str:
     """Which of the equal parts of the extent along an axis is nearest to a value."""
     low, high = f"{axis}_low", f"{axis}_high"
-    share = f"coalesce(try_divide(least(greatest({value}, {low}), {high}) - {low}, {high} - {low}), 0)"
+    nearest = f"least(greatest({value}, {low}), {high})"
+    share = f"coalesce(try_divide({nearest} - {low}, {high} - {low}), 0)"
     return f"least(int({share} * {CUTS_PER_AXIS}), {CUTS_PER_AXIS - 1})"

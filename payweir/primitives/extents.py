@@ -32,7 +32,8 @@ class Extent:
 
         def within(name: str) -> Column:
             spans = (cluster[f"{name}_span"] for cluster in self.clusters)
-            return in_ranges(name, (span for span in spans if None not in span), self._is_time[name])
+            known = (span for span in spans if None not in span)
+            return in_ranges(name, known, self._is_time[name])
 
         return reduce(and_, map(within, self._is_time))
 

@@ -33,7 +33,9 @@ def order_statistics(
 
     def values_of(numbers: Iterable[int]) -> DataFrame:
         entries = (F.struct(F.lit(n).alias("series"), series[n].alias("value")) for n in numbers)
-        return df.select(F.inline(F.array(*entries))).where("value IS NOT NULL AND NOT isnan(value)")
+        return df.select(F.inline(F.array(*entries))).where(
+            "value IS NOT NULL AND NOT isnan(value)"
+        )
 
     values = values_of(range(len(series)))
     first_cell = _INTEGER_CELL if dict(values.dtypes)["value"] == "bigint" else _MAGNITUDE_CELL

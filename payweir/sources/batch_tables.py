@@ -54,7 +54,9 @@ class StoredTable:
         A stream without its checkpoint counts from 0 again, so its batches would pass for repeats.
         """
         marker = f"{self.path}/_writer-"
-        owners = {path.rpartition("/_writer-")[2] for path in _matching_paths(self.spark, marker + "*")}
+        owners = {
+            path.rpartition("/_writer-")[2] for path in _matching_paths(self.spark, marker + "*")
+        }
         if owners - {writer_id}:
             raise LostCheckpointError(
                 f"{self.path} was written by query {min(owners - {writer_id})}. "
@@ -184,7 +186,10 @@ class KeyedTable(BatchTable):
         return self._latest(self.live_batches(before), matching, where).where("_kept").drop("_kept")
 
     def _latest(
-        self, batches: Sequence[int], matching: DataFrame | None = None, where: Column | str = "true"
+        self,
+        batches: Sequence[int],
+        matching: DataFrame | None = None,
+        where: Column | str = "true",
     ) -> DataFrame:
         """Each key's last row in some batches, even if it is a deletion."""
         stored = self.schema and StructType([*self.schema, StructField("_kept", BooleanType())])
@@ -197,7 +202,8 @@ class KeyedTable(BatchTable):
         if not batches[1:]:
             return rows
         newest = F.max_by(F.struct(*rows.columns), "batch").alias("newest")
-        return self._overlay(rows, scan(batches[1:]).groupBy(*self.key).agg(newest).select("newest.*"))
+        changes = scan(batches[1:]).groupBy(*self.key).agg(newest).select("newest.*")
+        return self._overlay(rows, changes)
 
     def _overlay(self, image: DataFrame, changes: DataFrame) -> DataFrame:
         """The image is usually far larger than the changes, so it is filtered, not regrouped."""

@@ -89,7 +89,9 @@ def alert_queue(job: StreamJob) -> Panel:
     tables = [
         job.keyed_table(name, rows, alerts.ALERT_KEY) for name, (rows, _) in detectors.items()
     ]
-    published = SnapshotTable(job.spark, job.path("alert_queue"), "queue_no int, alert_ts timestamp")
+    published = SnapshotTable(
+        job.spark, job.path("alert_queue"), "queue_no int, alert_ts timestamp"
+    )
 
     def queue_of(where: Column | str) -> DataFrame:
         return alerts.alert_queue(alerts.combine(table.read(where=where) for table in tables))

@@ -58,7 +58,7 @@ def ingest_feed(job: StreamJob, late_after: str = "10 minutes") -> PartitionedTa
 
 
 def _landed_name(spark: SparkSession, landing_dir: str) -> Column:
-    """A file's path within the landing folder. The parts in ``file_name=NAME/`` are one file NAME."""
+    """A file's path within the landing folder. The parts in ``file_name=NAME/`` count as NAME."""
     filesystem, location = hadoop_path(spark, landing_dir)
     above = rf"^[^/]*(?://[^/]*)?(?:/[^/]+){{{filesystem.makeQualified(location).depth()}}}/"
     within = F.regexp_replace("_metadata.file_path", above, "")

@@ -141,7 +141,8 @@ class StreamJob:
             with scratch_scope(self.spark):
                 handle(batch_rows, batch)
 
-        self._start(name, rows.writeStream.outputMode("update").foreachBatch(handle_and_tidy), writes)
+        writer = rows.writeStream.outputMode("update").foreachBatch(handle_and_tidy)
+        self._start(name, writer, writes)
 
     def _start(self, name: str, writer: DataStreamWriter, writes: Sequence[StoredTable]) -> None:
         checkpoint, interval = self.path(f"_checkpoints/{name}"), self.options.interval

@@ -85,7 +85,9 @@ def test_an_absent_feature_counts_as_zero(spark):
     rows = literal_table(spark, [(1,)], "is_off_hours int")
     custom = [Rule("abs(unheard_of) < 1", 2, "quiet"), Rule(F.col("also_absent") == 0, 1, "zero")]
     scored = rules.with_rule_scores(rows, [*rules.DEFAULT_RULES, *custom])
-    assert set(scored.columns) == {"is_off_hours", "rule_points", "rule_contribution", "risk_factors"}
+    assert set(scored.columns) == {
+        "is_off_hours", "rule_points", "rule_contribution", "risk_factors"
+    }
     assert scored.first().risk_factors == ["Transaction in off-hours window", "quiet", "zero"]
 
 

@@ -3,7 +3,6 @@ import statistics
 from datetime import date, datetime, timedelta, timezone
 
 import pytest
-from pyspark.sql import functions as F
 
 from payweir.functions import clock, money
 from payweir.functions.numeric import random_fraction, two_sided_normal_tail
@@ -52,7 +51,9 @@ def test_clock_is_utc_in_any_session_and_before_1970(strained_spark):
 
 def test_the_next_monday_is_strictly_later(strained_spark):
     monday = datetime(2025, 3, 10, tzinfo=timezone.utc)
-    instants = [monday - timedelta(microseconds=1), monday, datetime(1969, 12, 28, tzinfo=timezone.utc)]
+    instants = [
+        monday - timedelta(microseconds=1), monday, datetime(1969, 12, 28, tzinfo=timezone.utc)
+    ]
     table = literal_table(strained_spark, zip(instants), "ts timestamp")
     assert table.select(clock.utc_text(clock.next_monday("ts"))).collect() == [
         ("2025-03-10 00:00:00",),

@@ -85,7 +85,8 @@ def test_smote_interpolates_towards_true_neighbours(spark, monkeypatch, rare_lab
 def test_smote_adds_nothing_when_it_cannot_or_need_not(spark, labels):
     table = labelled(spark, np.eye(4, 2), labels)
     summary = split_summary(table.withColumn("split_name", F.lit("train")))
-    assert smote(table, XY).count() == summary.where("split_name = 'balanced'").first().row_count == 4
+    assert smote(table, XY).count() == 4
+    assert summary.where("split_name = 'balanced'").first().row_count == 4
 
 
 def test_scaler_keeps_rare_flags(spark):
@@ -125,7 +126,9 @@ def test_explanations_are_the_shapley_values_by_definition(spark, tmp_path, monk
     rng, names = np.random.default_rng(8), ["a", "b", "c", "unused"]
     vectors = rng.integers(0, 6, (150, 4)) * [1.0, 1, 1, 0]
     vectors[1] = vectors[0]
-    table = labelled(spark, vectors, vectors[:, 0] * vectors[:, 1] > rng.integers(0, 20, 150), names)
+    table = labelled(
+        spark, vectors, vectors[:, 0] * vectors[:, 1] > rng.integers(0, 20, 150), names
+    )
     store = ModelStore(spark, str(tmp_path))
     store.save("forest", classifiers.fit_forest(table, ModelSettings(forest_trees=5), names))
     nodes = {(tree, node.id): node for tree, node in store.tree_nodes("forest").collect()}
@@ -139,11 +142,15 @@ def test_explanations_are_the_shapley_values_by_definition(spark, tmp_path, monk
             goes_right = bool(vector[split.featureIndex] > split.leftCategoriesOrThreshold[0])
             return worth(vector, known, tree, children[goes_right])
         weights = [sum(nodes[tree, child].impurityStats) for child in children]
-        return np.average([worth(vector, known, tree, child) for child in children], weights=weights)
+        return np.average(
+            [worth(vector, known, tree, child) for child in children], weights=weights
+        )
 
     def shapley_value(vector, feature):
         sets = [set(order[: order.index(feature)]) for order in permutations(range(4))]
-        gains = (worth(vector, s | {feature}, t) - worth(vector, s, t) for s in sets for t in range(5))
+        gains = (
+            worth(vector, s | {feature}, t) - worth(vector, s, t) for s in sets for t in range(5)
+        )
         return np.mean(list(gains))
 
     scored = with_fraud_probability(table.where("txn_id < 9"), store.load("forest", names))

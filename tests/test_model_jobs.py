@@ -115,7 +115,9 @@ def assert_new_files_are_scored(result, data_dir, **_):
 
 
 def assert_behaviour_reveals_fraud(result, folder, data_dir, **_):
-    signals = stated("sender_history_signals", data_dir).merge(stated("device_location_changes", data_dir))
+    signals = stated("sender_history_signals", data_dir).merge(
+        stated("device_location_changes", data_dir)
+    )
     payments = stated("scoped_feed", data_dir).merge(signals).sort_values(["ts", "payment_id"])
     latest = payments[4 * len(payments) // 5 :].set_index("payment_id").sort_index()
     result = result.set_index("payment_id").sort_index()
@@ -241,7 +243,9 @@ def test_saved_models_score_the_held_out_payments(spark, sample_dir, analysis):
 
 
 def test_curves_agree_with_the_models_reported_metrics(spark, sample_dir, analysis, tmp_path):
-    table = models.holdout_model_curves(spark, sample_dir, str(tmp_path), model_dir=f"{analysis}/models")
+    table = models.holdout_model_curves(
+        spark, sample_dir, str(tmp_path), model_dir=f"{analysis}/models"
+    )
     points = table.toPandas().sort_values("point_no")
     predictions = pd.read_parquet(tmp_path / "test_predictions")
     roc = pd.read_parquet(tmp_path / "roc_curves").sort_values("point_no")
@@ -251,13 +255,19 @@ def test_curves_agree_with_the_models_reported_metrics(spark, sample_dir, analys
         rows, corners = predictions[predictions.model_name == name], roc[roc.model_name == name]
         assert curve.point_no.tolist() == list(range(rows.fraud_prob.nunique() + 1))
         assert (curve[cells].sum(axis=1) == len(rows)).all()
-        for area in (np.trapezoid(curve.recall, curve.fpr), pairwise_auc(rows.isfraud, rows.fraud_prob)):
+        for area in (
+            np.trapezoid(curve.recall, curve.fpr), pairwise_auc(rows.isfraud, rows.fraud_prob)
+        ):
             np.testing.assert_allclose(curve.roc_auc, area)
-        np.testing.assert_allclose(curve.average_precision, (curve.recall.diff() * curve.precision).sum())
+        np.testing.assert_allclose(
+            curve.average_precision, (curve.recall.diff() * curve.precision).sum()
+        )
         confusion = pd.crosstab(rows.predicted, rows.isfraud).to_numpy().ravel()[::-1]
         np.testing.assert_array_equal(curve[curve.is_default_cut][cells], [confusion])
         marks = ["threshold", "fpr", "is_operating_point"]
-        np.testing.assert_array_equal(curve[curve.on_roc_curve][marks].astype(float), corners[marks].astype(float))
+        np.testing.assert_array_equal(
+            curve[curve.on_roc_curve][marks].astype(float), corners[marks].astype(float)
+        )
     assert len(pd.read_parquet(tmp_path / "probability_histograms")) == 2 * 50
 
 
@@ -266,7 +276,9 @@ def test_every_high_payment_is_explained_by_the_saved_forest(spark, sample_dir,
     high = scoring.holdout_risk_scores(spark, sample_dir, **saved).where("is_flagged").toPandas()
     rows = scoring.high_risk_explanations(spark, sample_dir, **saved).toPandas()
     payments = rows.groupby("txn_id")
-    assert len(high) and all(sorted(ranks) == list(range(1, 32)) for _, ranks in payments.feature_rank)
+    assert len(high) and all(
+        sorted(ranks) == list(range(1, 32)) for _, ranks in payments.feature_rank
+    )
     probabilities = payments.contribution.sum() + payments.base_value.first()
     np.testing.assert_allclose(probabilities, payments.fraud_prob.first(), atol=1e-9)
     np.testing.assert_allclose(probabilities, high.sort_values("txn_id").ml_fraud_prob, atol=1e-4)

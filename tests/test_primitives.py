@@ -110,7 +110,9 @@ def test_the_matches_of_a_busy_account_are_spread_over_the_tasks(many_tasks):
 def test_an_extent_covers_its_rows_in_few_ranges_that_reach_the_scan(spark, capsys, monkeypatch):
     monkeypatch.setattr(extents, "MAX_RANGES", 3)
     table = materialize(spark.range(1000).selectExpr("id", "timestamp_seconds(id) AS ts"))
-    extent = extents.Extent(table.where("id IN (5, 8, 400, 900, 915)"), ["id", "ts"], F.expr("id div 10"))
+    extent = extents.Extent(
+        table.where("id IN (5, 8, 400, 900, 915)"), ["id", "ts"], F.expr("id div 10")
+    )
     nearby = table.where(extent.covers())
     assert sorted(row.id for row in nearby.collect()) == [5, 6, 7, 8, 400, *range(900, 916)]
     nearby.explain("formatted")

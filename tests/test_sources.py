@@ -153,7 +153,9 @@ def test_keyed_table_acts_as_a_dictionary_across_full_images(strained_spark, tmp
 def test_keyed_table_merges_in_tiers_and_retires_only_its_own_batches(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(batch_tables, "MERGE_EVERY", 2)
     monkeypatch.setattr(batch_tables, "GRACE_BATCHES", 1)
-    earlier_run, table = (KeyedTable(spark, str(tmp_path), ["key"], "key int, value int") for _ in "ab")
+    earlier_run, table = (
+        KeyedTable(spark, str(tmp_path), ["key"], "key int, value int") for _ in "ab"
+    )
     draw, expected = random.Random(3), {}
     for batch in range(8):
         changes = {draw.randrange(6): draw.randrange(3) for _ in range(3)}
@@ -213,7 +215,9 @@ def test_database_upsert_replaces_inserts_and_ignores_twice_staged_rows(spark, d
         database.read(spark, "notes", {"id": "bigint", "amount": "double"}, "id")
 
 
-def test_a_database_is_scored_once_per_payment_however_often_the_job_runs(spark, database, sample_dir):
+def test_a_database_is_scored_once_per_payment_however_often_the_job_runs(
+    spark, database, sample_dir
+):
     # Derby cannot compare the large text type that Spark gives it, so filters stay in Spark.
     database = Database(database.url, {"pushDownPredicate": "false"}, connections=2)
     database.append(nan_to_null(read_table(spark, sample_dir, "ledger")), "payments")

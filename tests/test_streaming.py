@@ -104,7 +104,9 @@ def test_landed_files_are_told_apart_by_folder_and_loaded_at_any_age(spark, tmp_
 @pytest.mark.parametrize("job", [streams.stream_throughput, streams.stream_feed_ingest])
 def test_tables_without_their_checkpoint_are_refused(job, spark, deliver, tmp_path):
     deliver(job, payment_feed=[payment(1)])
-    shutil.copytree(tmp_path / "out", tmp_path / "copy", ignore=shutil.ignore_patterns("_checkpoints"))
+    shutil.copytree(
+        tmp_path / "out", tmp_path / "copy", ignore=shutil.ignore_patterns("_checkpoints")
+    )
     with pytest.raises(LostCheckpointError, match="Restore its checkpoint"):
         job(spark, f"{tmp_path}/data", f"{tmp_path}/copy")
 
@@ -119,7 +121,10 @@ def alarming_replies(payment_id: int, classifier: str = "forest") -> list[dict]:
 
 @pytest.mark.parametrize(
     ("job", "column"),
-    [(streams.stream_period_kpis, "high_risk_count"), (streams.stream_daily_fraud_report, "flagged_count")],
+    [
+        (streams.stream_period_kpis, "high_risk_count"),
+        (streams.stream_daily_fraud_report, "flagged_count"),
+    ],
 )
 def test_a_resumed_stream_agrees_with_its_stored_scores(job, column, spark, deliver, tmp_path):
     deliver(job, payment_feed=[payment(1), payment(2)], model_calls=alarming_replies(1))
@@ -135,7 +140,8 @@ def test_the_policy_decides_what_batch_and_stream_flag(high, flagged, spark, del
     calls = alarming_replies(1, "boosting") + alarming_replies(2)
     raised = deliver(streams.stream_high_risk_alerts, policy, model_calls=calls, **tables)
     scores = scoring.feed_risk_scores(spark, f"{tmp_path}/data", **policy).where("is_flagged")
-    assert [row["payment_id"] for row in raised] == [row.payment_id for row in scores.collect()] == flagged
+    assert [row["payment_id"] for row in raised] == flagged
+    assert [row.payment_id for row in scores.collect()] == flagged
 
 
 def test_a_hot_pair_is_dealt_over_many_state_keys_and_still_counts_once(spark, tmp_path):
@@ -144,7 +150,9 @@ def test_a_hot_pair_is_dealt_over_many_state_keys_and_still_counts_once(spark, t
         feed = [payment(i, nameorig=sender, newbalancedest=500.0) for i, sender in senders]
         data_dir = made_up.write_tables(tmp_path / "data", payment_feed=feed)
         with StreamJob(spark, data_dir, f"{tmp_path}/out") as job:
-            profiles = job.keep_current("mules", mules.running_mule_profiles(job.feed()), ["namedest"])
+            profiles = job.keep_current(
+                "mules", mules.running_mule_profiles(job.feed()), ["namedest"]
+            )
             bursts = alerts.fan_in_bursts(job.feed(), window="5 minutes")
             bursts = job.keep_current("bursts", bursts, alerts.ALERT_KEY)
         for query in job.queries:
