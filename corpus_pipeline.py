@@ -5,11 +5,13 @@ but the last return the columns that they were given. The operators in ``payweir
 they treat nulls, repeated rows and empty tables.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from payweir.llm import decontamination, language, mixing, pii, simhash
 from payweir.llm.queries import read_table
-from payweir.workspace import materialize, releasing_shuffles
+from payweir.workspace import in_stages
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,9 +49,6 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents, storing each result as Parquet on shared storage."""
-    docs = read_table(spark, sf_dir, "documents")
-    with releasing_shuffles(spark):
-        for _, stage in STAGES:
-            docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    """Apply all stages to the folder's documents, each to the Parquet that the last one wrote."""
+    stages = [partial(stage, spark, sf_dir=sf_dir) for _, stage in STAGES]
+    return in_stages(read_table(spark, sf_dir, "documents"), stages)
