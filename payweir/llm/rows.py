@@ -18,9 +18,9 @@ def valid_text(column: str = "text") -> Column:
 
 def document_key() -> Column:
     """Tells documents apart even if ids repeat. Unlike a bare id, it joins when the id is null."""
-    return F.struct(
-        F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64(whole_text()).alias("text_hash")
-    )
+    # The cast gives it the very type of a stored key, so that a join need not shuffle it anew.
+    key = F.struct("doc_id", F.xxhash64(whole_text()))
+    return key.cast("struct<doc_id: bigint, text_hash: bigint>")
 
 
 def packed(documents: DataFrame) -> DataFrame:
