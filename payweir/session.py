@@ -27,7 +27,7 @@ DEFAULT_SETTINGS = {
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or reuse a session. Results do not depend on these settings; any session will do."""
+    """Start or reuse a session. Any other classic session gives the same results."""
     builder = SparkSession.builder.appName("payweir")
     if master:
         builder = builder.master(master)

@@ -14,6 +14,9 @@ from pyspark.sql.types import ArrayType
 
 from payweir.workspace import concurrently
 
+# Fields may hold line breaks, so a reader cannot split a part. Parts are kept small instead.
+CSV_PART_ROWS = 500_000
+
 # RFC 4180 quoting, with values kept exactly as they are.
 _CSV_DIALECT = {
     "header": True,
@@ -53,7 +56,7 @@ def publish_csv(
     arrays = [field for field in df.schema if isinstance(field.dataType, ArrayType)]
     flat = df.withColumns({field.name: F.to_json(field.name) for field in arrays})
     flat = flat.withColumnsRenamed(dict(headers or {}))
-    flat.write.options(**_CSV_DIALECT).csv(path, mode="overwrite")
+    flat.write.options(**_CSV_DIALECT, maxRecordsPerFile=CSV_PART_ROWS).csv(path, mode="overwrite")
     # With a null marker that never occurs, only a bare empty field is null and "" stays text.
     reader = df.sparkSession.read.options(**_CSV_DIALECT, multiLine=True, nullValue=uuid.uuid4())
     written = reader.schema(flat.schema).csv(path).toDF(*df.columns)

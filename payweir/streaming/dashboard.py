@@ -19,6 +19,7 @@ TRAFFIC_PANELS = {
     "category_share": monitoring.category_share,
 }
 
+_UNUSED = ("received_at", "oldbalanceorg", "newbalanceorig", "device_info", "place")
 _LEADERS = "account string, account_rank int, payment_count bigint, leader_pct double"
 
 Rollup = Callable[[DataFrame], DataFrame]
@@ -112,7 +113,7 @@ def alert_queue(job: StreamJob) -> Panel:
 
 
 def all_panels(job: StreamJob, banks: DataFrame) -> dict[str, BatchTable]:
-    job.deduplicate_inputs(payment_feed="payment_id", probes="probe_id")
+    job.deduplicate_inputs(_UNUSED, payment_feed="payment_id", probes="probe_id")
     return {
         "stream_throughput": throughput(job),
         **traffic_panels(job),

@@ -110,14 +110,16 @@ class StreamJob:
     def probes(self) -> DataFrame:
         return self.source("probes", "ts")
 
-    def deduplicate_inputs(self, **id_columns: str) -> None:
+    def deduplicate_inputs(self, unused: Sequence[str] = (), **id_columns: str) -> None:
         """Drop some tables' redelivered rows once, for all queries that are started afterwards.
 
-        Those read the distinct rows from a table of the job's, and need not each remember all ids.
+        Those read the distinct rows, less the ``unused`` columns, from a table of the job's. They
+        then need not each remember all ids.
         """
         for name, id_column in id_columns.items():
-            rows = drop_redelivered(self.source(name, "ts"), [id_column, "ts"])
-            table = StoredTable(self.spark, self.path(f"distinct_{name}"), self.source(name).schema)
+            rows = drop_redelivered(self.source(name, "ts").drop(*unused), [id_column, "ts"])
+            schema = self.source(name).drop(*unused).schema
+            table = StoredTable(self.spark, self.path(f"distinct_{name}"), schema)
             writer = rows.writeStream.format("parquet").option("path", table.path)
             self._start(f"distinct_{name}", writer, [table])
             stored = file_stream(self.spark).schema(table.schema).parquet(table.path)
