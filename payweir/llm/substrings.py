@@ -171,7 +171,7 @@ def _common_anchors(census: DataFrame, home: Column) -> DataFrame:
     that the anchors of one passage mostly agree on them.
     """
     needed = F.count("*") * CENSUS_ONE_IN / OCCURRENCES_PER_SHARD
-    shares = F.pow(8, F.floor(F.log2(needed) / 3)).cast("bigint")
+    shares = F.pow(8, F.round(F.log2(needed) / 3)).cast("bigint")
     return (
         census.groupBy("anchor")
         .agg(F.min(home).alias("home"), shares.alias("shares"))
