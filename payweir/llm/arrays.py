@@ -6,10 +6,14 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from xxhash import xxh64_intdigest
 
 # Texts are worked on in slices whose temporary arrays fit the processor's caches.
 SLICE_BYTES = 1 << 17
 
+# Words up to this length are hashed together, eight bytes at a time, and longer ones one by one.
+_LONG_WORD_BYTES = 32
+
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 _IS_WORD_BYTE = bytes(byte > 127 or chr(byte).isalnum() for byte in range(256))
@@ -89,12 +93,13 @@ class Words(NamedTuple):
         if first_bytes is not None:
             left = np.minimum(left, first_bytes)
         hashes = mix(chunks[starts] & _LOW_BYTES[np.minimum(left, 8)])
-        longer, done = np.flatnonzero(left > 8), 8
-        while len(longer):
+        longer = np.flatnonzero(left > 8)
+        for done in range(8, _LONG_WORD_BYTES, 8):
             chunk = chunks[starts[longer] + done] & _LOW_BYTES[np.minimum(left[longer] - done, 8)]
             hashes[longer] = mix(hashes[longer] + mix(chunk))
-            done += 8
-            longer = longer[left[longer] > done]
+            longer = longer[left[longer] > done + 8]
+        for word in longer:
+            hashes[word] = xxh64_intdigest(self.data[starts[word] : starts[word] + left[word]])
         return hashes
 
 

@@ -87,15 +87,19 @@ def find_secrets(
     )
 
 
-def peak_entropy(value: Column, alphabet: str, window: int) -> Column:
+def peak_entropy(value: Column, alphabet: str, window: int, enough: float = math.inf) -> Column:
     """The highest Shannon entropy, in bits, of any ``window`` characters; null if it has fewer.
 
     The entropy is ``log2(window) - sum(count * log2(count)) / window``. A step changes two counts,
-    and so two terms of that sum.
+    and so two terms of that sum. Counting stops at the first window that has ``enough`` bits,
+    which spares nearly all of a long encoded blob.
     """
     terms = [count * math.log2(count or 1) for count in range(window + 2)]
     gain = F.lit([after - before for before, after in zip(terms, terms[1:])])
 
+    def bits(total: Column) -> Column:
+        return math.log2(window) - total / window
+
     def state(counts: Column, total: Column, least: Column) -> Column:
         return F.struct(counts.alias("counts"), total.alias("total"), least.alias("least"))
 
@@ -114,7 +118,8 @@ def peak_entropy(value: Column, alphabet: str, window: int) -> Column:
                 return state(counts, total, F.when(i >= window - 1, F.least(old.least, total)))
 
             gone = F.get(codes, i - window)
-            return let(codes[i], lambda entering: let(gone, lambda code: exchange(entering, code)))
+            new = let(codes[i], lambda entering: let(gone, lambda code: exchange(entering, code)))
+            return F.when(bits(old.least) >= enough, old).otherwise(new)
 
         empty = state(
             F.array_repeat(F.lit(0), len(alphabet)), F.lit(0.0), F.lit(None).cast("double")
@@ -123,7 +128,7 @@ def peak_entropy(value: Column, alphabet: str, window: int) -> Column:
 
     characters = F.regexp_extract_all(value, F.lit(_any_of(alphabet)), 0)
     codes = F.transform(characters, lambda character: F.instr(F.lit(alphabet), character) - 1)
-    return math.log2(window) - let(codes, slide) / window
+    return bits(let(codes, slide))
 
 
 def _assigns_enough(assignment: Column) -> Column:
@@ -133,7 +138,7 @@ def _assigns_enough(assignment: Column) -> Column:
 def _looks_random(value: Column, classes: Sequence[CharacterClass]) -> Column:
     verdict = F.lit(False)
     for alphabet, window, min_bits in reversed(classes):
-        is_random = peak_entropy(value, alphabet, window) >= min_bits
+        is_random = peak_entropy(value, alphabet, window, min_bits) >= min_bits
         verdict = F.when(value.rlike(f"^{_any_of(alphabet)}++$"), is_random).otherwise(verdict)
     return verdict
 

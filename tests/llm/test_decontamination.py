@@ -60,6 +60,12 @@ def test_only_close_copies_count(spark):
     assert matches[0][0].similarity == 1 and 0.8 < matches[1][0].similarity < 1
 
 
+def test_very_long_words_count_to_their_last_letter(spark):
+    item = " ".join("x" * length for length in (7, 8, 9, 32, 33, 500_000))
+    matches = found(documents(spark, [f"so {item}", f"{item}y"]), benchmark(spark, [item]))
+    assert [len(matches[0]), len(matches[1])] == [1, 0]
+
+
 def test_a_large_benchmark_is_searched_in_parts(spark, monkeypatch):
     monkeypatch.setattr(decontamination, "MAX_BROADCAST_BYTES", 2_000)
     monkeypatch.setattr(decontamination, "INDEXED_BYTES", 500)
