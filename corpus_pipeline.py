@@ -1,8 +1,8 @@
 """From raw documents to a training mixture, in five stages.
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All
-but the last return the columns that they were given. The operators in ``payweir.llm`` say how
-they treat nulls, repeated rows and empty tables.
+but the last return exactly the columns that they were given, whatever their names. Every stage
+reads texts whole, accepts null ids, and gives no rows for no rows.
 """
 
 from functools import partial
@@ -15,27 +15,48 @@ from payweir.workspace import in_stages
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have no letters, or no clear language among those labelled."""
+    """Drop the documents that have no letters, or no clear language among those labelled.
+
+    Null and empty texts go, as do those on which two languages tie. A null ``lang`` only keeps a
+    document out of training. Repeated rows stay or go together.
+    """
     return language.drop_unidentified(docs, language.fit_language_model(docs))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of exact and near copies."""
+    """Keep the first document of each group of exact and near copies.
+
+    First means the smallest id, with null last and ties settled by content. Repeated rows become
+    one, and all null and blank texts form one group.
+    """
     return simhash.drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote an item of the folder's benchmark."""
+    """Drop the documents that quote an item of the folder's benchmark.
+
+    Null and empty texts stay, and null and empty items match nothing. Repeated rows stay or go
+    together.
+    """
     return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every document, with markers in place of its personal data."""
+    """Keep every document, with markers in place of its personal data.
+
+    ``n_chars`` follows a changed text. Null, empty and clean texts are untouched, and repeated rows
+    are all redacted alike.
+    """
     return pii.redact_personal_data(docs)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out large sources and repeat small ones; there is one row for each use of a document."""
+    """Thin out large sources and repeat small ones; there is one row for each use of a document.
+
+    Adds or replaces ``n_tokens``, ``weight``, ``epoch`` and ``position``. Null is a source like any
+    other, equal sources weigh the same, and null and blank texts go. Repeated rows stay or go
+    together.
+    """
     return mixing.mix_sources(docs)
 
 
