@@ -21,7 +21,7 @@ from payweir.workspace import checkpoint
 MAX_ROWS_PER_TRAINING_TASK = 1_000_000
 # Each row visits hundreds of trees per pass, so even a small table is worth spreading.
 MIN_FOREST_TASKS = 8
-MIN_ROWS_PER_LOGISTIC_TASK = 20_000
+MIN_ROWS_PER_LOGISTIC_TASK = 50_000
 
 
 class MissingClassError(ValueError):

@@ -70,7 +70,7 @@ def _carried_state(
     totals: Mapping[str, Column],
 ) -> DataFrame:
     """For each piece of a group that was cut, the state left by the group's other pieces."""
-    pieces = _at_slice_ends(sliced, group).groupBy("_slice", *group).agg(
+    pieces = _possibly_cut(sliced, group).groupBy("_slice", *group).agg(
         *(F.expr(f"sum({name}) AS {name}") for name in (*sums, *totals)),
         *(F.expr(f"max_by({name}, nvl2({name}, _row, null)) AS {name}") for name in latest),
     )
@@ -90,16 +90,13 @@ def _carried_state(
     )
 
 
-def _at_slice_ends(sliced: DataFrame, group: Sequence[str]) -> DataFrame:
-    """The rows of each slice's first and last group, the only ones that a cut can split."""
+def _possibly_cut(sliced: DataFrame, group: Sequence[str]) -> DataFrame:
+    """The rows of the groups that open a slice, the only ones that a cut can have split."""
     if not group:
         return sliced
-    piece = F.struct("_slice", *group)
-    ends = sliced.groupBy("_slice").agg(
-        F.array(F.min_by(piece, "_row"), F.max_by(piece, "_row")).alias("ends")
-    )
-    outer_pieces = F.broadcast(ends.select(F.inline("ends")))
-    return join_null_safe(sliced, outer_pieces, ["_slice", *group], "left_semi")
+    # The low 33 bits of a row's number count from 0 within its slice.
+    openers = sliced.where(f"_row % {2**33} = 0").select(*group)
+    return join_null_safe(sliced, F.broadcast(openers), group, "left_semi")
 
 
 def with_position(
