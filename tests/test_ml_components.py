@@ -154,7 +154,11 @@ def test_explanations_are_the_shapley_values_by_definition(spark, tmp_path, monk
         return np.mean(list(gains))
 
     scored = with_fraud_probability(table.where("txn_id < 9"), store.load("forest", names))
-    found = explanations.explain_forest(scored, store.tree_nodes("forest"), names).toPandas()
+    # MLlib can store a weight for a node that is not that of its children, as for these roots.
+    stale = F.expr("if(nodeData.id = 0, array(1D, 2D), nodeData.impurityStats)")
+    stored = store.tree_nodes("forest")
+    stored = stored.withColumn("nodeData", stored.nodeData.withField("impurityStats", stale))
+    found = explanations.explain_forest(scored, stored, names).toPandas()
     assert len(found) == 9 * 4 and not found.contribution[found.feature == "unused"].any()
     for txn_id, rows in found.sort_values("feature").groupby("txn_id"):
         expected = [shapley_value(vectors[txn_id], feature) for feature in range(4)]
