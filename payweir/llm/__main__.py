@@ -18,6 +18,9 @@ JOBS = {
         queries.leaked_secrets,
         queries.toxicity_scores,
         queries.similar_embeddings,
+        queries.embedding_clusters,
+        queries.document_token_counts,
+        queries.tokenizer_alignment,
         queries.source_mixture,
     )
 }

@@ -51,10 +51,34 @@ def bounded_cuts(sizes: np.ndarray, limit: int) -> Iterator[slice]:
         first = stop
 
 
-def text_slices(texts: pa.Array, row_bytes: int = 1) -> Iterator[pa.Array]:
-    """Non-null texts in slices of about ``SLICE_BYTES``, counting ``row_bytes`` more per text."""
+def segment_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The sum of the whole numbers from each offset up to the next."""
+    return np.diff(np.concatenate([[0], np.cumsum(values)])[offsets])
+
+
+def text_slices(texts: pa.Array, row_bytes: int = 1, limit: int = 0) -> Iterator[pa.Array]:
+    """Non-null texts in slices of about ``limit`` or ``SLICE_BYTES``, with ``row_bytes`` each."""
     sizes = pc.binary_length(texts).to_numpy() + row_bytes
-    return (texts[cut] for cut in bounded_cuts(sizes, SLICE_BYTES))
+    return (texts[cut] for cut in bounded_cuts(sizes, limit or SLICE_BYTES))
+
+
+def joined_bytes(texts: pa.Array) -> tuple[pa.Buffer, np.ndarray]:
+    """Non-null strings as one buffer, which is not a copy, and their offsets in it."""
+    texts = texts.cast(pa.large_binary())
+    _, offsets, data = texts.buffers()
+    offsets = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    return data[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
+def one_row(**fields: pa.Scalar | pa.Array | np.ndarray) -> pa.Table:
+    """A table of one row, in which arrays become lists."""
+
+    def column(value: pa.Scalar | pa.Array | np.ndarray) -> pa.Array:
+        if isinstance(value, pa.Scalar):
+            return pa.repeat(value, 1)
+        return pa.ListArray.from_arrays([0, len(value)], value)
+
+    return pa.table({name: column(value) for name, value in fields.items()})
 
 
 def eight_bytes_at(data: bytes) -> np.ndarray:

@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payweir.llm import (
+    alignment,
+    clustering,
     decontamination,
     language,
     mixing,
@@ -15,14 +17,19 @@ from payweir.llm import (
     simhash,
     spans,
     substrings,
+    token_counts,
     toxicity,
     url_filter,
     vantage_trees,
 )
+from payweir.llm.vocabularies import load_vocabulary
 from payweir.sources.tables import literal_table
 
 TOXIC_FROM = 0.3
 ONE_QUERY_IN = 20
+CONTEXT_TOKENS = 512
+BYTE_LEVEL_TOKENIZER = "byte_bpe_50k.json"
+PIECE_TOKENIZER = "piece_bpe_32k.model"
 
 # Host, path and verdict of the crawl's rules.
 URL_RULES = (
@@ -132,6 +139,39 @@ def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return vantage_trees.nearest_neighbours(queries, vectors)
 
 
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's cluster of 16 after three rounds of k-means, and how tight the clusters are."""
+    vectors = clustering.quantise(read_table(spark, data_dir, "embeddings"))
+    members, centroids = clustering.cluster_vectors(vectors)
+    clusters = centroids.selectExpr(
+        "cluster",
+        "inertia AS cluster_inertia",
+        "if(every(inertia IS NOT NULL) OVER (), try_sum(inertia) OVER (), null) AS inertia",
+        "sha2(array_join(centroid, ','), 256) AS centroid_sha256",
+    )
+    described = members.join(F.broadcast(clusters), "cluster")
+    return described.select(*members.columns, *clusters.columns[1:])
+
+
+def document_token_counts(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """How many tokens each document has, and whether they overflow a context of 512."""
+    vocabulary = load_vocabulary(spark, BYTE_LEVEL_TOKENIZER, tokenizer_dir)
+    counted = token_counts.count_tokens(read_table(spark, data_dir, "documents"), vocabulary)
+    over_limit = (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit")
+    return counted.select("doc_id", "n_bytes", "n_tokens", over_limit)
+
+
+def tokenizer_alignment(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """How two tokenizers' tokens line up in each document, and how usual those links are."""
+    files = (BYTE_LEVEL_TOKENIZER, PIECE_TOKENIZER)
+    a, b = (load_vocabulary(spark, file, tokenizer_dir) for file in files)
+    return alignment.score_alignments(read_table(spark, data_dir, "documents"), a, b)
+
+
 def _is_held_out() -> Column:
     """A fixed quarter of the ids is kept from training, so that models can be judged on it."""
     return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2).alias("held_out")

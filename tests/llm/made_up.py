@@ -46,3 +46,14 @@ def rows_of(table, *columns) -> list[tuple]:
 
 def in_order(rows) -> list[tuple]:
     return sorted(rows, key=repr)
+
+
+def tricky_texts(count: int, seed: int = 0) -> list[str]:
+    """Strings of the parts at which tokenizers' rules for cutting words meet."""
+    parts = [
+        *" \t\n\r\x00\x1c\x85\xa0\u2003\u3000'!.,09a\xe9\u0301\xb2\u4e2d\U0001f600\ufffd",
+        *"'s 't 're 've 'm 'll 'd 'S 'l 'r the ing <|endoftext|> <|endof <s> </s> <0x41>".split(),
+        *["  ", " ", " ", " the", "\U00010d4a", "\U000323b0", "\ua7ce"],
+    ]
+    draw = random.Random(seed)
+    return ["".join(draw.choices(parts, k=draw.randrange(12))) for _ in range(count)]
