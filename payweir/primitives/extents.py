@@ -2,12 +2,14 @@
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from itertools import chain, repeat
 from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_RANGES = 16
+MAX_STRETCHES = 4096
 
 
 class Extent:
@@ -15,27 +17,39 @@ class Extent:
 
     The columns hold whole numbers or timestamps. ``clustered_by`` must have few values, such as
     the hours of the calendar, since one row for each is gathered. It keeps a few late rows from
-    stretching a range over everything in between.
+    stretching a range over everything in between. Without it, the clusters are stretches of the
+    first column, made as long as it takes to have ``MAX_STRETCHES`` at most.
     """
 
     def __init__(self, rows: DataFrame, columns: Sequence[str], *clustered_by: Column | str):
         self._is_time = {name: dict(rows.dtypes)[name] == "timestamp" for name in columns}
 
-        def span(name: str) -> Column:
-            value = F.unix_micros(name) if self._is_time[name] else F.col(name)
-            return F.array(F.min(value), F.max(value)).alias(f"{name}_span")
+        def number(name: str) -> Column:
+            return F.unix_micros(name) if self._is_time[name] else F.col(name).cast("bigint")
 
-        self.clusters = rows.groupBy(*clustered_by).agg(*map(span, columns)).collect()
+        spans = [F.array(F.min(number(n)), F.max(number(n))).alias(f"{n}_span") for n in columns]
+        if clustered_by:
+            self.clusters = rows.groupBy(*clustered_by).agg(*spans).collect()
+            return
+        # A stretch of 32 bits of microseconds is a little over an hour.
+        for bits in range(32 if self._is_time[columns[0]] else 0, 64, 12):
+            stretches = rows.groupBy(F.shiftright(number(columns[0]), bits))
+            self.clusters = stretches.agg(*spans).take(MAX_STRETCHES + 1)
+            if len(self.clusters) <= MAX_STRETCHES:
+                return
 
-    def covers(self) -> Column:
-        """True for the rows without nulls. Parquet answers it from its files' and pages' bounds."""
+    def covers(self, reach: int = 0) -> Column:
+        """True for the rows without nulls. Parquet answers it from its files' and pages' bounds.
 
-        def within(name: str) -> Column:
+        ``reach`` widens the first column's ranges by so many units or microseconds.
+        """
+
+        def within(name: str, margin: int) -> Column:
             spans = (cluster[f"{name}_span"] for cluster in self.clusters)
-            known = (span for span in spans if None not in span)
+            known = ((low - margin, high + margin) for low, high in spans if low is not None)
             return in_ranges(name, known, self._is_time[name])
 
-        return reduce(and_, map(within, self._is_time))
+        return reduce(and_, map(within, self._is_time, chain([reach], repeat(0))))
 
 
 def in_ranges(name: str, spans: Iterable[Sequence[int]], is_time: bool = False) -> Column:

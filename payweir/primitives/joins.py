@@ -34,7 +34,7 @@ def lookup(
     Hot keys are found on a hash sample of ``census``: ``rows`` itself, or a cheaper DataFrame
     that has all its keys. The sample affects the balance of the tasks and never the result.
     """
-    if _is_broadcast_by_spark(table):
+    if is_small(table):
         joined = rows.join(table, list(on), "left")
     else:
         census = rows if census is None else census
@@ -103,10 +103,10 @@ def _narrowed(table: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFrame
     table would otherwise shuffle the whole table.
     """
     keys = rows.select(*on).distinct()
-    return table.join(keys, list(on), "left_semi") if _is_broadcast_by_spark(keys) else table
+    return table.join(keys, list(on), "left_semi") if is_small(keys) else table
 
 
-def _is_broadcast_by_spark(table: DataFrame) -> bool:
+def is_small(table: DataFrame) -> bool:
     """The planner's own test: is the estimated size within ``autoBroadcastJoinThreshold``?"""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit

@@ -1,39 +1,39 @@
 """Parquet tables that a single writer updates in numbered batches.
 
 Writing a batch again after a failure never doubles its rows, and earlier batches stay readable
-meanwhile. A table removes the batches that it has written itself some time after they are
-superseded. For those of earlier runs, :meth:`BatchTable.live_batches` tells a retention job which
-ones are still read.
+meanwhile. A table removes the folders that it has written itself some time after they are
+superseded. Those of earlier runs stay, and ``superseded_folders`` lists them for a retention job.
 """
 
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StructField, StructType
+from pyspark.sql.types import BooleanType, IntegerType, LongType, StructField, StructType
 
 from payweir.functions.clock import HOUR, time_slot
 from payweir.primitives.extents import Extent
 from payweir.primitives.joins import anti_join, join_null_safe
+from payweir.sources.compaction import GRACE_BATCHES, Compactor, Run, list_runs, read_runs
+from payweir.sources.layouts import BUCKET, UNSORTED, Layout
 from payweir.sources.tables import literal_table
-from payweir.workspace import hadoop_path, materialize, path_exists, shuffle_partitions
+from payweir.workspace import (
+    hadoop_path,
+    matching_paths,
+    materialize,
+    path_exists,
+    shuffle_partitions,
+)
 
 # A keyed table merges every so many batches into one, every so many of those again, and so on.
 # Readers rely on this number, so it must stay the same for the life of a table.
 MERGE_EVERY = 16
-# A superseded batch stays for so many further batches, in case it is still being read.
-GRACE_BATCHES = 16
 
 
 class LostCheckpointError(RuntimeError):
     """A table holds the batches of another streaming query than the one that wants to write it."""
 
 
-def _matching_paths(spark: SparkSession, pattern: str) -> list[str]:
-    filesystem, location = hadoop_path(spark, pattern)
-    return [status.getPath().toString() for status in filesystem.globStatus(location) or []]
-
-
 def _as_struct(schema: StructType | str | None) -> StructType | None:
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
@@ -55,7 +55,7 @@ class StoredTable:
         """
         marker = f"{self.path}/_writer-"
         owners = {
-            path.rpartition("/_writer-")[2] for path in _matching_paths(self.spark, marker + "*")
+            path.rpartition("/_writer-")[2] for path in matching_paths(self.spark, marker + "*")
         }
         if owners - {writer_id}:
             raise LostCheckpointError(
@@ -79,8 +79,7 @@ class BatchTable(StoredTable):
 
     def live_batches(self, before: int | None = None) -> list[int]:
         """The batches that make up the table, or that made it up before a given batch."""
-        folders = _matching_paths(self.spark, f"{self.path}/batch=*")
-        numbers = sorted(int(folder.rpartition("=")[2]) for folder in folders)
+        numbers = self._stored_batches()
         # A batch is retried until it succeeds, so only the newest can be incomplete.
         if numbers and not path_exists(self.spark, f"{self.path}/batch={numbers[-1]}/_SUCCESS"):
             numbers.pop()
@@ -92,11 +91,23 @@ class BatchTable(StoredTable):
     def read(self, before: int | None = None) -> DataFrame:
         return self._scan(self.live_batches(before), self.schema).drop("batch")
 
-    def _write(self, batch: int, rows: DataFrame) -> None:
+    def superseded_folders(self) -> list[str]:
+        """The folders that neither a read of the table nor a repeat of its last batch needs."""
+        newest = self.next_batch() - 1
+        needed = {*self.live_batches(), *self.live_batches(newest)}
+        unneeded = (n for n in self._stored_batches() if n < newest and n not in needed)
+        return [f"{self.path}/batch={number}" for number in unneeded]
+
+    def _stored_batches(self) -> list[int]:
+        folders = matching_paths(self.spark, f"{self.path}/batch=*")
+        return sorted(int(folder.rpartition("=")[2]) for folder in folders)
+
+    def _write(self, batch: int, rows: DataFrame, layout: Layout = UNSORTED) -> None:
         if batch < self.next_batch() - 1:
             raise ValueError(f"{self.path} is past batch {batch}. Was its checkpoint lost?")
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(f"{self.path}/batch={batch}", mode="overwrite")
+        writer = layout.writer(rows).mode("overwrite")
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.parquet(f"{self.path}/batch={batch}")
 
     def _retire_superseded(self, batch: int) -> None:
         """Note that this object wrote ``batch``, and remove its earlier ones that nobody needs."""
@@ -120,12 +131,31 @@ class BatchTable(StoredTable):
 
 
 class AppendTable(BatchTable):
-    """The rows of all batches."""
+    """The rows of all batches. Small ones are merged, as :mod:`~.compaction` describes."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str | None = None):
+        super().__init__(spark, path, schema)
+        self._stored_schema = self.schema and _with_batch(self.schema)
+        self._compactor = Compactor(self._stored_schema)
 
     def append(self, batch: int, rows: DataFrame) -> None:
+        earlier, _ = list_runs(self.spark, self.path)
         self._write(batch, rows)
+        self._compactor.after_batch(rows.sparkSession, batch, self.path, earlier)
+
+    def read(self, before: int | None = None) -> DataFrame:
+        stop = self.next_batch() if before is None else min(before, self.next_batch())
+        runs = [run for run in list_runs(self.spark, self.path)[0] if run.first < stop]
+        if not runs:
+            return super().read(before)
+        rows = read_runs(self.spark, runs, self.path, self._stored_schema)
+        return rows.where(F.col("batch") < stop).drop("batch")
+
+    def superseded_folders(self) -> list[str]:
+        return [run.path for run in list_runs(self.spark, self.path)[1]]
 
     def read_batch(self, batch: int) -> DataFrame:
+        """The rows of the batch that was appended last."""
         return self._scan([batch], self.schema).drop("batch")
 
 
@@ -143,7 +173,8 @@ class SnapshotTable(BatchTable):
 class KeyedTable(BatchTable):
     """The latest row for each key. A batch stores only what changed, so small ones are cheap.
 
-    Batches are merged in tiers, which rewrites a row only logarithmically often.
+    Batches are merged in tiers, which rewrites a row only logarithmically often. Each is written
+    in the ``layout`` that :meth:`lookup` relies on.
     """
 
     def __init__(
@@ -152,9 +183,10 @@ class KeyedTable(BatchTable):
         path: str,
         key: Sequence[str],
         schema: StructType | str | None = None,
+        layout: Layout = UNSORTED,
     ):
         super().__init__(spark, path, schema)
-        self.key = list(key)
+        self.key, self.layout = list(key), layout
 
     def live_batches(self, before: int | None = None) -> list[int]:
         live = []
@@ -165,12 +197,13 @@ class KeyedTable(BatchTable):
 
     def upsert(self, batch: int, rows: DataFrame, keep: Column | None = None) -> None:
         """Insert or replace rows, one per key. A row that fails ``keep`` deletes its key."""
-        changes = rows.withColumn("_kept", F.lit(True) if keep is None else keep)
+        is_kept = F.lit(True) if keep is None else keep
+        changes = rows.select(*(self.schema or rows.schema).names, is_kept.alias("_kept"))
         first = _first_merged_into(batch)
         if first < batch and (merged := [n for n in self.live_batches(batch) if n >= first]):
-            changes = self._overlay(self._latest(merged), materialize(changes))
+            changes = self._merged(merged, materialize(changes))
         # A deletion has to be remembered only while an earlier batch may hold its key.
-        self._write(batch, changes if first else changes.where("_kept"))
+        self._write(batch, changes if first else changes.where("_kept"), self.layout)
         self._retire_superseded(batch)
 
     def read(
@@ -185,6 +218,37 @@ class KeyedTable(BatchTable):
         """
         return self._latest(self.live_batches(before), matching, where).where("_kept").drop("_kept")
 
+    def lookup(
+        self, wanted: DataFrame, same: Sequence[str], before: int | None = None, reach: int = 0
+    ) -> DataFrame:
+        """The current rows near the wanted ones that equal one of them in the ``same`` columns.
+
+        Only the pages that :meth:`Layout.near` points to are read. All columns are of the key.
+        """
+        columns = dict.fromkeys([*same, *self.layout.ranged, *self.layout.hashed])
+        rows = self._versions_near(wanted.select(*columns).distinct(), before, reach)
+        if same:
+            rows = rows.join(wanted.select(*same).distinct(), list(same), "left_semi")
+        return self._newest(rows).where("_kept").select(*self.schema.names)
+
+    def _versions(self, batches: Sequence[int]) -> DataFrame:
+        """All stored rows of some batches, outdated ones and deletions included."""
+        marks = [StructField("_kept", BooleanType()), StructField(BUCKET, IntegerType())]
+        return self._scan(batches, self.schema and StructType([*self.schema, *marks]))
+
+    def _versions_near(self, wanted: DataFrame, before: int | None, reach: int = 0) -> DataFrame:
+        batches = self.live_batches(before)
+        rows = self._versions(batches)
+        return self.layout.near(rows, wanted, reach) if batches else rows.drop(BUCKET)
+
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        newest = F.max_by(F.struct(*versions.drop("batch").columns), "batch").alias("newest")
+        return versions.groupBy(*self.key).agg(newest).select("newest.*")
+
+    def _merged(self, batches: Sequence[int], changes: DataFrame) -> DataFrame:
+        """What a batch stores that takes in some earlier ones."""
+        return self._overlay(self._latest(batches), changes)
+
     def _latest(
         self,
         batches: Sequence[int],
@@ -192,18 +256,13 @@ class KeyedTable(BatchTable):
         where: Column | str = "true",
     ) -> DataFrame:
         """Each key's last row in some batches, even if it is a deletion."""
-        stored = self.schema and StructType([*self.schema, StructField("_kept", BooleanType())])
 
         def scan(some: Sequence[int]) -> DataFrame:
-            rows = self._scan(some, stored).where(where)
+            rows = self._versions(some).drop(BUCKET).where(where)
             return rows if matching is None else rows.join(matching, matching.columns, "left_semi")
 
         rows = scan(batches[:1]).drop("batch")
-        if not batches[1:]:
-            return rows
-        newest = F.max_by(F.struct(*rows.columns), "batch").alias("newest")
-        changes = scan(batches[1:]).groupBy(*self.key).agg(newest).select("newest.*")
-        return self._overlay(rows, changes)
+        return self._overlay(rows, self._newest(scan(batches[1:]))) if batches[1:] else rows
 
     def _overlay(self, image: DataFrame, changes: DataFrame) -> DataFrame:
         """The image is usually far larger than the changes, so it is filtered, not regrouped."""
@@ -220,7 +279,7 @@ def _first_merged_into(batch: int) -> int:
 
 
 class PartitionedTable(StoredTable):
-    """An ordinary partitioned table that takes each key once, noting its ``batch`` in a column.
+    """A table that takes each key once, with a folder of :mod:`~.compaction` runs per partition.
 
     All copies of a row have the same whole-number key, partition and timestamp ``time``, if there
     is one; none of these is null. Telling new rows from old then reads only the stored rows that
@@ -240,6 +299,8 @@ class PartitionedTable(StoredTable):
         self.partition, self.key = partition, key
         self._order = [time, key] if time else [key]
         self._hour = [time_slot(time, HOUR)] if time else []
+        within = StructType([field for field in self.schema if field.name != partition])
+        self._compactor = Compactor(_with_batch(within), self._order)
 
     def insert_new(self, batch: int, rows: DataFrame) -> DataFrame:
         """Add those of some stored, distinct rows that the table lacks.
@@ -249,25 +310,37 @@ class PartitionedTable(StoredTable):
         extent = Extent(rows, self._order, self.partition, *self._hour)
         if not extent.clusters:
             return rows
-        stored = self._scan({cluster[0] for cluster in extent.clusters}).where(extent.covers())
+        folders = self._folders({cluster[0] for cluster in extent.clusters})
+        earlier, _ = list_runs(self.spark, folders)
+        stored = self._scan(earlier).where(extent.covers())
         # Ranges make few files per partition, yet split a partition that is large.
         (
             anti_join(rows, stored, [self.key])
             .repartitionByRange(shuffle_partitions(self.spark), self.partition, *self._order)
             .sortWithinPartitions(self.partition, *self._order)
             .withColumn("batch", F.lit(batch).cast("bigint"))
-            .write.parquet(self.path, mode="append", partitionBy=self.partition)
+            .write.parquet(self.path, mode="append", partitionBy=[self.partition, "batch"])
         )
+        self._compactor.after_batch(rows.sparkSession, batch, folders, earlier)
         return anti_join(rows, stored.where(F.col("batch") < batch), [self.key])
 
     def read(self, partitions: Iterable | None = None) -> DataFrame:
-        return self._scan(partitions).select(*self.schema.names)
-
-    def _scan(self, partitions: Iterable | None) -> DataFrame:
-        pattern = self.path
-        if partitions is not None:
-            pattern += f"/{self.partition}={{{','.join(map(str, partitions))}}}"
-        schema, folders = _with_batch(self.schema), _matching_paths(self.spark, pattern)
-        if not folders:
+        live, _ = list_runs(self.spark, self._folders(partitions))
+        return self._scan(live).select(*self.schema.names)
+
+    def live_folders(self) -> list[str]:
+        """The folders of plain Parquet files that make up the table, for other readers."""
+        return [run.path for run in list_runs(self.spark, self._folders())[0]]
+
+    def superseded_folders(self) -> list[str]:
+        return [run.path for run in list_runs(self.spark, self._folders())[1]]
+
+    def _folders(self, partitions: Iterable | None = None) -> str:
+        values = "*" if partitions is None else f"{{{','.join(map(str, partitions))}}}"
+        return f"{self.path}/{self.partition}={values}"
+
+    def _scan(self, runs: Sequence[Run]) -> DataFrame:
+        schema = _with_batch(self.schema)
+        if not runs:
             return literal_table(self.spark, [], schema)
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+        return read_runs(self.spark, runs, self.path, schema)

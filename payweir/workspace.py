@@ -4,7 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
@@ -49,6 +49,27 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    filesystem, location = hadoop_path(spark, pattern)
+    return [status.getPath().toString() for status in filesystem.globStatus(location) or []]
+
+
+def commit_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that appears whole or not at all."""
+    filesystem, location = hadoop_path(spark, path)
+    draft = location.suffix(f".{uuid.uuid4().hex}.draft")
+    with closing(filesystem.create(draft)) as stream:
+        stream.write(text.encode())
+    if filesystem.exists(location) or not filesystem.rename(draft, location):
+        raise FileExistsError(f"Another writer has committed {path}.")
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    filesystem, location = hadoop_path(spark, path)
+    with closing(filesystem.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The task count for shuffles that Spark will not resize: as configured, or one per core."""
     configured = spark.conf.get("spark.sql.shuffle.partitions", None)
@@ -152,3 +173,8 @@ def concurrently(
             name: pool.submit(copy_context().run, inherit(step)) for name, step in steps.items()
         }
         return {name: future.result() for name, future in running.items()}
+
+
+def run_together(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+    """:func:`concurrently`, for steps that need no names."""
+    return list(concurrently(spark, dict(enumerate(steps))).values())
