@@ -3,16 +3,35 @@
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from payweir.operators import evaluation, statistics
 from payweir.plans import exploration, ledger, sql
+from payweir.primitives.comoments import correlations
 from payweir.sources.tables import literal_table
 from tests.comparison import assert_same_table, run_sql
 
 SCORED = [(0.9, 1), (0.8, 0), (0.8, 1), (0.4, 0), (0.3, 1), (0.1, 0)]
 
 
+def test_correlations_use_each_pairs_own_rows_without_cancellation(spark):
+    draw = np.random.default_rng(3)
+    x = draw.normal(size=300)
+    table = pd.DataFrame({"x": x, "far": 1e9 + x + draw.normal(size=300), "wild": -x, "flat": 0.1})
+    table = table.mask(draw.random(table.shape) < 0.2).assign(none=np.nan)
+    table.loc[0, ["x", "far", "wild", "flat"]] = np.nan, 1e9, 1e30, 7.0
+    rows = table.astype(object).where(table.notna(), None).values
+    stored = literal_table(spark, rows, ", ".join(f"{name} double" for name in table))
+    found = correlations(stored.repartition(5), list(table)).collect()
+    assert len(found) == 25
+    for a, b, size, r in found:
+        both = table[[a, b]].dropna().to_numpy().T
+        assert size == both.shape[1]
+        varies = size and np.ptp(both, axis=1).all()
+        assert r == (pytest.approx(np.corrcoef(both)[0, 1], abs=1e-6) if varies else None)
+
+
 @pytest.fixture(scope="module")
 def feature_rows(awkward_dir):
     return run_sql(sql.statement("feature_table"), awkward_dir).to_pandas()
