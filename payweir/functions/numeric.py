@@ -10,6 +10,10 @@ def as_column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def as_expression(value: Column | str) -> Column:
+    return F.expr(value) if isinstance(value, str) else value
+
+
 def ratio(part: Column | str, whole: Column | str) -> Column:
     """``part / whole``, and 0 when there is no whole."""
     return F.coalesce(F.try_divide(part, whole), F.lit(0.0))

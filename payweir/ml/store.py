@@ -1,6 +1,9 @@
 """Saved models, by name and by version."""
 
-from collections.abc import Sequence
+import json
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -9,28 +12,69 @@ from pyspark.sql import functions as F
 from payweir.ml.scoring import feature_order
 from payweir.operators.features import MODEL_FEATURES
 from payweir.sources.batch_tables import AppendTable
-from payweir.workspace import output_folder, path_exists
+from payweir.workspace import commit_text, matching_paths, output_folder, read_text
 
 
 class ModelStore:
-    """A folder of pipelines in MLlib's own format. Each carries its feature order."""
+    """A folder of pipelines in MLlib's own format. Each carries its feature order.
+
+    Nothing is overwritten. Models are saved in a new folder, and count once a numbered manifest
+    lists them. A store keeps to the manifest that it found, so it never loads models of two
+    trainings, even while another run saves. Earlier generations stay until you remove them.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
+        _, self._places = self._latest_manifest()
+        self._open_bundle: str | None = None
+        self._staged: dict[str, str] = {}
+
+    def __contains__(self, name: str) -> bool:
+        return name in self._staged or name in self._places
 
     @classmethod
     def under(cls, spark: SparkSession, output_dir: str | None) -> "ModelStore":
         """The store in a job's output folder."""
         return cls(spark, f"{output_folder(spark, output_dir)}/models")
 
+    @contextmanager
+    def bundle(self) -> Iterator[None]:
+        """Commit all that the block saves at once, when it ends, or nothing if it does not.
+
+        Models that it does not replace remain in the store. A block within another joins that one.
+        """
+        if self._open_bundle:
+            yield
+            return
+        self._open_bundle = f"bundle-{uuid.uuid4().hex}"
+        try:
+            yield
+            generation, places = self._latest_manifest()
+            manifest = f"{self.folder}/manifest-{generation + 1}.json"
+            commit_text(self.spark, manifest, json.dumps(places | self._staged, indent=2))
+            self._places = places | self._staged
+        finally:
+            self._open_bundle, self._staged = None, {}
+
+    def new_path(self, name: str) -> str:
+        """Within a :meth:`bundle`, where to write a model or a table that belongs with them."""
+        if not self._open_bundle:
+            raise RuntimeError("Open a bundle first.")
+        self._staged[name] = f"{self._open_bundle}/{name}"
+        return self.path(name)
+
+    def path(self, name: str) -> str:
+        if name not in self:
+            raise FileNotFoundError(f"No model called {name} is saved in {self.folder}.")
+        return f"{self.folder}/{self._staged.get(name) or self._places[name]}"
+
     def save(self, name: str, model: PipelineModel) -> None:
-        model.write().overwrite().save(f"{self.folder}/{name}")
+        with self.bundle():
+            model.save(self.new_path(name))
 
     def load(self, name: str, features: Sequence[str] = MODEL_FEATURES) -> PipelineModel:
         """Load a model, and fail if it is missing or was fitted on other features."""
-        path = f"{self.folder}/{name}"
-        if not path_exists(self.spark, path):
-            raise FileNotFoundError(f"No model is saved at {path}.")
+        path = self.path(name)
         model = PipelineModel.load(path)
         if feature_order(model) != list(features):
             raise ValueError(f"The model at {path} was fitted on {feature_order(model)}.")
@@ -38,7 +82,15 @@ class ModelStore:
 
     def tree_nodes(self, name: str) -> DataFrame:
         """The nodes of a saved tree ensemble, as MLlib stores them: ``treeID`` and ``nodeData``."""
-        return self.spark.read.parquet(f"{self.folder}/{name}/stages/*/data")
+        return self.spark.read.parquet(f"{self.path(name)}/stages/*/data")
+
+    def _latest_manifest(self) -> tuple[int, dict[str, str]]:
+        """The newest generation's number, and where it has each model within the folder."""
+        paths = matching_paths(self.spark, f"{self.folder}/manifest-*.json")
+        numbered = {int(path.removesuffix(".json").rpartition("-")[2]): path for path in paths}
+        if not numbered:
+            return 0, {}
+        return max(numbered), json.loads(read_text(self.spark, numbered[max(numbered)]))
 
 
 class ModelVersions:

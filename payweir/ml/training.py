@@ -88,7 +88,7 @@ class TrainingRun:
         )
 
     def fit_and_save(self, names: Sequence[str], store: ModelStore) -> dict[str, PipelineModel]:
-        """Fit models side by side, and return them as loaded back from the store.
+        """Fit models side by side, save them as one bundle, and return them as loaded back.
 
         Boosting is a long series of small jobs, which leaves room for the other models. Scoring
         with the loaded copies means that reported results are those of the saved models.
@@ -102,4 +102,5 @@ class TrainingRun:
             return store.load(name, self.features)
 
         steps = {name: partial(fit_and_reload, name) for name in names}
-        return concurrently(self.matrix.sparkSession, steps)
+        with store.bundle():
+            return concurrently(self.matrix.sparkSession, steps)

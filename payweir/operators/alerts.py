@@ -1,10 +1,12 @@
-"""Operational alerts over the raw payment feed and the raw probes, as tables or streams.
+"""Operational alerts over the raw payment feed and the raw probes.
 
-Every detector returns :data:`ALERT_COLUMNS`. A windowed alert carries its window's end as
-``alert_ts``, and overlapping windows each raise their own.
+A detector's ``of`` gives the :data:`ALERT_COLUMNS` for a whole table, and
+:func:`payweir.streaming.live.live_table` keeps them current for a stream. A windowed alert carries
+its window's end as ``alert_ts``, and overlapping windows each raise their own.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,13 +14,8 @@ from pyspark.sql import functions as F
 
 from payweir.functions.clock import OFF_HOURS, utc_hour, utc_midnight
 from payweir.functions.numeric import as_column
-from payweir.operators.cleaning import (
-    feed_payments,
-    first_sightings,
-    is_valid_message,
-    timed_probes,
-)
 from payweir.operators.features import LARGE_AMOUNT, ROUND_AMOUNT_UNIT
+from payweir.operators.rollups import Rollup, Selection, Windows
 from payweir.primitives.ordered import top_ranked, with_position
 from payweir.workspace import materialize
 
@@ -38,107 +35,147 @@ def _alert(
         F.lit(severity).alias("severity"),
         as_column(entity).cast("string").alias("entity"),
         as_column(at).alias("alert_ts"),
-        F.col(value).cast("double").alias("alert_value"),
+        F.expr(value).cast("double").alias("alert_value"),
     ]
 
 
+@dataclass(frozen=True, eq=False)
+class RowAlert:
+    """One alert for each selected row."""
+
+    rows: Selection
+    columns: Sequence[Column | str]
+
+    def of(self, table: DataFrame) -> DataFrame:
+        return self.rows.of(table).select(*self.columns)
+
+
+@dataclass(frozen=True, eq=False)
+class FanIn:
+    """An alert for each receiver and window with enough distinct senders among selected rows."""
+
+    rows: Selection
+    windows: Windows
+    min_senders: int
+
+    def of(self, feed: DataFrame) -> DataFrame:
+        number = F.explode(F.sequence(*self.windows.around("ts"))).alias("number")
+        crowded = (
+            feed.where(self.rows.where)
+            .select("namedest", "nameorig", number)
+            .groupBy("namedest", "number")
+            .agg(F.count_distinct("nameorig").alias("size"))
+            .where(F.col("size") >= self.min_senders)
+        )
+        return self.alerts(crowded)
+
+    def alerts(self, crowded: DataFrame) -> DataFrame:
+        """The alerts for receivers' windows, given by ``number`` and with their ``size``."""
+        end = self.windows.bounds(F.col("number"))["window_end"]
+        return crowded.select(*_alert("fan_in_burst", "Critical", "namedest", end, "size"))
+
+
+Detector = Rollup | RowAlert | FanIn
+
+
 def _bursts(
-    rows: DataFrame, entity: str, window: Column, min_count: int, alert_type: str, severity: str
-) -> DataFrame:
-    """Alert on each entity and window with at least ``min_count`` rows."""
-    return (
-        rows.groupBy(entity, window)
-        .agg(F.count("*").alias("size"))
-        .where(F.col("size") >= min_count)
-        .select(*_alert(alert_type, severity, entity, "window.end", "size"))
+    rows: Selection, entity: str | None, windows: Windows, min_count: int, *kind: str
+) -> Rollup:
+    """Alert on each window in which an entity, or the whole network, has ``min_count`` rows."""
+    return Rollup(
+        rows,
+        keys=[entity] if entity else [],
+        windows=windows,
+        report=_alert(*kind, entity or F.lit("network"), "window_end", "size"),
+        result_key=ALERT_KEY,
+        holds=F.col("alert_value") >= min_count,
     )
 
 
-def large_transfers(feed: DataFrame, min_amount: float = LARGE_AMOUNT) -> DataFrame:
+def large_transfers(min_amount: float = LARGE_AMOUNT) -> RowAlert:
     """Transfers above ``min_amount`` into an account that was empty, and so is presumably new."""
     suspicious = F.expr("txn_type = 'TRANSFER' AND oldbalancedest = 0") & (
         F.col("amount") > min_amount
     )
-    return feed_payments(feed, "amount", "nameorig", "namedest", where=suspicious).select(
-        *_alert("high_value_new_account", "Critical", "payment_id", "ts", "amount"),
-        "nameorig",
-        "namedest",
-    )
+    alert = _alert("high_value_new_account", "Critical", "payment_id", "ts", "amount")
+    payments = Selection.payments("amount", "nameorig", "namedest", where=suspicious)
+    return RowAlert(payments, [*alert, "nameorig", "namedest"])
 
 
 def fan_in_bursts(
-    feed: DataFrame, min_senders: int = 12, window: str = "30 minutes", slide: str = "5 minutes"
-) -> DataFrame:
+    min_senders: int = 12, window: str = "30 minutes", slide: str = "5 minutes"
+) -> FanIn:
     """Many different senders paying one account whose balance does not move."""
-    sightings = (
-        feed.where(is_valid_message())
-        .where("oldbalancedest = newbalancedest AND nameorig IS NOT NULL AND namedest IS NOT NULL")
-        .select(F.window("ts", window, slide), "namedest", "nameorig", "payment_id")
-    )
-    # Counting each sender once per window also disposes of redelivered payments.
-    senders = first_sightings(sightings)
-    return _bursts(senders, "namedest", F.col("window"), min_senders, "fan_in_burst", "Critical")
+    unmoved = "oldbalancedest = newbalancedest AND nameorig IS NOT NULL AND namedest IS NOT NULL"
+    payments = Selection.payments("namedest", "nameorig", where=unmoved)
+    return FanIn(payments, Windows(window, slide), min_senders)
 
 
-def channel_spikes(feed: DataFrame, capacity: int = 20, max_load_pct: int = 80) -> DataFrame:
+def channel_spikes(capacity: int = 20, max_load_pct: int = 80) -> Rollup:
     """Seconds in which one payment type exceeds a percentage of its per-second capacity."""
-    payments = feed_payments(feed, "txn_type", where="txn_type IS NOT NULL")
+    payments = Selection.payments("txn_type", where="txn_type IS NOT NULL")
     overload = capacity * max_load_pct // 100 + 1
-    seconds = F.window("ts", "1 second")
-    return _bursts(payments, "txn_type", seconds, overload, "channel_spike", "Warning")
+    return _bursts(payments, "txn_type", Windows("1 second"), overload, "channel_spike", "Warning")
 
 
 def off_hours_bursts(
-    feed: DataFrame, min_payments: int = 47, window: str = "5 minutes", slide: str = "1 minute"
-) -> DataFrame:
+    min_payments: int = 47, window: str = "5 minutes", slide: str = "1 minute"
+) -> Rollup:
     """Unusually many night-time payments across the whole network."""
-    at_night = feed_payments(feed, where=utc_hour("ts").isin(*OFF_HOURS))
-    everywhere = at_night.withColumn("scope", F.lit("network"))
-    windows = F.window("ts", window, slide)
-    return _bursts(everywhere, "scope", windows, min_payments, "off_hours_burst", "Warning")
+    at_night = Selection.payments(where=utc_hour("ts").isin(*OFF_HOURS))
+    windows = Windows(window, slide)
+    return _bursts(at_night, None, windows, min_payments, "off_hours_burst", "Warning")
 
 
 def structuring(
-    feed: DataFrame,
     min_payments: int = 9,
     window: str = "8 minutes",
     slide: str = "1 minute",
     unit: int = ROUND_AMOUNT_UNIT,
-) -> DataFrame:
+) -> Rollup:
     """A quick series of round amounts from one sender, as when a large sum is split up."""
     is_round = F.col("nameorig").isNotNull() & (F.col("amount") % unit == 0)
-    payments = feed_payments(feed, "nameorig", where=is_round)
-    windows = F.window("ts", window, slide)
+    payments, windows = Selection.payments("nameorig", where=is_round), Windows(window, slide)
     return _bursts(payments, "nameorig", windows, min_payments, "structuring", "Critical")
 
 
-def bank_latencies(probes: DataFrame, window: str = "5 minutes") -> DataFrame:
-    """Every bank's mean latency per window, in the shape of an alert but not yet judged."""
+def latency_breaches(max_ms: float = MAX_BANK_LATENCY_MS, window: str = "5 minutes") -> Rollup:
+    """Windows in which a bank's mean latency exceeds its service limit."""
     measured = f"{_IS_BANK_PROBE} AND latency_ms IS NOT NULL"
-    return (
-        timed_probes(probes, "bank_id", "latency_ms", where=measured)
-        .groupBy("bank_id", F.window("ts", window))
-        .agg(F.avg("latency_ms").alias("mean_latency"))
-        .select(*_alert("latency_breach", "Warning", "bank_id", "window.end", "mean_latency"))
+    return Rollup(
+        Selection.probes("bank_id", "latency_ms", where=measured),
+        keys=["bank_id"],
+        windows=Windows(window),
+        measures={"total_ms": "sum(latency_ms)"},
+        report=_alert("latency_breach", "Warning", "bank_id", "window_end", "total_ms / size"),
+        result_key=ALERT_KEY,
+        holds=F.col("alert_value") > max_ms,
+        may_lapse=True,
     )
 
 
-def latency_breaches(
-    probes: DataFrame, max_ms: float = MAX_BANK_LATENCY_MS, window: str = "5 minutes"
-) -> DataFrame:
-    """Windows in which a bank's mean latency exceeds its service limit."""
-    return bank_latencies(probes, window).where(F.col("alert_value") > max_ms)
-
-
 def timeout_bursts(
-    probes: DataFrame, min_timeouts: int = 3, window: str = "60 seconds", slide: str = "10 seconds"
-) -> DataFrame:
+    min_timeouts: int = 3, window: str = "60 seconds", slide: str = "10 seconds"
+) -> Rollup:
     """Repeated timeouts on one bank's connection."""
-    timeouts = timed_probes(probes, "bank_id", where=f"{_IS_BANK_PROBE} AND timed_out")
-    windows = F.window("ts", window, slide)
+    timeouts = Selection.probes("bank_id", where=f"{_IS_BANK_PROBE} AND timed_out")
+    windows = Windows(window, slide)
     return _bursts(timeouts, "bank_id", windows, min_timeouts, "timeout_burst", "Warning")
 
 
+def all_detectors() -> dict[str, Detector]:
+    """Every payment and bank detector at its default limits, by the name of its alert table."""
+    return {
+        "large_transfer_alerts": large_transfers(),
+        "fan_in_alerts": fan_in_bursts(),
+        "channel_spike_alerts": channel_spikes(),
+        "off_hours_alerts": off_hours_bursts(),
+        "structuring_alerts": structuring(),
+        "bank_latency_alerts": latency_breaches(),
+        "bank_timeout_alerts": timeout_bursts(),
+    }
+
+
 def daily_report_notices(report: DataFrame) -> DataFrame:
     """An informational alert at the end of each reported day, carrying its flagged count."""
     end_of_day = utc_midnight(F.date_add("event_date", 1))
@@ -168,11 +205,8 @@ def combine(alerts: Iterable[DataFrame]) -> DataFrame:
 
 def all_alerts(feed: DataFrame, probes: DataFrame) -> DataFrame:
     """Every payment and bank alert, at the default limits."""
-    on_payments = (large_transfers, fan_in_bursts, channel_spikes, off_hours_bursts, structuring)
-    on_probes = (latency_breaches, timeout_bursts)
-    return combine(
-        [*(detect(feed) for detect in on_payments), *(detect(probes) for detect in on_probes)]
-    )
+    tables = {"payment_feed": feed, "probes": probes}
+    return combine(each.of(tables[each.rows.table]) for each in all_detectors().values())
 
 
 def alert_queue(

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from payweir.functions.numeric import ratio
 from payweir.operators.cleaning import drop_redelivered
+from payweir.operators.rollups import Rollup, Selection, Windows
 from payweir.primitives.histograms import density_histogram
 from payweir.primitives.joins import lookup
 from payweir.primitives.ordered import with_history, with_position
@@ -33,9 +34,9 @@ def predicted_class(probability: str) -> Column:
     return (F.col(probability) > DECISION_THRESHOLD).cast("int")
 
 
-def classifier_replies(calls: DataFrame, *columns: str) -> DataFrame:
+def classifier_replies(calls: DataFrame) -> DataFrame:
     """The logged calls that returned a probability, once each."""
-    key = ["model_name", "payment_id", *columns]
+    key = ["model_name", "payment_id"]
     return drop_redelivered(calls.where("fraud_prob IS NOT NULL").select(*key, "fraud_prob"), key)
 
 
@@ -306,14 +307,15 @@ def probability_histograms(predictions: DataFrame, bins: int = 50) -> DataFrame:
     )
 
 
-def model_confidence(calls: DataFrame, window: str = "1 hour") -> DataFrame:
-    """How far from undecided each classifier's replies are, per window. Works on streams too."""
-    return (
-        classifier_replies(calls, "called_at")
-        .groupBy("model_name", F.window("called_at", window))
-        .agg(
-            F.count("*").alias("call_count"),
-            F.expr("100 * avg(greatest(fraud_prob, 1 - fraud_prob)) AS confidence_pct"),
-        )
-        .selectExpr("model_name", "window.start AS window_start", "call_count", "confidence_pct")
+def model_confidence(window: str = "1 hour") -> Rollup:
+    """How far from undecided each classifier's logged replies are, per window."""
+    columns = ["payment_id", "called_at", "model_name", "fraud_prob"]
+    key = ["model_name", "window_start"]
+    return Rollup(
+        Selection("model_calls", columns, F.col("fraud_prob").isNotNull()),
+        keys=["model_name"],
+        windows=Windows(window, time="called_at"),
+        measures={"confidence": "sum(greatest(fraud_prob, 1 - fraud_prob))"},
+        report=[*key, "size AS call_count", "100 * (confidence / size) AS confidence_pct"],
+        result_key=key,
     )

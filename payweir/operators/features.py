@@ -189,9 +189,14 @@ def with_stored_account_features(
     """
     joined = lookup(payments, senders, ["nameorig"], id_column)
     joined = lookup(joined, receivers, ["namedest"], id_column, census=payments)
+    return from_joined_profiles(joined)
+
+
+def from_joined_profiles(joined: DataFrame) -> DataFrame:
+    """:func:`with_stored_account_features` for payments that are already joined to both tables."""
     profile = {**SENDER_PROFILE, **RECEIVER_PROFILE}
     filled = joined.selectExpr(
-        *payments.columns,
+        f"* EXCEPT ({', '.join(profile)})",
         "orig_tx_count IS NOT NULL AS sender_known",
         "dest_tx_count IS NOT NULL AS dest_known",
         *(f"coalesce({name}, {unseen}) AS {name}" for name, unseen in profile.items()),

@@ -1,8 +1,7 @@
 """The operations dashboard: traffic, success rates, service health and bank uptime.
 
-Each function that takes the raw feed or the raw probes is one aggregation, so the same code runs
-on a table and on a stream. Panels that need a second step, such as a share of a total, take that
-aggregation's result.
+Whatever reads the raw feed or the raw probes is a rollup, so the same definition serves a table
+and a stream. Panels that need a second step, such as a share of a total, take a rollup's result.
 """
 
 from collections.abc import Sequence
@@ -13,7 +12,7 @@ from pyspark.sql import functions as F
 from payweir.functions import money
 from payweir.functions.clock import utc_date, utc_hour
 from payweir.functions.numeric import percent, percent_or_null
-from payweir.operators.cleaning import drop_redelivered, feed_payments, timed_probes
+from payweir.operators.rollups import Rollup, Selection, Windows
 from payweir.primitives.ordered import top_ranked
 from payweir.sources.tables import literal_table
 
@@ -29,45 +28,46 @@ HEALTH_GRADES = {
 }
 
 
-def throughput(feed: DataFrame, capacity: int = NETWORK_CAPACITY_PER_SECOND) -> DataFrame:
-    """Mean and peak payments per second for each minute, and the peak's share of capacity.
+def throughput(capacity: int = NETWORK_CAPACITY_PER_SECOND) -> Rollup:
+    """Mean and peak payments per second for each minute, and the peak's share of capacity."""
+    return Rollup(
+        Selection.payments(),
+        keys=[],
+        windows=Windows("1 minute", resolution="1 second"),
+        report=[
+            "window_start",
+            "size AS payment_count",
+            "size / 60 AS mean_tps",
+            "peak AS peak_tps",
+            f"least(100, 100 * peak / {capacity}) AS capacity_pct",
+            """CASE WHEN capacity_pct > 80 THEN 'red'
+                    WHEN capacity_pct > 60 THEN 'amber'
+                    ELSE 'green' END AS load_band""",
+        ],
+        result_key=["window_start"],
+    )
 
-    A minute keeps one counter per second, which finds the peak without a second aggregation.
-    """
-    per_second = ", ".join(f"count_if(second = {second})" for second in range(60))
-    minutes = (
-        feed_payments(feed)
-        .withColumn("second", F.expr("pmod(unix_seconds(ts), 60)"))
-        .groupBy(F.window("ts", "1 minute"))
-        .agg(F.count("*").alias("payment_count"), F.expr(f"greatest({per_second}) AS peak_tps"))
-    )
-    return minutes.selectExpr(
-        "window.start AS window_start",
-        "payment_count",
-        "payment_count / 60 AS mean_tps",
-        "peak_tps",
-        f"least(100, 100 * peak_tps / {capacity}) AS capacity_pct",
-        """CASE WHEN capacity_pct > 80 THEN 'red'
-                WHEN capacity_pct > 60 THEN 'amber'
-                ELSE 'green' END AS load_band""",
-    )
-
-
-def hourly_traffic(feed: DataFrame, categories: Sequence[str] = CATEGORIES) -> DataFrame:
+
+def hourly_traffic(categories: Sequence[str] = CATEGORIES) -> Rollup:
     """Counts by status and volume per clock hour and category; four panels roll up from this."""
     is_listed = F.col("category").isin(*categories)
-    by_status = [f"count_if(pay_status = '{text}') AS {n}" for text, n in STATUS_COUNTS.items()]
-    hours = (
-        feed_payments(feed, "amount", "category", "pay_status")
-        .withColumn("category", F.when(is_listed, F.col("category")).otherwise(OTHER_CATEGORY))
-        .groupBy(F.window("ts", "1 hour"), "category")
-        .agg(
-            F.count("*").alias("payment_count"),
-            *map(F.expr, by_status),
-            money.total("amount").alias("total_amount"),
-        )
+    category = F.when(is_listed, F.col("category")).otherwise(OTHER_CATEGORY)
+    by_status = {name: f"count_if(pay_status = '{text}')" for text, name in STATUS_COUNTS.items()}
+    return Rollup(
+        Selection.payments("amount", "category", "pay_status"),
+        keys=["category"],
+        windows=Windows("1 hour"),
+        prepare=lambda payments: payments.withColumn("category", category),
+        measures={**by_status, "cents": F.sum(money.cents("amount"))},
+        report=[
+            "window_start AS hour_start",
+            "category",
+            "size AS payment_count",
+            *by_status,
+            "cents / 100 AS total_amount",
+        ],
+        result_key=["hour_start", "category"],
     )
-    return hours.selectExpr("window.start AS hour_start", "* EXCEPT (window)")
 
 
 def status_by_hour_of_day(traffic: DataFrame) -> DataFrame:
@@ -132,14 +132,15 @@ def category_share(traffic: DataFrame, categories: Sequence[str] = CATEGORIES) -
     return filled.withColumn("share_pct", F.round(share, 1))
 
 
-def account_payment_counts(feed: DataFrame) -> DataFrame:
+def account_payment_counts() -> Rollup:
     """How many payments each account takes part in; a payment to itself counts once."""
-    return (
-        feed_payments(feed, "nameorig", "namedest")
-        .selectExpr("explode(array(nameorig, nullif(namedest, nameorig))) AS account")
-        .where("account IS NOT NULL")
-        .groupBy("account")
-        .agg(F.count("*").alias("payment_count"))
+    parties = "explode(array(nameorig, nullif(namedest, nameorig))) AS account"
+    return Rollup(
+        Selection.payments("nameorig", "namedest"),
+        keys=["account"],
+        prepare=lambda payments: payments.selectExpr(parties).where("account IS NOT NULL"),
+        report=["account", "size AS payment_count"],
+        result_key=["account"],
     )
 
 
@@ -152,7 +153,7 @@ def busiest_accounts(counts: DataFrame, keep: int = 7) -> DataFrame:
     )
 
 
-def sender_estimates(feed: DataFrame, sketch_bits: int = 14) -> DataFrame:
+def sender_estimates(sketch_bits: int = 14) -> Rollup:
     """Each receiver's payments and a HyperLogLog estimate of its distinct senders.
 
     A sketch starts sparse and never outgrows ``2 ** sketch_bits`` registers, however many senders
@@ -160,13 +161,14 @@ def sender_estimates(feed: DataFrame, sketch_bits: int = 14) -> DataFrame:
     """
     # Names are hashed first because the sketch would ignore an empty one.
     sketch = f"hll_sketch_agg(nvl2(nameorig, xxhash64(nameorig), null), {sketch_bits})"
-    return (
-        feed_payments(feed, "nameorig", "namedest", where="namedest IS NOT NULL")
-        .groupBy("namedest")
-        .agg(
-            F.count("*").alias("payment_count"),
-            F.expr(f"least(hll_sketch_estimate({sketch}), count(nameorig)) AS sender_estimate"),
-        )
+    estimate = "least(hll_sketch_estimate(senders), with_sender) AS sender_estimate"
+    return Rollup(
+        Selection.payments("nameorig", "namedest", where="namedest IS NOT NULL"),
+        keys=["namedest"],
+        measures={"senders": sketch, "with_sender": "count(nameorig)"},
+        merged_by={"senders": F.hll_union_agg},
+        report=["namedest", "size AS payment_count", estimate],
+        result_key=["namedest"],
     )
 
 
@@ -187,7 +189,7 @@ def daily_fraud_report(marked: DataFrame) -> DataFrame:
     )
 
 
-def component_health(probes: DataFrame, window: str = "5 minutes") -> DataFrame:
+def component_health(window: str = "5 minutes") -> Rollup:
     """Grade every service and node by its mean latency in each window."""
     usable = F.col("kind").isin(*HEALTH_GRADES) & F.expr(
         "component IS NOT NULL AND latency_ms IS NOT NULL"
@@ -197,28 +199,31 @@ def component_health(probes: DataFrame, window: str = "5 minutes") -> DataFrame:
         f"[int(mean_latency_ms >= {slow}) + int(mean_latency_ms >= {failing})]"
         for kind, ((slow, failing), grades) in HEALTH_GRADES.items()
     )
-    return (
-        timed_probes(probes, "kind", "component", "latency_ms", where=usable)
-        .groupBy("kind", "component", F.window("ts", window))
-        .agg(F.count("*").alias("probe_count"), F.avg("latency_ms").alias("mean_latency_ms"))
-        .selectExpr(
-            "kind",
-            "component",
-            "window.start AS window_start",
-            "probe_count",
-            "mean_latency_ms",
+    key = ["kind", "component", "window_start"]
+    return Rollup(
+        Selection.probes("kind", "component", "latency_ms", where=usable),
+        keys=["kind", "component"],
+        windows=Windows(window),
+        measures={"total_ms": "sum(latency_ms)"},
+        report=[
+            *key,
+            "size AS probe_count",
+            "total_ms / size AS mean_latency_ms",
             f"CASE kind {grading} END AS health",
-        )
+        ],
+        result_key=key,
     )
 
 
-def bank_probe_counts(probes: DataFrame) -> DataFrame:
+def bank_probe_counts() -> Rollup:
     """Per bank, the health checks that gave a verdict and those that passed, timed or not."""
-    answered = probes.where("kind = 'bank' AND bank_id IS NOT NULL AND ok IS NOT NULL")
-    return (
-        drop_redelivered(answered.select("probe_id", "bank_id", "ok"), ["probe_id"])
-        .groupBy("bank_id")
-        .agg(F.count("*").alias("probe_count"), F.count_if("ok").alias("ok_count"))
+    answered = F.expr("kind = 'bank' AND bank_id IS NOT NULL AND ok IS NOT NULL")
+    return Rollup(
+        Selection("probes", ["probe_id", "ts", "bank_id", "ok"], answered),
+        keys=["bank_id"],
+        measures={"ok_count": "count_if(ok)"},
+        report=["bank_id", "size AS probe_count", "ok_count"],
+        result_key=["bank_id"],
     )
 
 

@@ -57,7 +57,7 @@ def stored_profile_features(
     payments = materialize(inputs.scoped_ledger(spark, data_dir).select(*columns))
     is_train = dataset.time_split(payments) == "train"
     profiles = AccountProfiles.publish(payments.where(is_train), output_folder(spark, output_dir))
-    held_out = features.with_stored_account_features(payments.where(~is_train), *profiles)
+    held_out = profiles.describe(payments.where(~is_train))
     account_features = [*features.SENDER_FEATURES, *features.RECEIVER_FEATURES]
     return held_out.select("txn_id", "sender_known", "dest_known", *account_features)
 

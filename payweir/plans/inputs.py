@@ -74,7 +74,7 @@ def saved_models(
     """The models in ``model_dir``. Without one they are trained and saved under ``folder``."""
     spark = run.matrix.sparkSession
     if model_dir:
-        return {name: ModelStore(spark, model_dir).load(name) for name in names}
+        return dict(zip(names, map(ModelStore(spark, model_dir).load, names)))
     return run.fit_and_save(names, ModelStore.under(spark, folder))
 
 

@@ -17,27 +17,28 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_success_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spot bad days: each day's success rate against that of the thirty days before it."""
-    return monitoring.daily_success_rate(monitoring.hourly_traffic(_feed(spark, data_dir)))
+    return monitoring.daily_success_rate(monitoring.hourly_traffic().of(_feed(spark, data_dir)))
 
 
 def monthly_volume_yoy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure growth free of seasons: each month's volume against the same month a year before."""
-    return monitoring.monthly_volume(monitoring.hourly_traffic(_feed(spark, data_dir)))
+    return monitoring.monthly_volume(monitoring.hourly_traffic().of(_feed(spark, data_dir)))
 
 
 def category_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what people pay for, as each category's share of all payments."""
-    return monitoring.category_share(monitoring.hourly_traffic(_feed(spark, data_dir)))
+    return monitoring.category_share(monitoring.hourly_traffic().of(_feed(spark, data_dir)))
 
 
 def top_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the seven accounts that take part in the most payments."""
-    return monitoring.busiest_accounts(monitoring.account_payment_counts(_feed(spark, data_dir)))
+    counts = monitoring.account_payment_counts().of(_feed(spark, data_dir))
+    return monitoring.busiest_accounts(counts)
 
 
 def bank_uptime(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grade every bank's connection by how many of its health checks passed."""
-    counts = monitoring.bank_probe_counts(read_table(spark, data_dir, "probes"))
+    counts = monitoring.bank_probe_counts().of(read_table(spark, data_dir, "probes"))
     return monitoring.bank_uptime(counts, read_table(spark, data_dir, "banks"))
 
 

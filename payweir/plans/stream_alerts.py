@@ -5,10 +5,10 @@ running. ``limits`` are passed on to the detector in :mod:`payweir.operators.ale
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from payweir.operators import alerts
 from payweir.streaming.job import CATCH_UP, StreamJob, StreamOptions
+from payweir.streaming.live import live_table
 
 
 def stream_large_transfer_alerts(
@@ -20,8 +20,7 @@ def stream_large_transfer_alerts(
 ) -> DataFrame:
     """Alert on each large transfer into an empty account, the usual first step of a cash-out."""
     with StreamJob(spark, data_dir, output_dir, options) as job:
-        raised = alerts.large_transfers(job.feed(), **limits)
-        table = job.keep_current("large_transfer_alerts", raised, alerts.ALERT_KEY)
+        table = live_table(job, "large_transfer_alerts", alerts.large_transfers(**limits)).start()
     return table.read()
 
 
@@ -34,8 +33,7 @@ def stream_fan_in_alerts(
 ) -> DataFrame:
     """Alert when many senders pay one account within half an hour and its balance stays put."""
     with StreamJob(spark, data_dir, output_dir, options) as job:
-        raised = alerts.fan_in_bursts(job.feed(), **limits)
-        table = job.keep_current("fan_in_alerts", raised, alerts.ALERT_KEY)
+        table = live_table(job, "fan_in_alerts", alerts.fan_in_bursts(**limits)).start()
     return table.read()
 
 
@@ -48,8 +46,7 @@ def stream_structuring_alerts(
 ) -> DataFrame:
     """Alert when a sender splits money into a quick series of round amounts."""
     with StreamJob(spark, data_dir, output_dir, options) as job:
-        raised = alerts.structuring(job.feed(), **limits)
-        table = job.keep_current("structuring_alerts", raised, alerts.ALERT_KEY)
+        table = live_table(job, "structuring_alerts", alerts.structuring(**limits)).start()
     return table.read()
 
 
@@ -62,8 +59,7 @@ def stream_channel_spike_alerts(
 ) -> DataFrame:
     """Warn when a payment type comes close to its channel's capacity in any second."""
     with StreamJob(spark, data_dir, output_dir, options) as job:
-        raised = alerts.channel_spikes(job.feed(), **limits)
-        table = job.keep_current("channel_spike_alerts", raised, alerts.ALERT_KEY)
+        table = live_table(job, "channel_spike_alerts", alerts.channel_spikes(**limits)).start()
     return table.read()
 
 
@@ -76,8 +72,7 @@ def stream_off_hours_alerts(
 ) -> DataFrame:
     """Warn of a surge of payments at night, when the network should be quiet."""
     with StreamJob(spark, data_dir, output_dir, options) as job:
-        raised = alerts.off_hours_bursts(job.feed(), **limits)
-        table = job.keep_current("off_hours_alerts", raised, alerts.ALERT_KEY)
+        table = live_table(job, "off_hours_alerts", alerts.off_hours_bursts(**limits)).start()
     return table.read()
 
 
@@ -90,8 +85,7 @@ def stream_bank_timeout_alerts(
 ) -> DataFrame:
     """Warn when a bank's connection times out repeatedly within a minute."""
     with StreamJob(spark, data_dir, output_dir, options) as job:
-        raised = alerts.timeout_bursts(job.probes(), **limits)
-        table = job.keep_current("bank_timeout_alerts", raised, alerts.ALERT_KEY)
+        table = live_table(job, "bank_timeout_alerts", alerts.timeout_bursts(**limits)).start()
     return table.read()
 
 
@@ -100,12 +94,9 @@ def stream_bank_latency_alerts(
     data_dir: str,
     output_dir: str | None = None,
     options: StreamOptions = CATCH_UP,
-    max_ms: float = alerts.MAX_BANK_LATENCY_MS,
     **limits,
 ) -> DataFrame:
     """Warn while a bank's mean latency is over its limit; late fast probes withdraw the warning."""
     with StreamJob(spark, data_dir, output_dir, options) as job:
-        latencies = alerts.bank_latencies(job.probes(), **limits)
-        is_slow = F.col("alert_value") > max_ms
-        table = job.keep_current("bank_latency_alerts", latencies, alerts.ALERT_KEY, is_slow)
+        table = live_table(job, "bank_latency_alerts", alerts.latency_breaches(**limits)).start()
     return table.read()

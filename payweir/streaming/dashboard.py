@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from payweir.operators import alerts, monitoring
 from payweir.sources.batch_tables import BatchTable, KeyedTable, SnapshotTable
 from payweir.streaming.job import Panel, StreamJob
+from payweir.streaming.live import LiveRollup, live_table
 from payweir.workspace import materialize
 
 # The panels that roll up from the hourly traffic counts.
@@ -19,77 +20,61 @@ TRAFFIC_PANELS = {
     "category_share": monitoring.category_share,
 }
 
-_UNUSED = ("received_at", "oldbalanceorg", "newbalanceorig", "device_info", "place")
 _LEADERS = "account string, account_rank int, payment_count bigint, leader_pct double"
 
-Rollup = Callable[[DataFrame], DataFrame]
-
 
 def rolled_up(
-    job: StreamJob, name: str, changes: DataFrame, key: list[str], rollups: Mapping[str, Rollup]
+    totals: LiveRollup, summaries: Mapping[str, Callable[[DataFrame], DataFrame]]
 ) -> dict[str, Panel]:
-    """Keep a small aggregate current, and recompute panels from it whenever it changes."""
-    table = job.keyed_table(name, changes, key)
+    """Keep a small rollup current, and recompute panels from it whenever it changes."""
     panels = {
-        title: Panel(job, title, lambda rollup=rollup: rollup(table.read()))
-        for title, rollup in rollups.items()
+        title: Panel(totals.job, title, lambda summary=summary: summary(totals.table.read()))
+        for title, summary in summaries.items()
     }
-    job.keep_current(name, changes, key, panels=list(panels.values()))
+    totals.start(*panels.values())
     return panels
 
 
 def throughput(job: StreamJob, **limits) -> KeyedTable:
-    minutes = monitoring.throughput(job.feed(), **limits)
-    return job.keep_current("stream_throughput", minutes, ["window_start"])
+    return LiveRollup(job, "stream_throughput", monitoring.throughput(**limits)).start()
 
 
 def traffic_panels(job: StreamJob, *names: str) -> dict[str, Panel]:
-    rollups = {name: TRAFFIC_PANELS[name] for name in names or TRAFFIC_PANELS}
-    traffic = monitoring.hourly_traffic(job.feed())
-    return rolled_up(job, "hourly_traffic", traffic, ["hour_start", "category"], rollups)
+    summaries = {name: TRAFFIC_PANELS[name] for name in names or TRAFFIC_PANELS}
+    return rolled_up(LiveRollup(job, "hourly_traffic", monitoring.hourly_traffic()), summaries)
 
 
-def top_accounts(job: StreamJob) -> SnapshotTable:
+class _Leaders(LiveRollup):
     """Counts only grow, so the new leaders are among the old ones and the accounts that changed."""
-    leaders = SnapshotTable(job.spark, job.path("top_accounts"), _LEADERS)
 
-    def rerank(changed: DataFrame, batch: int) -> None:
-        contenders = changed.unionByName(leaders.read(batch).select(*changed.columns))
+    def __init__(self, job: StreamJob):
+        super().__init__(job, "top_accounts", monitoring.account_payment_counts())
+        self.table = SnapshotTable(job.spark, self.table.path, _LEADERS)
+
+    def publish(self, batch: int, results: DataFrame, keep: Column | None = None) -> None:
+        contenders = results.unionByName(self.table.read(batch), allowMissingColumns=True)
         counts = contenders.groupBy("account").agg(F.max("payment_count").alias("payment_count"))
-        leaders.replace(batch, monitoring.busiest_accounts(counts))
+        self.table.replace(batch, monitoring.busiest_accounts(counts))
+
 
-    changes = monitoring.account_payment_counts(job.feed())
-    job.for_each_batch("top_accounts", changes, rerank, [leaders])
-    return leaders
+def top_accounts(job: StreamJob) -> BatchTable:
+    return _Leaders(job).start()
 
 
 def service_health(job: StreamJob) -> KeyedTable:
-    grades = monitoring.component_health(job.probes())
-    return job.keep_current("stream_service_health", grades, ["kind", "component", "window_start"])
+    return LiveRollup(job, "stream_service_health", monitoring.component_health()).start()
 
 
 def bank_uptime(job: StreamJob, banks: DataFrame) -> Panel:
-    counts = monitoring.bank_probe_counts(job.source("probes"))
-    rollups = {"bank_uptime": partial(monitoring.bank_uptime, banks=banks)}
-    return rolled_up(job, "bank_probe_counts", counts, ["bank_id"], rollups)["bank_uptime"]
+    counts = LiveRollup(job, "bank_probe_counts", monitoring.bank_probe_counts())
+    summaries = {"bank_uptime": partial(monitoring.bank_uptime, banks=banks)}
+    return rolled_up(counts, summaries)["bank_uptime"]
 
 
 def alert_queue(job: StreamJob) -> Panel:
     """Run every detector into a table of its own, and keep the queue of the newest alerts."""
-    feed, probes = job.feed(), job.probes()
-    is_slow = F.col("alert_value") > alerts.MAX_BANK_LATENCY_MS
-    detectors = {
-        "large_transfer_alerts": (alerts.large_transfers(feed), None),
-        "fan_in_alerts": (alerts.fan_in_bursts(feed), None),
-        "channel_spike_alerts": (alerts.channel_spikes(feed), None),
-        "off_hours_alerts": (alerts.off_hours_bursts(feed), None),
-        "structuring_alerts": (alerts.structuring(feed), None),
-        "bank_latency_alerts": (alerts.bank_latencies(probes), is_slow),
-        "bank_timeout_alerts": (alerts.timeout_bursts(probes), None),
-    }
-    tables = [
-        job.keyed_table(name, rows, alerts.ALERT_KEY) for name, (rows, _) in detectors.items()
-    ]
+    detectors = [live_table(job, *named) for named in alerts.all_detectors().items()]
+    tables = [detector.table for detector in detectors]
     published = SnapshotTable(
         job.spark, job.path("alert_queue"), "queue_no int, alert_ts timestamp"
     )
@@ -107,18 +92,18 @@ def alert_queue(job: StreamJob) -> Panel:
         return queue_of("true")
 
     queue = Panel(job, "alert_queue", newest)
-    for name, (rows, keep) in detectors.items():
-        job.keep_current(name, rows, alerts.ALERT_KEY, keep, panels=[queue])
+    for detector in detectors:
+        detector.start(queue)
     return queue
 
 
 def all_panels(job: StreamJob, banks: DataFrame) -> dict[str, BatchTable]:
-    job.deduplicate_inputs(_UNUSED, payment_feed="payment_id", probes="probe_id")
-    return {
-        "stream_throughput": throughput(job),
-        **traffic_panels(job),
-        "top_accounts": top_accounts(job),
-        "stream_service_health": service_health(job),
-        "bank_uptime": bank_uptime(job, banks),
-        "alert_queue": alert_queue(job),
-    }
+    with job.sharing_inputs():
+        return {
+            "stream_throughput": throughput(job),
+            **traffic_panels(job),
+            "top_accounts": top_accounts(job),
+            "stream_service_health": service_health(job),
+            "bank_uptime": bank_uptime(job, banks),
+            "alert_queue": alert_queue(job),
+        }

@@ -4,17 +4,24 @@ import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import cache, partial, reduce
+from operator import or_
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from payweir.operators.cleaning import drop_redelivered, marked_distinct
-from payweir.sources.batch_tables import KeyedTable, PartitionedTable, SnapshotTable, StoredTable
-from payweir.sources.tables import file_stream, stream_table
+from payweir.operators.cleaning import drop_redelivered
+from payweir.operators.rollups import Selection
+from payweir.sources.batch_tables import PartitionedTable, SnapshotTable, StoredTable
+from payweir.sources.schemas import TABLES, ddl
+from payweir.sources.tables import literal_table, stream_table
+from payweir.streaming.seen import IDENTITIES, SeenIds
 from payweir.workspace import (
-    concurrently,
+    materialize,
     output_folder,
     path_exists,
+    run_together,
     scratch_scope,
     shuffle_partitions,
 )
@@ -38,9 +45,8 @@ class StreamOptions:
     ``interval``: the time between micro-batches, such as '30 seconds', for a job that runs until
     it is stopped. Without one the job consumes what has arrived and returns.
 
-    ``lateness``: a watermark delay, such as '7 days'. Windowed jobs then forget ids and windows
-    older than that, which bounds their state, and ignore rows that arrive later still. Jobs that
-    keep their history in dated tables need no such bound and ignore it.
+    ``lateness``: a watermark delay, such as '7 days'. Dashboards and alerts then ignore rows that
+    arrive later than that. They keep the ids within it in Spark's state store, and store no others.
 
     ``files_per_batch``: the most input files that one micro-batch takes.
     """
@@ -53,6 +59,13 @@ class StreamOptions:
 CATCH_UP = StreamOptions()
 
 
+class _Follower(NamedTuple):
+    rows: Selection
+    update: Callable[[DataFrame, int], None]
+    writes: Sequence[StoredTable]
+    panels: Sequence["Panel"]
+
+
 class StreamJob:
     """Use as a context manager: queries start inside the block, which ends when they all have.
 
@@ -71,7 +84,8 @@ class StreamJob:
         self.spark, self.data_dir, self.options = spark, data_dir, options
         self.folder = output_folder(spark, output_dir)
         self.queries: list[StreamingQuery] = []
-        self._distinct_inputs: dict[str, DataFrame] = {}
+        self.no_rows = cache(lambda table: literal_table(spark, [], ddl(TABLES[table])))
+        self._sharing: dict[str, list[_Follower]] | None = None
 
     def __enter__(self) -> "StreamJob":
         return self
@@ -95,37 +109,72 @@ class StreamJob:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
-    def source(self, table: str, event_time: str | None = None) -> DataFrame:
-        """An input table as a stream, with a watermark on ``event_time`` if lateness is bounded."""
-        rows = self._distinct_inputs.get(table)
-        if rows is None:
-            rows = stream_table(self.spark, self.data_dir, table, self.options.files_per_batch)
-        if event_time and self.options.lateness:
-            return rows.withWatermark(event_time, self.options.lateness)
-        return rows
+    def state_path(self, name: str, title: str) -> str:
+        """Where a query keeps a table that serves only its own later batches."""
+        return self.path(f"state/{name}/{title}")
 
-    def feed(self) -> DataFrame:
-        return self.source("payment_feed", "ts")
+    def source(self, table: str) -> DataFrame:
+        return stream_table(self.spark, self.data_dir, table, self.options.files_per_batch)
 
-    def probes(self) -> DataFrame:
-        return self.source("probes", "ts")
+    def feed(self) -> DataFrame:
+        return self.source("payment_feed")
 
-    def deduplicate_inputs(self, unused: Sequence[str] = (), **id_columns: str) -> None:
-        """Drop some tables' redelivered rows once, for all queries that are started afterwards.
+    def follow(
+        self,
+        name: str,
+        rows: Selection,
+        update: Callable[[DataFrame, int], None],
+        writes: Sequence[StoredTable],
+        panels: Sequence["Panel"] = (),
+    ) -> None:
+        """Like :meth:`for_each_batch`, but a row is passed on only the first time that it arrives.
 
-        Those read the distinct rows, less the ``unused`` columns, from a table of the job's. They
-        then need not each remember all ids.
+        ``update`` may scan its rows as often as it likes, and ``panels`` are refreshed after it.
         """
-        for name, id_column in id_columns.items():
-            rows = drop_redelivered(self.source(name, "ts").drop(*unused), [id_column, "ts"])
-            schema = self.source(name).drop(*unused).schema
-            table = StoredTable(self.spark, self.path(f"distinct_{name}"), schema)
-            writer = rows.writeStream.format("parquet").option("path", table.path)
-            self._start(f"distinct_{name}", writer, [table])
-            stored = file_stream(self.spark).schema(table.schema).parquet(table.path)
-            self._distinct_inputs[name] = marked_distinct(stored, id_column)
-        if not self.options.interval:
-            self._await_queries()
+        follower = _Follower(rows, update, writes, panels)
+        if self._sharing is None:
+            self._start_followers(name, rows.table, [follower])
+        else:
+            self._sharing.setdefault(rows.table, []).append(follower)
+
+    @contextmanager
+    def sharing_inputs(self) -> Iterator[None]:
+        """Serve all calls of :meth:`follow` in the block by one query for each input table."""
+        shared = self._sharing = {}
+        try:
+            yield
+        finally:
+            self._sharing = None
+        for table, followers in shared.items():
+            self._start_followers(f"shared_{table}", table, followers)
+
+    def _start_followers(self, name: str, table: str, followers: Sequence[_Follower]) -> None:
+        marks = {f"_wanted_{number}": follower for number, follower in enumerate(followers)}
+        columns = dict.fromkeys(column for each in followers for column in each.rows.columns)
+        rows = (
+            self.source(table)
+            .where(reduce(or_, (each.rows.where for each in followers)))
+            .select(*columns, *(each.rows.where.alias(mark) for mark, each in marks.items()))
+        )
+        identity, seen = IDENTITIES[table], None
+        if self.options.lateness and identity.time:
+            rows = rows.withWatermark(identity.time, self.options.lateness)
+            rows = drop_redelivered(rows, [identity.id, identity.time, *identity.scope])
+        else:
+            seen = SeenIds(self.spark, self.state_path(name, "seen_ids"), identity)
+        panels = dict.fromkeys(panel for each in followers for panel in each.panels)
+
+        def deliver(arrived: DataFrame, batch: int) -> None:
+            new = materialize(seen.unseen(arrived, batch) if seen else arrived)
+            updates = [partial(seen.record, new, batch)] if seen else []
+            for mark, each in marks.items():
+                own = new.where(mark).select(*each.rows.columns)
+                updates.append(partial(each.update, own, batch))
+            run_together(new.sparkSession, *updates)
+            run_together(self.spark, *(panel.refresh for panel in panels))
+
+        writes = [table for each in followers for table in each.writes]
+        self.for_each_batch(name, rows, deliver, [seen, *writes] if seen else writes)
 
     def for_each_batch(
         self,
@@ -165,34 +214,6 @@ class StreamJob:
     ) -> PartitionedTable:
         return PartitionedTable(self.spark, self.path(name), partition, key, schema, time)
 
-    def keyed_table(self, name: str, changes: DataFrame, key: Sequence[str]) -> KeyedTable:
-        return KeyedTable(self.spark, self.path(name), key, changes.schema)
-
-    def keep_current(
-        self,
-        name: str,
-        changes: DataFrame,
-        key: Sequence[str],
-        keep: Column | None = None,
-        panels: Sequence["Panel"] = (),
-    ) -> KeyedTable:
-        """Mirror a streaming result in a keyed table, and refresh ``panels`` after each batch.
-
-        A row that fails ``keep`` leaves the table, so a result that no longer holds is withdrawn.
-        """
-        table = self.keyed_table(name, changes, key)
-
-        def upsert(rows: DataFrame, batch: int) -> None:
-            if batch == table.next_batch() - 1:
-                # Readers may be using the stored batch, so a repeat only rebuilds Spark's state.
-                rows.write.format("noop").mode("append").save()
-            else:
-                table.upsert(batch, rows, keep)
-            concurrently(self.spark, {panel: panel.refresh for panel in panels})
-
-        self.for_each_batch(name, changes, upsert, [table])
-        return table
-
 
 class Panel(SnapshotTable):
     """A small table that is computed from others, and that any of a job's queries may refresh."""

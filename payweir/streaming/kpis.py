@@ -12,6 +12,7 @@ from payweir.functions.clock import DAY, HOUR, micros, time_slot
 from payweir.operators.alerts import daily_report_notices
 from payweir.operators.cleaning import feed_payments
 from payweir.operators.monitoring import daily_fraud_report, with_high_risk_mark
+from payweir.operators.rollups import Selection
 from payweir.primitives.extents import Extent
 from payweir.sources.batch_tables import KeyedTable, SnapshotTable
 from payweir.streaming.job import Panel, StreamJob
@@ -62,7 +63,8 @@ def track_period_kpis(
         )
 
     def update(rows: DataFrame, batch: int) -> None:
-        arrived = materialize(_measured(_marked(feed_payments(rows, "amount", "isfraud"), scores)))
+        distinct = materialize(feed_payments(rows, "amount", "isfraud"))
+        arrived = materialize(_measured(_marked(distinct, scores)))
         earlier = hourly.read(batch)
         (as_of,) = arrived.select("at").union(earlier.select("at")).agg(F.max("at")).first()
         if as_of is None:
@@ -91,16 +93,14 @@ def track_daily_report(job: StreamJob, scores: DataFrame) -> KeyedTable:
         days = materialize(daily_fraud_report(_marked(payments, scores)))
         earlier = report.read(batch, matching=days.select("event_date"))
         report.upsert(batch, days.unionByName(earlier).groupBy("event_date").agg(*totals))
-        notices.refresh()
 
-    distinct = feed_payments(job.feed(), "amount", "isfraud")
-    job.for_each_batch("daily_fraud_report", distinct, add, [report])
+    selected = Selection.payments("amount", "isfraud")
+    job.follow("daily_fraud_report", selected, add, [report], [notices])
     return report
 
 
 def _marked(payments: DataFrame, scores: DataFrame) -> DataFrame:
-    """A batch's payments with ``is_flagged``, read from only the scores of their own hours."""
-    payments = materialize(payments)
+    """Stored payments with ``is_flagged``, read from only the scores of their own hours."""
     nearby = Extent(payments, ["ts", "payment_id"], time_slot("ts", HOUR)).covers()
     return with_high_risk_mark(payments, scores.where(nearby))
 

@@ -15,7 +15,7 @@ from payweir.ml.isolation import IsolationForest, expected_path_length
 from payweir.ml.outliers import with_max_z
 from payweir.ml.oversampling import smote
 from payweir.ml.projection import with_principal_components
-from payweir.ml.scaling import QuartileScaler
+from payweir.ml.scaling import QuartileScaler, QuartileScalerModel
 from payweir.ml.scoring import with_fraud_probability
 from payweir.ml.settings import ModelSettings
 from payweir.ml.store import ModelStore, ModelVersions
@@ -120,6 +120,30 @@ def test_forest_is_the_same_for_any_layout_and_after_reloading(spark, train, tmp
         store.load("absent")
 
 
+def test_a_stop_while_saving_leaves_one_complete_generation(spark, tmp_path):
+    def save(generation: float, stop_after: str | None = None) -> None:
+        store = ModelStore(spark, str(tmp_path))
+        scaler = QuartileScalerModel(inputCols=["x"], medians=[generation], ranges=[1.0])
+        with store.bundle():
+            for name in ("forest", "isolation"):
+                store.save(name, PipelineModel([scaler]))
+                if name == stop_after:
+                    raise InterruptedError
+
+    def generations(store: ModelStore) -> set[float]:
+        models = (store.load(name, ["x"]) for name in ("forest", "isolation"))
+        return {model.stages[0].statistics()[0][1] for model in models}
+
+    save(1.0)
+    for stop_after in ("forest", "isolation"):
+        with pytest.raises(InterruptedError):
+            save(2.0, stop_after)
+    (tmp_path / "manifest-2.json.0.draft").write_text('{"forest": ')
+    in_use = ModelStore(spark, str(tmp_path))
+    save(3.0)
+    assert generations(in_use) == {1.0} and generations(ModelStore(spark, str(tmp_path))) == {3.0}
+
+
 def test_explanations_are_the_shapley_values_by_definition(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(explanations, "PAYMENTS_PER_BLOCK", 4)
     monkeypatch.setattr(explanations, "NODES_PER_GROUP", 60)

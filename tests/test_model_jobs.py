@@ -11,6 +11,7 @@ import pandas as pd
 import pytest
 
 from payweir import cli
+from payweir.ml.deployment import PROFILES, AccountProfiles
 from payweir.ml.scoring import score_payments
 from payweir.ml.settings import ModelSettings
 from payweir.ml.store import ModelStore, ModelVersions
@@ -353,8 +354,8 @@ def test_stream_scoring_equals_batch_scoring_across_a_crash(strained_spark, tmp_
     streamed = streams.stream_risk_scoring(spark, data_dir, output_dir, settings=SMALL)
 
     ledger = cleaning.nan_to_null(read_table(spark, data_dir, "ledger")).distinct()
-    sides = ("sender", "receiver")
-    profiles = (spark.read.parquet(f"{output_dir}/{side}_profiles") for side in sides)
+    stored = AccountProfiles.load(spark, ModelStore.under(spark, output_dir).path(PROFILES))
+    profiles = stored.senders, stored.receivers
     scorable = features.with_row_features(ledger.where(cleaning.in_scope()).where("amount > 0"))
     saved = map(ModelStore.under(spark, output_dir).load, ["forest", "isolation"])
     expected = score_payments(features.with_stored_account_features(scorable, *profiles), *saved)

@@ -36,7 +36,8 @@ def test_cleaning_filters_reach_the_scan(plan_of, table):
 
 
 def test_feed_operators_read_only_their_columns(plan_of, table):
-    (schema,) = re.findall(r"ReadSchema: .*", plan_of(alerts.structuring(table("payment_feed"))))
+    plan = plan_of(alerts.structuring().of(table("payment_feed")))
+    (schema,) = re.findall(r"ReadSchema: .*", plan)
     assert re.findall(r"(\w+):\w", schema) == ["payment_id", "ts", "amount", "nameorig"]
 
 

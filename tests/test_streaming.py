@@ -8,8 +8,7 @@ from datetime import timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from payweir.operators import alerts, mules
-from payweir.operators.cleaning import SIGHTING_SALTS
+from payweir.operators import alerts
 from payweir.operators.risk import RiskPolicy
 from payweir.plans import scoring, sql, stream_alerts, streams
 from payweir.sources import batch_tables
@@ -17,6 +16,7 @@ from payweir.sources.batch_tables import AppendTable, KeyedTable, LostCheckpoint
 from payweir.sources.payment_csv import HEADER
 from payweir.streaming import dashboard
 from payweir.streaming.job import StreamJob, StreamOptions
+from payweir.streaming.live import live_table
 from tests import made_up
 from tests.comparison import run_sql
 from tests.made_up import NOON, payment, probe
@@ -144,33 +144,12 @@ def test_the_policy_decides_what_batch_and_stream_flag(high, flagged, spark, del
     assert [row.payment_id for row in scores.collect()] == flagged
 
 
-def test_a_hot_pair_is_dealt_over_many_state_keys_and_still_counts_once(spark, tmp_path):
-    def catch_up(ids):
-        senders = ((i, f"C{i}" if i < 12 else "C0") for i in ids)
-        feed = [payment(i, nameorig=sender, newbalancedest=500.0) for i, sender in senders]
-        data_dir = made_up.write_tables(tmp_path / "data", payment_feed=feed)
-        with StreamJob(spark, data_dir, f"{tmp_path}/out") as job:
-            profiles = job.keep_current(
-                "mules", mules.running_mule_profiles(job.feed()), ["namedest"]
-            )
-            bursts = alerts.fan_in_bursts(job.feed(), window="5 minutes")
-            bursts = job.keep_current("bursts", bursts, alerts.ALERT_KEY)
-        for query in job.queries:
-            sizes = [state.numRowsTotal for state in query.lastProgress.stateOperators]
-            assert pytest.approx(SIGHTING_SALTS, rel=0.1) in sizes
-        return profiles.read().first().num_senders, bursts.read().first().alert_value
-
-    assert catch_up(range(4000)) == catch_up(range(3000, 6000)) == (12, 12)
-
-
 def test_the_queue_refills_from_older_alerts_when_newer_ones_are_withdrawn(spark, tmp_path):
     def catch_up(probes):
         data_dir = made_up.write_tables(tmp_path / "data", payment_feed=[], probes=probes)
-        with StreamJob(spark, data_dir, f"{tmp_path}/out") as job:
-            job.deduplicate_inputs(probes="probe_id")
+        with StreamJob(spark, data_dir, f"{tmp_path}/out") as job, job.sharing_inputs():
             queue = dashboard.alert_queue(job)
-        names = [state.operatorName for state in job.queries[-1].lastProgress.stateOperators]
-        assert "dedupe" not in names
+        assert [query.lastProgress.stateOperators for query in job.queries] == [[], []]
         return sorted(queue.read().toArrow()["alert_ts"].to_pylist())
 
     ends = [NOON + timedelta(minutes=5 * (i + 1)) for i in range(22)]
@@ -267,7 +246,7 @@ def test_bounded_lateness_frees_state_and_ignores_only_older_rows(spark, tmp_pat
         data_dir = made_up.write_tables(tmp_path / "data", payment_feed=list(feed))
         with StreamJob(spark, data_dir, f"{tmp_path}/out", StreamOptions(lateness="1 day")) as job:
             minutes = dashboard.throughput(job)
-            job.keep_current("fan_in", alerts.fan_in_bursts(job.feed(), 1), alerts.ALERT_KEY)
+            live_table(job, "fan_in", alerts.fan_in_bursts(1)).start()
         states = [state for query in job.queries for state in query.lastProgress.stateOperators]
         return minutes.read().count(), sum(state.numRowsTotal for state in states)
 
