@@ -1,39 +1,46 @@
 """Find benchmark items inside documents, by the SimHash of item-sized windows.
 
-Items are grouped by length. A group's window is a little shorter than its shortest item, and every
+Items are grouped by length. A group's window is somewhat shorter than its shortest item, and every
 such window of every item is indexed. Documents can then be fingerprinted at a stride and still
-line up exactly with a window of any item that they quote.
+line up exactly with several windows of any item that they quote, so that a quote with a changed
+word has several chances.
 
 The index has a table for each 16-bit block of a fingerprint. Fingerprints within ``radius`` bits
 differ in at most ``radius // 4`` bits of some block, so listing each item window under all those
 block values finds every one of them (multi-index hashing; Norouzi, Punjani and Fleet, 2012). A
 candidate is then verified on its words, over a window of exactly the item's length.
 
-The corpus is read once and never shuffled.
+Tasks build the index once, in shards that the searching tasks memory-map. The corpus is read once
+and never shuffled, and each text is fingerprinted once for all shards.
 """
 
 import math
 from collections import Counter
-from collections.abc import Iterator
-from functools import lru_cache
+from collections.abc import Iterator, Sequence
+from functools import cache, partial
+from itertools import groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payweir.llm.arrays import Words, bounded_cuts, mix, ranges, split_words, text_slices
+from payweir.llm.arrays import Words, bounded_cuts, mix, one_row, ranges, split_words, text_slices
 from payweir.llm.rows import valid_text
+from payweir.llm.shards import map_shards, publish_shards
+from payweir.sources.tables import literal_table
 from payweir.workspace import materialize
 
-MAX_BROADCAST_BYTES = 32 << 20
-# A task indexes this much benchmark text at a time, and compares this many fingerprints at once.
-INDEXED_BYTES = 1 << 18
-COMPARISONS_AT_ONCE = 1 << 20
+# A shard indexes about so many windows, and a task compares so many fingerprints at once.
+SHARD_WINDOWS = 1 << 14
+COMPARISONS_AT_ONCE = 1 << 16
 WORDS_AT_ONCE = 1 << 15
 
+_SHARD = (
+    "shortest bigint, item_ids array<bigint>, texts array<binary>, items array<bigint>, "
+    "offsets array<bigint>, fingerprints binary, starts binary, entries binary"
+)
 _MATCHES = "array<struct<item_id: bigint, first_word: bigint, n_words: bigint, similarity: double>>"
 _MATCH_FIELDS = {
     "item_id": pa.int64(),
@@ -49,12 +56,13 @@ class MatchRule(NamedTuple):
     ``radius``: the most differing fingerprint bits of a candidate. The search costs about eight
     times less at 7 than at 11, but misses more of the copies with changed words.
 
-    ``min_similarity``: the least weighted Jaccard similarity of the two bags of shingles, which
-    have ``shingle_words`` words. A shingle weighs its length, so rare long words count for more.
+    ``min_similarity``: the least share of the item's shingles, by weight, that the window has too.
+    Shingles have ``shingle_words`` words, and a shorter item is one shingle. A shingle weighs its
+    length, so rare long words count for more. The defaults let about one word in ten change.
     """
 
     radius: int = 11
-    shingle_words: int = 5
+    shingle_words: int = 2
     min_similarity: float = 0.8
 
 
@@ -65,11 +73,12 @@ def benchmark_matches(
 
     There is one match for each item found: the best window, or the first of equally good ones,
     as ``item_id``, ``first_word`` (from 0), ``n_words`` and ``similarity``. Case, punctuation and
-    spacing are ignored. A word-for-word copy is always found.
+    spacing are ignored. A word-for-word copy is always found, even of an item of one word.
 
-    Null and empty texts match nothing, and neither do items shorter than one shingle. Null ids
-    are passed on. Repeated documents are all returned and repeated items count once. Other
-    columns are ignored. No documents give no rows, and no items give no matches.
+    Null and empty texts match nothing, and neither do items without a word. Very long texts are
+    searched whole, a stretch at a time. Null ids are passed on. Repeated documents are all returned
+    and repeated items count once. Other columns are ignored. No documents give no rows, and no
+    items give no matches.
     """
     return _with_matches(documents.select("doc_id", "text"), benchmark, rule).select(
         "row.doc_id", F.array_sort("matches").alias("matches")
@@ -84,158 +93,205 @@ def drop_contaminated(
 
 
 def _with_matches(documents: DataFrame, benchmark: DataFrame, rule: MatchRule) -> DataFrame:
-    """A benchmark too large for one broadcast is searched for in several passes."""
-    items = benchmark.select(F.col("item_id").cast("bigint"), valid_text().alias("text")).distinct()
-    size = items.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 0
-    passes = math.ceil(size / MAX_BROADCAST_BYTES)
-    rows = documents.select(F.struct("*").alias("row"), F.array().cast(_MATCHES).alias("matches"))
-    for number in range(passes):
-        part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == number)
-        found = _matches(valid_text("row.text"), part.toArrow(), rule)
-        rows = materialize(rows) if number else rows
-        rows = rows.withColumn("matches", F.concat("matches", found))
-    return rows
-
-
-def _matches(text: Column, items: pa.Table, rule: MatchRule) -> Column:
-    cuts = list(bounded_cuts(pc.binary_length(items["text"]).to_numpy(), INDEXED_BYTES))
+    files = publish_shards(_index_shards(benchmark, rule.radius))
 
     @F.arrow_udf(_MATCHES)
     def find_items(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        index = lru_cache(1)(lambda number: ItemIndex(items[cuts[number]], rule))
+        shards = sorted(map(ItemShard, map_shards(files)), key=lambda shard: shard.group)
         for texts in batches:
-            found = [[] for _ in range(len(texts))]
-            for number in range(len(cuts)):
-                done = 0
-                for part in text_slices(texts):
-                    for row, match in index(number).matches(split_words(part)):
-                        found[done + row].append(match)
-                    done += len(part)
+            slices = map(split_words, text_slices(texts))
+            found = [of_text for words in slices for of_text in find_matches(words, shards, rule)]
             yield pa.array(found, pa.list_(pa.struct(_MATCH_FIELDS)))
 
-    return find_items(text)
+    return documents.select(F.struct("*").alias("row"), find_items(valid_text()).alias("matches"))
+
+
+def _index_shards(benchmark: DataFrame, radius: int) -> DataFrame:
+    """The index takes about 2 KB for each window at the default radius, and none of it is heap."""
+
+    @F.arrow_udf("struct<shortest: bigint, windows: bigint>")
+    def measure(texts: pa.Array) -> pa.Array:
+        lengths = np.concatenate([np.diff(split_words(t).offsets) for t in text_slices(texts)])
+        groups = list(map(LengthGroup.of, lengths.tolist()))
+        columns = [[group.shortest for group in groups], lengths - [g.span - 1 for g in groups]]
+        return pa.StructArray.from_arrays(columns, ["shortest", "windows"])
+
+    def build(members: pa.Table) -> pa.Table:
+        return ItemShard.build(members, radius)
+
+    items = benchmark.select(F.col("item_id").cast("bigint"), valid_text().alias("text")).distinct()
+    measured = items.withColumn("size", measure("text")).select("item_id", "text", "size.*")
+    items = materialize(measured).where("windows > 0")
+    needed = items.groupBy("shortest").agg(F.ceil(F.sum("windows") / SHARD_WINDOWS)).collect()
+    shards = literal_table(benchmark.sparkSession, needed, "shortest bigint, shards bigint")
+    dealt = items.join(F.broadcast(shards), "shortest").withColumn(
+        "shard", F.pmod(F.xxhash64("item_id", "text"), "shards")
+    )
+    return dealt.groupBy("shortest", "shard").applyInArrow(build, _SHARD)
+
+
+class LengthGroup(NamedTuple):
+    """The items with from ``shortest`` words up to a third more.
+
+    Fingerprints are voted on by a ``window`` of word pairs, or by the word of a one-word item.
+    """
+
+    shortest: int
+
+    @classmethod
+    def of(cls, length: int) -> "LengthGroup":
+        shortest = 1
+        while (longer := max(shortest + 1, shortest * 4 // 3)) <= length:
+            shortest = longer
+        return cls(shortest)
+
+    @property
+    def voter_words(self) -> int:
+        return min(self.shortest, 2)
+
+    @property
+    def window(self) -> int:
+        """Odd, so that votes cannot tie."""
+        return (self.shortest - 1) * 7 // 10 | 1
+
+    @property
+    def span(self) -> int:
+        """The number of words in a window."""
+        return self.window + self.voter_words - 1
+
+    @property
+    def stride(self) -> int:
+        return math.ceil((self.shortest - self.span + 1) / 2)
 
 
-class HammingIndex:
-    """Finds all stored 64-bit fingerprints within ``radius`` bits of given ones."""
+class HammingIndex(NamedTuple):
+    """Finds all stored 64-bit fingerprints within ``radius`` bits of given ones.
 
-    def __init__(self, fingerprints: np.ndarray, radius: int):
-        self.fingerprints, self.radius = fingerprints, radius
+    The ``entries`` from ``starts[k]`` on are listed under the k-th value of all four blocks.
+    """
+
+    fingerprints: np.ndarray
+    starts: np.ndarray
+    entries: np.ndarray
+
+    @classmethod
+    def of(cls, fingerprints: np.ndarray, radius: int) -> "HammingIndex":
         values = np.arange(1 << 16, dtype=np.uint16)
         flips = values[np.bitwise_count(values) <= radius // 4]
-        self.tables = []
-        for block in _blocks(fingerprints):
-            keys = (block[:, None] ^ flips).ravel()
-            sizes = np.bincount(keys, minlength=1 << 16).astype(np.int32)
-            entries = (np.argsort(keys, kind="stable") // len(flips)).astype(np.int32)
-            self.tables.append((np.cumsum(sizes, dtype=np.int32) - sizes, sizes, entries))
-
-    def search(self, probes: np.ndarray) -> Iterator[tuple[int, int]]:
+        tables = [(block[:, None] ^ flips).ravel() for block in _blocks(fingerprints)]
+        sizes = [np.bincount(keys, minlength=1 << 16) for keys in tables]
+        entries = [np.argsort(keys, stable=True).astype(np.int32) // len(flips) for keys in tables]
+        starts = np.cumsum(np.concatenate([[0], *sizes]), dtype=np.int32)
+        return cls(fingerprints, starts, np.concatenate(entries))
+
+    def search(self, probes: np.ndarray, radius: int) -> Iterator[tuple[int, int]]:
         """Pairs of positions (probe, stored); a pair may come once for each block."""
-        for block, (starts, sizes, entries) in zip(_blocks(probes), self.tables):
-            listed = np.flatnonzero(sizes.take(block))
-            keys = block.take(listed).astype(np.intp)
-            for cut in bounded_cuts(sizes[keys], COMPARISONS_AT_ONCE):
-                counts = sizes[keys[cut]]
-                probe = np.repeat(listed[cut], counts)
-                stored = entries[ranges(starts[keys[cut]], counts)]
-                distance = np.bitwise_count(probes[probe] ^ self.fingerprints.take(stored))
-                close = np.flatnonzero(distance <= self.radius)
-                yield from zip(probe[close].tolist(), stored[close].tolist())
-
-
-class _LengthGroup(NamedTuple):
-    window: int
-    stride: int
-    index: HammingIndex
-    items: list[int]
-    offsets: list[int]
-
-
-class ItemIndex:
-    """The windows of some benchmark items, ready to be looked for in documents."""
-
-    def __init__(self, items: pa.Table, rule: MatchRule):
-        self.rule, self.ids = rule, items["item_id"].to_pylist()
-        self.words = split_words(items["text"].combine_chunks())
-        self.lengths = np.diff(self.words.offsets)
-        pairs = np.where(self.lengths >= rule.shingle_words, self.lengths - 1, 0)
-        self.longest = int(pairs.max(initial=0))
-        votes = _running_votes(self.words.hashes(), self.longest)
-        self.groups, shortest = [], 1
-        while shortest <= self.longest:
-            limit = max(shortest + 1, shortest * 4 // 3)
-            members = np.flatnonzero((shortest <= pairs) & (pairs < limit))
-            if len(members):
-                # An odd number of votes cannot tie.
-                window = shortest * 4 // 5 | 1
-                counts = pairs[members] - window + 1
-                item, offset = np.repeat(members, counts), ranges(np.zeros_like(counts), counts)
-                at = self.words.offsets[item] + offset
-                index = HammingIndex(_majority(votes[at], votes[at + window], window), rule.radius)
-                stride = shortest - window + 1
-                self.groups.append(
-                    _LengthGroup(window, stride, index, item.tolist(), offset.tolist())
-                )
-            shortest = limit
-
-    def matches(self, words: Words) -> Iterator[tuple[int, tuple]]:
-        """Each text's number with each of its verified matches."""
-        for (row, item), starts in self._candidates(words).items():
-            wanted = self._shingles(self.words.spelled(*self.words.offsets[item : item + 2]))
-            first, stop = words.offsets[row : row + 2].tolist()
-            best = (0.0, 0, 0)
-            for start in sorted(starts):
-                low, high = max(start, first), min(start + int(self.lengths[item]), stop)
-                similarity = weighted_jaccard(wanted, self._shingles(words.spelled(low, high)))
-                if similarity > best[0]:
-                    best = (similarity, low - first, high - low)
-                if similarity == 1:
-                    break
-            if best[0] >= self.rule.min_similarity:
-                yield row, (self.ids[item], *best[1:], best[0])
-
-    def _candidates(self, words: Words) -> dict[tuple[int, int], set[int]]:
-        """For a text and an item, the words at which a copy of the item may start.
-
-        Very long texts are fingerprinted in stretches that overlap by the longest item.
-        """
-        hashes, found = words.hashes(), {}
-        for first in range(0, len(hashes), WORDS_AT_ONCE):
-            votes = _running_votes(
-                hashes[first : first + WORDS_AT_ONCE + self.longest], self.longest
-            )
-            for window, stride, index, items, offsets in self.groups:
-                probes = _majority(votes[:-window:stride], votes[window::stride], window)
-                for probe, stored in set(index.search(probes)):
+        keys = (_blocks(probes) + (np.arange(4) << 16)[:, None]).ravel()
+        starts, asked = self.starts.take(keys), np.tile(probes, 4)
+        sizes = self.starts.take(keys + 1) - starts
+        for cut in bounded_cuts(sizes, COMPARISONS_AT_ONCE):
+            stored = self.entries.take(ranges(starts[cut], sizes[cut]))
+            differences = np.repeat(asked[cut], sizes[cut]) ^ self.fingerprints.take(stored)
+            close = np.flatnonzero(np.bitwise_count(differences) <= radius)
+            key = cut.start + np.searchsorted(np.cumsum(sizes[cut]), close, "right")
+            yield from zip((key % len(probes)).tolist(), stored[close].tolist())
+
+
+class ItemShard:
+    """Items of one length group, with an ``index`` of their windows' ``items`` and ``offsets``."""
+
+    def __init__(self, row: pa.StructScalar):
+        self.group = LengthGroup(row["shortest"].as_py())
+        self.ids, self.texts = row["item_ids"].values, row["texts"].values
+        self.items, self.offsets = (row[name].values.to_numpy() for name in ("items", "offsets"))
+        types = zip(HammingIndex._fields, (np.uint64, np.int32, np.int32))
+        self.index = HammingIndex(*(np.frombuffer(row[n].as_buffer(), kind) for n, kind in types))
+
+    @staticmethod
+    def build(members: pa.Table, radius: int) -> pa.Table:
+        """The row for some items' ``item_id`` and ``text``, which have the same ``shortest``."""
+        group = LengthGroup(members["shortest"][0].as_py())
+        words = split_words(members["text"].combine_chunks())
+        counts = np.diff(words.offsets) - group.span + 1
+        items, offsets = np.repeat(np.arange(len(members)), counts), ranges(0 * counts, counts)
+        votes = _running_votes(words.hashes(), group.voter_words, group.window)
+        at = words.offsets[items] + offsets
+        fingerprints = _majority(votes[at], votes[at + group.window], group.window)
+        index = HammingIndex.of(fingerprints, radius)
+        return one_row(
+            shortest=members["shortest"][0],
+            item_ids=members["item_id"].combine_chunks(),
+            texts=pa.array(b" ".join(words.spelled(*own)) for own in pairwise(words.offsets)),
+            items=items,
+            offsets=offsets,
+            **{name: pa.scalar(array.tobytes()) for name, array in index._asdict().items()},
+        )
+
+
+def find_matches(words: Words, shards: Sequence[ItemShard], rule: MatchRule) -> list[list[tuple]]:
+    """Each text's verified matches with the items of shards that are in the order of length."""
+    found = [[] for _ in words.offsets[1:]]
+    for (row, shard, item), starts in _candidates(words, shards, rule.radius).items():
+        wanted = shard.texts[item].as_py().split(b" ")
+        size = min(rule.shingle_words, len(wanted))
+        bag, (first, stop) = _shingles(wanted, size), words.offsets[row : row + 2].tolist()
+        best = (0.0, 0, 0)
+        for start in sorted(starts):
+            low, high = max(start, first), min(start + len(wanted), stop)
+            similarity = weighted_containment(bag, _shingles(words.spelled(low, high), size))
+            if similarity > best[0]:
+                best = (similarity, low - first, high - low)
+            if similarity == 1:
+                break
+        if best[0] >= rule.min_similarity:
+            found[row].append((shard.ids[item].as_py(), *best[1:], best[0]))
+    return found
+
+
+def _candidates(words: Words, shards: Sequence[ItemShard], radius: int) -> dict[tuple, set[int]]:
+    """For a text, a shard and one of its items, the words at which a copy of the item may start.
+
+    Very long texts are fingerprinted in stretches that overlap by the longest window.
+    """
+    hashes, found = words.hashes(), {}
+    longest = max((shard.group.window for shard in shards), default=0)
+    for first in range(0, len(hashes), WORDS_AT_ONCE):
+        stretch = hashes[first : first + WORDS_AT_ONCE + longest]
+        votes_of = cache(partial(_running_votes, stretch, longest=longest))
+        for group, alike in groupby(shards, lambda shard: shard.group):
+            votes, window, stride = votes_of(group.voter_words), group.window, group.stride
+            probes = _majority(votes[:-window:stride], votes[window::stride], window)
+            for shard in alike:
+                for probe, stored in set(shard.index.search(probes, radius)):
                     at = first + probe * stride
                     row = int(words.offsets.searchsorted(at + window // 2, "right")) - 1
-                    found.setdefault((row, items[stored]), set()).add(at - offsets[stored])
-        return found
+                    starts = found.setdefault((row, shard, int(shard.items[stored])), set())
+                    starts.add(at - int(shard.offsets[stored]))
+    return found
+
 
-    def _shingles(self, words: list[bytes]) -> Counter:
-        shifted = (words[skip:] for skip in range(self.rule.shingle_words))
-        return Counter(map(b" ".join, zip(*shifted)))
+def _shingles(words: list[bytes], size: int) -> Counter:
+    return Counter(map(b" ".join, zip(*(words[skip:] for skip in range(size)))))
 
 
-def weighted_jaccard(a: Counter, b: Counter) -> float:
-    """The weight that two bags of shingles share, over the weight of their union."""
+def weighted_containment(item: Counter, window: Counter) -> float:
+    """The share of the weight of an item's bag of shingles that a window's bag has too."""
 
     def weight(bag: Counter) -> int:
         return sum(len(shingle) * count for shingle, count in bag.items())
 
-    shared = weight(a & b)
-    return shared / (weight(a) + weight(b) - shared)
+    return weight(item & window) / weight(item)
 
 
-def _running_votes(hashes: np.ndarray, longest: int) -> np.ndarray:
-    """For each bit, how many hashes of word pairs set it before each word.
+def _running_votes(hashes: np.ndarray, voter_words: int, longest: int) -> np.ndarray:
+    """For each bit, how many hashes of single words or of pairs set it before each word.
 
     Counters are added several to a machine word. They overflow into each other, but differences
-    of those words over ``longest`` pairs or fewer are exact.
+    of those words over ``longest`` voters or fewer are exact.
     """
+    voters = hashes if voter_words == 1 else mix(hashes[:-1]) + hashes[1:]
     counter = np.min_scalar_type(longest)
-    bits = np.unpackbits(mix(mix(mix(hashes[:-1]) + hashes[1:])).view(np.uint8))
+    bits = np.unpackbits(mix(mix(voters)).view(np.uint8))
     votes = np.zeros((len(bits) // 64 + 1, 64), counter)
     votes[1:] = bits.reshape(-1, 64)
     return np.cumsum(votes.view(np.uint64), axis=0).view(counter)

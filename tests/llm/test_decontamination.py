@@ -1,10 +1,13 @@
+import random
 import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from payweir.llm import decontamination, queries
+from payweir.llm.arrays import split_words
 from payweir.llm.decontamination import HammingIndex, benchmark_matches, drop_contaminated
 from tests.llm.made_up import documents, edited, prose, rows_of, with_clashing_columns
 
@@ -24,17 +27,18 @@ def test_index_finds_every_fingerprint_within_the_radius(radius):
     flips = [draw.permutation(64) < draw.integers(radius + 3) for _ in range(2_000)]
     probes = np.tile(stored, 10) ^ np.packbits(flips).view(np.uint64)
     expected = np.argwhere(np.bitwise_count(probes[:, None] ^ stored) <= radius)
-    assert set(HammingIndex(stored, radius).search(probes)) == set(map(tuple, expected.tolist()))
+    close = HammingIndex.of(stored, radius).search(probes, radius)
+    assert set(close) == set(map(tuple, expected.tolist()))
 
 
 def test_similarity_weighs_shingles_by_length_and_count():
     a, b = Counter({b"long one": 2, b"x": 1}), Counter({b"long one": 1, b"yy": 1})
-    assert decontamination.weighted_jaccard(a, b) == 8 / (16 + 1 + 2)
+    assert decontamination.weighted_containment(a, b) == 8 / (16 + 1)
 
 
 def test_items_of_any_length_are_found_at_any_offset(spark, monkeypatch):
     monkeypatch.setattr(decontamination, "WORDS_AT_ONCE", 997)
-    lengths = [*range(5, 70), 300, 700]
+    lengths = [*range(1, 70), 300, 700]
     items = [prose(length, length, "cc") for length in lengths]
     cases = [(item, offset) for item in range(len(items)) for offset in range(13)]
     texts = [
@@ -67,16 +71,28 @@ def test_very_long_words_count_to_their_last_letter(spark):
 
 
 def test_a_large_benchmark_is_searched_in_parts(spark, monkeypatch):
-    monkeypatch.setattr(decontamination, "MAX_BROADCAST_BYTES", 2_000)
-    monkeypatch.setattr(decontamination, "INDEXED_BYTES", 500)
+    monkeypatch.setattr(decontamination, "SHARD_WINDOWS", 40)
     items = [prose(seed, 25, "bb") for seed in range(20)]
     matches = found(documents(spark, [" ".join(items), prose(1, 99)]), benchmark(spark, items))
     assert [match.item_id for match in matches[0]] == list(range(20)) and matches[1] == []
 
 
+def test_a_text_is_fingerprinted_once_for_all_shards(monkeypatch):
+    def shard(seed: int) -> decontamination.ItemShard:
+        members = pa.table({"item_id": [seed], "text": [prose(seed, 25)], "shortest": [22]})
+        row = decontamination.ItemShard.build(members, radius=3).to_struct_array()[0]
+        return decontamination.ItemShard(row)
+
+    shards, majority, calls = list(map(shard, range(5))), decontamination._majority, []
+    monkeypatch.setattr(decontamination, "_majority", lambda *a: calls.append(1) or majority(*a))
+    words = split_words(pa.array([f"{prose(9, 80)} {prose(3, 25)}"]))
+    matches = decontamination.find_matches(words, shards, decontamination.MatchRule(radius=3))
+    assert matches == [[(3, 80, 25, 1.0)]] and len(calls) == 1
+
+
 def test_odd_rows(spark):
     item, clean = prose(1, 20), prose(2, 20)
-    items = benchmark(spark, [(None, item), (None, item), (2, None), (3, ""), (4, clean[:15])])
+    items = benchmark(spark, [(None, item), (None, item), (2, None), (3, ""), (4, "?!")])
     rows = [(None, item), (1, item), (1, item), (2, None), (3, ""), (4, clean), (4, clean)]
     table = with_clashing_columns(documents(spark, rows))
     counts = benchmark_matches(table, with_clashing_columns(items)).selectExpr("size(matches)")
@@ -91,14 +107,43 @@ def test_empty_tables(spark):
     assert found(documents(spark, [prose(1, 20)]), benchmark(spark, [None])) == {0: []}
 
 
-def test_job_flags_the_quoting_documents_of_the_sample(spark, sample_dir):
-    def plain(table: str, key: str) -> dict:
-        rows = rows_of(queries.read_table(spark, sample_dir, table), key, "text")
-        return {i: f" {' '.join(re.findall(r'[^_\W]+', text.lower()))} " for i, text in rows}
-
-    texts, items = plain("documents", "doc_id"), plain("benchmark", "item_id").values()
-    quoting = {i for i, text in texts.items() if any(item in text for item in items)}
-    touching = {i for i, text in texts.items() if any(item[30:60] in text for item in items)}
-    result = queries.benchmark_contamination(spark, sample_dir).collect()
-    assert len(result) == len(texts)
-    assert set() < quoting <= {row.doc_id for row in result if row.contaminated} <= touching
+def words_by_id(spark, data_dir: str, table: str, key: str) -> dict[int, list[str]]:
+    rows = rows_of(queries.read_table(spark, data_dir, table), key, "text")
+    return {number: re.findall(r"[^_\W]+", text.lower()) for number, text in rows}
+
+
+def word_pairs(words: list[str]) -> Counter:
+    return Counter(f"{a} {b}".encode() for a, b in zip(words, words[1:]))
+
+
+def test_job_equals_trying_every_window_of_the_sample(spark, sample_dir):
+    def similarity(wanted: Counter, offered: Counter) -> float:
+        shared = sum(len(pair) * min(count, offered[pair]) for pair, count in wanted.items())
+        return shared / sum(map(len, wanted.elements()))
+
+    items = words_by_id(spark, sample_dir, "benchmark", "item_id")
+    bags, expected = {number: word_pairs(item) for number, item in items.items()}, {}
+    for doc_id, words in words_by_id(spark, sample_dir, "documents", "doc_id").items():
+        whole = word_pairs(words)
+        expected[doc_id] = [
+            number
+            for number, bag in sorted(bags.items())
+            if len(bag.keys() & whole.keys()) > 2 and similarity(bag, whole) >= 0.8
+            if any(
+                similarity(bag, word_pairs(words[start : start + len(items[number])])) >= 0.8
+                for start in range(len(words))
+            )
+        ]
+    result = queries.benchmark_contamination(spark, sample_dir)
+    assert any(expected.values())
+    assert dict(result.select("doc_id", "matches.item_id").collect()) == expected
+
+
+def test_nine_in_ten_quotes_with_a_changed_word_are_found(spark, sample_dir):
+    draw, texts = random.Random(1), []
+    for words in words_by_id(spark, sample_dir, "benchmark", "item_id").values():
+        for removed, added in ((1, ["changed"]), (0, ["added"]), (1, [])):
+            at, lead = draw.randrange(len(words)), prose(len(texts), draw.randrange(40))
+            texts.append(" ".join([lead, *words[:at], *added, *words[at + removed :], lead]))
+    matches = found(documents(spark, texts), queries.read_table(spark, sample_dir, "benchmark"))
+    assert sum(map(bool, matches.values())) >= 0.9 * len(texts)
