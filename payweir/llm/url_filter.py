@@ -1,30 +1,37 @@
 """Allow or block URLs by rules on hosts and paths, looked up in a sorted array of digests.
 
-Spark sorts the rules by their 64-bit xxhash and writes them in shards to shared storage. Each
-executor fetches the shards once, and its workers memory-map them, so the list costs them no heap.
-Spark also spells out and hashes every rule that would fit a page. A vectorised binary search finds
-those digests, and the stored strings confirm them. Pages are judged where they lie, without a
-shuffle. Only a list too large to copy to every executor is joined to the pages instead.
+The array has an entry for each rule, and one for each listed host with the lengths of its rules'
+paths. Spark spells out and hashes a page's domains, and then only the rules that those hosts could
+have. A vectorised binary search finds the 64-bit xxhashes, and the stored strings confirm them.
+
+The array is cut into shards by digest. Each executor fetches them once and its workers memory-map
+them, so pages are judged where they lie. The shards of a list too large for every executor stay
+apart instead, and the distinct probes travel to the one shard that can hold them.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from payweir.llm.arrays import ranges
+from payweir.llm.arrays import ranges, run_starts
 from payweir.llm.rows import valid_text
+from payweir.llm.shards import map_shards, publish_shards
 from payweir.primitives.joins import lookup
-from payweir.workspace import materialize, scratch_path
+from payweir.workspace import materialize
 
-SHARD_BYTES = 32 << 20
-MAX_INDEX_BYTES = 8 << 30
+SHARD_BYTES = 8 << 20
+# The most that one executor maps, and the probes that a task takes to one shard of a larger list.
+MAX_INDEX_BYTES = 2 << 30
+PROBES_PER_TASK = 1 << 18
 
+_ENTRIES = "array<struct<key: string, value: string>>"
+# A host's entry is its name and this, which no rule that can fit a URL contains.
+_HOST_MARK = "?"
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
@@ -38,23 +45,21 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     is ``default``.
 
     A URL that is null or has no '://' has an empty host and path. A rule without a host or a
-    verdict is ignored, and one without a path fits all paths. Repeated rows are all returned.
-    Other columns are kept, unless named like the four added ones. No rows give no rows.
+    verdict is ignored, and one without a path fits all paths. Very long URLs are judged whole.
+    Repeated rows are all returned. Other columns are kept, unless named like the four added ones.
+    No rows give no rows.
     """
-    entries = materialize(_distinct_rules(rules))
-    size, max_labels, path_lengths = entries.selectExpr(
-        "coalesce(sum(octet_length(rule) + 24), 0)",
-        "coalesce(max(size(split(host, '[.]'))), 1)",
-        "sort_array(collect_set(length(path)))",
-    ).first()
+    index = DigestIndex(_entries(rules))
     host, path = (F.regexp_extract(valid_text("url"), _HOST_AND_PATH, part) for part in (1, 2))
     parts = pages.select(F.struct("*").alias("row"), _lower(host).alias("host"), path.alias("path"))
-    possible, entries = _possible_rules(max_labels, path_lengths), entries.select("rule", "verdict")
-    if size <= MAX_INDEX_BYTES:
-        files = build_index(entries, math.ceil(size / SHARD_BYTES))
-        decided = _with_strongest_indexed(parts, possible, files)
-    else:
-        decided = _with_strongest_joined(parts, possible, entries)
+    with_hosts = index.with_entries(parts, _host_keys(index.max_labels), "hosts")
+    with_rules = index.with_entries(with_hosts, rule_keys(), "rules")
+
+    def strength(rule: Column) -> Column:
+        lengths = F.length(rule.key), F.length(F.substring_index(rule.key, "/", 1))
+        return F.struct(*lengths, rule.key.alias("rule"), rule.value.alias("verdict"))
+
+    decided = with_rules.withColumn("decision", F.array_max(F.transform("rules", strength)))
     row = (
         F.col("row")
         .withField("host", F.col("host"))
@@ -76,118 +81,134 @@ def rules_from_lines(lines: DataFrame, verdict: str = "block") -> DataFrame:
     return rules.where("host != ''")
 
 
-def build_index(entries: DataFrame, shards: int) -> list[str]:
-    """Write rules in the order of their digests, offer the files to all executors and name them."""
-    if not shards:
-        return []
-    spark = entries.sparkSession
-    # An executor that starts later fetches the files too, so they last as long as the application.
-    folder = scratch_path(spark, lasting=True)
-    # The text writer stores its one value per shard byte for byte, on any file system.
-    (
-        entries.select(F.xxhash64("rule").alias("digest"), "rule", "verdict")
-        .repartitionByRange(shards, "digest")
-        .mapInArrow(_serialize_shard, "shard binary")
-        .select(F.col("shard").cast("string"))
-        .write.mode("append")
-        .text(folder, compression="none")
-    )
-    files = spark.read.text(folder).inputFiles()
-    for file in files:
-        spark.sparkContext.addFile(file)
-    return [file.rpartition("/")[2] for file in files]
-
-
-def find_rules(shard: pa.RecordBatch, keys: pa.Array, digests: np.ndarray) -> tuple:
-    """The positions of the keys that are rules of the shard, and those rules' verdicts."""
-    stored = shard["digest"].to_numpy()
-    within = np.flatnonzero((stored[0] <= digests) & (digests <= stored[-1]))
-    first = np.searchsorted(stored, digests[within], "left")
-    equal = np.searchsorted(stored, digests[within], "right") - first
-    probes, entries = np.repeat(within, equal), shard.take(ranges(first, equal))
-    confirmed = pc.equal(entries["rule"], keys.take(probes)).to_numpy(zero_copy_only=False)
-    return probes[confirmed].tolist(), entries["verdict"].filter(confirmed).to_pylist()
+class DigestIndex:
+    """Rows of a distinct ``key`` and its ``value``, as shards of arrays in the order of digests."""
+
+    def __init__(self, entries: DataFrame):
+        entries = materialize(entries)
+        size, self.max_labels = entries.selectExpr(
+            "coalesce(sum(octet_length(key) + octet_length(value) + 16), 1)",
+            "coalesce(max(size(split(substring_index(key, '/', 1), '[.]'))), 1)",
+        ).first()
+        self._n_shards = math.ceil(size / SHARD_BYTES)
+        shards = (
+            self._placed(entries)
+            .groupBy("shard")
+            .agg(F.expr("sort_array(collect_list(struct(digest, key, value))) AS entries"))
+            .select("shard", "entries.digest", "entries.key", "entries.value")
+        )
+        self._files = publish_shards(shards) if size <= MAX_INDEX_BYTES else None
+        self._shards = materialize(shards) if self._files is None else None
+
+    def with_entries(self, pages: DataFrame, keys: Column, name: str) -> DataFrame:
+        """Add the entries of those ``keys`` that are listed. They depend on host and path alone."""
+        if self._files is None:
+            return self._with_routed(pages, keys, name)
+        files, n_shards = self._files, self._n_shards
+
+        @F.arrow_udf(_ENTRIES)
+        def listed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            shards = {shard["shard"].as_py(): shard for shard in map_shards(files)}
+            return (_listed_entries(probes, shards, n_shards) for probes in batches)
+
+        # Spark cannot plan a Python function of nested lambdas; a generator keeps the two apart.
+        probes = F.explode(F.array(F.transform(keys, lambda key: F.struct(key, F.xxhash64(key)))))
+        return pages.withColumn(name, probes).withColumn(name, listed(name))
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        digest = F.xxhash64("key")
+        return rows.withColumns({"digest": digest, "shard": F.pmod(digest, F.lit(self._n_shards))})
+
+    def _with_routed(self, pages: DataFrame, keys: Column, name: str) -> DataFrame:
+        """Each distinct key is searched for once. Keys and URLs that many share are salted."""
+        urls = materialize(pages.select("host", "path", F.explode(keys).alias("key")).distinct())
+        probes = materialize(self._placed(urls.select("key").distinct()))
+        tasks = math.ceil(max(probes.count(), 1) / self._n_shards / PROBES_PER_TASK)
+        dealt = probes.withColumn("task", F.pmod(F.hash("key"), F.lit(tasks)))
+        copies = self._shards.withColumn("task", F.explode(F.sequence(F.lit(0), F.lit(tasks - 1))))
+        together = dealt.groupBy("shard", "task").cogroup(copies.groupBy("shard", "task"))
+        found = materialize(together.applyInArrow(_search_shard, "key string, value string"))
+        by_url = materialize(
+            lookup(urls.withColumn("spread", F.xxhash64("host", "path")), found, ["key"], "spread")
+            .where("value IS NOT NULL")
+            .groupBy("host", "path")
+            .agg(F.collect_list(F.struct("key", "value")).alias(name))
+        )
+        spread = pages.withColumn("spread", F.xxhash64(F.to_json("row")))
+        joined = lookup(spread, by_url, ["host", "path"], "spread").drop("spread")
+        return joined.withColumn(name, F.coalesce(name, F.array().cast(_ENTRIES)))
+
+
+def find_entries(shard: pa.StructScalar, keys: pa.Array, digests: np.ndarray) -> tuple:
+    """The positions of the keys that a shard lists, and their values."""
+    stored = shard["digest"].values.to_numpy()
+    first = np.searchsorted(stored, digests, "left")
+    equal = np.searchsorted(stored, digests, "right") - first
+    probes, entries = np.repeat(np.arange(len(keys)), equal), ranges(first, equal)
+    confirmed = np.asarray(pc.equal(shard["key"].values.take(entries), keys.take(probes)))
+    return probes[confirmed], shard["value"].values.take(entries[confirmed])
+
+
+def _listed_entries(probes: pa.ListArray, shards: dict, n_shards: int) -> pa.ListArray:
+    keys, digests = probes.flatten().flatten()
+    digests, values = digests.to_numpy(), np.full(len(keys), None)
+    numbers = digests % n_shards
+    order = np.argsort(numbers)
+    for own in np.split(order, run_starts(numbers[order]))[1:]:
+        if (shard := shards.get(numbers[own[0]])) is not None:
+            positions, found = find_entries(shard, keys.take(own), digests[own])
+            values[own[positions]] = found.to_pylist()
+    hits, offsets = np.flatnonzero(values), probes.offsets.to_numpy()
+    columns = [keys.take(hits), pa.array(values[hits], pa.string())]
+    entries = pa.StructArray.from_arrays(columns, ["key", "value"])
+    return pa.ListArray.from_arrays(np.searchsorted(hits, offsets - offsets[0]), entries)
+
+
+def _search_shard(probes: pa.Table, shard: pa.Table) -> pa.Table:
+    keys = probes["key"].combine_chunks()
+    if not len(shard):
+        return pa.table({"key": keys[:0], "value": keys[:0]})
+    positions, values = find_entries(shard.to_struct_array()[0], keys, probes["digest"].to_numpy())
+    return pa.table({"key": keys.take(positions), "value": values})
 
 
 def _lower(host: Column) -> Column:
     return F.translate(host, _CAPITALS, _CAPITALS.lower())
 
 
-def _distinct_rules(rules: DataFrame) -> DataFrame:
+def _entries(rules: DataFrame) -> DataFrame:
+    """Rules with their verdicts, and hosts with their path lengths. Some rules can fit no URL."""
     path = F.regexp_replace(valid_text("path"), "^(?=[^/])", "/")
+    usable = rules.select(_lower(valid_text("host")).alias("host"), path.alias("path"), "verdict")
+    usable = usable.where(
+        "host RLIKE '^[^/?#]+$' AND NOT path RLIKE '[?#]' AND verdict IN ('allow', 'block')"
+    )
+    pairs = f"stack(2, host || path, verdict, null, host || '{_HOST_MARK}', null, length(path))"
     return (
-        rules.where("host != '' AND verdict IN ('allow', 'block')")
-        .groupBy(_lower(valid_text("host")).alias("host"), path.alias("path"))
-        .agg(F.max("verdict").alias("verdict"))
-        .withColumn("rule", F.concat("host", "path"))
+        usable.selectExpr(f"{pairs} AS (key, verdict, path_length)")
+        .groupBy("key")
+        .agg(F.expr("coalesce(max(verdict), array_join(collect_set(path_length), ',')) AS value"))
     )
 
 
-def _possible_rules(max_labels: int, path_lengths: Sequence[int]) -> Column:
-    """Every string of a listed rule's extent that would fit a page, from weakest to strongest."""
-    domains = F.transform(
-        F.sequence(F.lit(1), F.lit(max_labels)),
-        lambda labels: F.call_function("substring_index", "host", F.lit("."), -labels),
-    )
-    fitting = F.filter(
-        F.lit(path_lengths).cast("array<int>"), lambda size: size <= F.length("path")
-    )
+def _host_keys(max_labels: int) -> Column:
+    """The keys of a page's host and of the domains above it."""
+    labels = F.least(F.regexp_count("host", F.lit("[.]")) + 1, F.lit(max_labels))
 
-    def under(domain: Column) -> Column:
-        return F.transform(fitting, lambda size: F.concat(domain, F.left("path", size)))
-
-    rules = F.flatten(F.transform(F.array_distinct(domains), under))
-    return F.array_sort(rules, lambda a, b: F.length(a) - F.length(b))
-
-
-def _serialize_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    if rows := list(batches):
-        shard = pa.Table.from_batches(rows).sort_by("digest").combine_chunks()
-        sink = pa.BufferOutputStream()
-        with pa.ipc.new_stream(sink, shard.schema) as writer:
-            writer.write_table(shard)
-        yield pa.record_batch({"shard": [sink.getvalue().to_pybytes()]})
-
-
-def _mapped_shards(files: Sequence[str]) -> list[pa.RecordBatch]:
-    mapped = (pa.memory_map(SparkFiles.get(name)) for name in files)
-    return [pa.ipc.open_stream(file).read_next_batch() for file in mapped if file.size()]
-
-
-def _with_strongest_indexed(parts: DataFrame, possible: Column, files: Sequence[str]) -> DataFrame:
-    @F.arrow_udf("struct<rule: string, verdict: string>")
-    def decide(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        shards = _mapped_shards(files)
-        for of_pages in batches:
-            keys, digests = of_pages.flatten().flatten()
-            verdicts = np.full(len(keys), None)
-            for shard in shards:
-                listed, found = find_rules(shard, keys, digests.to_numpy())
-                verdicts[listed] = found
-            hits, strongest = np.flatnonzero(verdicts), np.full(len(of_pages), -1)
-            np.maximum.at(strongest, pc.list_parent_indices(of_pages).to_numpy()[hits], hits)
-            chosen = pa.array(strongest, mask=strongest < 0)
-            columns = [keys.take(chosen), pa.array(verdicts, pa.string()).take(chosen)]
-            yield pa.StructArray.from_arrays(columns, ["rule", "verdict"])
-
-    # Spark cannot plan a Python function of nested lambdas; a generator keeps the two apart.
-    probes = F.explode(F.array(F.transform(possible, lambda key: F.struct(key, F.xxhash64(key)))))
-    return parts.withColumn("probes", probes).withColumn("decision", decide("probes"))
-
-
-def _with_strongest_joined(parts: DataFrame, possible: Column, entries: DataFrame) -> DataFrame:
-    """Each distinct URL is judged once. Hosts and URLs that very many pages share are salted."""
-    urls = materialize(parts.select("host", "path").distinct())
-    probes = urls.select(
-        "*",
-        F.xxhash64("host", "path").alias("spread"),
-        F.posexplode(possible).alias("strength", "rule"),
-    )
-    decisions = (
-        lookup(probes, entries, ["rule"], "spread")
-        .where("verdict IS NOT NULL")
-        .groupBy("host", "path")
-        .agg(F.max_by(F.struct("rule", "verdict"), "strength").alias("decision"))
-    )
-    pages = parts.withColumn("spread", F.xxhash64(F.to_json("row")))
-    return lookup(pages, decisions, ["host", "path"], "spread")
+    def key(count: Column) -> Column:
+        domain = F.call_function("substring_index", "host", F.lit("."), -count)
+        return F.concat(domain, F.lit(_HOST_MARK))
+
+    return F.transform(F.sequence(F.lit(1), labels), key)
+
+
+def rule_keys() -> Column:
+    """Every string that would fit a page's ``path`` and is as long as a rule of its ``hosts``."""
+
+    def under(host: Column) -> Column:
+        lengths = F.split(host.value, ",").cast("array<int>")
+        fitting = F.filter(lengths, lambda length: length <= F.length("path"))
+        domain = F.substring_index(host.key, _HOST_MARK, 1)
+        return F.transform(fitting, lambda length: F.concat(domain, F.left("path", length)))
+
+    return F.flatten(F.transform("hosts", under))

@@ -33,9 +33,13 @@ def brute_force(page_id: int, url: str | None, rules) -> tuple:
     return page_id, host, path, rule, verdict
 
 
-@pytest.mark.parametrize("limit", ["SHARD_BYTES", "MAX_INDEX_BYTES"])
-def test_sharded_index_and_join_match_trying_every_rule(limit, strained_spark, monkeypatch):
-    monkeypatch.setattr(url_filter, limit, 2_000)
+@pytest.mark.parametrize("executors_share", [2**30, 2_000])
+def test_mapped_and_routed_shards_match_trying_every_rule(
+    executors_share, strained_spark, monkeypatch
+):
+    monkeypatch.setattr(url_filter, "MAX_INDEX_BYTES", executors_share)
+    monkeypatch.setattr(url_filter, "SHARD_BYTES", 2_000)
+    monkeypatch.setattr(url_filter, "PROBES_PER_TASK", 50)
     draw = random.Random(1)
 
     def host(labels) -> str:
@@ -63,11 +67,22 @@ def test_sharded_index_and_join_match_trying_every_rule(limit, strained_spark, m
 
 
 def test_equal_digests_are_told_apart_by_their_strings():
-    shard = pa.record_batch(
-        {"digest": [3, 7, 7], "rule": ["a/", "b/", "c/"], "verdict": ["allow", "allow", "block"]}
+    shard = pa.scalar(
+        {"digest": [3, 7, 7], "key": ["a/", "b/", "c/"], "value": ["allow", "allow", "block"]}
     )
     keys, digests = pa.array(["c/", "z/", "z/", "a/"]), np.array([7, 7, 9, 3])
-    assert url_filter.find_rules(shard, keys, digests) == ([0, 3], ["block", "allow"])
+    positions, values = url_filter.find_entries(shard, keys, digests)
+    assert (positions.tolist(), values.to_pylist()) == ([0, 3], ["block", "allow"])
+
+
+def test_other_hosts_rules_cost_a_page_no_probe(spark):
+    rules = [("other.test", "/" + "x" * length, "block") for length in range(299)]
+    rules += [("own.test", "/xx", "block"), ("test", "", "allow")]
+    table = documents(spark, rules, "host string, path string, verdict string")
+    index = url_filter.DigestIndex(url_filter._entries(table))
+    page = literal_table(spark, [("www.own.test", "/" + "x" * 99)], "host string, path string")
+    with_hosts = index.with_entries(page, url_filter._host_keys(index.max_labels), "hosts")
+    assert with_hosts.select(url_filter.rule_keys()).first()[0] == ["test", "own.test/xx"]
 
 
 def test_odd_rules_and_repeated_pages(spark):
