@@ -2,8 +2,8 @@
 
 E-mail addresses, IP addresses, card numbers and phone numbers are found by their formats. These
 seeds and all other identifier-like strings form a graph with the word patterns around them. A
-pattern is reliable as far as its instances are personal more often than chance, and an instance
-is as trustworthy as its best pattern. The two scores are iterated over the whole corpus, so that
+pattern is reliable as far as its instances are personal, and more often so than other patterns'.
+An instance is as trustworthy as its best pattern. The scores are iterated over the corpus, so that
 discovered identifiers vouch for further patterns (after Agichtein and Gravano, 2000, and Pantel
 and Pennacchiotti, 2006).
 
@@ -20,6 +20,7 @@ from payweir.llm import spans
 from payweir.llm.rows import document_key, packed, whole_text
 from payweir.llm.spans import let, running
 from payweir.primitives.joins import lookup
+from payweir.sources.tables import literal_table
 from payweir.workspace import materialize
 
 DISCOVERED = "identifier"
@@ -32,8 +33,9 @@ SEED_FORMATS = {
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
 # Seven or more digits in groups, or a token of six or more characters with an @ or four digits.
+# A run of digits takes the rest of its last token along, so that it never fails and starts again.
 _IDENTIFIER_LIKE = (
-    r"(?<![\w@-])(?:[+(]?[0-9](?:[ ().-]{0,2}[0-9]){6,}+(?![\w@-])"
+    r"(?<![\w@-])(?:[+(]?[0-9](?:[ ().-]{0,2}[0-9]){6,}+[\w@-]*+"
     r"|(?=[\w@-]{6})(?=[\w-]*?(?:@\w|[0-9]{4}))[\w@-]++)"
 )
 # Every seed and every identifier-like string contains this.
@@ -41,15 +43,25 @@ _TELLTALE = r"[@+0-9](?:(?<=@)|(?<=\+)[0-9]|(?<=[0-9])(?:[ ().-]{0,2}[0-9]){3})"
 
 # Imagined further instances, which keep rare patterns and tiny corpora from looking certain.
 _PATTERN_DOUBT = 2
-_CHANCE_DOUBT = 100
+_CONTRAST_DOUBT = 10
+_CORPUS_DOUBT = 100
 _SETTLED = 1e-4
 
+# Whether a pattern is 'b _', 'a b _' or 'b _ c'. A mention has one pattern of each form at most.
+_FORM = "regexp_replace(pattern, '[^ _]+', 'w') AS form"
+_FORM_TOTALS = "form string, all_personal double, all_unknown double"
+
 
 class Bootstrap(NamedTuple):
-    """``min_reliability``: 0 is a pattern no better than chance, and 1 one that never errs."""
+    """``min_reliability``: 0.5 is a pattern no better than chance, and 1 one that never errs.
+
+    ``unknown_weight``: how much an instance that is not known to be personal counts against its
+    patterns. It is below 1 because the identifiers to be discovered are among those.
+    """
 
     min_reliability: float = 0.65
     iterations: int = 3
+    unknown_weight: float = 0.25
 
 
 def find_personal_data(documents: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
@@ -58,8 +70,9 @@ def find_personal_data(documents: DataFrame, bootstrap: Bootstrap = Bootstrap())
     The kinds are those of ``SEED_FORMATS`` and then 'identifier'. Seeds of different kinds may
     overlap; identifiers never overlap a seed, and are marked wherever they occur.
 
-    Null and empty texts have no spans. Null ids are passed on, and repeated rows are all returned
-    but add no evidence. Other columns are ignored, and no rows give no rows.
+    Null and empty texts have no spans, and very long ones are scanned whole in close to linear
+    time. Null ids are passed on, and repeated rows are all returned but add no evidence. Other
+    columns are ignored, and no rows give no rows.
     """
     found = _with_spans(documents.select("doc_id", "text"), bootstrap)
     return found.select("row.doc_id", "spans")
@@ -98,25 +111,43 @@ def discover(instances: DataFrame, bootstrap: Bootstrap) -> DataFrame:
     known = look_alikes = materialize(_look_alikes(instances, bootstrap))
     # Decimals add up alike in any order, so a pattern at the threshold cannot flicker.
     belief = F.expr("cast(if(is_seed, 1, coalesce(confidence, 0)) AS decimal(7, 6))")
-    chance = -1.0
+    earlier = -1.0
     for _ in range(bootstrap.iterations):
         tallies = materialize(
             lookup(graph, known, ["value"], spread_by="pattern")
             .groupBy("pattern")
-            .agg(F.sum(belief).alias("personal"), F.count("*").alias("seen"))
+            .agg(F.sum(belief).alias("personal"), F.sum(1 - belief).alias("unknown"))
+            .selectExpr("*", _FORM)
         )
-        personal, seen = tallies.agg(F.sum("personal"), F.sum("seen")).first()
-        earlier, chance = chance, float(personal or 0) / ((seen or 0) + _CHANCE_DOUBT)
-        if abs(chance - earlier) <= _SETTLED * chance:
+        sums = (F.sum(name).cast("double") for name in ("personal", "unknown"))
+        totals = tallies.groupBy("form").agg(*sums).collect()
+        personal = sum(total for _, total, _ in totals)
+        if abs(personal - earlier) <= _SETTLED * personal:
             break
-        excess, most = F.col("personal") - F.col("seen") * chance, F.col("seen") * (1 - chance)
-        patterns = tallies.select("pattern", (excess / (most + _PATTERN_DOUBT)).alias("confidence"))
+        earlier, forms = personal, literal_table(graph.sparkSession, totals, _FORM_TOTALS)
+        patterns = tallies.join(F.broadcast(forms), "form").select(
+            "pattern", _reliability(bootstrap).alias("confidence")
+        )
         reliable = materialize(patterns.where(F.col("confidence") >= bootstrap.min_reliability))
         reached = lookup(graph.where("NOT is_seed"), reliable, ["pattern"], spread_by="value")
         known = materialize(_most_trusted(reached.select(*known.columns).union(look_alikes)))
     return known
 
 
+def _reliability(bootstrap: Bootstrap) -> Column:
+    """The lesser of a pattern's precision and its contrast with the other patterns of its form.
+
+    The contrast is their odds ratio as a share. It keeps words that stand before anything at all
+    from looking reliable in a corpus where most instances are seeds.
+    """
+    personal, unknown = (F.col(name).cast("double") for name in ("personal", "unknown"))
+    precision = personal / (personal + bootstrap.unknown_weight * unknown + _PATTERN_DOUBT)
+    own_odds = personal / (unknown + _CONTRAST_DOUBT)
+    personal_elsewhere = F.col("all_personal") - personal + _PATTERN_DOUBT
+    other_odds = personal_elsewhere / (F.col("all_unknown") - unknown + _CORPUS_DOUBT)
+    return F.least(precision, own_odds / (own_odds + other_odds))
+
+
 def _look_alikes(instances: DataFrame, bootstrap: Bootstrap) -> DataFrame:
     """The other instances in a shape that most distinct seeds of some kind have."""
     shape = F.regexp_replace(F.regexp_replace("value", "[0-9]", "9"), "[a-z]", "a")
