@@ -22,7 +22,6 @@ from payweir.llm.rows import training_sample, valid_text
 
 UNDETERMINED = "und"
 NGRAM_BYTES = (2, 3, 4)
-MAX_LANGUAGES = 1024
 
 _PENALTY = 0.02
 _LETTERS_ONLY = bytes(byte if byte > 127 or chr(byte).isalpha() else 32 for byte in range(256))
@@ -47,13 +46,16 @@ class LanguageModel(NamedTuple):
 
 
 def fit_language_model(
-    labelled: DataFrame, max_texts: int = 2_000, feature_bits: int = 12
+    labelled: DataFrame, max_texts: int = 2_000, feature_bits: int = 12, max_languages: int = 1024
 ) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of ``max_texts`` distinct rows at most.
 
     The languages share that bound equally. Rows without a language or a letter are ignored. Raise
     both limits for more than a few dozen languages; fitting takes ``8 * max_texts`` bytes of
     memory for each of the ``2 ** feature_bits`` features.
+
+    Of more labels than ``max_languages`` or ``max_texts``, the commonest are learned, and those
+    that tie for the last place are all left out. Stray labels thus give way to real languages.
     """
 
     def featurize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -69,7 +71,7 @@ def fit_language_model(
                 yield labels.append_column("features", rows)
 
     sample = (
-        _balanced_sample(labelled, max_texts)
+        _balanced_sample(labelled, max_texts, min(max_languages, max_texts))
         .mapInArrow(featurize, "lang string, draw bigint, part bigint, features binary")
         .toArrow()
     )
@@ -105,8 +107,8 @@ def identify_languages(
     A text is ambiguous if its language leads the next by less than ``min_lead`` in probability;
     of tied languages, the first in the alphabet is named. A text that is null or has no letter is
     'und' and ambiguous, with score 0. A model that has learned nothing calls all other texts 'und'
-    too, but not ambiguous. Null ids are passed on and repeated rows are all returned. Other
-    columns are ignored, and no rows give no rows.
+    too, but not ambiguous. Very long texts count whole. Null ids are passed on and repeated rows
+    are all returned. Other columns are ignored, and no rows give no rows.
     """
     guess = _guess(valid_text(), model, min_lead)
     return documents.select("doc_id", guess.alias("guess")).select("doc_id", "guess.*")
@@ -133,13 +135,14 @@ def codewords(languages: int) -> np.ndarray:
     return 2 * bits.astype(int) - 1
 
 
-def _balanced_sample(labelled: DataFrame, max_texts: int) -> DataFrame:
-    rows = labelled.select(F.col("lang").cast("string"), valid_text().alias("text")).dropna()
-    languages = labelled.select("lang").dropna().distinct().count()
-    if languages > min(MAX_LANGUAGES, max_texts):
-        raise ValueError(f"{languages} languages are too many for this model.")
-    quota = max_texts // max(languages, 1)
-    return training_sample(rows.where(F.col("text").rlike(r"\p{L}")), quota, "text", per=["lang"])
+def _balanced_sample(labelled: DataFrame, max_texts: int, max_languages: int) -> DataFrame:
+    rows = labelled.select(F.col("lang").cast("string"), valid_text().alias("text"))
+    labels = rows.where("lang IS NOT NULL").groupBy("lang").count().orderBy(F.desc("count"))
+    commonest = labels.take(max_languages + 1)
+    too_few = commonest[-1]["count"] if len(commonest) > max_languages else 0
+    languages = [lang for lang, count in commonest if count > too_few]
+    usable = rows.where(F.col("lang").isin(languages) & F.col("text").rlike(r"\p{L}"))
+    return training_sample(usable, max_texts // max(len(languages), 1), "text", per=["lang"])
 
 
 def _excerpt(text: str, draw: int) -> str:

@@ -64,11 +64,39 @@ def test_no_one_or_two_tied_languages(spark):
     assert guess([(1, "word", "yy"), (2, "word", "xx")]) == [(0, "xx", 0.5, True)]
 
 
+def test_thousands_of_stray_labels_give_way_to_the_languages(spark):
+    rows = [(i, prose(i, 40, lang), lang) for lang in SYLLABLES for i in range(5)]
+    rows += [(i, prose(i, 3), f"stray {i}") for i in range(2_000)]
+    assert fit_language_model(documents(spark, rows, SCHEMA)).languages == list(SYLLABLES)
+
+
+def test_predictions_equal_plain_counting_and_decoding(spark, model):
+    def plain_guess(text: str) -> tuple[str, float]:
+        data, counts = f" {text} ".encode(), np.zeros(len(model.coefficients))
+        for size in language.NGRAM_BYTES:
+            for start in range(len(data) - size + 1):
+                number = int.from_bytes(data[start : start + size], "little")
+                counts[number * 2654435761 % 2**32 * len(counts) >> 32] += 1
+        margins = np.sqrt(counts / counts.sum()) @ model.coefficients
+        losses = (model.bit_weights * np.log1p(np.exp(-model.codewords * margins))).sum(axis=1)
+        score = 1 / np.exp(2 * (losses.min() - losses)).sum()
+        return model.languages[losses.argmin()], pytest.approx(score, abs=1e-4)
+
+    texts = [f"{prose(7, 4, a)} {prose(8, 2, b)}" for a in SYLLABLES for b in SYLLABLES]
+    guesses = identify_languages(documents(spark, texts), model).orderBy("doc_id").collect()
+    assert [(row.lang_pred, row.score) for row in guesses] == list(map(plain_guess, texts))
+
+
 def test_empty_table(spark, model):
     assert identify_languages(documents(spark, []), model).collect() == []
 
 
-def test_job_is_accurate_on_held_out_documents(spark, sample_dir):
-    truth = dict(rows_of(queries.read_table(spark, sample_dir, "documents"), "doc_id", "lang"))
-    held_out = queries.document_languages(spark, sample_dir).where("held_out").collect()
-    assert np.mean([row.lang_pred == truth[row.doc_id] for row in held_out]) > 0.98
+def test_job_is_accurate_and_blind_to_held_out_labels(spark, sample_dir, tmp_path):
+    table = queries.read_table(spark, sample_dir, "documents")
+    truth = dict(rows_of(table, "doc_id", "lang"))
+    result = rows_of(queries.document_languages(spark, sample_dir))
+    assert np.mean([guess == truth[i] for i, held_out, guess, *_ in result if held_out]) > 0.98
+
+    relabelled = "if(crc32(string(doc_id)) % 4 = 2, 'xx', lang) AS lang"
+    table.selectExpr("doc_id", "text", relabelled).write.parquet(f"{tmp_path}/documents.parquet")
+    assert rows_of(queries.document_languages(spark, str(tmp_path))) == result
