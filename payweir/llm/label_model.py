@@ -6,6 +6,8 @@ maximisation estimates both the forest and the firing rates from how often each
 occurs, and rows with a known label hold it in place.
 """
 
+from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -45,20 +47,33 @@ def fit_label_model(
     iterations: int = 20,
 ) -> LabelModel:
     """Fit to weighted rows of ``votes``. Where ``labels`` is NaN, start from ``first_guess``."""
-    belief = first_guess
+    return maximise(partial(expected_counts, votes, weights, labels, first_guess), iterations)
+
+
+def maximise(counts: Callable[[LabelModel | None], np.ndarray], iterations: int = 20) -> LabelModel:
+    """Fit to a function that adds up :func:`expected_counts` under a model, wherever rows are."""
+    model = None
     for _ in range(iterations):
-        belief = np.where(np.isnan(labels), belief, labels)
-        model = _most_likely(votes, weights * np.array([1 - belief, belief]))
-        belief = model.posterior(votes)
+        model = _most_likely(counts(model) + _SMOOTHING)
     return model
 
 
-def _most_likely(votes: np.ndarray, mass: np.ndarray) -> LabelModel:
-    """The best model for rows that belong to each label with the given ``mass``."""
-    voters = np.arange(votes.shape[1])
+def expected_counts(
+    votes: np.ndarray,
+    weights: np.ndarray,
+    labels: np.ndarray,
+    first_guess: np.ndarray,
+    model: LabelModel | None,
+) -> np.ndarray:
+    """The rows' weight, indexed by label, a voter and its vote, and another voter and its vote."""
+    belief = np.where(np.isnan(labels), model.posterior(votes) if model else first_guess, labels)
+    mass = weights * np.array([1 - belief, belief])
     outcomes = np.stack([1 - votes, votes], axis=2).astype(float)
-    # Indexed by label, a voter and its vote, another voter and its vote.
-    joint = np.einsum("yr,ria,rjb->yiajb", mass, outcomes, outcomes, optimize=True) + _SMOOTHING
+    return np.einsum("yr,ria,rjb->yiajb", mass, outcomes, outcomes, optimize=True)
+
+
+def _most_likely(joint: np.ndarray) -> LabelModel:
+    voters = np.arange(joint.shape[1])
     single = joint[:, :, :, 0].sum(axis=3)
     totals = single[:, 0].sum(axis=1)
     rates = single / totals[:, None, None]

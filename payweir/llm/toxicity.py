@@ -6,7 +6,8 @@ A generative model of the votes of the whole corpus (:mod:`payweir.llm.label_mod
 probable labels, and a linear classifier over votes and terms is trained on those.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -15,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from payweir.llm.label_model import LabelModel, fit_label_model
+from payweir.llm.label_model import LabelModel, expected_counts, fit_label_model, maximise
 from payweir.llm.linear import fit_logistic, sigmoid
 from payweir.llm.rows import first_per_key, training_sample, valid_text
 from payweir.llm.terms import Uses, induce_lexicon, telling_terms, term_uses, word_terms
@@ -47,7 +48,8 @@ HINTS = {
 # and their least share of the text.
 POOLED = {"any": (1, 1, 0), "several": (2, 2, 0), "many": (3, 3, 0), "dense": (1, 2, 0.005)}
 INDUCED_VOTERS = 4
-MAX_VOTERS = 23
+# Patterns with up to so many votes in all are gathered for the label model. More stay in Spark.
+MAX_GATHERED_VOTES = 1 << 20
 
 _VOTER_PENALTY, _TERM_PENALTY = 0.02, 2.0
 # All unlabelled documents together weigh as much as the labelled ones, or as this many if more.
@@ -55,9 +57,9 @@ _LEAST_UNLABELLED_WEIGHT = 100
 
 
 class Voters(NamedTuple):
-    """Voter ``i`` sets bit ``i``: first the induced ones, then the pooled, then the written.
+    """First the induced voters, then the pooled ones, then the written ones.
 
-    ``term_votes`` has the written voters' bits for each of ``terms``. Words with an induced term
+    ``term_votes`` has the written voters' votes for each of ``terms``. Words with an induced term
     are dealt among the induced voters by their hash, so that two of those never fire on one word.
     """
 
@@ -69,23 +71,22 @@ class Voters(NamedTuple):
     patterns: dict[int, str]
 
     def vote(self, texts: pa.Array, uses: Uses) -> np.ndarray:
-        """The bits of each text, given its uses of a vocabulary that starts with ``terms``."""
-        votes, hits = np.zeros(len(texts), np.int64), uses.where(uses.terms < len(self.terms))
-        induced = self.is_induced[hits.terms] << hits.words % INDUCED_VOTERS
-        np.bitwise_or.at(votes, hits.rows, self.term_votes[hits.terms] | induced)
+        """A row of votes for each text, given its uses of a vocabulary starting with ``terms``."""
+        votes = np.zeros((len(texts), len(self.names)), np.uint8)
+        hits = uses.where(uses.terms < len(self.terms))
+        present, _ = hits.distinct(hits.terms)
+        np.bitwise_or.at(votes, present.rows, self.term_votes[present.terms])
+        induced = hits.where(self.is_induced[hits.terms])
+        votes[induced.rows, induced.words % INDUCED_VOTERS] = 1
         hits, _ = hits.distinct(hits.words)
         distinct, total = (np.bincount(hits.rows, each, len(texts)) for each in (None, hits.counts))
-        for bit, (words, times, share) in enumerate(POOLED.values(), INDUCED_VOTERS):
-            fires = (distinct >= words) & (total >= times) & (total >= share * uses.lengths)
-            votes[fires] |= 1 << bit
-        for bit, pattern in self.patterns.items():
-            fires = pc.match_substring_regex(texts, pattern).to_numpy(zero_copy_only=False)
-            votes[fires] |= 1 << bit
+        for voter, (words, times, share) in enumerate(POOLED.values(), INDUCED_VOTERS):
+            is_frequent = (total >= times) & (total >= share * uses.lengths)
+            votes[:, voter] = (distinct >= words) & is_frequent
+        for voter, pattern in self.patterns.items():
+            votes[:, voter] = pc.match_substring_regex(texts, pattern)
         return votes
 
-    def unpack(self, votes: np.ndarray) -> np.ndarray:
-        return votes[:, None] >> np.arange(len(self.names)) & 1
-
 
 class ToxicityModel(NamedTuple):
     """``coefficients`` has the intercept, then one entry per voter, then one per term."""
@@ -110,7 +111,8 @@ def fit_toxicity_model(
     trained on as many with probable labels. Votes are counted over all documents.
 
     Labels with a null id or mark are ignored, and of contradicting ones 'toxic' holds. Without
-    any labels, or any documents, the written voters decide alone.
+    any labels, or any documents, the written voters decide alone. Repeated rows all vote, but a
+    text is an example only once. There may be any number of lexicons and patterns.
     """
     given = labels.select("doc_id", (F.col("toxic").cast("int") > 0).cast("double").alias("label"))
     marks = materialize(
@@ -136,8 +138,9 @@ def fit_toxicity_model(
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """Give each row its ``doc_id`` and a ``score`` from 0 to 1, which depends on its text alone.
 
-    Null and empty texts score like any text with nothing abusive in it. Null ids are passed on
-    and repeated rows are all returned. Other columns are ignored, and no rows give no rows.
+    Null and empty texts score like any text with nothing abusive in it, and very long ones are read
+    whole. Null ids are passed on and repeated rows are all returned, with equal scores. Other
+    columns are ignored, and no rows give no rows.
     """
 
     @F.arrow_udf("double")
@@ -154,15 +157,13 @@ def _assemble_voters(
 ) -> Voters:
     derived = [*(f"induced_{i}" for i in range(INDUCED_VOTERS)), *POOLED]
     names = [*derived, *lexicons, *patterns, *HINTS]
-    if len(names) > MAX_VOTERS:
-        raise ValueError(f"The patterns of votes are tabulated for {MAX_VOTERS} voters at most.")
     lists = dict(
         enumerate((word_terms(words.split()) for words in lexicons.values()), len(derived))
     )
     terms = np.unique(np.concatenate([induced, *lists.values()]))
-    term_votes = np.zeros(len(terms), np.int64)
-    for bit, listed in lists.items():
-        term_votes[np.isin(terms, listed)] |= 1 << bit
+    term_votes = np.zeros((len(terms), len(names)), np.uint8)
+    for voter, listed in lists.items():
+        term_votes[:, voter] = np.isin(terms, listed)
     numbered = dict(enumerate([*patterns.values(), *HINTS.values()], len(derived) + len(lists)))
     is_trusted = ~np.isin(names, list(HINTS))
     return Voters(names, is_trusted, terms, term_votes, np.isin(terms, induced), numbered)
@@ -173,26 +174,50 @@ def _votes(texts: pa.Array, voters: Voters) -> np.ndarray:
 
 
 def _model_votes(marked: DataFrame, voters: Voters) -> LabelModel:
-    """Only counts of the patterns of votes are gathered: ``2 ** MAX_VOTERS`` at most."""
+    """Fit the label model to how often each pattern of votes occurs with each label."""
 
-    @F.arrow_udf("bigint")
+    @F.arrow_udf("binary")
     def cast_votes(texts: pa.Array) -> pa.Array:
-        return pa.array(_votes(texts, voters))
+        return pa.array(map(bytes, np.packbits(_votes(texts, voters), axis=1)), pa.binary())
+
+    cast = marked.select(cast_votes("text").alias("votes"), "label")
+    tally = materialize(cast.groupBy("votes", "label").count())
+    patterns, labelled, unlabelled = tally.selectExpr(
+        "count(*)", "sum(nvl2(label, count, 0))", "sum(nvl2(label, 0, count))"
+    ).first()
+    allowed = max(labelled or 0, _LEAST_UNLABELLED_WEIGHT)
+    share = F.when(F.isnull("label"), allowed / max(unlabelled or 0, allowed)).otherwise(1.0)
+    tally = tally.withColumn("weight", F.col("count") * share)
+    if patterns * len(voters.names) > MAX_GATHERED_VOTES:
+        return maximise(partial(_expected_counts, tally, voters))
+    gathered = tally.toArrow().sort_by([("votes", "ascending"), ("label", "ascending")])
+    return fit_label_model(*_unpacked(gathered, voters))
+
+
+def _unpacked(tally: pa.Table, voters: Voters) -> tuple[np.ndarray, ...]:
+    """The votes, weights, labels and first guesses of some patterns."""
+    packed = np.frombuffer(b"".join(tally["votes"].to_pylist()), np.uint8)
+    votes = np.unpackbits(packed.reshape(-1, (len(voters.names) + 7) // 8), 1, len(voters.names))
+    first_guess = votes[:, voters.is_trusted].any(axis=1)
+    return votes, tally["weight"].to_numpy(), tally["label"].to_numpy(), first_guess
+
+
+def _expected_counts(tally: DataFrame, voters: Voters, model: LabelModel | None) -> np.ndarray:
+    shape = (2, *[len(voters.names), 2] * 2)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (expected_counts(*_unpacked(pa.table(batch), voters), model) for batch in batches)
+        total = sum(parts, np.zeros(shape))
+        yield pa.record_batch({"cell": np.arange(total.size), "mass": total.ravel()})
 
-    tally = marked.select(cast_votes("text").alias("votes"), "label").groupBy("votes", "label")
-    tally = tally.count().toArrow().sort_by([("votes", "ascending"), ("label", "ascending")])
-    labels, weights = tally["label"].to_numpy(), tally["count"].to_numpy().astype(float)
-    is_open = np.isnan(labels)
-    allowed = max(weights[~is_open].sum(), _LEAST_UNLABELLED_WEIGHT)
-    weights[is_open] *= allowed / max(weights[is_open].sum(), allowed)
-    votes = voters.unpack(tally["votes"].to_numpy())
-    return fit_label_model(votes, weights, labels, votes[:, voters.is_trusted].any(axis=1))
+    cells = tally.mapInArrow(count, "cell bigint, mass double").groupBy("cell").sum("mass")
+    return cells.toArrow().sort_by("cell")[1].to_numpy().reshape(shape)
 
 
 def _probable_label(text: Column, voters: Voters, label_model: LabelModel) -> Column:
     @F.arrow_udf("double")
     def probable_label(texts: pa.Array) -> pa.Array:
-        return pa.array(label_model.posterior(voters.unpack(_votes(texts, voters))))
+        return pa.array(label_model.posterior(_votes(texts, voters)))
 
     return probable_label(text)
 
@@ -200,7 +225,7 @@ def _probable_label(text: Column, voters: Voters, label_model: LabelModel) -> Co
 def _features(texts: pa.Array, voters: Voters, vocabulary: np.ndarray) -> pa.ListArray:
     """For each text, the positions of the coefficients that apply to it."""
     uses = term_uses(texts, vocabulary)
-    fired, (present, _) = voters.unpack(voters.vote(texts, uses)), uses.distinct(uses.terms)
+    fired, (present, _) = voters.vote(texts, uses), uses.distinct(uses.terms)
     fixed_rows, fixed = np.nonzero(np.pad(fired, ((0, 0), (1, 0)), constant_values=1))
     rows = np.concatenate([fixed_rows, present.rows])
     columns = np.concatenate([fixed, 1 + len(voters.names) + present.terms]).astype(np.int32)

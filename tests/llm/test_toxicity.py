@@ -1,12 +1,14 @@
 """The abusive texts here are made up for the tests."""
 
+import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from payweir.llm import queries
+from payweir.llm import queries, toxicity
 from payweir.llm.label_model import fit_label_model
 from payweir.llm.linear import fit_logistic, sigmoid
 from payweir.llm.toxicity import fit_toxicity_model, score_toxicity
@@ -70,6 +72,26 @@ def test_written_voters_work_without_labels_or_documents(spark):
     assert scores(spark, [], model) == []
 
 
+def test_eighty_voters_vote_as_written_and_are_modelled_alike_in_spark(spark, monkeypatch):
+    lexicons = {f"list_{i}": f"{prose(i, 2, 'dd')} slur{i}" for i in range(66)}
+    insults = [" ".join(list(lexicons.values())[i % 60 :][: i % 4]) for i in range(200)]
+    texts = [f"{prose(i, 30)} {words}{'!' * (i % 5)}" for i, words in enumerate(insults)]
+    marks = labels(spark, [(i, int(i % 4 > 0)) for i in range(80)])
+    gathered = fit_toxicity_model(documents(spark, texts), marks, lexicons=lexicons)
+    votes = dict(zip(gathered.voters.names, toxicity._votes(pa.array(texts), gathered.voters).T))
+    assert len(votes) == 80
+    for name, words in lexicons.items():
+        listed = set(words.split())
+        assert votes[name].tolist() == [bool(listed & set(t.rstrip("!").split())) for t in texts]
+    for name, pattern in toxicity.HINTS.items():
+        assert votes[name].tolist() == [bool(re.search(pattern, text)) for text in texts]
+
+    monkeypatch.setattr(toxicity, "MAX_GATHERED_VOTES", 0)
+    spread = fit_toxicity_model(documents(spark, texts), marks, lexicons=lexicons)
+    assert spread.label_model.prior == pytest.approx(gathered.label_model.prior, abs=0.01)
+    assert scores(spark, texts, spread) == pytest.approx(scores(spark, texts, gathered), abs=0.02)
+
+
 def test_job_is_accurate_and_blind_to_held_out_labels(spark, sample_dir, tmp_path):
     marks = queries.read_table(spark, sample_dir, "labels")
     truth = dict(rows_of(marks, "doc_id", "toxic"))
