@@ -2,32 +2,39 @@
 
 One more coordinate puts a shard's vectors on a sphere, where the largest inner product is the
 smallest distance (Bachrach and others, 2014). A tree halves them by their distance to a vantage
-point (Yianilos, 1993), and the triangle inequality bounds how near a half can be to a query. A
-task searches one shard for one block of queries; nothing is broadcast or collected.
+point (Yianilos, 1993), and the triangle inequality bounds how near a half can be to a query.
+
+Each tree is built once and stored. A task holds one block of queries, and streams a share of the
+trees past it from shared storage. Vectors, queries and results are thus shuffled a fixed number of
+times, and nothing is broadcast or collected.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from payweir.llm.arrays import one_row
 from payweir.llm.rows import first_per_key
-from payweir.primitives.tiles import tiled
-from payweir.workspace import materialize
+from payweir.workspace import checkpoint, materialize
 
-# Shards and blocks of queries are sized by their count of vector components. Each is copied once
-# for each of the other, so they are as large as a task can comfortably hold.
-SHARD_COMPONENTS = 1 << 22
-BLOCK_COMPONENTS = 1 << 22
+# Shards and blocks of queries are sized by their count of vector components.
+SHARD_COMPONENTS = 1 << 20
+BLOCK_COMPONENTS = 1 << 18
 LEAF_VECTORS = 256
 MIN_SHARDS = 6
-
-_QUERIES_AT_ONCE = 4096
+# So many tasks at most share the trees for one block, and each reports its own nearest.
+TASKS_PER_BLOCK = 16
+
+_BLOCK = "dimensions int, query_ids array<bigint>, queries array<double>"
+_TREE = (
+    "dimensions int, ids array<bigint>, vectors array<double>, vantages array<double>, "
+    "bounds array<double>"
+)
 _ROUNDING = 1e-6
 
 
@@ -47,24 +54,25 @@ def nearest_neighbours(
     """
     if pruning_factor < 1 or k < 1:
         raise ValueError("k and pruning_factor must be at least 1.")
-    queries, vectors = materialize(_usable(queries)), materialize(_usable(vectors))
-    shards = max(_parts(vectors, SHARD_COMPONENTS), MIN_SHARDS)
-    blocks = _parts(queries, BLOCK_COMPONENTS)
-
-    def search(block: pa.Table, shard: pa.Table) -> pa.Table:
-        found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-        for dimensions in np.intersect1d(block["dimensions"], shard["dimensions"]):
-            alike = pc.field("dimensions") == dimensions
-            tree, asking = VantageTree(*_as_arrays(shard.filter(alike))), block.filter(alike)
-            for first in range(0, len(asking), _QUERIES_AT_ONCE):
-                some = _as_arrays(asking.slice(first, _QUERIES_AT_ONCE))
-                found.append(tree.search(*some, k, pruning_factor))
-        return pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "score"])
+    trees = _packed(vectors, SHARD_COMPONENTS, MIN_SHARDS, _tree_row, _TREE)
+    blocks = _packed(queries, BLOCK_COMPONENTS, 1, _block_row, _BLOCK)
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        by_block: dict[int, _Best] = {}
+        for row in (row for batch in batches for row in batch.to_struct_array()):
+            ids, components = (row[name].values.to_numpy() for name in ("query_ids", "queries"))
+            if ids[0] not in by_block:
+                by_block[ids[0]] = _Best(ids.copy(), components.reshape(len(ids), -1).copy(), k)
+            VantageTree.from_row(row).search(by_block[ids[0]], pruning_factor)
+        for best in by_block.values():
+            yield pa.record_batch(list(best.found()), ["query_id", "vec_id", "score"])
 
     nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    # With this hint, each task reads its own trees and block, and neither side is shuffled.
     return (
-        tiled(queries, F.xxhash64("vec_id"), blocks, vectors, F.xxhash64("vec_id"), shards)
-        .applyInArrow(search, "query_id bigint, vec_id bigint, score double")
+        trees.coalesce(TASKS_PER_BLOCK)
+        .join(blocks.hint("shuffle_replicate_nl"), "dimensions")
+        .mapInArrow(search, "query_id bigint, vec_id bigint, score double")
         .select("query_id", F.row_number().over(nearest_first).alias("rank"), "vec_id", "score")
         .where(F.col("rank") <= k)
     )
@@ -82,8 +90,25 @@ def _usable(table: DataFrame) -> DataFrame:
     return first_per_key(rows, "vec_id", F.col("embedding"))
 
 
-def _parts(table: DataFrame, components: int) -> int:
-    return math.ceil((table.agg(F.sum("dimensions")).first()[0] or 1) / components)
+def _packed(
+    table: DataFrame, components: int, min_parts: int, pack: Callable, schema: str
+) -> DataFrame:
+    """The usable vectors in stored partitions, each with a packed row for each length of vector."""
+    rows = materialize(_usable(table))
+    parts = max(math.ceil((rows.agg(F.sum("dimensions")).first()[0] or 0) / components), min_parts)
+    dealt = rows.withColumn("part", F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int"))
+    in_parts = dealt.repartitionById(parts, "part").groupBy("part", "dimensions")
+    return checkpoint(in_parts.applyInArrow(pack, schema))
+
+
+def _tree_row(shard: pa.Table) -> pa.Table:
+    arrays = VantageTree.of(*_as_arrays(shard))._asdict()
+    return one_row(dimensions=shard["dimensions"][0], **{n: a.ravel() for n, a in arrays.items()})
+
+
+def _block_row(block: pa.Table) -> pa.Table:
+    ids, queries = _as_arrays(block)
+    return one_row(dimensions=block["dimensions"][0], query_ids=ids, queries=queries.ravel())
 
 
 def _as_arrays(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -92,85 +117,86 @@ def _as_arrays(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return table["vec_id"].to_numpy(), components.reshape(len(table), -1)
 
 
-class _Half(NamedTuple):
-    """The vectors at distances from ``nearest`` to ``farthest``: a split, or a leaf of rows."""
-
-    nearest: float
-    farthest: float
-    node: "_Split | np.ndarray"
-
-
-class _Split(NamedTuple):
-    vantage: np.ndarray
-    inner: _Half
-    outer: _Half
+def _lengths(vectors: np.ndarray) -> np.ndarray:
+    return np.hypot.reduce(vectors, axis=1, initial=0)
 
 
 def _distances(points: np.ndarray, vantage: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(2 - 2 * (points @ vantage), 0))
 
 
-class VantageTree:
-    """The vectors of one shard. Many queries descend it together."""
-
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray):
-        self.ids, self.vectors = ids, vectors
-        lengths = np.hypot.reduce(vectors, axis=1, initial=0)
-        self.longest = lengths.max()
-        lift = np.sqrt(1 - (lengths / self.longest) ** 2)
-        self.root = self._build(
-            np.column_stack([vectors / self.longest, lift]), np.arange(len(ids))
-        )
-
-    def _build(self, points: np.ndarray, rows: np.ndarray) -> "_Split | np.ndarray":
-        if len(rows) <= LEAF_VECTORS:
-            return rows
-        own = points[rows]
-        # Seen from the edge of the cloud, distances spread the most.
-        vantage = points[rows[np.argmin(own @ own.mean(axis=0))]]
-        distances = _distances(own, vantage)
-        halves = (
-            _Half(distances[half[0]], distances[half[-1]], self._build(points, rows[half]))
-            for half in np.array_split(np.argsort(distances, kind="stable"), 2)
-        )
-        return _Split(vantage, *halves)
-
-    def search(self, ids: np.ndarray, queries: np.ndarray, k: int, factor: float) -> tuple:
-        """The query id, neighbour id and score of each query's ``k`` nearest found."""
-        lengths = np.hypot.reduce(queries, axis=1, initial=0)
-        points = np.column_stack([queries / lengths[:, None], np.zeros(len(ids))])
-        best = _Best(ids, queries, k, highest=lengths * self.longest)
-
-        def leaves(node, active: np.ndarray, at_home: np.ndarray, roaming: bool) -> Iterator[tuple]:
+class VantageTree(NamedTuple):
+    """The vectors of one shard, in the order of its leaves. Many queries descend it together.
+
+    Node n splits its vectors by their distance to ``vantages[n]``, into an inner half 2n and an
+    outer half 2n + 1. ``bounds`` has each half's least and greatest such distance. The root is 1.
+    """
+
+    ids: np.ndarray
+    vectors: np.ndarray
+    vantages: np.ndarray
+    bounds: np.ndarray
+
+    @classmethod
+    def of(cls, ids: np.ndarray, vectors: np.ndarray) -> "VantageTree":
+        lengths = _lengths(vectors)
+        lift = np.sqrt(1 - (lengths / lengths.max()) ** 2)
+        points = np.column_stack([vectors / lengths.max(), lift])
+        leaves = 1 << ((len(ids) - 1) // LEAF_VECTORS).bit_length()
+        vantages, bounds = np.zeros((leaves, points.shape[1])), np.zeros((2 * leaves, 2))
+        members = {1: np.arange(len(ids))}
+        for node in range(1, leaves):
+            rows = members.pop(node)
+            own = points[rows]
+            # Seen from the edge of the cloud, distances spread the most.
+            vantages[node] = own[np.argmin(own @ own.mean(axis=0))]
+            distances = _distances(own, vantages[node])
+            halves = np.array_split(np.argsort(distances, kind="stable"), 2)
+            for child, half in enumerate(halves, 2 * node):
+                members[child], bounds[child] = rows[half], distances[half[[0, -1]]]
+        order = np.concatenate(list(members.values()))
+        return cls(ids[order], vectors[order], vantages, bounds)
+
+    @classmethod
+    def from_row(cls, row: pa.StructScalar) -> "VantageTree":
+        ids, vectors, vantages, bounds = (row[name].values.to_numpy() for name in cls._fields)
+        vectors, bounds = vectors.reshape(len(ids), -1), bounds.reshape(-1, 2)
+        return cls(ids, vectors, vantages.reshape(len(bounds) // 2, -1), bounds)
+
+    def search(self, best: "_Best", factor: float) -> None:
+        """Offer some queries all the leaves that they cannot rule out."""
+        lengths = _lengths(best.queries)
+        points = np.column_stack([best.queries / lengths[:, None], np.zeros(len(lengths))])
+        best.highest = lengths * _lengths(self.vectors).max()
+
+        def visit(node: int, rows: np.ndarray, active: np.ndarray, at_home: np.ndarray) -> None:
             """A query's home is the leaf that it would belong to. Only ``roaming`` leaves it."""
-            if not isinstance(node, _Split):
-                yield node, active[at_home != roaming]
+            if node >= len(self.vantages):
+                best.offer(active[at_home != roaming], self.ids[rows], self.vectors[rows])
                 return
-            distances = _distances(points[active], node.vantage)
-            is_inner = distances <= node.inner.farthest
-            for half, is_own in ((node.inner, is_inner), (node.outer, ~is_inner)):
-                gap = np.maximum(half.nearest - distances, distances - half.farthest) - _ROUNDING
+            distances = _distances(points[active], self.vantages[node])
+            is_inner = distances <= self.bounds[2 * node, 1]
+            halves = zip(np.array_split(rows, 2), (is_inner, ~is_inner))
+            for child, (half, is_own) in enumerate(halves, 2 * node):
+                nearest, farthest = self.bounds[child]
+                gap = np.maximum(nearest - distances, distances - farthest) - _ROUNDING
                 enters = gap * factor <= best.radius(active) if roaming else is_own
                 if enters.any():
-                    yield from leaves(
-                        half.node, active[enters], (at_home & is_own)[enters], roaming
-                    )
+                    visit(child, half, active[enters], (at_home & is_own)[enters])
 
         # Home leaves come first, so that every radius is already tight when pruning starts.
-        everyone, all_at_home = np.arange(len(ids)), np.ones(len(ids), bool)
         for roaming in (False, True):
-            for rows, active in leaves(self.root, everyone, all_at_home, roaming):
-                best.offer(active, self.ids[rows], self.vectors[rows])
-        return best.found()
+            visit(1, np.arange(len(self.ids)), np.arange(len(points)), np.ones(len(points), bool))
 
 
 class _Best:
-    """The ``k`` nearest so far for some queries, each of which can score ``highest`` at most."""
+    """The ``k`` nearest so far for some queries, and the ``highest`` scores in the current tree."""
 
-    def __init__(self, query_ids: np.ndarray, queries: np.ndarray, k: int, highest: np.ndarray):
-        self.query_ids, self.queries, self.k, self.highest = query_ids, queries, k, highest
+    def __init__(self, query_ids: np.ndarray, queries: np.ndarray, k: int):
+        self.query_ids, self.queries, self.k = query_ids, queries, k
         self.scores = np.full((len(queries), k), -np.inf)
         self.ids = np.zeros((len(queries), k), np.int64)
+        self.highest = np.full(len(queries), np.inf)
 
     def radius(self, active: np.ndarray) -> np.ndarray:
         return np.sqrt(np.maximum(2 - 2 * self.scores[active, -1] / self.highest[active], 0))

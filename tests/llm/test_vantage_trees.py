@@ -1,3 +1,5 @@
+import re
+
 import numpy as np
 import pytest
 
@@ -22,8 +24,9 @@ def brute_force(ids: np.ndarray, vectors: np.ndarray, asking: np.ndarray, k: int
     return in_order(found)
 
 
-def test_factor_one_is_exact_across_shards_blocks_and_ties(spark, monkeypatch):
-    for name, value in dict(SHARD_COMPONENTS=700, BLOCK_COMPONENTS=150, LEAF_VECTORS=8).items():
+def test_factor_one_is_exact_across_shards_blocks_and_ties(spark, monkeypatch, capsys):
+    sizes = dict(SHARD_COMPONENTS=700, BLOCK_COMPONENTS=150, LEAF_VECTORS=8, TASKS_PER_BLOCK=2)
+    for name, value in sizes.items():
         monkeypatch.setattr(vantage_trees, name, value)
     draw = np.random.default_rng(1)
     vectors = draw.normal(size=(900, 4)) * draw.uniform(0.1, 3, (900, 1))
@@ -31,13 +34,16 @@ def test_factor_one_is_exact_across_shards_blocks_and_ties(spark, monkeypatch):
     table = embeddings(spark, vectors.tolist())
     found = nearest_neighbours(table.where("vec_id % 10 = 0"), table, k=7, pruning_factor=1)
     assert rows_of(found) == brute_force(np.arange(900), vectors, np.arange(0, 900, 10), 7)
+    found.explain()
+    exchanges = re.findall(r"\w*Exchange \w+\(\w+", capsys.readouterr().out)
+    assert set(exchanges) == {"Exchange hashpartitioning(query_id"}
 
 
 def test_a_larger_factor_scores_fewer_vectors(monkeypatch):
     monkeypatch.setattr(vantage_trees, "LEAF_VECTORS", 16)
     vectors = np.random.default_rng(2).normal(size=(2_000, 5))
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-    tree, offer, scored = VantageTree(np.arange(2_000), vectors), vantage_trees._Best.offer, []
+    tree, offer, scored = VantageTree.of(np.arange(2_000), vectors), vantage_trees._Best.offer, []
 
     def counting_offer(best, active, ids, leaf):
         scored[-1] += len(active) * len(ids)
@@ -46,7 +52,7 @@ def test_a_larger_factor_scores_fewer_vectors(monkeypatch):
     monkeypatch.setattr(vantage_trees._Best, "offer", counting_offer)
     for factor in (1, 3):
         scored.append(0)
-        tree.search(np.arange(50), vectors[:50], 5, factor)
+        tree.search(vantage_trees._Best(np.arange(50), vectors[:50], 5), factor)
     assert scored[1] < scored[0] / 1.5 and scored[0] < 50 * 2_000 / 3
 
 
@@ -68,7 +74,8 @@ def test_empty_tables(spark):
         nearest_neighbours(one, one, pruning_factor=0.5)
 
 
-def test_job_recalls_the_true_neighbours_of_the_sample(spark, sample_dir):
+def test_job_recalls_the_true_neighbours_of_the_sample(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(vantage_trees, "LEAF_VECTORS", 4)
     table = queries.read_table(spark, sample_dir, "embeddings")
     ids, vectors = map(np.array, zip(*rows_of(table, "vec_id", "embedding")))
     exact = brute_force(ids, vectors, np.flatnonzero(ids % 20 == 0), 20)
