@@ -51,8 +51,9 @@ def mix_sources(
 
     Null is a source like any other. Documents without tokens, as with null or empty text, are
     left out. Rows with the same id, text and source are taken or left together, as if they were
-    one long document. Other columns are kept, unless named like the four added ones. No rows give
-    no rows.
+    one long document. A very long text is taken whole or not at all. Sources that tie in size get
+    equal weights and quotas. Other columns are kept, unless named like the four added ones. No rows
+    give no rows.
     """
     tokens = F.regexp_count(whole_text(), F.lit(r"\S+")) if tokens is None else tokens
     rows = documents.select(

@@ -64,8 +64,9 @@ def find_secrets(
     Spans come by start and then in the order of ``KNOWN_FORMATS``, with 'entropy' last; different
     kinds may overlap. The allow-list holds Java patterns and excuses only 'entropy' findings.
 
-    Null and empty texts have no spans and stay as they are. Null ids are passed on and repeated
-    rows are all returned. Other columns are ignored, and no rows give no rows.
+    Null and empty texts have no spans and stay as they are, and very long ones are scanned whole.
+    Null ids are passed on and repeated rows are all returned. Other columns are ignored, and no
+    rows give no rows.
     """
     text = whole_text()
     found = {

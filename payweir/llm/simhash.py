@@ -39,7 +39,8 @@ def near_duplicate_groups(
     Fingerprints link at ``max_distance`` differing bits or fewer (0 to 7), and ``component_id``
     is the smallest id that links reach. Null and blank texts have fingerprint 0 and link like any
     other. Repeated rows are all returned. Rows with a null id link too; a component of only such
-    rows has a null id. Other columns are ignored, and no rows give no rows.
+    rows has a null id. Every shingle of a very long text votes, and a tied bit is 0. Other columns
+    are ignored, and no rows give no rows.
     """
     return _with_first_document(documents, shingle_words, max_distance).select(
         "key.doc_id", "fingerprint", F.col("first.key.doc_id").alias("component_id")

@@ -78,6 +78,21 @@ def test_empty_table(spark):
     assert mix_sources(documents(spark, [], SCHEMA)).collect() == []
 
 
+def test_job_evens_out_uneven_sources_as_trying_every_exponent_does(spark, tmp_path):
+    sizes = TOTALS // 1000
+    sources = np.repeat(list("abcd"), sizes).tolist()
+    rows = [(i, prose(i, 10), source) for i, source in enumerate(sources)]
+    documents(spark, rows, SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
+    tempered = sizes ** np.linspace(1, 0, 100_001)[:, None]
+    weights = tempered / tempered.sum(axis=1, keepdims=True)
+    allowed = weights[(weights * sizes.sum() / sizes).max(axis=1) <= 4]
+    is_even = -(allowed * np.log(allowed)).sum(axis=1) >= 0.95 * math.log(4)
+    expected = sizes.sum() * allowed[is_even.argmax() if is_even.any() else -1]
+    uses = Counter(row.source for row in queries.source_mixture(spark, str(tmp_path)).collect())
+    assert [uses[source] for source in "abcd"] == pytest.approx(expected, abs=1)
+    assert uses["d"] == 4 * sizes[-1]
+
+
 def test_job_leaves_the_even_sources_of_the_sample_whole(spark, sample_dir):
     ids = rows_of(queries.read_table(spark, sample_dir, "documents"), "doc_id")
     assert rows_of(queries.source_mixture(spark, sample_dir), "doc_id") == ids
