@@ -84,16 +84,21 @@ def rule_problems(candidates: DataFrame) -> DataFrame:
 
 
 def backtest_rule_sets(
-    features: DataFrame, candidates: DataFrame, cap: int = RULE_CAP, max_inlined_rules: int = 200
+    features: DataFrame,
+    candidates: DataFrame,
+    cap: int = RULE_CAP,
+    max_inlined_rules: int = 200,
+    max_rules: int = MAX_CANDIDATE_RULES,
 ) -> DataFrame:
     """Replay every candidate rule set; a set flags the payments whose points reach the cap.
 
     Rules become expressions, so payments are never shuffled. One scan takes as many whole sets
-    as stay within ``max_inlined_rules``, and at least one.
+    as stay within ``max_inlined_rules``, and at least one. The rules are gathered on the driver,
+    so more than ``max_rules`` are refused.
     """
-    rules = candidates.limit(MAX_CANDIDATE_RULES + 1).collect()
-    if len(rules) > MAX_CANDIDATE_RULES:
-        raise ValueError(f"One backtest takes {MAX_CANDIDATE_RULES} rules at most.")
+    rules = candidates.limit(max_rules + 1).collect()
+    if len(rules) > max_rules:
+        raise ValueError(f"There are over {max_rules} candidate rules; raise max_rules.")
     scans = list(_sets_per_scan(rules, max_inlined_rules))
     features = materialize(features) if scans[1:] else features
     scores = reduce(
