@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payweir.functions.numeric import random_bits
-from payweir.primitives.joins import Multimap, lookup, semi_join
+from payweir.primitives.joins import Multimap, anti_join, lookup, semi_join
 from payweir.workspace import materialize
 
 # Paths of twice the length replace the links only while they are at most this much more numerous.
 MAX_STRIDE_GROWTH = 2
+# The visited paths are rewritten, without those of finished sources, once they span so many tables.
+MAX_VISITED_TABLES = 8
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -55,15 +57,15 @@ def reachable(sources: DataFrame, links: DataFrame) -> DataFrame:
 
     ``sources`` has one row per ``source``. The search is breadth-first, but it doubles its stride
     whenever the paths of twice the length are not many more than the links. Long chains then take
-    a logarithmic number of steps, and dense graphs are never squared. A source whose search has
-    ended takes no part in later steps.
+    a logarithmic number of steps, and dense graphs are never squared. A step extends and stores
+    only its frontier. While that is small enough to broadcast, the visited paths are not shuffled.
     """
     strides = materialize(links)
     budget = MAX_STRIDE_GROWTH * strides.count()
     onward = Multimap(strides.toDF("node", "next"), ["node"], spread_by="next")
     starts = semi_join(strides.toDF("source", "node"), sources, spread_by="node")
     layers = [materialize(starts.withColumn("hops", F.lit(1)))]
-    open_paths, stride, depth, may_double = layers[0], 1, 1, True
+    visited, stride, depth, may_double = layers[:1], 1, 1, True
     while not (deepest := layers[-1].where(F.col("hops") == depth)).isEmpty():
         if may_double and depth >= 2 * stride:
             may_double = _two_step_count(strides) <= budget
@@ -72,16 +74,17 @@ def reachable(sources: DataFrame, links: DataFrame) -> DataFrame:
                 strides = materialize(doubled.selectExpr("a", "next AS b").distinct())
                 onward = Multimap(strides.toDF("node", "next"), ["node"], spread_by="next")
                 stride *= 2
-        if depth > 1:
-            searching = deepest.select("source").distinct()
-            open_paths = materialize(semi_join(open_paths, searching, spread_by="node"))
-        ahead = (
-            onward.join(open_paths.where(F.col("hops") > depth - stride), spread_by="source")
+        paths = reduce(DataFrame.unionByName, visited)
+        if len(visited) >= MAX_VISITED_TABLES:
+            paths = materialize(semi_join(paths, deepest.select("source").distinct(), "node"))
+            visited = [paths]
+        frontier = materialize(
+            onward.join(paths.where(F.col("hops") > depth - stride), spread_by="source")
             .groupBy("source", F.col("next").alias("node"))
             .agg((F.min("hops") + stride).alias("hops"))
         )
-        layers.append(materialize(ahead.join(open_paths, ["source", "node"], "left_anti")))
-        open_paths, depth = open_paths.unionByName(layers[-1]), depth + stride
+        layers.append(materialize(anti_join(frontier, paths, ["source", "node"])))
+        visited, depth = [*visited, layers[-1]], depth + stride
     return reduce(DataFrame.unionByName, layers)
 
 
