@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payweir.llm import spans
-from payweir.llm.rows import document_key, packed, whole_text
+from payweir.llm.rows import document_key, packed, whole_text, with_text
 from payweir.llm.spans import let, running
 from payweir.primitives.joins import lookup
 from payweir.sources.tables import literal_table
@@ -88,15 +88,8 @@ def redact_personal_data(documents: DataFrame, bootstrap: Bootstrap = Bootstrap(
     cleaned = let(
         spans.redacted(text, F.col("spans")), lambda rest: spans.redacted(rest, _seeds(rest))
     )
-
-    def with_text(new_text: Column) -> Column:
-        row = F.col("row").withField("text", new_text)
-        if "n_chars" not in documents.columns:
-            return row
-        length = F.length(new_text).try_cast(documents.schema["n_chars"].dataType)
-        return row.withField("n_chars", length)
-
-    row = F.when(is_changed, let(cleaned, with_text)).otherwise(F.col("row"))
+    rewritten = let(cleaned, lambda new_text: with_text(F.col("row"), new_text, documents.schema))
+    row = F.when(is_changed, rewritten).otherwise(F.col("row"))
     return _with_spans(documents, bootstrap).select(F.inline(F.array(row)))
 
 

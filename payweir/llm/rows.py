@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def whole_text(column: str = "text") -> Column:
@@ -28,6 +29,14 @@ def packed(documents: DataFrame) -> DataFrame:
     return documents.select(document_key().alias("key"), F.struct("*").alias("row"))
 
 
+def with_text(row: Column, text: Column, schema: StructType) -> Column:
+    """A packed row with a new text, which its ``n_chars`` follows if it has one."""
+    row = row.withField("text", text)
+    if "n_chars" not in schema.names:
+        return row
+    return row.withField("n_chars", F.length(text).try_cast(schema["n_chars"].dataType))
+
+
 def first_per_key(rows: DataFrame, key: str, order: Column | None = None) -> DataFrame:
     """One row of each key. Spark drops the surplus within each task before it shuffles."""
     same_key = Window.partitionBy(key).orderBy(key if order is None else order)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payweir.llm import spans
-from payweir.llm.rows import whole_text
+from payweir.llm.rows import whole_text, with_text
 from payweir.llm.spans import let
 
 HIGH_ENTROPY = "entropy"
@@ -68,7 +68,30 @@ def find_secrets(
     Null ids are passed on and repeated rows are all returned. Other columns are ignored, and no
     rows give no rows.
     """
-    text = whole_text()
+    found = _spans(whole_text(), classes, allow_list)
+    return documents.select("doc_id", found.alias("spans"), "text").withColumn(
+        "text", spans.redacted(F.col("text"), F.col("spans"))
+    )
+
+
+def redact_secrets(
+    documents: DataFrame,
+    classes: Sequence[CharacterClass] = CHARACTER_CLASSES,
+    allow_list: Sequence[str] = ALLOW_LIST,
+) -> DataFrame:
+    """All rows and columns, with the texts of :func:`find_secrets`, which ``n_chars`` follows."""
+
+    def rewritten(found: Column) -> Column:
+        row = F.col("row")
+        redacted = spans.redacted(row.text, found)
+        changed = spans.let(redacted, lambda text: with_text(row, text, documents.schema))
+        return F.when(F.size(found) > 0, changed).otherwise(row)
+
+    row = spans.let(_spans(whole_text("row.text"), classes, allow_list), rewritten)
+    return documents.select(F.struct("*").alias("row")).select(F.inline(F.array(row)))
+
+
+def _spans(text: Column, classes: Sequence[CharacterClass], allow_list: Sequence[str]) -> Column:
     found = {
         kind: spans.matches(text, pattern, kind, rank)
         for rank, (kind, pattern) in enumerate(KNOWN_FORMATS.items())
@@ -82,10 +105,7 @@ def find_secrets(
         spans.matches(text, run, HIGH_ENTROPY, len(KNOWN_FORMATS)),
         lambda span: F.when(~span.value.rlike(excused), _looks_random(span.value, classes)),
     )
-    ordered = spans.bare(F.sort_array(F.concat(*found.values())))
-    return documents.select("doc_id", ordered.alias("spans"), "text").withColumn(
-        "text", spans.redacted(F.col("text"), F.col("spans"))
-    )
+    return spans.bare(F.sort_array(F.concat(*found.values())))
 
 
 def peak_entropy(value: Column, alphabet: str, window: int, enough: float = math.inf) -> Column:
