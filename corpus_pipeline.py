@@ -9,7 +9,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from payweir.llm import decontamination, language, mixing, pii, simhash
+from payweir.llm import decontamination, language, mixing, pii, secret_scan, simhash
 from payweir.llm.queries import read_table
 from payweir.workspace import in_stages
 
@@ -41,13 +41,14 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
-def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every document, with markers in place of its personal data.
+def redact(spark: SparkSession, docs: DataFrame, sf_dir: str, secrets: bool = False) -> DataFrame:
+    """Keep every document, with markers in place of its personal data and, if asked, ``secrets``.
 
     ``n_chars`` follows a changed text. Null, empty and clean texts are untouched, and repeated rows
     are all redacted alike.
     """
-    return pii.redact_personal_data(docs)
+    redacted = pii.redact_personal_data(docs)
+    return secret_scan.redact_secrets(redacted) if secrets else redacted
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,7 +70,8 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, redact_secrets: bool = False) -> DataFrame:
     """Apply all stages to the folder's documents, each to the Parquet that the last one wrote."""
-    stages = [partial(stage, spark, sf_dir=sf_dir) for _, stage in STAGES]
+    chosen = {redact: partial(redact, secrets=redact_secrets)}
+    stages = [partial(chosen.get(stage, stage), spark, sf_dir=sf_dir) for _, stage in STAGES]
     return in_stages(read_table(spark, sf_dir, "documents"), stages)
