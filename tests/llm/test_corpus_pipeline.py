@@ -1,4 +1,4 @@
-"""The documents here, and the address in one of them, are made up for the tests."""
+"""The documents here, and the addresses and the password in them, are made up for the tests."""
 
 import pytest
 
@@ -54,6 +54,14 @@ def test_each_stage_takes_effect_and_spares_clean_documents(spark, tmp_path):
     assert uses["large"] < 61 and uses["small"] > 11
 
 
+def test_the_redaction_stage_can_take_secrets_out_too(spark):
+    rows = [(1, "a@b.cd password = made-up-123", 29), (2, "plain", 99), (None, None, None)]
+    table = with_clashing_columns(documents(spark, rows, "doc_id bigint, text string, n_chars int"))
+    redacted = corpus_pipeline.redact(spark, table, "", secrets=True)
+    assert redacted.dtypes == table.dtypes
+    assert rows_of(redacted, *table.columns[:3]) == [(1, "[EMAIL] [ASSIGN]", 16), *rows[1:]]
+
+
 def test_empty_corpus(spark, tmp_path):
     assert corpus_pipeline.run(spark, data_folder(spark, tmp_path, [])).collect() == []
 
