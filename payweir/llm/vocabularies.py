@@ -24,6 +24,8 @@ from payweir.llm.arrays import bounded_cuts, joined_bytes
 
 # Texts are tokenized in slices of this size. Larger ones repeat more of their pre-tokens.
 SLICE_BYTES = 2 << 20
+# A task remembers so much of the pre-tokens that it has encoded, and of their ids.
+REMEMBERED_BYTES = 24 << 20
 _MERGED_BYTES = 1 << 16
 
 _LETTER, _NUMBER, _OTHER, _SPACE = range(4)
@@ -45,6 +47,8 @@ class Vocabulary(ABC):
     spellings: pa.Array
     specials: Sequence[str] = ()
     prefix = ""
+    _known = pa.array([], pa.large_string())
+    _known_ids = pa.array([], pa.list_(pa.int32()))
 
     def pre_tokens(self, texts: pa.Array) -> pa.LargeListArray:
         """Each text cut into its pre-tokens. The ``prefix`` and ``specials`` play no part."""
@@ -66,8 +70,14 @@ class Vocabulary(ABC):
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text's :meth:`pre_tokens`."""
         cut = self.pre_tokens(texts)
-        distinct = cut.values.dictionary_encode()
-        ids = self.merge(distinct.dictionary).take(distinct.indices)
+        if self._known.nbytes + self._known_ids.nbytes > REMEMBERED_BYTES:
+            self._known, self._known_ids = self._known[:0], self._known_ids[:0]
+        # A dictionary is in the order of first appearance, so known pre-tokens keep their places.
+        distinct = pa.concat_arrays([self._known, cut.values]).dictionary_encode()
+        merged = self.merge(distinct.dictionary[len(self._known) :])
+        places, self._known = distinct.indices[len(self._known) :], distinct.dictionary
+        self._known_ids = pa.concat_arrays([self._known_ids, merged])
+        ids = self._known_ids.take(places)
         return pa.ListArray.from_arrays(ids.offsets.take(cut.offsets), ids.values)
 
     @abstractmethod
