@@ -55,6 +55,44 @@ FROM urls LEFT JOIN rules ON ends_with('.' || host, '.' || domain) AND starts_wi
 QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1
 """
 
+_ASSIGNMENT_SQL = """
+members_{0} AS (
+    SELECT vec_id, vector, cluster, centroid,
+           list_sum([(vector[i] - centroid[i]) * (vector[i] - centroid[i]) FOR i IN range(1, 65)])
+               AS distance
+    FROM vectors, centroids_{0}
+    QUALIFY row_number() OVER (PARTITION BY vec_id ORDER BY distance, cluster) = 1
+)"""
+_MOVE_SQL = """
+centroids_{1} AS (
+    SELECT cluster, coalesce(mean, centroid) AS centroid
+    FROM centroids_{0} LEFT JOIN (
+        SELECT cluster, list(component ORDER BY i) AS mean
+        FROM (SELECT cluster, i, floor(sum(vector[i]) / count(*))::BIGINT AS component
+              FROM members_{0}, range(1, 65) AS places(i) GROUP BY cluster, i)
+        GROUP BY cluster
+    ) USING (cluster)
+)"""
+# What embedding_clusters returns, as DuckDB SQL that computes every distance in every round.
+EMBEDDING_CLUSTERS_SQL = f"""
+WITH vectors AS MATERIALIZED (
+    SELECT vec_id, [floor(64 * x::DOUBLE)::BIGINT FOR x IN embedding IF isfinite(x)] AS vector
+    FROM embeddings
+    WHERE len(embedding) = 64 AND len(vector) = 64
+),
+centroids_0 AS (
+    SELECT row_number() OVER (ORDER BY sha256('1:' || vec_id)) - 1 AS cluster, vector AS centroid
+    FROM vectors
+    QUALIFY cluster < 16
+),{"".join(f"{_ASSIGNMENT_SQL},{_MOVE_SQL},".format(n, n + 1) for n in range(3))}
+{_ASSIGNMENT_SQL.format(3)}
+SELECT vec_id, cluster::INT AS cluster, distance::BIGINT AS distance,
+       (sum(distance) OVER (PARTITION BY cluster))::BIGINT AS cluster_inertia,
+       (sum(distance) OVER ())::BIGINT AS inertia,
+       sha256(array_to_string(centroid, ',')) AS centroid_sha256
+FROM members_3
+"""
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")

@@ -4,11 +4,13 @@ import hashlib
 import math
 import random
 
+import duckdb
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
 from payweir.llm import clustering, queries
+from tests.comparison import assert_same_table
 from tests.llm.made_up import documents, in_order, rows_of, with_clashing_columns
 from tests.test_lost_executors import losing_shuffle_output
 
@@ -83,7 +85,7 @@ def test_distances_never_wrap_around(spark):
         clustering.cluster_vectors(vectors)
 
 
-def test_the_job_equals_plain_k_means_on_the_sample(spark, sample_dir):
+def test_the_job_equals_plain_k_means_and_its_sql_on_the_sample(spark, sample_dir):
     table = pq.read_table(f"{sample_dir}/embeddings.parquet").to_pydict()
     members, centroids = plain_k_means(zip(table["vec_id"], table["embedding"]), 64, 16, 3)
     inertia = [sum(d for _, cluster, d in members if cluster == n) for n in range(16)]
@@ -97,3 +99,6 @@ def test_the_job_equals_plain_k_means_on_the_sample(spark, sample_dir):
         (vec_id, n, distance, inertia[n], sum(inertia), digests[n])
         for vec_id, n, distance in members
     )
+    with duckdb.connect() as connection:
+        connection.read_parquet(f"{sample_dir}/embeddings.parquet").create_view("embeddings")
+        assert_same_table(result, connection.sql(queries.EMBEDDING_CLUSTERS_SQL).to_arrow_table())
