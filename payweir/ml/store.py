@@ -4,6 +4,7 @@ import json
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -101,7 +102,7 @@ class ModelVersions:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._models = ModelStore(spark, folder)
+        self._open_store = partial(ModelStore, spark, folder)
         self._metrics = AppendTable(spark, f"{folder}/metrics")
 
     def __len__(self) -> int:
@@ -109,7 +110,7 @@ class ModelVersions:
 
     def add(self, model: PipelineModel, metrics: DataFrame) -> int:
         version = len(self)
-        self._models.save(f"version-{version}", model)
+        self._open_store().save(f"version-{version}", model)
         self._metrics.append(version, metrics.withColumn("version", F.lit(version)))
         return version
 
@@ -117,7 +118,7 @@ class ModelVersions:
         return self.load(len(self) - 1)
 
     def load(self, version: int) -> PipelineModel:
-        return self._models.load(f"version-{version}")
+        return self._open_store().load(f"version-{version}")
 
     def metrics(self) -> DataFrame:
         return self._metrics.read()
