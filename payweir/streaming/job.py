@@ -47,6 +47,7 @@ class StreamOptions:
 
     ``lateness``: a watermark delay, such as '7 days'. Dashboards and alerts then ignore rows that
     arrive later than that. They keep the ids within it in Spark's state store, and store no others.
+    A folder must be resumed as it was started, with a lateness or without.
 
     ``files_per_batch``: the most input files that one micro-batch takes.
     """

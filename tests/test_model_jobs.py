@@ -307,6 +307,13 @@ def test_a_stopped_retraining_leaves_the_model_in_use(spark, awkward_dir, tmp_pa
     assert len(versions) == 2 and versions.load(0).uid == in_use != versions.latest().uid
 
 
+def test_even_a_small_forest_recalls_nine_frauds_in_ten_of_the_larger_sample(spark, sample_dir):
+    data_dir = str(Path(sample_dir).with_name("sf0.1"))
+    rows = models.forest_fraud_model(spark, data_dir, settings=SMALL).toPandas()
+    false_positive_rate, recall = rows.groupby("isfraud").predicted.mean()
+    assert rows.isfraud.sum() >= 300 and recall > 0.9 and false_positive_rate < 0.1
+
+
 @pytest.mark.slow
 def test_full_size_models_reach_every_floor(spark, sample_dir):
     data_dir = str(Path(sample_dir).with_name("sf0.1"))

@@ -6,13 +6,14 @@ from collections import Counter, defaultdict
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from payweir.operators.money_flow import layering_pairs
-from payweir.primitives import boxes, extents, joins, quantiles
+from payweir.primitives import boxes, extents, joins, quantiles, trees
 from payweir.primitives.graphs import connected_components, reachable
 from payweir.primitives.histograms import density_histogram
 from payweir.primitives.joins import anti_join, lookup
@@ -232,3 +233,16 @@ def test_neighbours_match_brute_force_despite_copies_ties_and_outliers(spark, ce
     points = literal_table(spark, enumerate(vectors.tolist()), "id bigint, x array<double>")
     found = nearest_neighbours(points, 5, cell_size).collect()
     assert sorted(map(tuple, found)) == sorted((i, j) for i, row in enumerate(nearest) for j in row)
+
+
+def test_a_tree_merge_adds_everything_up_a_few_rows_at_a_time(spark, monkeypatch):
+    def add(rows: pa.Table) -> pa.Table:
+        widest = max(len(rows), *rows["widest"].to_pylist())
+        total = sum(rows["total"].to_pylist())
+        return pa.table({"key": rows["key"][:1], "total": [total], "widest": [widest]})
+
+    monkeypatch.setattr(trees, "FAN_IN", 4)
+    partials = materialize(spark.range(200).selectExpr("id % 2 key", "id total", "0L widest"))
+    merged = sorted(trees.tree_merge(partials, ["key"], add).collect())
+    assert [row.total for row in merged] == [9_900, 10_000]
+    assert max(row.widest for row in merged) < 16
