@@ -228,7 +228,7 @@ class KeyedTable(BatchTable):
         columns = dict.fromkeys([*same, *self.layout.ranged, *self.layout.hashed])
         rows = self._versions_near(wanted.select(*columns).distinct(), before, reach)
         if same:
-            rows = rows.join(wanted.select(*same).distinct(), list(same), "left_semi")
+            rows = join_null_safe(rows, wanted.select(*same).distinct(), same, "left_semi")
         return self._newest(rows).where("_kept").select(*self.schema.names)
 
     def _versions(self, batches: Sequence[int]) -> DataFrame:

@@ -6,7 +6,7 @@ from datetime import timedelta
 import pytest
 
 from payweir.operators import alerts, monitoring
-from payweir.operators.rollups import Windows
+from payweir.operators.rollups import Rollup, Selection, Windows
 from payweir.plans import streams
 from payweir.sources.batch_tables import SnapshotTable
 from payweir.sources.tables import literal_table, read_table
@@ -60,6 +60,21 @@ def test_sliding_windows_store_only_their_panes(follow):
         Windows("1 minute", "2 minutes")
 
 
+def test_a_users_own_rollup_keeps_null_keys_and_withdraws_lapsed_results(follow):
+    failing_banks = Rollup(
+        Selection.payments("bank_id", "pay_status"),
+        keys=["bank_id"],
+        windows=Windows("1 hour", slide="10 minutes"),
+        measures={"failed": "count_if(pay_status = 'FAILED')"},
+        report=["bank_id", "window_end", "failed / size AS failure_rate"],
+        result_key=["bank_id", "window_end"],
+        holds="failure_rate > 0.5",
+        may_lapse=True,
+    )
+    assert follow(failing_banks, [payment(1, pay_status="FAILED")]).table.read().count() == 6
+    assert follow(failing_banks, [payment(2, 1200)]).table.read().count() == 2
+
+
 def test_a_late_payment_joins_two_intervals_into_one(follow):
     detector = alerts.fan_in_bursts(1)
     apart = [payment(1, 0, **UNMOVED), payment(2, 3600, **UNMOVED)]

@@ -1,8 +1,10 @@
 """How streaming jobs treat rows that arrive late, twice, or on the edge of a limit."""
 
 import os
+import random
 import shutil
 import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 
 import pytest
@@ -11,14 +13,14 @@ from pyspark.errors import StreamingQueryException
 from payweir.operators import alerts
 from payweir.operators.risk import RiskPolicy
 from payweir.plans import scoring, sql, stream_alerts, streams
-from payweir.sources import batch_tables
+from payweir.sources import batch_tables, compaction
 from payweir.sources.batch_tables import AppendTable, KeyedTable, LostCheckpointError, SnapshotTable
 from payweir.sources.payment_csv import HEADER
 from payweir.streaming import dashboard
 from payweir.streaming.job import StreamJob, StreamOptions
 from payweir.streaming.live import live_table
 from tests import made_up
-from tests.comparison import run_sql
+from tests.comparison import assert_same_table, run_sql
 from tests.made_up import NOON, payment, probe
 
 DAY = 86_400
@@ -157,6 +159,28 @@ def test_the_queue_refills_from_older_alerts_when_newer_ones_are_withdrawn(spark
     assert catch_up([probe(99, 300 * 21, latency_ms=100.0)]) == ends[1:-1]
 
 
+def test_merging_stored_files_while_a_stream_runs_changes_no_result(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batch_tables, "MERGE_EVERY", 2)
+    monkeypatch.setattr(compaction, "first_to_merge", lambda sizes: 0)
+    monkeypatch.setattr(compaction, "RUNS_PER_MERGE", 2)
+    monkeypatch.setattr(compaction, "GRACE_BATCHES", 1)
+    tables = made_up.awkward_tables()
+    feed = random.Random(1).sample(tables["payment_feed"], len(tables["payment_feed"]))
+    data_dir = made_up.write_tables(tmp_path / "data", model_calls=tables["model_calls"])
+    for part in range(5):
+        made_up.write_tables(data_dir, payment_feed=feed[part::5])
+
+    def check(job) -> None:
+        options = StreamOptions(files_per_batch=1)
+        result = job(spark, data_dir, f"{tmp_path}/{job.__name__}", options)
+        assert_same_table(result, run_sql(sql.statement(job.__name__), data_dir))
+
+    dated = (streams.stream_velocity_check, streams.stream_period_kpis, streams.stream_feed_ingest)
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(check, [*dated, stream_alerts.stream_fan_in_alerts]))
+    assert all(any(tmp_path.glob(f"{job.__name__}/*/*/merged=0-3-*")) for job in dated)
+
+
 def test_a_late_payment_escalates_one_that_was_judged_before(deliver):
     early = [payment(1, 599), payment(2, 700), payment(3, 1199), payment(9, 30 * DAY)]
     assert deliver(streams.stream_velocity_check, payment_feed=early) == []
