@@ -8,8 +8,9 @@ the same block:
    windows have equal anchors. Only anchors are shuffled, and most occur once.
 2. The windows of a shared anchor go to the shard of one piece of text that holds it. Neighbouring
    anchors of a copy choose the same piece, so their windows travel as one *passage*.
-3. A very common anchor is dealt over several shards, each of which removes the repeats that it
-   sees. The windows left there are searched again with longer anchors, which are rarer.
+3. A very common anchor, or a shard that many anchors choose, is dealt over several shards, each of
+   which removes the repeats that it sees. The windows left there are searched again with longer
+   anchors, which are rarer.
 
 Hashes only route the text. Every removal rests on equal bytes.
 """
@@ -41,6 +42,8 @@ MAX_LENGTH = 1 << 16
 CENSUS_ONE_IN = 32
 OCCURRENCES_PER_SHARD = 64
 MAX_COMMON_ANCHORS = 200_000
+PIECES_PER_SHARD = 256
+MAX_HEAVY_SHARDS = 200_000
 
 _SOURCE = ("doc_id", "text_hash", "origin")
 _SOURCE_TYPES = "doc_id bigint, text_hash bigint, origin bigint"
@@ -71,7 +74,7 @@ def remove_repeats(documents: DataFrame, min_length: int = 100) -> DataFrame:
 
     A null text is empty. Null ids come after all others. Rows with the same id and text are one
     document and all get its result; different texts under one id are ordered by their hash.
-    Other columns are ignored, and no rows give no rows.
+    Very long texts are searched whole. Other columns are ignored, and no rows give no rows.
     """
     if not 8 <= min_length <= MAX_LENGTH:
         raise ValueError(f"min_length must lie between 8 and {MAX_LENGTH}.")
@@ -121,7 +124,8 @@ def _search(texts: DataFrame, length: int, anchor_length: int) -> DataFrame:
         )
     )
     return (
-        passages.repartition("shard")
+        _with_heavy_shards_split(passages, marks)
+        .repartition("shard")
         .sortWithinPartitions("shard")
         .mapInArrow(
             partial(_search_blocks, length=length), f"{_SOURCE_TYPES}, end bigint, data binary"
@@ -129,6 +133,26 @@ def _search(texts: DataFrame, length: int, anchor_length: int) -> DataFrame:
     )
 
 
+def _with_heavy_shards_split(passages: DataFrame, marks: DataFrame) -> DataFrame:
+    """Deal the shards that the most pieces of text have chosen into partial ones."""
+    visits = f"transform(marks, mark -> struct(mark.shard, mark.start div {PIECE_WINDOWS}))"
+    heavy = (
+        marks.selectExpr(f"inline(array_distinct({visits})) AS (shard, piece)")
+        .groupBy("shard")
+        .agg(F.ceil(F.count("*") / PIECES_PER_SHARD).alias("parts"))
+        .where("parts > 1")
+        .orderBy(F.desc("parts"), "shard")
+        .limit(MAX_HEAVY_SHARDS)
+    )
+    part = F.xxhash64("shard", F.pmod(F.xxhash64(*_SOURCE), "parts"))
+    return passages.join(F.broadcast(heavy), "shard", "left").select(
+        *_SOURCE,
+        "data",
+        F.nvl2("parts", part, "shard").alias("shard"),
+        (F.col("is_partial") | F.isnotnull("parts")).alias("is_partial"),
+    )
+
+
 def _route(texts: DataFrame, length: int, anchor_length: int) -> DataFrame:
     """The runs of windows whose anchor occurs more than once, each with its ``shard``."""
 

@@ -83,6 +83,7 @@ def test_common_anchors_and_cut_shards_lose_no_repeat(strained_spark, monkeypatc
         SHARD_BYTES=900,
         CENSUS_ONE_IN=2,
         OCCURRENCES_PER_SHARD=4,
+        PIECES_PER_SHARD=6,
     )
     for name, value in small.items():
         monkeypatch.setattr(substrings, name, value)
