@@ -1,6 +1,5 @@
 """Point-scoring fraud rules, and backtests of the rule sets that analysts propose."""
 
-import re
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -20,12 +19,17 @@ MAX_CANDIDATE_RULES = 100_000
 
 @dataclass(frozen=True)
 class Rule:
-    """Adds ``points`` and ``reason`` to a payment for which ``condition`` is true, not null."""
+    """Adds ``points`` and ``reason`` to a payment for which ``condition`` is true, not null.
+
+    ``own_features`` names what the condition reads beyond the library's features, if a table may
+    lack it.
+    """
 
     condition: str | Column
     points: int
     reason: str
     family: str = "other"
+    own_features: Sequence[str] = ()
 
     def fires(self) -> Column:
         return F.expr(self.condition) if isinstance(self.condition, str) else self.condition
@@ -56,14 +60,14 @@ def with_rule_scores(
 ) -> DataFrame:
     """Append ``rule_points``, the capped ``rule_contribution`` and all fired ``risk_factors``.
 
-    A feature that a rule names and the input lacks counts as 0.
+    A feature of the library's or a rule's own counts as 0 if the input lacks it. Any other unknown
+    name is an error, so that a misspelt rule does not go unnoticed.
     """
     fired = [(rule, rule.fires()) for rule in rules]
     points = sum((F.when(hit, rule.points).otherwise(0) for rule, hit in fired), F.lit(0))
     reasons = F.array(*(F.when(hit, rule.reason) for rule, hit in fired)).cast("array<string>")
-    # Words that are no feature, such as 'abs', become columns that nothing reads.
-    words = re.findall(r"\b[a-z_]\w*", " ".join(str(rule.condition) for rule in rules).lower())
-    absent = sorted(set(words).difference(map(str.lower, features.columns)))
+    optional = {*ALL_FEATURES, *(name.lower() for rule in rules for name in rule.own_features)}
+    absent = sorted(optional.difference(map(str.lower, features.columns)))
     return (
         features.withColumns(dict.fromkeys(absent, F.lit(0)))
         .withColumns({"rule_points": points, "risk_factors": F.array_compact(reasons)})

@@ -3,6 +3,7 @@
 from datetime import timedelta
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from payweir.operators import cleaning, mules, rules
@@ -83,7 +84,10 @@ def test_rules_and_cap_are_parameters(features):
 
 def test_an_absent_feature_counts_as_zero(spark):
     rows = literal_table(spark, [(1,)], "is_off_hours int")
-    custom = [Rule("abs(unheard_of) < 1", 2, "quiet"), Rule(F.col("also_absent") == 0, 1, "zero")]
+    custom = [
+        Rule("abs(unheard_of) < 1", 2, "quiet", own_features=["unheard_of"]),
+        Rule(F.col("also_absent") == 0, 1, "zero", own_features=["Also_Absent"]),
+    ]
     scored = rules.with_rule_scores(rows, [*rules.DEFAULT_RULES, *custom])
     assert set(scored.columns) == {
         "is_off_hours", "rule_points", "rule_contribution", "risk_factors"
@@ -91,6 +95,11 @@ def test_an_absent_feature_counts_as_zero(spark):
     assert scored.first().risk_factors == ["Transaction in off-hours window", "quiet", "zero"]
 
 
+def test_a_misspelt_feature_is_an_error(features):
+    with pytest.raises(AnalysisException, match="is_weekand"):
+        rules.with_rule_scores(features, [Rule("is_weekand = 0", 5, "On a working day")])
+
+
 def test_an_account_can_leave_the_watchlist_and_return(spark):
     week, vanished = 7 * 86_400, {"newbalancedest": 500.0, "isfraud": 1}
     monday = made_up.NOON - timedelta(hours=12)
