@@ -10,7 +10,7 @@ from pyspark.ml import Estimator, Model
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasInputCols, HasSeed
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from payweir.functions.numeric import random_bits
@@ -83,19 +83,29 @@ class IsolationForestModel(
         super().__init__()
         self._set(**params)
 
-    def _transform(self, dataset: DataFrame) -> DataFrame:
-        trees = [
+    def tree_arrays(self) -> list[dict[str, np.ndarray]]:
+        """Each tree's ``axes``, ``cuts`` and ``path_lengths``, in heap order."""
+        return [
             {part: np.array(values) for part, values in tree.items()}
             for tree in self.getOrDefault(self.trees)
         ]
+
+    def node_count(self) -> int:
+        return sum(2 * len(tree["cuts"]) + 1 for tree in self.getOrDefault(self.trees))
+
+    def decision(self, mean_path_length: Column) -> Column:
         typical_length = expected_path_length(self.getOrDefault(self.sampleRows)) or 1.0
+        return -F.pow(2.0, -mean_path_length / typical_length) - self.getOrDefault(self.offset)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        trees = self.tree_arrays()
 
         @F.pandas_udf("double")
         def path_length(rows: pd.DataFrame) -> pd.Series:
             return pd.Series(_mean_path_length(rows.to_numpy(dtype=float), trees))
 
-        score = -F.pow(2.0, -path_length(F.struct(*self.getInputCols())) / typical_length)
-        return dataset.withColumn("decision", score - self.getOrDefault(self.offset))
+        lengths = path_length(F.struct(*self.getInputCols()))
+        return dataset.withColumn("decision", self.decision(lengths))
 
 
 class IsolationForest(

@@ -16,6 +16,8 @@ ROWS_PER_SALT = 20_000
 MAX_SALTS = 65_536
 MAX_HOT_KEYS = 10_000
 CENSUS_ONE_IN = 100
+# Adaptive execution would merge the shuffled rows of so small a table into one partition anyway.
+TINY_BYTES = 1 << 19
 
 
 def lookup(
@@ -109,7 +111,16 @@ def _narrowed(table: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFrame
 def is_small(table: DataFrame) -> bool:
     """The planner's own test: is the estimated size within ``autoBroadcastJoinThreshold``?"""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+    return _estimated_bytes(table) <= limit
+
+
+def gathered_if_tiny(table: DataFrame) -> DataFrame:
+    """A table of up to ``TINY_BYTES`` as one partition, whose aggregations need no shuffle."""
+    return table.coalesce(1) if _estimated_bytes(table) <= TINY_BYTES else table
+
+
+def _estimated_bytes(table: DataFrame) -> int:
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
 def _hot_keys(rows: DataFrame, on: Sequence[str], spread_by: str) -> DataFrame:

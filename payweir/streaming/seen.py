@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payweir.functions.clock import DAY, time_slot
+from payweir.primitives.joins import gathered_if_tiny
 from payweir.sources.batch_tables import KeyedTable
 from payweir.sources.layouts import Layout
 
@@ -52,13 +53,14 @@ class SeenIds(KeyedTable):
 
     def unseen(self, rows: DataFrame, batch: int) -> DataFrame:
         """One of each of the rows that no earlier batch has recorded."""
+        rows = gathered_if_tiny(rows)
         distinct = rows.distinct().withColumns(self._places)
         words = self._versions_near(rows.withColumns(self._places), batch).select(*self.key, "bits")
         is_seen = [distinct[name] == words[name] for name in self.key] + [F.expr("bit & bits != 0")]
         return distinct.join(words, is_seen, "left_anti").select(*rows.columns)
 
     def record(self, rows: DataFrame, batch: int) -> None:
-        words = rows.withColumns(self._places).groupBy(self.key)
+        words = gathered_if_tiny(rows).withColumns(self._places).groupBy(self.key)
         self.upsert(batch, words.agg(F.bit_or("bit").alias("bits")))
 
     def _merged(self, batches: Sequence[int], changes: DataFrame) -> DataFrame:

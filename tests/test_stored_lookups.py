@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from payweir.ml.deployment import AccountProfiles
 from payweir.operators import features
-from payweir.primitives import extents
+from payweir.primitives import extents, joins
 from payweir.sources import batch_tables, compaction, layouts
 from payweir.sources.batch_tables import AppendTable, KeyedTable, PartitionedTable
 from payweir.sources.layouts import Layout
@@ -53,6 +53,31 @@ def test_a_batch_reads_no_more_profiles_among_ten_times_the_accounts(metered, tm
     assert described.where("sender_known").count() == 30
 
 
+@pytest.mark.parametrize("max_keys", [100, 3])
+def test_fetched_profiles_describe_part_of_their_batch(spark, tmp_path, monkeypatch, max_keys):
+    monkeypatch.setattr(layouts, "MAX_PUSHED_KEYS", max_keys)
+    names = ["C1", "C1", "C2", *ODD_NAMES, "unseen"]
+    payments = [txn(i, nameorig=name, namedest=names[-i]) for i, name in enumerate(names)]
+    profiles = AccountProfiles.publish(frame(spark, "ledger", payments[:-1]), str(tmp_path))
+    batch = frame(spark, "ledger", payments)
+    new = batch.where("txn_id != 2")
+    described = profiles.fetched_for(batch).describe(new)
+    joined = features.with_stored_account_features(new, profiles.senders, profiles.receivers)
+    assert_same_table(described, joined)
+    assert bool(described.inputFiles()) == (max_keys < len(names))
+    assert profiles.fetched_for(batch.limit(0)).describe(batch.limit(0)).collect() == []
+
+
+def test_only_a_tiny_batch_is_deduplicated_without_a_shuffle(metered, tmp_path, capsys):
+    seen = SeenIds(metered, str(tmp_path), IDENTITIES["ledger"])
+    for count, is_shuffled in ((100, False), (joins.TINY_BYTES // 4, True)):
+        twice = metered.range(count).selectExpr("id div 2 AS txn_id", "1 AS step")
+        new = seen.unseen(twice, 0)
+        new.explain()
+        assert ("hashpartitioning" in capsys.readouterr().out) == is_shuffled
+        assert new.count() == count // 2
+
+
 @pytest.mark.parametrize("layout", [Layout(ranged=["id"]), Layout(hashed=["id"])])
 def test_a_keyed_lookup_reads_few_pages_and_finds_the_newest_rows(
     layout, metered, tmp_path, monkeypatch
