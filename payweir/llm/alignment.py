@@ -165,17 +165,23 @@ class Alignment(NamedTuple):
         a_cuts, b_cuts = self.a.offsets.to_numpy(), self.b.offsets.to_numpy()
         sizes = np.column_stack([np.diff(a_cuts), np.diff(b_cuts)]).ravel()
         is_a = np.repeat(np.tile([True, False], len(self.a)), sizes)
-        ids = np.empty(len(is_a), np.int32)
-        ids[is_a], ids[~is_a] = self.a.values, self.b.values
-        # Each number is written with one more digit, which then gives way to its separator.
-        data, starts = joined_bytes(pa.array(10 * np.maximum(ids, 1)).cast(pa.large_string()))
-        written = np.frombuffer(data, np.uint8).copy()
-        written[starts[:-1][ids == 0]] = ord("0")
-        written[starts[1:] - 1] = ord(",")
-        written[starts[a_cuts[1:] + b_cuts[:-1]] - 1] = ord("|")
-        written[starts[a_cuts[1:] + b_cuts[1:]] - 1] = ord(";")
-        by_text = np.split(written, starts[(a_cuts + b_cuts)[self.offsets[1:-1]]])
-        return pa.array([hashlib.sha256(t[:-1]).hexdigest() if len(t) else "" for t in by_text])
+        ids = np.empty(len(is_a), np.intp)
+        ids[np.flatnonzero(is_a)], ids[np.flatnonzero(~is_a)] = self.a.values, self.b.values
+        cells = _numerals(ids.max(initial=0)).take(ids)
+        separators = cells.view(np.uint8)[cells.itemsize - 1 :: cells.itemsize]
+        separators[a_cuts[1:] + b_cuts[:-1] - 1] = ord("|")
+        separators[a_cuts[1:] + b_cuts[1:] - 1] = ord(";")
+        by_text = np.split(cells, (a_cuts + b_cuts)[self.offsets[1:-1]])
+        written = (own.tobytes().translate(None, b" ")[:-1] for own in by_text)
+        return pa.array([hashlib.sha256(text).hexdigest() if text else "" for text in written])
+
+
+def _numerals(highest: int) -> np.ndarray:
+    """Each number up to ``highest`` with a comma, padded with blanks to whole machine words."""
+    width = len(str(highest)) // 8 * 8 + 8
+    digits = pa.array(np.arange(highest + 1)).cast(pa.string())
+    data, _ = joined_bytes(pc.ascii_lpad(pc.binary_join_element_wise(digits, "", ","), width))
+    return np.frombuffer(data, f"V{width}")
 
 
 def _spaced_texts(documents: DataFrame) -> DataFrame:

@@ -64,7 +64,8 @@ class Vocabulary(ABC):
     def merge(self, pre_tokens: pa.Array) -> pa.ListArray:
         """The ids of each pre-token."""
         cuts = bounded_cuts(pc.binary_length(pre_tokens).to_numpy(), _MERGED_BYTES)
-        merged = [self._merge(pre_tokens[cut].to_pylist()) for cut in cuts]
+        # By way of NumPy, no Arrow scalar is made for each string.
+        merged = [self._merge(np.asarray(pre_tokens[cut]).tolist()) for cut in cuts]
         return pa.chunked_array(merged, pa.list_(pa.int32())).combine_chunks()
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
@@ -72,14 +73,23 @@ class Vocabulary(ABC):
         cut = self.pre_tokens(texts)
         if self._known.nbytes + self._known_ids.nbytes > REMEMBERED_BYTES:
             self._known, self._known_ids = self._known[:0], self._known_ids[:0]
-        # A dictionary is in the order of first appearance, so known pre-tokens keep their places.
-        distinct = pa.concat_arrays([self._known, cut.values]).dictionary_encode()
-        merged = self.merge(distinct.dictionary[len(self._known) :])
-        places, self._known = distinct.indices[len(self._known) :], distinct.dictionary
-        self._known_ids = pa.concat_arrays([self._known_ids, merged])
-        ids = self._known_ids.take(places)
+        distinct = cut.values.dictionary_encode()
+        places = self._remember(distinct.dictionary)
+        ids = self._known_ids.take(places).take(distinct.indices)
         return pa.ListArray.from_arrays(ids.offsets.take(cut.offsets), ids.values)
 
+    def _remember(self, distinct: pa.Array) -> np.ndarray:
+        """The places of distinct pre-tokens among the known ones, once the new ones are merged."""
+        # The known ones are far more, so it is they that probe a hash table of the others.
+        met_as = pc.index_in(self._known, distinct)
+        places = np.full(len(distinct), -1)
+        places[met_as.drop_null()] = np.flatnonzero(met_as.is_valid())
+        new = distinct.filter(places < 0)
+        places[places < 0] = len(self._known) + np.arange(len(new))
+        self._known_ids = pa.concat_arrays([self._known_ids, self.merge(new)])
+        self._known = pa.concat_arrays([self._known, new])
+        return places
+
     @abstractmethod
     def _starts(self, characters: np.ndarray, is_first: np.ndarray) -> np.ndarray:
         """Which code points start a pre-token, given which start a text. Both mark the end too."""

@@ -121,6 +121,14 @@ def test_a_huge_group_costs_only_its_distinct_pairs():
     assert len(pairs) == 4 and times.sum() == 200_000 * 100_001
 
 
+def test_digests_write_ids_of_any_length():
+    a, b = [[0, 9], [10], [1_000_000]], [[99], [100, 0], [7]]
+    sides = (pa.array(side, pa.list_(pa.int32())) for side in (a, b))
+    digests = alignment.Alignment(*sides, np.array([0, 2, 2, 3])).digests().to_pylist()
+    first, last = (hashlib.sha256(text).hexdigest() for text in (b"0,9|99;10|100,0", b"1000000|7"))
+    assert digests == [first, "", last]
+
+
 def test_a_very_long_text_is_aligned_whole(spark, byte_level, pieces, plain_groups):
     rows = [(1, prose(1, 120_000)), (2, prose(2, 50))]
     found = alignment.score_alignments(documents(spark, rows), byte_level, pieces)
