@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payweir.functions.numeric import random_bits
-from payweir.primitives.joins import Multimap, anti_join, lookup, semi_join
+from payweir.primitives.bucketed import BucketedSet
+from payweir.primitives.joins import Multimap, lookup, semi_join
 from payweir.workspace import materialize
 
 # Paths of twice the length replace the links only while they are at most this much more numerous.
 MAX_STRIDE_GROWTH = 2
-# The visited paths are rewritten, without those of finished sources, once they span so many tables.
-MAX_VISITED_TABLES = 8
+# After so many steps the visited paths are rewritten, without those of finished sources.
+STEPS_PER_PRUNING = 8
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -57,35 +58,39 @@ def reachable(sources: DataFrame, links: DataFrame) -> DataFrame:
 
     ``sources`` has one row per ``source``. The search is breadth-first, but it doubles its stride
     whenever the paths of twice the length are not many more than the links. Long chains then take
-    a logarithmic number of steps, and dense graphs are never squared. A step extends and stores
-    only its frontier. While that is small enough to broadcast, the visited paths are not shuffled.
+    a logarithmic number of steps, and dense graphs are never squared. A step extends, shuffles and
+    stores only its frontier, which meets the visited paths in their buckets.
     """
     strides = materialize(links)
     budget = MAX_STRIDE_GROWTH * strides.count()
     onward = Multimap(strides.toDF("node", "next"), ["node"], spread_by="next")
     starts = semi_join(strides.toDF("source", "node"), sources, spread_by="node")
-    layers = [materialize(starts.withColumn("hops", F.lit(1)))]
-    visited, stride, depth, may_double = layers[:1], 1, 1, True
-    while not (deepest := layers[-1].where(F.col("hops") == depth)).isEmpty():
-        if may_double and depth >= 2 * stride:
-            may_double = _two_step_count(strides) <= budget
-            if may_double:
-                doubled = onward.join(strides.toDF("a", "node"), spread_by="a")
-                strides = materialize(doubled.selectExpr("a", "next AS b").distinct())
-                onward = Multimap(strides.toDF("node", "next"), ["node"], spread_by="next")
-                stride *= 2
-        paths = reduce(DataFrame.unionByName, visited)
-        if len(visited) >= MAX_VISITED_TABLES:
-            paths = materialize(semi_join(paths, deepest.select("source").distinct(), "node"))
-            visited = [paths]
-        frontier = materialize(
-            onward.join(paths.where(F.col("hops") > depth - stride), spread_by="source")
-            .groupBy("source", F.col("next").alias("node"))
-            .agg((F.min("hops") + stride).alias("hops"))
-        )
-        layers.append(materialize(anti_join(frontier, paths, ["source", "node"])))
-        visited, depth = [*visited, layers[-1]], depth + stride
-    return reduce(DataFrame.unionByName, layers)
+    # The new paths of each step, under the most hops that they can have.
+    layers = {1: materialize(starts.withColumn("hops", F.lit(1)))}
+    stride, depth, may_double = 1, 1, True
+    with BucketedSet(layers[1].select("source", "node")) as visited:
+        while not (deepest := layers[depth].where(F.col("hops") == depth)).isEmpty():
+            if may_double and depth >= 2 * stride:
+                may_double = _two_step_count(strides) <= budget
+                if may_double:
+                    doubled = onward.join(strides.toDF("a", "node"), spread_by="a")
+                    strides = materialize(doubled.selectExpr("a", "next AS b").distinct())
+                    onward = Multimap(strides.toDF("node", "next"), ["node"], spread_by="next")
+                    stride *= 2
+            if depth > 1:
+                visited.add(layers[depth])
+            if visited.additions >= STEPS_PER_PRUNING:
+                visited.retain(deepest.select("source").distinct(), spread_by="node")
+            recent = (layer for most, layer in layers.items() if most > depth - stride)
+            ends = reduce(DataFrame.unionByName, recent).where(F.col("hops") > depth - stride)
+            frontier = materialize(
+                onward.join(ends, spread_by="source")
+                .groupBy("source", F.col("next").alias("node"))
+                .agg((F.min("hops") + stride).alias("hops"))
+            )
+            depth += stride
+            layers[depth] = materialize(visited.lacking(frontier))
+    return reduce(DataFrame.unionByName, layers.values())
 
 
 def _two_step_count(links: DataFrame) -> float:

@@ -6,7 +6,9 @@ import pytest
 
 from payweir.operators import alerts, cleaning, features, money_flow, mules, risk
 from payweir.plans import exploration
+from payweir.primitives.bucketed import BucketedSet
 from payweir.sources.tables import read_table
+from payweir.workspace import materialize
 
 
 @pytest.fixture
@@ -62,6 +64,23 @@ def test_layering_joins_on_time_and_amount_as_well_as_the_account(plan_of, table
     assert keys == [["account", "slot", "band"]] * 2
 
 
+def test_a_bucketed_set_is_not_shuffled_and_leaves_no_table_listed(plan_of, strained_spark):
+    def paths(first: int, stop: int):
+        rows = strained_spark.range(first, stop).selectExpr("id % 2 AS source", "id AS node")
+        return materialize(rows)
+
+    listed = strained_spark.catalog.listTables()
+    with BucketedSet(paths(0, 50)) as visited:
+        visited.add(paths(50, 100))
+        new = visited.lacking(paths(40, 103))
+        assert shuffle_keys(plan_of(new)) == [["source", "node"]]
+        assert "Bucketed: true" in plan_of(new)
+        assert sorted(row.node for row in new.collect()) == [100, 101, 102]
+        visited.retain(paths(0, 1).select("source"), spread_by="node")
+        assert sorted(row.node for row in visited.lacking(paths(48, 52)).collect()) == [49, 51]
+    assert strained_spark.catalog.listTables() == listed
+
+
 def test_scoring_stays_in_the_jvm_and_has_no_unbounded_step(plan_of, table):
     payments = risk.scorable_feed_payments(table("payment_feed"))
     plan = plan_of(risk.score_feed(payments, table("model_calls")))

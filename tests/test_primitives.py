@@ -204,11 +204,14 @@ def test_components_of_a_long_chain_a_star_and_a_self_link(spark):
     [
         [*pairwise(range(45)), (3, 11), (20, 22)],
         [(a, b) for a in range(24) for b in range(24) if b // 6 == a // 6 + 1],
+        [(30, 30), *((a, b) for a in range(15) for b in range(15) if b // 3 == (a // 3 + 1) % 5)],
+        [],
     ],
-    ids=["chain with shortcuts", "dense layers"],
+    ids=["chain with shortcuts", "dense layers", "cycles", "no links"],
 )
 def test_reachability_matches_breadth_first_search(spark, links, monkeypatch):
     monkeypatch.setattr(joins, "ROWS_PER_LIST", 4)
+    monkeypatch.setattr("payweir.primitives.graphs.STEPS_PER_PRUNING", 2)
     sources, expected = [0, 2, 30, 99], set()
     for source in sources:
         seen, frontier, hops = set(), {source}, 0
