@@ -11,7 +11,9 @@ block values finds every one of them (multi-index hashing; Norouzi, Punjani and
 candidate is then verified on its words, over a window of exactly the item's length.
 
 Tasks build the index once, in shards that the searching tasks memory-map. The corpus is read once
-and never shuffled, and each text is fingerprinted once for all shards.
+and never shuffled, and each text is fingerprinted once for all shards. The shards of an index too
+large for every executor stay on shared storage instead, and each task runs the same search with
+one of them over its blocks of texts.
 """
 
 import math
@@ -23,19 +25,24 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payweir.llm.arrays import Words, bounded_cuts, mix, one_row, ranges, split_words, text_slices
 from payweir.llm.rows import valid_text
 from payweir.llm.shards import map_shards, publish_shards
+from payweir.primitives.joins import lookup
 from payweir.sources.tables import literal_table
-from payweir.workspace import materialize
+from payweir.workspace import checkpoint, materialize
 
 # A shard indexes about so many windows, and a task compares so many fingerprints at once.
 SHARD_WINDOWS = 1 << 14
 COMPARISONS_AT_ONCE = 1 << 16
 WORDS_AT_ONCE = 1 << 15
+# The most that one executor maps, and the text that meets one shard of a larger index at once.
+MAX_INDEX_BYTES = 2 << 30
+BLOCK_BYTES = 16 << 20
 
 _SHARD = (
     "shortest bigint, item_ids array<bigint>, texts array<binary>, items array<bigint>, "
@@ -93,21 +100,59 @@ def drop_contaminated(
 
 
 def _with_matches(documents: DataFrame, benchmark: DataFrame, rule: MatchRule) -> DataFrame:
-    files = publish_shards(_index_shards(benchmark, rule.radius))
+    index, index_bytes = _index_shards(benchmark, rule.radius)
+    if index_bytes > MAX_INDEX_BYTES:
+        return _with_matches_by_shard(documents, index, rule)
+    files = publish_shards(index)
 
     @F.arrow_udf(_MATCHES)
     def find_items(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         shards = sorted(map(ItemShard, map_shards(files)), key=lambda shard: shard.group)
-        for texts in batches:
-            slices = map(split_words, text_slices(texts))
-            found = [of_text for words in slices for of_text in find_matches(words, shards, rule)]
-            yield pa.array(found, pa.list_(pa.struct(_MATCH_FIELDS)))
+        return (_matches_in(texts, shards, rule) for texts in batches)
 
     return documents.select(F.struct("*").alias("row"), find_items(valid_text()).alias("matches"))
 
 
-def _index_shards(benchmark: DataFrame, radius: int) -> DataFrame:
-    """The index takes about 2 KB for each window at the default radius, and none of it is heap."""
+def _with_matches_by_shard(documents: DataFrame, index: DataFrame, rule: MatchRule) -> DataFrame:
+    """Matches find their way back to the rows by the digest of their text. Copies are salted."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for digests, texts in (batch.columns for batch in batches):
+            for cut in bounded_cuts(pc.binary_length(texts).to_numpy(), BLOCK_BYTES):
+                yield from one_row(digests=digests[cut], block=texts[cut]).to_batches()
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (row for batch in batches for row in batch.to_struct_array()):
+            matches = _matches_in(row["block"].values, [ItemShard(row)], rule)
+            columns = [row["digests"].values, pa.repeat(row["shard"], len(matches)), matches]
+            yield pa.record_batch(columns, ["digest", "shard", "matches"])
+
+    digest = F.sha2(valid_text(), 256).alias("digest")
+    texts = documents.select(digest, valid_text().alias("text"))
+    shards = checkpoint(index.withColumn("shard", F.spark_partition_id()))
+    # With this hint, each task reads its own texts and shard, and neither side is shuffled.
+    found = materialize(
+        texts.mapInArrow(pack, "digests array<string>, block array<string>")
+        .join(shards.hint("shuffle_replicate_nl"))
+        .mapInArrow(search, f"digest string, shard int, matches {_MATCHES}")
+        .where("size(matches) > 0")
+        .distinct()
+        .groupBy("digest")
+        .agg(F.flatten(F.collect_list("matches")).alias("matches"))
+    )
+    rows = documents.select(F.struct("*").alias("row"), "doc_id", digest)
+    matches = F.coalesce("matches", F.array().cast(_MATCHES)).alias("matches")
+    return lookup(rows, found, ["digest"], spread_by="doc_id").select("row", matches)
+
+
+def _matches_in(texts: pa.Array, shards: Sequence["ItemShard"], rule: MatchRule) -> pa.Array:
+    slices = map(split_words, text_slices(texts))
+    found = [of_text for words in slices for of_text in find_matches(words, shards, rule)]
+    return pa.array(found, pa.list_(pa.struct(_MATCH_FIELDS)))
+
+
+def _index_shards(benchmark: DataFrame, radius: int) -> tuple[DataFrame, int]:
+    """The shards, one to a partition, and about how many bytes they will take together."""
 
     @F.arrow_udf("struct<shortest: bigint, windows: bigint>")
     def measure(texts: pa.Array) -> pa.Array:
@@ -122,12 +167,21 @@ def _index_shards(benchmark: DataFrame, radius: int) -> DataFrame:
     items = benchmark.select(F.col("item_id").cast("bigint"), valid_text().alias("text")).distinct()
     measured = items.withColumn("size", measure("text")).select("item_id", "text", "size.*")
     items = materialize(measured).where("windows > 0")
-    needed = items.groupBy("shortest").agg(F.ceil(F.sum("windows") / SHARD_WINDOWS)).collect()
-    shards = literal_table(benchmark.sparkSession, needed, "shortest bigint, shards bigint")
-    dealt = items.join(F.broadcast(shards), "shortest").withColumn(
-        "shard", F.pmod(F.xxhash64("item_id", "text"), "shards")
+    # Besides its text, an item stores its id and an offset, and a window its item and its place.
+    payload = F.sum(F.expr("octet_length(text) + 12 + 16 * windows"))
+    groups = items.groupBy("shortest").agg(F.sum("windows"), payload).collect()
+    places, n_shards, index_bytes = [], 0, 0
+    for shortest, windows, payload_bytes in groups:
+        shards = math.ceil(windows / SHARD_WINDOWS)
+        places.append((shortest, n_shards, shards))
+        n_shards += shards
+        index_bytes += payload_bytes + HammingIndex.size(windows, radius, shards)
+    numbers = literal_table(benchmark.sparkSession, places, "shortest bigint, base int, shards int")
+    dealt = items.join(F.broadcast(numbers), "shortest").withColumn(
+        "shard", F.expr("int(base + pmod(xxhash64(item_id, text), shards))")
     )
-    return dealt.groupBy("shortest", "shard").applyInArrow(build, _SHARD)
+    in_shards = dealt.repartitionById(max(n_shards, 1), "shard").groupBy("shard")
+    return in_shards.applyInArrow(build, _SHARD), index_bytes
 
 
 class LengthGroup(NamedTuple):
@@ -184,6 +238,12 @@ class HammingIndex(NamedTuple):
         starts = np.cumsum(np.concatenate([[0], *sizes]), dtype=np.int32)
         return cls(fingerprints, starts, np.concatenate(entries))
 
+    @staticmethod
+    def size(fingerprints: int, radius: int, indexes: int = 1) -> int:
+        """The bytes that so many fingerprints take in some indexes; 2 KB each at radius 11."""
+        flips = sum(math.comb(16, bits) for bits in range(radius // 4 + 1))
+        return 8 * fingerprints + 4 * (indexes * ((4 << 16) + 1) + 4 * flips * fingerprints)
+
     def search(self, probes: np.ndarray, radius: int) -> Iterator[tuple[int, int]]:
         """Pairs of positions (probe, stored); a pair may come once for each block."""
         keys = (_blocks(probes) + (np.arange(4) << 16)[:, None]).ravel()

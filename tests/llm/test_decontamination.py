@@ -20,6 +20,13 @@ def found(table, items) -> dict:
     return {row.doc_id: row.matches for row in benchmark_matches(table, items).collect()}
 
 
+@pytest.fixture(params=["mapped on every executor", "left on shared storage"])
+def any_index_size(request, monkeypatch):
+    if request.param == "left on shared storage":
+        monkeypatch.setattr(decontamination, "MAX_INDEX_BYTES", 0)
+        monkeypatch.setattr(decontamination, "BLOCK_BYTES", 300_000)
+
+
 @pytest.mark.parametrize("radius", [0, 3, 7, 11])
 def test_index_finds_every_fingerprint_within_the_radius(radius):
     draw = np.random.default_rng(radius)
@@ -27,8 +34,9 @@ def test_index_finds_every_fingerprint_within_the_radius(radius):
     flips = [draw.permutation(64) < draw.integers(radius + 3) for _ in range(2_000)]
     probes = np.tile(stored, 10) ^ np.packbits(flips).view(np.uint64)
     expected = np.argwhere(np.bitwise_count(probes[:, None] ^ stored) <= radius)
-    close = HammingIndex.of(stored, radius).search(probes, radius)
-    assert set(close) == set(map(tuple, expected.tolist()))
+    index = HammingIndex.of(stored, radius)
+    assert set(index.search(probes, radius)) == set(map(tuple, expected.tolist()))
+    assert sum(array.nbytes for array in index) == HammingIndex.size(len(stored), radius)
 
 
 def test_similarity_weighs_shingles_by_length_and_count():
@@ -64,19 +72,28 @@ def test_only_close_copies_count(spark):
     assert matches[0][0].similarity == 1 and 0.8 < matches[1][0].similarity < 1
 
 
-def test_very_long_words_count_to_their_last_letter(spark):
+def test_very_long_words_count_to_their_last_letter(spark, any_index_size):
     item = " ".join("x" * length for length in (7, 8, 9, 32, 33, 500_000))
     matches = found(documents(spark, [f"so {item}", f"{item}y"]), benchmark(spark, [item]))
     assert [len(matches[0]), len(matches[1])] == [1, 0]
 
 
-def test_a_large_benchmark_is_searched_in_parts(spark, monkeypatch):
+def test_a_large_benchmark_is_searched_in_parts(spark, monkeypatch, any_index_size):
     monkeypatch.setattr(decontamination, "SHARD_WINDOWS", 40)
     items = [prose(seed, 25, "bb") for seed in range(20)]
     matches = found(documents(spark, [" ".join(items), prose(1, 99)]), benchmark(spark, items))
     assert [match.item_id for match in matches[0]] == list(range(20)) and matches[1] == []
 
 
+def test_an_index_beyond_the_limit_is_not_copied_to_the_executors(strained_spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "MAX_INDEX_BYTES", HammingIndex.size(100, radius=11))
+    monkeypatch.delattr(decontamination, "publish_shards")
+    items = [prose(1, 10, "bb"), prose(2, 90, "cc")]
+    texts = [" ".join(items)] * 60 + [prose(1, 99)]
+    matches = found(documents(strained_spark, texts), benchmark(strained_spark, items))
+    assert [[match.item_id for match in matches[i]] for i in range(61)] == [[0, 1]] * 60 + [[]]
+
+
 def test_a_text_is_fingerprinted_once_for_all_shards(monkeypatch):
     def shard(seed: int) -> decontamination.ItemShard:
         members = pa.table({"item_id": [seed], "text": [prose(seed, 25)], "shortest": [22]})
@@ -90,7 +107,7 @@ def test_a_text_is_fingerprinted_once_for_all_shards(monkeypatch):
     assert matches == [[(3, 80, 25, 1.0)]] and len(calls) == 1
 
 
-def test_odd_rows(spark):
+def test_odd_rows(spark, any_index_size):
     item, clean = prose(1, 20), prose(2, 20)
     items = benchmark(spark, [(None, item), (None, item), (2, None), (3, ""), (4, "?!")])
     rows = [(None, item), (1, item), (1, item), (2, None), (3, ""), (4, clean), (4, clean)]
@@ -101,7 +118,7 @@ def test_odd_rows(spark):
     assert kept.dtypes == table.dtypes and rows_of(kept, "doc_id", "text") == rows[3:]
 
 
-def test_empty_tables(spark):
+def test_empty_tables(spark, any_index_size):
     assert found(documents(spark, []), benchmark(spark, [prose(1, 20)])) == {}
     assert found(documents(spark, [prose(1, 20)]), benchmark(spark, [])) == {0: []}
     assert found(documents(spark, [prose(1, 20)]), benchmark(spark, [None])) == {0: []}
@@ -116,7 +133,7 @@ def word_pairs(words: list[str]) -> Counter:
     return Counter(f"{a} {b}".encode() for a, b in zip(words, words[1:]))
 
 
-def test_job_equals_trying_every_window_of_the_sample(spark, sample_dir):
+def test_job_equals_trying_every_window_of_the_sample(spark, sample_dir, any_index_size):
     def similarity(wanted: Counter, offered: Counter) -> float:
         shared = sum(len(pair) * min(count, offered[pair]) for pair, count in wanted.items())
         return shared / sum(map(len, wanted.elements()))
