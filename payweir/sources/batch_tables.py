@@ -13,7 +13,7 @@ from pyspark.sql.types import BooleanType, IntegerType, LongType, StructField, S
 
 from payweir.functions.clock import HOUR, time_slot
 from payweir.primitives.extents import Extent
-from payweir.primitives.joins import anti_join, join_null_safe
+from payweir.primitives.joins import anti_join, is_small, join_null_safe
 from payweir.sources.compaction import GRACE_BATCHES, Compactor, Run, list_runs, read_runs
 from payweir.sources.layouts import BUCKET, UNSORTED, Layout
 from payweir.sources.tables import literal_table
@@ -313,11 +313,12 @@ class PartitionedTable(StoredTable):
         folders = self._folders({cluster[0] for cluster in extent.clusters})
         earlier, _ = list_runs(self.spark, folders)
         stored = self._scan(earlier).where(extent.covers())
-        # Ranges make few files per partition, yet split a partition that is large.
+        new, order = anti_join(rows, stored, [self.key]), [self.partition, *self._order]
+        # A small batch makes one file per partition. Ranges make few, yet split a large partition.
+        tasks = shuffle_partitions(self.spark)
+        dealt = new.coalesce(1) if is_small(rows) else new.repartitionByRange(tasks, *order)
         (
-            anti_join(rows, stored, [self.key])
-            .repartitionByRange(shuffle_partitions(self.spark), self.partition, *self._order)
-            .sortWithinPartitions(self.partition, *self._order)
+            dealt.sortWithinPartitions(*order)
             .withColumn("batch", F.lit(batch).cast("bigint"))
             .write.parquet(self.path, mode="append", partitionBy=[self.partition, "batch"])
         )

@@ -17,6 +17,8 @@ BUCKET = "_bucket"
 PAGE_ROWS = 128
 # More keys than this are joined with the table instead of being pushed into its scan.
 MAX_PUSHED_KEYS = 8192
+# So are those of more rows than this, which are not gathered to see how many keys they repeat.
+MAX_WANTED_ROWS = 65_536
 
 # Parquet tests a list key by key only up to this setting, and a longer one by its bounds alone.
 _LIST_SETTING = "spark.sql.parquet.pushdown.inFilterThreshold"
@@ -56,13 +58,13 @@ class Layout:
         return stored.drop(BUCKET) if exact is None else exact
 
     def in_buckets_of(self, stored: DataFrame, wanted: DataFrame) -> DataFrame | None:
-        """The stored rows in the wanted rows' buckets, or None beyond ``MAX_PUSHED_KEYS``."""
-        found = wanted.select(F.hash(*self.hashed)).take(MAX_PUSHED_KEYS + 1)
-        if len(found) > MAX_PUSHED_KEYS:
+        """The stored rows in the wanted rows' buckets, or None if those are too many to push."""
+        found = wanted.select(F.hash(*self.hashed)).take(MAX_WANTED_ROWS + 1)
+        buckets = [str(bucket) for (bucket,) in sorted(set(found))]
+        if len(found) > MAX_WANTED_ROWS or len(buckets) > MAX_PUSHED_KEYS:
             return None
         if stored.sparkSession.conf.get(_LIST_SETTING, None) is None:
             stored.sparkSession.conf.set(_LIST_SETTING, _KEYS_PER_LIST)
-        buckets = [str(bucket) for (bucket,) in sorted(set(found))]
         tests = [
             f"{BUCKET} IN ({', '.join(buckets[first : first + _KEYS_PER_LIST])})"
             for first in range(0, len(buckets), _KEYS_PER_LIST)

@@ -68,6 +68,22 @@ def test_fetched_profiles_describe_part_of_their_batch(spark, tmp_path, monkeypa
     assert profiles.fetched_for(batch.limit(0)).describe(batch.limit(0)).collect() == []
 
 
+def test_payments_to_few_accounts_read_few_profiles(metered, tmp_path, monkeypatch):
+    monkeypatch.setattr(layouts, "MAX_PUSHED_KEYS", 5)
+    history = metered.range(20_000).selectExpr(
+        "concat('C', id % 40) AS nameorig", "concat('M', id) AS namedest", "id / 4 AS amount"
+    )
+    profiles = AccountProfiles.publish(history, str(tmp_path))
+    payments = [txn(i, nameorig=f"C{i}", namedest=f"M{i % 2}") for i in range(50)]
+    batch = frame(metered, "ledger", payments)
+    joined = features.with_stored_account_features(batch, profiles.senders, profiles.receivers)
+    described = profiles.fetched_for(batch).describe(batch)
+    assert 0 < rows_read(described) <= 40 + 2 * layouts.PAGE_ROWS
+    assert_same_table(described, joined)
+    monkeypatch.setattr(layouts, "MAX_WANTED_ROWS", 1)
+    assert_same_table(profiles.describe(batch), joined)
+
+
 def test_only_a_tiny_batch_is_deduplicated_without_a_shuffle(metered, tmp_path, capsys):
     seen = SeenIds(metered, str(tmp_path), IDENTITIES["ledger"])
     for count, is_shuffled in ((100, False), (joins.TINY_BYTES // 4, True)):
@@ -168,3 +184,10 @@ def test_a_stop_during_compaction_changes_no_row(spark, tmp_path, eager_compacti
     assert sorted(opened().read().collect()) == rows
     assert len(opened().read([MONDAY]).inputFiles()) == len(opened().superseded_folders()) == 3
     assert spark.read.parquet(*opened().live_folders()).count() == len(rows)
+
+
+def test_only_a_large_batch_splits_a_partition_into_files(spark, strained_spark, tmp_path):
+    for session, files in ((spark, 1), (strained_spark, 3)):
+        table = PartitionedTable(session, f"{tmp_path}/{files}", "day", "id", "id bigint, day int")
+        table.insert_new(0, session.range(3000).selectExpr("id", "1 AS day"))
+        assert (table.read().count(), len(table.read().inputFiles())) == (3000, files)
