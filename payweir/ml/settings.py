@@ -20,6 +20,8 @@ class ModelSettings:
     learning_rate: float = 0.05
     isolation_trees: int = 200
     isolation_sample_rows: int = 256
+    # MLlib, which fits the forests of small tables, has no such setting.
+    forest_min_split_rows: int = 5
 
 
 DEFAULT_SETTINGS = ModelSettings()

@@ -83,7 +83,10 @@ class ModelStore:
 
     def tree_nodes(self, name: str) -> DataFrame:
         """The nodes of a saved tree ensemble, as MLlib stores them: ``treeID`` and ``nodeData``."""
-        return self.spark.read.parquet(f"{self.path(name)}/stages/*/data")
+        path = self.path(name)
+        if matching_paths(self.spark, f"{path}/stages/*/trees"):
+            return PipelineModel.load(path).stages[-1].nodes()
+        return self.spark.read.parquet(f"{path}/stages/*/data")
 
     def _latest_manifest(self) -> tuple[int, dict[str, str]]:
         """The newest generation's number, and where it has each model within the folder."""
