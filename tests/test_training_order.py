@@ -1,13 +1,16 @@
 """Steps of a training wait only for the inputs that they need."""
 
-from threading import Event
+from threading import Barrier, Event
 
+import pytest
 from pyspark.ml import PipelineModel
 
 from payweir.ml import classifiers, training
 from payweir.ml.scaling import QuartileScaler, QuartileScalerModel
+from payweir.ml.settings import ModelSettings
 from payweir.ml.store import ModelStore
 from payweir.ml.training import TrainingRun
+from payweir.plans.models import retrain_on_verdicts
 
 
 def test_boosting_starts_before_the_scaler_is_fitted(spark, tmp_path, monkeypatch):
@@ -35,3 +38,15 @@ def test_boosting_starts_before_the_scaler_is_fitted(spark, tmp_path, monkeypatc
     names = ["scaler", "logistic", "boosting"]
     assert list(run.fit_and_save(names, ModelStore(spark, str(tmp_path)))) == names
     assert calls == ["smote", "scaler"]
+
+
+def test_retraining_oversamples_both_versions_at_once(spark, awkward_dir, tmp_path, monkeypatch):
+    both = Barrier(2)
+
+    def meet_and_stop(*_):
+        both.wait(60)
+        raise InterruptedError
+
+    monkeypatch.setattr(training, "smote", meet_and_stop)
+    with pytest.raises(InterruptedError):
+        retrain_on_verdicts(spark, awkward_dir, str(tmp_path), ModelSettings(forest_trees=1))
