@@ -1,12 +1,13 @@
 """The forest for large tables, on a small one that is made to take all its paths."""
 
 from contextlib import contextmanager
+from functools import partial
 
 import numpy as np
 import pytest
 
 from payweir.functions.numeric import random_bits
-from payweir.ml import classifiers, forest, tree_growth
+from payweir.ml import classifiers, forest, tree_growth, validation
 from payweir.ml.explanations import explain_forest
 from payweir.ml.scoring import with_fraud_probability
 from payweir.ml.settings import ModelSettings
@@ -129,3 +130,11 @@ def test_explanations_add_up_to_the_probabilities(grown, train):
     explained = rows.contribution.sum() + rows.base_value.first()
     assert len(explained) == 9
     np.testing.assert_allclose(explained, rows.fraud_prob.first(), atol=1e-12)
+
+
+def test_the_forests_of_several_folds_grow_side_by_side(train):
+    with as_if_large(subtree_rows=600) as patch:
+        patch.setattr(validation, "fit_forest", partial(classifiers.fit_forest, features=FEATURES))
+        folds = validation.cross_validate_forest(train, 2, SETTINGS).collect()
+    assert sum(fold.row_count for fold in folds) == 600
+    assert len(folds) == 2 and all(0.75 < fold.roc_auc < 1 for fold in folds)
