@@ -5,6 +5,7 @@ from functools import partial
 
 import numpy as np
 import pytest
+from pyspark import RDD
 
 from payweir.functions.numeric import random_bits
 from payweir.ml import classifiers, forest, tree_growth, validation
@@ -138,3 +139,23 @@ def test_the_forests_of_several_folds_grow_side_by_side(train):
         folds = validation.cross_validate_forest(train, 2, SETTINGS).collect()
     assert sum(fold.row_count for fold in folds) == 600
     assert len(folds) == 2 and all(0.75 < fold.roc_auc < 1 for fold in folds)
+
+
+def test_a_wave_frees_its_shuffle_before_the_next_begins(spark, train):
+    tracker = spark._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker()
+    shuffles, left_behind, partition_by = [], [], RDD.partitionBy
+
+    def recorded(pieces, tasks, *by):
+        dealt = partition_by(pieces, tasks, *by)
+        if by == (int,):
+            left_behind.extend(filter(tracker.containsShuffle, shuffles))
+            dependency = dealt._jrdd.rdd().dependencies().head()
+            while dependency.getClass().getSimpleName() != "ShuffleDependency":
+                dependency = dependency.rdd().dependencies().head()
+            shuffles.append(dependency.shuffleId())
+        return dealt
+
+    with as_if_large(subtree_rows=150) as patch:
+        patch.setattr(RDD, "partitionBy", recorded)
+        classifiers.fit_forest(train, SETTINGS, FEATURES)
+    assert len(shuffles) > 1 and not left_behind
