@@ -7,6 +7,7 @@ within that distance. Where the cuts fall affects the work done but never the an
 
 import math
 import sys
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -22,6 +23,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 CELL_SIZE = 2048
 CHILDREN_PER_CELL = 8
+PAIRS_AT_ONCE = 1 << 17
 
 _NEAREST = ("distance", "neighbour")
 
@@ -178,13 +180,40 @@ def _nearest_in_cell(seekers: pd.DataFrame, members: pd.DataFrame, wanted: int)
         return pd.DataFrame()
     members = members.sort_values("id")
     origins, targets = np.stack(seekers["x"]), np.stack(members["x"])
-    # Differences are squared directly: expanding the square would cancel badly on large sums.
-    squared = np.stack([np.square(targets - origin).sum(axis=1) for origin in origins])
-    nearest = np.argsort(squared, axis=1, kind="stable")[:, :wanted]
+    wanted, nearest, squared = min(wanted, len(targets)), [], []
+    for origin, target in _close_pairs(origins, targets, wanted):
+        # Differences are squared directly: expanding the square would cancel badly on large sums.
+        exact = np.square(targets[target] - origins[origin]).sum(axis=1)
+        firsts = np.unique(origin, return_index=True)[1]
+        best = np.lexsort((target, exact, origin))[firsts[:, None] + np.arange(wanted)]
+        nearest.append(target[best])
+        squared.append(exact[best])
     return pd.DataFrame(
         {
-            "id": seekers["id"].to_numpy().repeat(nearest.shape[1]),
-            "neighbour": members["id"].to_numpy()[nearest].ravel(),
-            "distance": np.sqrt(np.take_along_axis(squared, nearest, axis=1)).ravel(),
+            "id": seekers["id"].to_numpy().repeat(wanted),
+            "neighbour": members["id"].to_numpy()[np.vstack(nearest)].ravel(),
+            "distance": np.sqrt(np.vstack(squared)).ravel(),
         }
     )
+
+
+def _close_pairs(
+    origins: np.ndarray, targets: np.ndarray, wanted: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The positions of all pairs that may be among an origin's ``wanted`` nearest, in its order.
+
+    A matrix product estimates the distances. A pair is left out only if it is too far even with
+    the worst rounding error, so one whose estimate overflows stays in.
+    """
+    centre = np.median(targets, axis=0)
+    origins, targets = origins - centre, targets - centre
+    own, others = np.square(origins).sum(axis=1), np.square(targets).sum(axis=1)
+    rounding = 8 * (targets.shape[1] + 4) * np.finfo(float).eps
+    step = max(PAIRS_AT_ONCE // len(targets), 1)
+    for first in range(0, len(origins), step):
+        norms = own[first : first + step, None] + others
+        estimates = norms - (2 * origins[first : first + step]) @ targets.T
+        errors = norms * rounding + np.finfo(float).tiny
+        enough = np.partition(estimates + errors, wanted - 1, axis=1)[:, wanted - 1, None]
+        origin, target = np.nonzero(~(estimates - errors > enough))
+        yield first + origin, target

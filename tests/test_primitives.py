@@ -17,7 +17,7 @@ from payweir.primitives import boxes, extents, joins, quantiles, trees
 from payweir.primitives.graphs import connected_components, reachable
 from payweir.primitives.histograms import density_histogram
 from payweir.primitives.joins import anti_join, lookup
-from payweir.primitives.neighbours import nearest_neighbours
+from payweir.primitives.neighbours import _close_pairs, nearest_neighbours
 from payweir.primitives.ordered import with_history
 from payweir.primitives.quantiles import exact_quantiles
 from payweir.primitives.sampling import sample_rows
@@ -238,6 +238,16 @@ def test_neighbours_match_brute_force_despite_copies_ties_and_outliers(spark, ce
     assert sorted(map(tuple, found)) == sorted((i, j) for i, row in enumerate(nearest) for j in row)
 
 
+def test_few_pairs_are_measured_yet_rounding_hides_no_neighbour():
+    rng = np.random.default_rng(4)
+    # The last rows lie so close together and so far out that a matrix product cannot rank them.
+    vectors = np.vstack([rng.normal(size=(900, 5)), 1e9 + rng.normal(size=(30, 5)) / 100])
+    squared = np.square(vectors[:, None] - vectors[None]).sum(axis=2)
+    nearest = {(i, j) for i, row in enumerate(squared.argsort(axis=1)[:, :6]) for j in row}
+    kept = {pair for pairs in _close_pairs(vectors, vectors, 6) for pair in zip(*pairs)}
+    assert nearest <= kept and len(kept) < 8 * len(vectors)
+
+
 def test_a_tree_merge_adds_everything_up_a_few_rows_at_a_time(spark, monkeypatch):
     def add(rows: pa.Table) -> pa.Table:
         widest = max(len(rows), *rows["widest"].to_pylist())
