@@ -159,3 +159,21 @@ def test_a_wave_frees_its_shuffle_before_the_next_begins(spark, train):
         patch.setattr(RDD, "partitionBy", recorded)
         classifiers.fit_forest(train, SETTINGS, FEATURES)
     assert len(shuffles) > 1 and not left_behind
+
+
+def test_counting_features_in_pairs_changes_no_tree(grown, train):
+    with as_if_large(subtree_rows=150) as patch:
+        patch.setattr(tree_growth, "ROWS_FOR_PAIRS", 0)
+        other = classifiers.fit_forest(train, SETTINGS, FEATURES).stages[-1]
+    assert sorted(other.nodes().collect()) == sorted(grown[0].tree_nodes("forest").collect())
+
+
+def test_trees_share_the_outcome_of_a_split():
+    cells = np.arange(0, 22, 2, dtype=np.uint8)[None]
+    top = np.array([(0, 1, 0, 3, 0)], tree_growth.NODE)
+    children = np.array([(0, 2, -1, 0, 0), (0, 3, -1, 0, 0)], tree_growth.NODE)
+    above = tree_growth._rows_above(cells)
+    for parity, expected in enumerate([[[0, 2], [4, 6, 8, 10]], [[1, 3], [5, 7, 9]]]):
+        found = tree_growth._rows_at(above, np.arange(11) % 2 == parity, top, children)
+        assert [rows.tolist() for rows in found] == expected
+    assert above.cache_info().misses == 1
