@@ -49,3 +49,25 @@ def test_the_rows_that_trees_draw_do_not_depend_on_the_layout(train, monkeypatch
         for rows, settings in fits
     )
     assert first == shuffled != whole
+
+
+def test_foreseen_splits_save_passes_and_change_no_tree(train, monkeypatch):
+    passes, summed = [], boosting.summed
+
+    def counted(*arguments):
+        passes[-1] += 1
+        return summed(*arguments)
+
+    def trees() -> list:
+        passes.append(0)
+        model = classifiers.fit_weighted_boosting(train, 3, SETTINGS, FEATURES)
+        return model.stages[-1].getOrDefault("trees")
+
+    monkeypatch.setattr(classifiers, "MAX_MLLIB_BOOSTING_ROWS", 0)
+    monkeypatch.setattr(boosting, "summed", counted)
+    well_foreseen = trees()
+    assert passes[0] <= 10
+    for rows in (30, 0):
+        monkeypatch.setattr(boosting, "FORECAST_ROWS", rows)
+        assert trees() == well_foreseen
+        assert passes[0] < passes[-1] <= 8 * 3
