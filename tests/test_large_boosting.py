@@ -71,3 +71,21 @@ def test_foreseen_splits_save_passes_and_change_no_tree(train, monkeypatch):
         monkeypatch.setattr(boosting, "FORECAST_ROWS", rows)
         assert trees() == well_foreseen
         assert passes[0] < passes[-1] <= 8 * 3
+
+
+@pytest.mark.parametrize("rows", [50, 140_000])
+def test_a_block_adds_up_nodes_of_several_levels_exactly(rows):
+    """Most rows are frauds in one bin with the largest residual, which fills the words most."""
+    rng = np.random.default_rng(4)
+    labels, bins = rng.random(rows) < 0.99, rng.integers(0, 32, (3, rows)) * [[0], [1], [1]]
+    margins = np.where(labels, -40, rng.normal(size=rows))
+    block = np.arange(rows, dtype=np.uint64), (2 * bins + labels).astype(np.uint8), margins
+    units = np.rint(4 / (1 + np.exp(2 * (2 * labels - 1) * margins)) * boosting.RESIDUAL_UNITS)
+    rare = (1, 7, 0), (2, 31, 1)
+    nodes = {(): bins[0] == 0, ((2, 9, 1),): bins[2] > 4, rare: (bins[1] <= 3) & (bins[2] > 15)}
+    for paths in (list(nodes), [rare]):
+        for path, sums in zip(paths, boosting._block_sums([], False, 1, 1.0, paths, block)):
+            for label, axis in np.ndindex(2, 3):
+                own = nodes[path] & (labels == label)
+                expected = [np.bincount(bins[axis, own], by, 32) for by in (None, units[own])]
+                np.testing.assert_array_equal(sums[:, label, axis], expected)
