@@ -16,7 +16,7 @@ from payweir.ml.settings import DEFAULT_SETTINGS, ModelSettings
 from payweir.ml.store import ModelStore
 from payweir.operators.features import MODEL_FEATURES
 from payweir.operators.risk import DEFAULT_POLICY, RiskPolicy
-from payweir.workspace import concurrently, materialize
+from payweir.workspace import concurrently, in_stages
 
 CLASSIFIERS = ("logistic", "forest", "boosting", "weighted_boosting")
 
@@ -53,7 +53,7 @@ class TrainingRun:
     @cached_property
     def _balanced(self) -> DataFrame:
         neighbours, seed = self.settings.smote_neighbours, self.settings.seed
-        return materialize(smote(self.train, self.features, neighbours, seed))
+        return in_stages(self.train, [lambda rows: smote(rows, self.features, neighbours, seed)])
 
     @cached_property
     def _scaler(self) -> QuartileScalerModel:

@@ -14,7 +14,13 @@ from payweir.operators import features, risk
 from payweir.operators.cleaning import scoped_payments
 from payweir.operators.risk import DEFAULT_POLICY, RiskPolicy
 from payweir.sources.tables import read_table
-from payweir.workspace import concurrently, materialize
+from payweir.workspace import (
+    concurrently,
+    materialize,
+    releasing_shuffles,
+    scratch_path,
+    scratch_scope,
+)
 
 
 def scoped_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,12 +38,12 @@ def ledger_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.engineer_features(materialize(scoped_ledger(spark, data_dir)))
 
 
-def store_features(payments: DataFrame) -> DataFrame:
+def store_features(payments: DataFrame, path: str | None = None) -> DataFrame:
     """The features of stored payments, ready for many scans.
 
     Only the result of the joins is stored. Row features cost less to derive than to write.
     """
-    joined = materialize(features.with_account_features(payments))
+    joined = materialize(features.with_account_features(payments), path=path)
     return features.with_row_features(joined).selectExpr(*payments.columns, *features.ALL_FEATURES)
 
 
@@ -48,10 +54,15 @@ def split_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stored_split_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same, stored for the many scans that fitting takes."""
-    payments = materialize(scoped_ledger(spark, data_dir))
-    steps = {"features": lambda: store_features(payments), "split": lambda: time_split(payments)}
-    table, split = concurrently(spark, steps).values()
+    """The same, stored for the many scans that fitting takes. Nothing else stays on disk."""
+    path = scratch_path(spark)
+    with scratch_scope(spark), releasing_shuffles(spark):
+        payments = materialize(scoped_ledger(spark, data_dir))
+        steps = {
+            "features": lambda: store_features(payments, path),
+            "split": lambda: time_split(payments),
+        }
+        table, split = concurrently(spark, steps).values()
     return table.withColumn("split_name", split)
 
 

@@ -101,14 +101,17 @@ def _remove_scratch(spark: SparkSession, paths: Iterable[str]) -> None:
         filesystem.delete(location, True)
 
 
-def materialize(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+def materialize(
+    df: DataFrame, partition_by: Sequence[str] = (), path: str | None = None
+) -> DataFrame:
     """Compute ``df`` once into a table under a :func:`scratch_path` and return a scan of it.
 
     This cuts lineage as ``checkpoint()`` does. In addition, later scans read only the columns
-    they need, and the optimizer sees the table's true size when it chooses joins.
+    they need, and the optimizer sees the table's true size when it chooses joins. A ``path``
+    taken before a :func:`scratch_scope` lets the table outlive the scope.
     """
     spark = df.sparkSession
-    path = scratch_path(spark)
+    path = path or scratch_path(spark)
     df.write.parquet(path, mode="append", partitionBy=list(partition_by))
     return spark.read.schema(df.schema).parquet(path)
 
