@@ -5,6 +5,7 @@ import pytest
 
 from payweir import workspace
 from payweir.ml import boosting, classifiers
+from payweir.ml.bundles import bundled
 from payweir.ml.scoring import with_fraud_probability
 from payweir.ml.settings import ModelSettings
 from payweir.ml.store import ModelStore
@@ -89,3 +90,15 @@ def test_a_block_adds_up_nodes_of_several_levels_exactly(rows):
                 own = nodes[path] & (labels == label)
                 expected = [np.bincount(bins[axis, own], by, 32) for by in (None, units[own])]
                 np.testing.assert_array_equal(sums[:, label, axis], expected)
+
+
+def test_bundled_features_change_no_sum_and_spare_large_nodes_the_single_ones(monkeypatch):
+    rng = np.random.default_rng(5)
+    cells = (2 * rng.integers(0, 32, (5, 70_000)) + rng.integers(0, 2, 70_000)).astype(np.uint8)
+    block = rng.integers(2**64, size=70_000, dtype=np.uint64), cells, rng.normal(size=70_000)
+    passes = [(), ((0, 31, 1),)], [((1, 7, 0),)]
+    expected = [boosting._block_sums([], False, 3, 0.8, paths, block) for paths in passes]
+    monkeypatch.delattr(boosting, "by_cell")
+    for paths, sums in zip(passes, expected):
+        found = boosting._block_sums([], False, 3, 0.8, paths, (*block, *bundled(cells)))
+        np.testing.assert_array_equal(found, sums)

@@ -4,6 +4,7 @@ from urllib.parse import urlparse
 
 import pytest
 
+from payweir import workspace
 from payweir.workspace import concurrently, in_stages, materialize, scratch_scope, shared_folder
 
 
@@ -43,3 +44,12 @@ def test_a_cluster_must_name_its_shared_folder(master):
 def test_a_failing_step_fails_the_group(spark):
     with pytest.raises(ZeroDivisionError):
         concurrently(spark, {"fine": lambda: 1, "broken": lambda: 1 / 0})
+
+
+def test_evolving_records_are_saved_compressed(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(workspace, "UPDATES_PER_SAVE", 1)
+    monkeypatch.setattr(workspace, "scratch_path", lambda _: str(tmp_path / "saved"))
+    with workspace.EvolvingRDD(spark, spark.sparkContext.parallelize([b"ab"], 1)) as state:
+        state.update(lambda record: record * 500_000)
+        assert state.current.collect() == [b"ab" * 500_000]
+        assert 0 < sum(file.stat().st_size for file in tmp_path.rglob("part-*")) < 100_000
