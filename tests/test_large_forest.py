@@ -9,6 +9,7 @@ from pyspark import RDD
 
 from payweir.functions.numeric import random_bits
 from payweir.ml import classifiers, forest, tree_growth, validation
+from payweir.ml.bundles import bundled
 from payweir.ml.explanations import explain_forest
 from payweir.ml.scoring import with_fraud_probability
 from payweir.ml.settings import ModelSettings
@@ -177,3 +178,38 @@ def test_trees_share_the_outcome_of_a_split():
         found = tree_growth._rows_at(above, np.arange(11) % 2 == parity, top, children)
         assert [rows.tolist() for rows in found] == expected
     assert above.cache_info().misses == 1
+
+
+def test_of_two_large_siblings_only_the_smaller_is_counted(spark, grown, monkeypatch):
+    rng, counted, flat_map = np.random.default_rng(7), [], RDD.flatMap
+    bins = rng.integers(0, 32, (len(FEATURES), 4000))
+    cells = (2 * bins + (bins[:2].sum(axis=0) > rng.integers(20, 60, 4000))).astype(np.uint8)
+    block = rng.integers(2**64, size=4000, dtype=np.uint64), cells, *bundled(cells)
+
+    def recorded(records, function, *others):
+        if getattr(function, "func", None) is tree_growth._counts:
+            counted.extend(function.args[-1][["tree", "number"]].tolist())
+        return flat_map(records, function, *others)
+
+    monkeypatch.setattr(RDD, "flatMap", recorded)
+    blocks = spark.sparkContext.parallelize([block])
+    nodes = np.concatenate(tree_growth._grow_tops(blocks, grown[1], 500))
+    sizes = {(node["tree"], node["number"]): node["rows"].sum() for node in nodes}
+    below_roots = [(tree, number) for tree, number in counted if number > 1]
+    assert len(below_roots) > 20
+    for tree, number in below_roots:
+        assert (tree, number ^ 1) not in counted and sizes[tree, number] <= sizes[tree, number ^ 1]
+
+
+def test_trees_of_small_files_meet_the_rows_as_one_group(grown, train, monkeypatch):
+    model, groups, cartesian = grown[0].load("forest", FEATURES), [], RDD.cartesian
+    expected = probabilities(train, model)
+    model.stages[-1].trees = model.stages[-1].trees.repartitionById(4, "tree")
+
+    def recorded(trees, blocks):
+        groups.append(trees.count())
+        return cartesian(trees, blocks)
+
+    monkeypatch.setattr(forest, "MAX_BROADCAST_NODES", 0)
+    monkeypatch.setattr(RDD, "cartesian", recorded)
+    assert probabilities(train, model) == expected and groups == [1]
