@@ -5,7 +5,7 @@ from threading import Barrier, Event
 import pytest
 from pyspark.ml import PipelineModel
 
-from payweir.ml import classifiers, training
+from payweir.ml import classifiers, deployment, training
 from payweir.ml.scaling import QuartileScaler, QuartileScalerModel
 from payweir.ml.settings import ModelSettings
 from payweir.ml.store import ModelStore
@@ -50,3 +50,19 @@ def test_retraining_oversamples_both_versions_at_once(spark, awkward_dir, tmp_pa
     monkeypatch.setattr(training, "smote", meet_and_stop)
     with pytest.raises(InterruptedError):
         retrain_on_verdicts(spark, awkward_dir, str(tmp_path), ModelSettings(forest_trees=1))
+
+
+def test_a_scorer_stores_its_profiles_while_its_models_are_fitted(spark, tmp_path, monkeypatch):
+    both = Barrier(2)
+
+    def meet_and_stop(*_):
+        both.wait(60)
+        raise InterruptedError
+
+    monkeypatch.setattr(deployment, "model_matrix", lambda features: features)
+    monkeypatch.setattr(TrainingRun, "fit_and_save", meet_and_stop)
+    monkeypatch.setattr(deployment.AccountProfiles, "publish", meet_and_stop)
+    features = spark.range(3).selectExpr("'train' AS split_name")
+    with pytest.raises(InterruptedError):
+        deployment.RiskScorer.train(features, str(tmp_path))
+    assert not deployment.RiskScorer.exists(spark, str(tmp_path))
